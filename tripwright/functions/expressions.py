@@ -2,7 +2,7 @@
 
 import json
 import sys
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,11 +25,12 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*fields))))
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A few constant rows as a DataFrame that, unlike ``createDataFrame``, needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     text = json.dumps([dict(zip(struct.names, row, strict=True)) for row in rows], default=str)
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(struct))))
+    table = spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(struct))))
+    return table if rows else table.limit(0)
 
 
 def matches_fully(text: Column, pattern: str) -> Column:

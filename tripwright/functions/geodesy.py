@@ -38,15 +38,6 @@ def _axis_distance_m(latitude: Column) -> Column:
     return EQUATOR_RADIUS_M * F.cos(latitude) / F.sqrt(_curvature_term(latitude))
 
 
-def earth_centred_m(place: Column) -> tuple[Column, Column, Column]:
-    """Cartesian coordinates in metres, which have no seam at longitude 180 or at the poles."""
-    latitude, longitude = F.radians(place["lat"]), F.radians(place["lon"])
-    from_axis = _axis_distance_m(latitude)
-    polar_scale = EQUATOR_RADIUS_M * (1 - ECCENTRICITY_SQ)
-    height = polar_scale * F.sin(latitude) / F.sqrt(_curvature_term(latitude))
-    return from_axis * F.cos(longitude), from_axis * F.sin(longitude), height
-
-
 def short_distance_m(a: Column, b: Column) -> Column:
     """The geodesic distance up to `SHORT_RANGE_M`, and an estimate beyond it.
 

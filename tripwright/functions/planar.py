@@ -52,6 +52,12 @@ def successive(items: Column, pair: Callable[[Column, Column], Column]) -> Colum
     return F.zip_with(F.slice(items, 1, count), F.slice(items, 2, count), pair)
 
 
+def steps(items: Column) -> Column:
+    """Every two neighbours of a non-empty array as a struct of ``from`` and ``to``."""
+    count = F.size(items) - 1
+    return F.arrays_zip(F.slice(items, 1, count).alias("from"), F.slice(items, 2, count).alias("to"))
+
+
 def array_sum(values: Column) -> Column:
     """The sum of an array of doubles, added up in order."""
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
@@ -88,6 +94,11 @@ def east(line: Column) -> Column:
     return F.greatest(line["x0"], line["x1"])
 
 
+def spans_date_line(line: Column) -> Column:
+    """Whether a segment really is a short step across longitude 180, drawn the long way."""
+    return F.abs(line["x1"] - line["x0"]) > 180
+
+
 def _side(line: Column, x: Column, y: Column) -> Column:
     """Positive to the left of the segment's line, negative to its right, zero on it."""
     x0, y0 = line["x0"], line["y0"]

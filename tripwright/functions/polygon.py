@@ -41,6 +41,7 @@ class Polygon:
             raise UnreadablePolygon(
                 "expected a POLYGON or MULTIPOLYGON with four or more 'longitude latitude' pairs per ring"
             )
+        self.text = text
         self.polygons = [
             [_read_ring(ring) for ring in re.split(wkt.BETWEEN_RINGS, polygon)]
             for polygon in re.split(wkt.BETWEEN_POLYGONS, text)

@@ -73,6 +73,11 @@ def utc_date(second: Column) -> Column:
     return F.date_from_unix_date(F.floor(second / DAY_S).cast("int"))
 
 
+def is_weekend(day: Column) -> Column:
+    """Whether a date is a Saturday or a Sunday."""
+    return F.weekday(day) >= 5
+
+
 def utc_text(second: Column) -> Column:
     """An epoch second written like ``2023-10-05T07:08:09Z``."""
     clock = F.pmod(second, F.lit(DAY_S))

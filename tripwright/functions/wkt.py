@@ -27,7 +27,8 @@ BETWEEN_RINGS = r"\)\s*,"
 BETWEEN_POLYGONS = r"\)\s*\)\s*,"
 
 
-def _pairs(text: Column) -> Column:
+def path_of(text: Column) -> Column:
+    """The coordinate pairs of a line or ring that is already known to be readable."""
     lons, lats = (F.regexp_extract_all(text, F.lit(PAIR_PATTERN), group) for group in (1, 2))
     return F.arrays_zip(lons, lats).cast(PATH_TYPE)
 
@@ -43,7 +44,7 @@ def _in_range(path: Column) -> Column:
 
 def parse_line(text: Column) -> Column:
     """The path of a LINESTRING of two or more plain decimal pairs in range, else null."""
-    checked = let(_pairs(text), lambda path: F.when(_in_range(path), path))
+    checked = let(path_of(text), lambda path: F.when(_in_range(path), path))
     return F.when(matches_fully(text, LINE_PATTERN), checked)
 
 
@@ -58,7 +59,7 @@ def parse_polygons(text: Column) -> Column:
 
     parsed = F.transform(
         F.split(text, BETWEEN_POLYGONS),
-        lambda polygon: F.transform(F.split(polygon, BETWEEN_RINGS), _pairs),
+        lambda polygon: F.transform(F.split(polygon, BETWEEN_RINGS), path_of),
     )
     return F.when(matches_fully(text, POLYGONS_PATTERN), let(parsed, checked))
 

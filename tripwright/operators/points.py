@@ -1,6 +1,6 @@
 """Validating, flattening, filtering and deduplicating raw GPS points."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripwright.functions import timestamps
@@ -9,6 +9,7 @@ from tripwright.functions.polygon import Polygon
 from tripwright.sources.feed import FIX_COLUMNS
 
 POINT_COLUMNS = ("data_point_id", "journey_id", "epoch_s", "lat", "lon")
+POINT_SCHEMA = "data_point_id string, journey_id string, epoch_s bigint, lat double, lon double"
 MAX_SPEED_KMH = 300
 
 
@@ -65,6 +66,12 @@ def normalize(feed: DataFrame, strict: bool = False) -> DataFrame:
     return feed.where(keep).select(*(value.alias(name) for name, value in flat.items()), *others)
 
 
+def with_quality_metric(feed: DataFrame, metric: Observation | str = "feed_quality") -> DataFrame:
+    """Have the query that reads the feed count its ``rows`` and its ``invalid`` rows on the way."""
+    invalid = F.count_if(rejection_reason().isNotNull())
+    return feed.observe(metric, F.count("*").alias("rows"), invalid.alias("invalid"))
+
+
 def rejected(feed: DataFrame) -> DataFrame:
     """The raw rows that `normalize` leaves out, whole and with their ``reason``."""
     return feed.where(~is_valid_point().eqNullSafe(True)).withColumn("reason", rejection_reason())
@@ -88,12 +95,6 @@ def latest_revisions(points: DataFrame) -> DataFrame:
     return winners.select("data_point_id", "winner.*", "copies")
 
 
-def one_per_second(points: DataFrame, *carried: str) -> DataFrame:
-    """One point per journey and second: the greatest by id, position and the ``carried`` columns."""
-    greatest = F.max(F.struct("data_point_id", "lat", "lon", *carried)).alias("kept")
-    return points.groupBy("journey_id", "epoch_s").agg(greatest).select("journey_id", "epoch_s", "kept.*")
-
-
 def sample_journeys(feed: DataFrame, one_in: int = 10) -> DataFrame:
     """The valid raw rows of a repeatable share of the journeys, each journey wholly in or out."""
     draw = F.conv(F.substring(F.sha2("journeyId", 256), 1, 8), 16, 10).cast("bigint")

@@ -22,6 +22,7 @@ from tripwright.plans.sequences import Scan, Sequences, following, group_sum, ma
 
 JOURNEY_ORDER = ("epoch_s", "data_point_id", "lat", "lon")
 TRIP_ROW = ("wkt", "journey_id", "end_time", "distance_m")
+TRIP_ROW_SCHEMA = "wkt string, journey_id string, end_time string, distance_m bigint"
 
 
 @dataclass(frozen=True)
@@ -144,11 +145,11 @@ def cut_trips(
     A trip has its ``path`` with the second of each vertex in ``vertex_s``, its planar length
     ``distance_m`` and true length ``geodesic_m``, ``start_s``, ``end_s``, the seconds ``still_s``
     spent standing, its numbers of ``points`` and ``vertices``, and the sort key of its
-    ``first_point``. Columns that the caller does not select are not computed. With ``numbered``,
-    ``trip_no`` counts the trips of each journey from 1.
+    ``first_point``. Columns that the caller does not select are not computed. ``line`` tells the
+    trips of a journey apart; with ``numbered``, ``trip_no`` also counts them from 1.
     """
     trips = _trips(in_journey_order(points.select(*by, *POINT_COLUMNS), by, heavy), limits)
-    return (trips.numbered("trip_no") if numbered else trips).rows().drop("line", "dropped_points")
+    return (trips.numbered("trip_no") if numbered else trips).rows().drop("dropped_points")
 
 
 def as_trip_rows(trips: DataFrame, *leading: str) -> DataFrame:
@@ -184,7 +185,7 @@ def cut_despiked_trips(
         & (later["epoch_s"] - earlier["epoch_s"] < spike_s)
     )
     kept = distinct.scan(later=following("epoch_s", "lon", "lat")).where(~is_spike.eqNullSafe(True))
-    return _trips(kept, limits).rows().drop("line", "dropped_points")
+    return _trips(kept, limits).rows().drop("dropped_points")
 
 
 def point_gaps(points: DataFrame, limits: GapLimits = GapLimits()) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwright import settings
 from tripwright.plans.heavy_keys import find_heavy_keys
-from tripwright.sources.scratch import materialize
+from tripwright.sources.scratch import materialize_measured
 
 _SALT = "_salt"
 _ROW_OVERHEAD_BYTES = 32
@@ -18,13 +18,13 @@ class Lookup:
 
     Within `settings.broadcast_bytes` it is broadcast, and the large side is not shuffled at all.
     Beyond that the two are joined by shuffle, with the heavy keys of the large side salted.
+    Any ``facts`` are aggregates over the table, taken in the same pass as its size.
     """
 
-    def __init__(self, table: DataFrame):
-        self.table = materialize(table)
+    def __init__(self, table: DataFrame, *facts: Column):
         row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-        size = self.table.agg(F.sum(row_bytes)).first()[0] or 0
-        self.is_small = size <= settings.broadcast_bytes(table.sparkSession)
+        self.table, (size, *self.facts) = materialize_measured(table, F.sum(row_bytes), *facts)
+        self.is_small = (size or 0) <= settings.broadcast_bytes(table.sparkSession)
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` to the table; ``how`` is ``inner``, ``left``, ``semi`` or ``anti``."""

@@ -8,44 +8,58 @@ from pyspark.sql import functions as F
 from tripwright.plans.sequences import Sequences, group_sum, running_sum
 from tripwright.sources.scratch import materialize
 
-FREQUENCY = "frequency"
+_FREQUENCY = "_frequency"
 
 
-def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """How often each value occurs in each group, as the column `FREQUENCY`."""
-    return rows.groupBy(*keys, value).agg(F.count("*").alias(FREQUENCY))
-
-
-def with_overall(counts: DataFrame, key: str, label: object) -> DataFrame:
-    """Add to a histogram the counts over all values of ``key``, under the given label."""
-    others = [name for name in counts.columns if name != FREQUENCY]
-    doubled = counts.withColumn(key, F.explode(F.array(F.col(key), F.lit(label))))
-    return doubled.groupBy(*others).agg(F.sum(FREQUENCY).alias(FREQUENCY))
-
-
-def count_where(condition: Column | None = None) -> Column:
-    """The aggregate that counts the rows behind a histogram, or those that satisfy a condition."""
-    return F.sum(FREQUENCY if condition is None else F.when(condition, F.col(FREQUENCY)).otherwise(0))
+def count_rows(condition: Column | None = None) -> Column:
+    """An aggregate for `percentile_table`: all rows of the group, or those whose value passes a test."""
+    return F.sum(_FREQUENCY if condition is None else F.when(condition, F.col(_FREQUENCY)).otherwise(0))
 
 
 def mean_of(value: str) -> Column:
-    """The aggregate that averages the rows behind a histogram."""
-    return F.sum(F.col(value) * F.col(FREQUENCY)) / F.sum(FREQUENCY)
+    """An aggregate for `percentile_table`: the plain mean of the value."""
+    return F.sum(F.col(value) * F.col(_FREQUENCY)) / F.sum(_FREQUENCY)
 
 
-def nearest_rank(
-    counts: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], *aggregates: Column
+def percentile_table(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    aggregates: Sequence[Column] = (),
+    distinct: tuple[str, str] | None = None,
+    overall: tuple[str, object] | None = None,
 ) -> DataFrame:
-    """One row per group of a `histogram`, with further aggregates and the named percentiles.
+    """One row per group with the named nearest-rank percentiles of a never-null value.
+
+    The p-th percentile of n rows is the value at position ``ceil(p * n / 100)``. Rows are reduced
+    to a histogram before the shuffle and percentiles are read off its running count, so no group is
+    ever held in memory.
 
-    The p-th percentile of n rows is the value at position ``ceil(p * n / 100)``. It is read off the
-    running count, so no group is ever held in memory.
+    ``aggregates`` run over that histogram; see `count_rows` and `mean_of`. ``distinct`` is a result
+    name and a never-null column whose different values are counted. ``overall`` is a key and the
+    label of an extra group that spans all values of that key.
     """
-    ranked = Sequences.of(materialize(counts), keys, [value]).scan(
-        _reached=running_sum(F.col(FREQUENCY)), _total=group_sum(F.col(FREQUENCY))
+    if distinct:
+        result, member = distinct
+        grouped = rows.groupingSets([[*keys, value], [*keys, member]], *keys, value, member)
+    else:
+        grouped = rows.groupBy(*keys, value)
+    counts = grouped.agg(F.count("*").alias(_FREQUENCY))
+    if overall:
+        key, label = overall
+        doubled = counts.withColumn(key, F.explode(F.array(F.col(key), F.lit(label))))
+        counts = doubled.groupBy(*counts.columns[:-1]).agg(F.sum(_FREQUENCY).alias(_FREQUENCY))
+    counts = materialize(counts)
+
+    ranked = Sequences.of(counts.where(F.col(value).isNotNull()), keys, [value]).scan(
+        _reached=running_sum(F.col(_FREQUENCY)), _total=group_sum(F.col(_FREQUENCY))
     )
     percentiles = [
         F.min(F.when(F.col("_reached") * 100 >= F.col("_total") * percent, F.col(value))).alias(name)
         for name, percent in percents.items()
     ]
-    return ranked.rows().groupBy(*keys).agg(*aggregates, *percentiles)
+    table = ranked.per_group(lambda histogram: histogram.groupBy(*keys).agg(*aggregates, *percentiles))
+    if not distinct:
+        return table
+    return table.join(counts.groupBy(*keys).agg(F.count(member).alias(result)), list(keys))

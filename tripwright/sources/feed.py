@@ -1,8 +1,10 @@
 """The raw point feed: Parquet files with nested position and metrics, usually in hourly folders."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tripwright.sources.folders import replacing
+from tripwright.sources.folders import glob, replacing
 
 FIX_COLUMNS = ("dataPointId", "journeyId", "capturedTimestamp", "location", "metrics")
 FIX_SCHEMA = (
@@ -38,3 +40,14 @@ def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = No
 def write_hourly_folders(feed: DataFrame, path: str) -> None:
     """Lay raw rows out as gzip Parquet in one folder per delivery day and hour."""
     replacing(feed.hint("rebalance", "dt", "hr"), "dt", "hr").parquet(path, compression="gzip")
+
+
+def read_hourly_folders(spark: SparkSession, path: str) -> DataFrame:
+    """Read the files that `write_hourly_folders` lays out, ignoring anything else beside them."""
+    has_deliveries = bool(glob(spark, f"{path}/dt=*"))
+    return read_feed(spark, f"{path}/{HOURLY_FILES}" if has_deliveries else path, base_path=path)
+
+
+def delivery_days(feed: DataFrame) -> list[date]:
+    """The days on which something was delivered, in order."""
+    return sorted(row.dt for row in feed.select("dt").distinct().collect())

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tripwright.functions.expressions import matches_fully
 
+FINISHED = "_FINISHED"
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as its fully qualified object."""
@@ -17,22 +19,22 @@ def hadoop_path(spark: SparkSession, path: str):
     return file_system, file_system.makeQualified(location)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
-    file_system, location = hadoop_path(spark, path)
-    return file_system.exists(location)
-
-
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted by name."""
     file_system, location = hadoop_path(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
-    file_system, location = hadoop_path(spark, path)
-    file_system.create(location, True).close()
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Record that everything has been written to a folder. Replacing the folder undoes it."""
+    file_system, marker = hadoop_path(spark, f"{folder}/{FINISHED}")
+    file_system.create(marker, True).close()
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether `mark_finished` has been called for a folder."""
+    file_system, marker = hadoop_path(spark, f"{folder}/{FINISHED}")
+    return file_system.exists(marker)
 
 
 def set_modified(spark: SparkSession, path: str, epoch_ms: int) -> None:
@@ -57,14 +59,19 @@ def replacing(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
     return writer.partitionBy(*partition_by) if partition_by else writer
 
 
-def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace a Parquet table and return it as read back.
+def write_table(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace a Parquet table.
 
     Rows are rebalanced by the partition columns, which gives a small partition one file and spreads
     a large one over many tasks.
     """
     balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
     replacing(balanced, *partition_by).parquet(path)
+
+
+def publish_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """`write_table`, and return the table as it is read back."""
+    write_table(rows, path, *partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

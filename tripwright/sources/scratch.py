@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tripwright.sources.folders import hadoop_path
 
@@ -42,6 +42,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """`materialize` the rows, and take aggregates over them while they are being written."""
+    observation = Observation()
+    named = {f"value_{place}": aggregate for place, aggregate in enumerate(aggregates)}
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in named.items())))
+    measured = observation.get
+    return stored, [measured[name] for name in named]
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep the block's intermediate tables in a new folder, and remove that folder afterwards.
