@@ -26,7 +26,8 @@ def unusual_trips(trips: DataFrame, districts: ZoneIndex, zoom: int = 9, limits:
     ``off_route`` is the share of peers that avoid a cell of the trip, averaged over its cells; all
     other trips together count as one more peer. ``score`` adds to it the number of doublings by which
     the trip exceeds the usual length and its longest step exceeds the gap limit. ``finding`` is
-    ``faulty_line``, ``detour``, ``rare_route`` or ``usual``.
+    ``faulty_line`` for such a step, ``detour`` from twice the usual length, ``rare_route`` if the trip
+    has under a third of the company that its peers have on their way, and otherwise ``usual``.
     """
     located = with_origin_and_destination(trips, districts)
     stepped = with_computed(located, steps_m=planar.successive(F.col("path"), geodesy.short_distance_m))
@@ -40,8 +41,10 @@ def unusual_trips(trips: DataFrame, districts: ZoneIndex, zoom: int = 9, limits:
             geodesy.short_distance_m(origin(), destination()).alias("direct_m"),
         )
     )
-    pairs = Lookup(percentile_table(measured, PAIR, "length_m", {"median_m": 50}, [(count_rows() - 1).alias("peers")]))
-    compared = pairs.join(measured.drop("path"), PAIR).join(_company(measured, zoom), list(TRIP_ID))
+    accompanied = materialize(measured.drop("path").join(_company(measured, zoom), list(TRIP_ID)))
+    lengths = percentile_table(accompanied, PAIR, "length_m", {"median_m": 50}, [(count_rows() - 1).alias("peers")])
+    habits = accompanied.groupBy(*PAIR).agg(F.avg("company").alias("usual_company"))
+    compared = Lookup(lengths.join(habits, list(PAIR))).join(accompanied, PAIR)
 
     peers, length = F.col("peers"), F.col("length_m")
     by_distance = round_half_up(F.col("direct_m") * _STREET_CIRCUITY)
@@ -51,7 +54,7 @@ def unusual_trips(trips: DataFrame, districts: ZoneIndex, zoom: int = 9, limits:
     finding = (
         F.when(jump >= 1, "faulty_line")
         .when(detour >= 2, "detour")
-        .when((peers >= _MIN_PEERS) & (off_route >= 0.8), "rare_route")
+        .when((peers >= _MIN_PEERS) & (F.col("company") < F.col("usual_company") / 3), "rare_route")
         .otherwise("usual")
     )
     score = off_route + sum(F.log2(F.greatest(excess, F.lit(1.0))) for excess in (detour, jump))

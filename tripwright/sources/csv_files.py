@@ -30,7 +30,11 @@ def read_trip_files(
     Spark can then split. ``partitions`` declares the columns in folder names, like ``"dt date"``.
     """
     schema = f"{TRIP_TEXT_SCHEMA}, {partitions}" if partitions else TRIP_TEXT_SCHEMA
-    return spark.read.schema(schema).options(header=header, multiLine=line_breaks, **_READ_OPTIONS).csv(path)
+    reader = spark.read.schema(schema).options(header=header, multiLine=line_breaks, **_READ_OPTIONS)
+    if line_breaks and not header:
+        # Spark takes a file's first line break for its line ending, and here that may be inside a field.
+        reader = reader.option("lineSep", _WRITE_OPTIONS["lineSep"])
+    return reader.csv(path)
 
 
 def stream_trip_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
