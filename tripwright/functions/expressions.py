@@ -1,8 +1,12 @@
-"""General helpers for building expressions."""
+"""General helpers for building expressions.
+
+Every operator on a Column is a call into the JVM, and a large expression takes tenths of a second to
+build. Columns are immutable, so throughout the library those over fixed column names are cached.
+"""
 
 import json
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns under their names."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -21,8 +30,19 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     A plain projection is copied into every filter on it and into the lambdas that read it. The
     output of a one-row generator is not.
     """
-    fields = [column.alias(name) for name, column in columns.items()]
-    return rows.select("*", F.inline(F.array(F.struct(*fields))))
+    staged = {f"_{name}_value": column for name, column in columns.items()}
+    fields = [F.col(source).alias(name) for source, name in zip(staged, columns)]
+    return rows.withColumns(staged).select("*", F.inline(F.array(F.struct(*fields)))).drop(*staged)
+
+
+def transform_short(items: Column, function: Callable[[Column], Column], usual_size: int) -> Column:
+    """``transform`` for arrays that are mostly short.
+
+    Spark interprets lambdas. Spelled out for the first few places, the function is compiled instead.
+    """
+    size = F.size(items)
+    spelled_out = F.array(*(F.when(size > place, function(F.get(items, place))) for place in range(usual_size)))
+    return F.when(size <= usual_size, F.slice(spelled_out, 1, size)).otherwise(F.transform(items, function))
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:

@@ -18,6 +18,11 @@ def cell_number(degrees: Column, zoom: int | Column) -> Column:
     return F.floor(degrees * cells_per_degree(zoom)).cast("int")
 
 
+def cell_numbers(low: Column, high: Column, zoom: int | Column) -> Column:
+    """All columns or rows of cells from one coordinate to another."""
+    return F.sequence(cell_number(low, zoom), cell_number(high, zoom))
+
+
 def cell_columns(place: Column, zoom: int | Column) -> list[Column]:
     """The columns ``cell_x`` and ``cell_y`` of a position."""
     return [cell_number(place["lon"], zoom).alias("cell_x"), cell_number(place["lat"], zoom).alias("cell_y")]

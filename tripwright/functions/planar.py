@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripwright.functions.expressions import let, round_half_up
+from tripwright.functions.expressions import let, named, round_half_up
 
 SEGMENT_TYPE = "struct<x0:double,y0:double,x1:double,y1:double>"
 
@@ -99,6 +99,11 @@ def spans_date_line(line: Column) -> Column:
     return F.abs(line["x1"] - line["x0"]) > 180
 
 
+def point_at(line: Column, fraction: Column) -> tuple[Column, Column]:
+    """The x and y at a fraction of the way along a segment."""
+    return line["x0"] + fraction * (line["x1"] - line["x0"]), line["y0"] + fraction * (line["y1"] - line["y0"])
+
+
 def _side(line: Column, x: Column, y: Column) -> Column:
     """Positive to the left of the segment's line, negative to its right, zero on it."""
     x0, y0 = line["x0"], line["y0"]
@@ -175,17 +180,17 @@ def split_at_rings(
     def pieces(contacts: Column) -> Column:
         def piece(low: Column, high: Column) -> Column:
             middle = (low + high) / 2
-            x = line["x0"] + middle * (line["x1"] - line["x0"])
-            y = line["y0"] + middle * (line["y1"] - line["y0"])
+            x, y = point_at(line, middle)
             along_edge = F.exists(contacts, lambda span: (span[0] < middle) & (middle < span[1]))
-            return let(
-                F.transform(parts_at(y), lambda part: _locate(part, x, y)),
-                lambda found: F.struct(
-                    (high - low).alias("share"),
-                    (F.array_contains(found, _INSIDE) & (~along_edge | F.array_contains(found, _ON_RING))).alias("inside"),
-                    (F.exists(found, lambda at: at != _OUTSIDE) | along_edge).alias("covered"),
-                ),
-            )
+
+            def described(found: Column) -> Column:
+                inside, on_ring = F.array_contains(found, _INSIDE), F.array_contains(found, _ON_RING)
+                # Rounding can push the middle of a piece along a slanted edge to either side of it.
+                nudged = along_edge & ~on_ring
+                verdict = {"share": high - low, "inside": inside & ~nudged, "covered": inside | on_ring | nudged}
+                return F.struct(*named(verdict))
+
+            return let(F.transform(parts_at(y), lambda part: _locate(part, x, y)), described)
 
         inner = F.filter(F.flatten(contacts), lambda cut: (cut > start) & (cut < end))
         cuts = F.concat(F.array(start), F.sort_array(F.array_distinct(inner)), F.array(end))
@@ -199,6 +204,9 @@ def offset_m(line: Column, x: Column, y: Column, x_scale: Column) -> Column:
     """Metres from a position to a segment, in a flat frame whose x is shrunk by ``x_scale``."""
     ax, ay = (line["x0"] - x) * x_scale, line["y0"] - y
     dx, dy = (line["x1"] - line["x0"]) * x_scale, line["y1"] - line["y0"]
-    foot = F.try_divide(-(ax * dx + ay * dy), dx * dx + dy * dy)
-    nearest = F.least(F.greatest(foot, F.lit(0.0)), F.lit(1.0))
-    return degrees_to_m(let(nearest, lambda along: _norm(ax + along * dx, ay + along * dy)))
+    progress = -(ax * dx + ay * dy)
+    return degrees_to_m(
+        F.when(progress <= 0, _norm(ax, ay))
+        .when(progress >= dx * dx + dy * dy, _norm(ax + dx, ay + dy))
+        .otherwise(F.abs(ax * dy - ay * dx) / _norm(dx, dy))
+    )

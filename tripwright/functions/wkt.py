@@ -74,9 +74,16 @@ def coordinate_text(value: Column) -> Column:
     )
 
 
+def pair_text(place: Column) -> Column:
+    """A position written like ``lon lat``."""
+    return F.concat(coordinate_text(place["lon"]), F.lit(" "), coordinate_text(place["lat"]))
+
+
+def line_of_pairs(pair_texts: Column) -> Column:
+    """An array of `pair_text` written like ``LINESTRING (lon lat, lon lat)``."""
+    return F.concat(F.lit("LINESTRING ("), F.array_join(pair_texts, ", "), F.lit(")"))
+
+
 def line_text(path: Column) -> Column:
     """A path written like ``LINESTRING (lon lat, lon lat)``."""
-    pairs = F.transform(
-        path, lambda at: F.concat(coordinate_text(at["lon"]), F.lit(" "), coordinate_text(at["lat"]))
-    )
-    return F.concat(F.lit("LINESTRING ("), F.array_join(pairs, ", "), F.lit(")"))
+    return line_of_pairs(F.transform(path, pair_text))

@@ -62,5 +62,6 @@ class TripArchive:
             return
         with scratch_scope(self._spark):
             valid = points.normalize(feed)
-            fresh = trips.as_trip_rows(trips.cut_trips(valid, self._limits)).withColumn("source", F.lit("feed"))
+            cut = trips.cut_trips(valid, self._limits, heavy=trips.heavy_journeys(feed))
+            fresh = trips.as_trip_rows(cut).withColumn("source", F.lit("feed"))
             self.table.replace(version, fresh, cleared=valid.select("journey_id").distinct())

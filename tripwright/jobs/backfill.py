@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwright.jobs.concurrency import run_side_by_side
+from tripwright.jobs.concurrency import side_jobs
 from tripwright.operators import points, trips
 from tripwright.operators.trips import GapLimits
 from tripwright.sources import csv_files, folders
@@ -24,11 +24,14 @@ def backfill_by_day(feed: DataFrame, output_root: str, limits: GapLimits = GapLi
         return f"{output_root}/dt={day}"
 
     def run_day(day: date) -> None:
+        delivered = feed.where(F.col("dt") == day)
         with scratch_scope(spark):
-            cut = trips.cut_trips(points.normalize(feed.where(F.col("dt") == day)), limits)
+            cut = trips.cut_trips(points.normalize(delivered), limits, heavy=trips.heavy_journeys(delivered))
             csv_files.write_csv(trips.as_trip_rows(cut), folder_of(day))
         folders.mark_finished(spark, folder_of(day))
 
     open_days = [day for day in delivery_days(feed) if not folders.is_finished(spark, folder_of(day))]
-    run_side_by_side(spark, run_day, open_days, at_once)
+    with side_jobs(spark, at_once) as start:
+        for day in open_days:
+            start(run_day, day)
     return open_days

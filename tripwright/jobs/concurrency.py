@@ -1,20 +1,27 @@
-"""Submitting independent Spark jobs together, so that the tail of one overlaps with the next."""
+"""Submitting independent Spark jobs together, so that one fills the executors that another leaves idle."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
 
+@contextmanager
+def side_jobs(spark: SparkSession, at_once: int) -> Iterator[Callable[..., Future]]:
+    """Yield ``start(job, *arguments)``, which runs a job in the caller's job group and scratch scope.
+
+    The block ends when all jobs have, and fails if one of them did.
+    """
+    started = []
+
+    def start(job: Callable, *arguments: object) -> Future:
+        started.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(job), *arguments))
+        return started[-1]
 
-def run_side_by_side(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int
-) -> list[Result]:
-    """Run ``job`` for every item, a few at a time and in the caller's job group; results keep the order."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [future.result() for future in running]
+        yield start
+    for future in started:
+        future.result()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripwright.functions.expressions import literal_rows
 from tripwright.functions.polygon import Polygon, UnreadablePolygon
 from tripwright.jobs import trip_files
-from tripwright.jobs.concurrency import run_side_by_side
+from tripwright.jobs.concurrency import side_jobs
 from tripwright.jobs.trip_files import JobReport
 from tripwright.operators.archive import UnreadableThreshold, read_threshold
 
@@ -117,4 +117,6 @@ def run_queue(queue: DataFrame, points_path: str, trips_path: str, output_root:
         outcome = run_request(spark, resolved)
         return row.run_id, outcome.status, outcome.report.rows_written
 
-    return literal_rows(spark, run_side_by_side(spark, run, queue.toLocalIterator(), at_once), OUTCOME_SCHEMA)
+    with side_jobs(spark, at_once) as start:
+        runs = [start(run, row) for row in queue.toLocalIterator()]
+    return literal_rows(spark, [finished.result() for finished in runs], OUTCOME_SCHEMA)

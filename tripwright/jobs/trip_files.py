@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tripwright.functions.expressions import with_computed
 from tripwright.functions.polygon import Polygon
+from tripwright.jobs.concurrency import side_jobs
 from tripwright.operators import archive, journeys, points, trips
 from tripwright.operators.trips import GapLimits
 from tripwright.sources import csv_files, folders
@@ -43,10 +44,7 @@ def make_trips(
     """Cut the points of Parquet files into trips and write those as CSV with a header."""
     with _job(spark, input_path, output_path, rejects_path):
         feed = read_feed(spark, input_path)
-        # Sizing up journeys on the raw ids reads a single column and parses nothing.
-        heavy = trips.heavy_journeys(feed.select(F.col("journeyId").alias("journey_id")))
-        written = _write_trips(trips.cut_trips(points.normalize(feed), limits, heavy=heavy), output_path)
-        return _report(output_path, written, set_aside(points.rejected(feed), rejects_path))
+        return _write_trips(feed, points.normalize(feed), limits, output_path, rejects_path)
 
 
 def make_trips_in_polygon(
@@ -66,8 +64,7 @@ def make_trips_in_polygon(
     with _job(spark, input_path, output_path, rejects_path):
         feed = read_feed(spark, input_path)
         inside = points.inside_polygon(points.normalize(feed), area)
-        written = _write_trips(trips.cut_trips(inside, limits), output_path)
-        return _report(output_path, written, set_aside(points.rejected(feed), rejects_path))
+        return _write_trips(feed, inside, limits, output_path, rejects_path)
 
 
 def filter_by_length(
@@ -136,10 +133,15 @@ def _job(spark: SparkSession, input_path: str, *output_paths: str | None) -> Ite
         yield
 
 
-def _write_trips(cut: DataFrame, output_path: str) -> int:
-    written = Observation()
-    csv_files.write_csv(trips.as_trip_rows(cut).observe(written, F.count("*").alias("rows")), output_path)
-    return written.get["rows"]
+def _write_trips(
+    feed: DataFrame, chosen: DataFrame, limits: GapLimits, output_path: str, rejects_path: str | None
+) -> JobReport:
+    """Cut the points chosen from a feed, while a second Spark job sets the feed's invalid rows aside."""
+    with side_jobs(feed.sparkSession, at_once=2) as start:
+        heavy, unusable = start(trips.heavy_journeys, feed), start(set_aside, points.rejected(feed), rejects_path)
+        rows, written = trips.as_trip_rows(trips.cut_trips(chosen, limits, heavy=heavy.result())), Observation()
+        csv_files.write_csv(rows.observe(written, F.count("*").alias("rows")), output_path)
+        return _report(output_path, written.get["rows"], unusable.result())
 
 
 def _copy_passing(rows: DataFrame, test: Column, output_path: str, header: bool, rejects_path: str | None) -> JobReport:

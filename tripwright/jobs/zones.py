@@ -30,7 +30,8 @@ def write_trips_per_zone(feed: DataFrame, zone_table: DataFrame, output_root: st
     """
     report_unreadable_zones(zone_table, f"{output_root}/unreadable_zones")
     with scratch_scope(feed.sparkSession):
-        cut = zones.cut_trips_per_zone(points.normalize(feed), ZoneIndex(zone_table), limits)
+        index, heavy = ZoneIndex(zone_table), trips.heavy_journeys(feed)
+        cut = zones.cut_trips_per_zone(points.normalize(feed), index, limits, heavy=heavy)
         rows = trips.as_trip_rows(cut.withColumn("zone", folders.folder_label(F.col("zone_code"))), "zone")
         csv_files.write_csv(rows.hint("rebalance", "zone"), f"{output_root}/trips", partition_by=["zone"])
 

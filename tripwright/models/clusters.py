@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tripwright.functions.polygon import Polygon
 from tripwright.models.kmeans import fit_centres, nearest_centre
 from tripwright.operators.archive import destination
+from tripwright.operators.journeys import last_of_each_second
 from tripwright.operators.points import has_speed, inside_polygon
-from tripwright.plans.sequences import Sequences, following, previous
+from tripwright.plans.heavy_keys import HeavyKeys
+from tripwright.plans.sequences import previous
 from tripwright.sources.scratch import materialize, materialize_measured
 
 
@@ -21,26 +23,25 @@ def end_centres(trips: DataFrame, area: Polygon, count: int = 8) -> DataFrame:
     return served.select((F.col("centre") + 1).alias("centre_no"), lon.alias("lon"), lat.alias("lat"), "trip_ends")
 
 
-def driving_features(points: DataFrame, max_step_s: int = 15, min_pairs: int = 10) -> DataFrame:
+def driving_features(
+    points: DataFrame, max_step_s: int = 15, min_pairs: int = 10, *, heavy: HeavyKeys | None = None
+) -> DataFrame:
     """``mean_speed`` and ``mean_change``, in km/h per second, of journeys with enough speed reports."""
     reports = points.where(has_speed()).select("journey_id", "epoch_s", "speed")
-    ordered = Sequences.of(reports, ["journey_id"], ["epoch_s", "speed"]).scan(after=following("epoch_s"))
-    fastest = ordered.where(~F.col("after.epoch_s").eqNullSafe(F.col("epoch_s")))
+    fastest = last_of_each_second(reports, ["epoch_s", "speed"], heavy)
     step_s = F.col("epoch_s") - F.col("before.epoch_s")
     change = F.when(step_s <= max_step_s, F.abs(F.col("speed") - F.col("before.speed")) / step_s)
-    journeys = fastest.scan(before=previous("epoch_s", "speed")).per_group(
-        lambda pairs: pairs.groupBy("journey_id").agg(
-            F.avg("speed").alias("mean_speed"), F.avg(change).alias("mean_change"), F.count(change).alias("pairs")
-        )
+    journeys = fastest.scan(before=previous("epoch_s", "speed")).aggregate(
+        mean_speed=F.avg("speed"), mean_change=F.avg(change), pairs=F.count(change)
     )
     return journeys.where(F.col("pairs") >= min_pairs).drop("pairs")
 
 
-def driving_styles(points: DataFrame, count: int = 3) -> DataFrame:
-    """`driving_features` with the ``style`` of each journey, numbered from 0 by ascending speed."""
+def driving_styles(journeys: DataFrame, count: int = 3) -> DataFrame:
+    """Add to `driving_features` the ``style`` of each journey, numbered from 0 by ascending speed."""
     axes = {"x": "mean_speed", "y": "mean_change"}
     moments = [F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("spread")) for name in axes.values()]
-    features, scales = materialize_measured(driving_features(points), *moments)
+    features, scales = materialize_measured(journeys, *moments)
     for (axis, name), (mean, spread) in zip(axes.items(), scales):
         varies = spread is not None and spread > 1e-12 * abs(mean)
         features = features.withColumn(axis, (F.col(name) - mean) / spread if varies else F.lit(0.0))

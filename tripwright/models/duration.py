@@ -43,7 +43,7 @@ class DurationModel:
             ["spacing"],
             "pace",
             {"median": 50},
-            aggregates=[count_rows().alias("trips")],
+            {"trips": count_rows()},
             overall=("spacing", _ANY_CLASS),
         )
         trusted = medians.where((F.col("trips") >= _MIN_TRIPS_PER_CLASS) | (F.col("spacing") == _ANY_CLASS))

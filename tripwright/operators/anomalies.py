@@ -27,7 +27,7 @@ def unusual_trips(trips: DataFrame, districts: ZoneIndex, zoom: int = 9, limits:
     other trips together count as one more peer. ``score`` adds to it the number of doublings by which
     the trip exceeds the usual length and its longest step exceeds the gap limit. ``finding`` is
     ``faulty_line`` for such a step, ``detour`` from twice the usual length, ``rare_route`` if the trip
-    has under a third of the company that its peers have on their way, and otherwise ``usual``.
+    has under a third of the company that the median peer has on its way, and otherwise ``usual``.
     """
     located = with_origin_and_destination(trips, districts)
     stepped = with_computed(located, steps_m=planar.successive(F.col("path"), geodesy.short_distance_m))
@@ -42,8 +42,8 @@ def unusual_trips(trips: DataFrame, districts: ZoneIndex, zoom: int = 9, limits:
         )
     )
     accompanied = materialize(measured.drop("path").join(_company(measured, zoom), list(TRIP_ID)))
-    lengths = percentile_table(accompanied, PAIR, "length_m", {"median_m": 50}, [(count_rows() - 1).alias("peers")])
-    habits = accompanied.groupBy(*PAIR).agg(F.avg("company").alias("usual_company"))
+    lengths = percentile_table(accompanied, PAIR, "length_m", {"median_m": 50}, {"peers": count_rows() - 1})
+    habits = percentile_table(accompanied, PAIR, "company", {"usual_company": 50}, {})
     compared = Lookup(lengths.join(habits, list(PAIR))).join(accompanied, PAIR)
 
     peers, length = F.col("peers"), F.col("length_m")

@@ -1,6 +1,7 @@
 """Validating, filtering and tidying the text rows of trip files."""
 
 import re
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,25 +53,35 @@ def line_meets(polygon: Polygon) -> Column:
     return let(wkt.parse_line(F.col("wkt")), lambda path: F.when(path.isNotNull(), polygon.meets_line(path)))
 
 
+@cache
+def _typed_fields() -> dict[str, Column]:
+    """The typed form of each text field, null where it is unreadable."""
+    end_time = F.col("end_time")
+    return {
+        "path": wkt.parse_line(F.col("wkt")),
+        "end_s": F.when(timestamps.is_utc_time(end_time), timestamps.utc_second(end_time)),
+        "distance_m": stored_distance(),
+    }
+
+
 def _checked(rows: DataFrame) -> DataFrame:
     failing_field = (
         F.when(F.col("path").isNull(), "wkt")
         .when(F.col("journey_id").isNull(), "journey_id")
-        .when(~timestamps.is_utc_time(F.col("end_time")).eqNullSafe(True), "end_time")
-        .when(stored_distance().isNull(), "distance")
+        .when(F.col("end_s").isNull(), "end_time")
+        .when(F.col("distance_m").isNull(), "distance")
     )
-    return with_computed(rows, path=wkt.parse_line(F.col("wkt"))).withColumn("failing_field", failing_field)
+    return with_computed(rows, **_typed_fields()).withColumn("failing_field", failing_field)
 
 
 def valid_trips(rows: DataFrame) -> DataFrame:
     """The rows whose four fields are all usable, with the typed ``path``, ``end_s`` and ``distance_m``."""
-    valid = _checked(rows).where(F.col("failing_field").isNull()).drop("failing_field")
-    return valid.withColumns({"end_s": timestamps.utc_second(F.col("end_time")), "distance_m": stored_distance()})
+    return _checked(rows).where(F.col("failing_field").isNull()).drop("failing_field")
 
 
 def invalid_rows(rows: DataFrame) -> DataFrame:
     """The rows that `valid_trips` leaves out, unchanged and with their first ``failing_field``."""
-    return _checked(rows).where(F.col("failing_field").isNotNull()).drop("path")
+    return _checked(rows).where(F.col("failing_field").isNotNull()).drop(*_typed_fields())
 
 
 def distinct_trips(rows: DataFrame) -> DataFrame:
@@ -90,16 +101,10 @@ def compacted_trips(rows: DataFrame) -> DataFrame:
 
     Overlapping runs cut the same trip from more or fewer points, so the longest version wins.
     """
-    preference = F.struct((-F.col("distance_m")).alias("shortfall"), "wkt", "distance_m")
+    preference = F.struct((-F.col("distance_m")).alias("shortfall"), "wkt", "distance_m", "end_s")
     winners = valid_trips(rows).groupBy(*TRIP_ID).agg(F.min(preference).alias("winner"), F.count("*").alias("copies"))
-    return winners.select(
-        *TRIP_ID,
-        timestamps.written_date(F.col("end_time")).alias("end_date"),
-        timestamps.utc_second(F.col("end_time")).alias("end_s"),
-        "winner.distance_m",
-        "winner.wkt",
-        "copies",
-    )
+    end_date = timestamps.written_date(F.col("end_time")).alias("end_date")
+    return winners.select(*TRIP_ID, end_date, "winner.end_s", "winner.distance_m", "winner.wkt", "copies")
 
 
 def with_paths(trips: DataFrame) -> DataFrame:
@@ -140,17 +145,20 @@ def trim_ends(trips: DataFrame, radius_m: float = 200) -> DataFrame:
     Trips of which fewer than two vertices remain are left out.
     """
 
-    def first_away(path: Column, end: Column) -> Column:
-        is_away = F.transform(path, lambda vertex: geodesy.short_distance_m(end, vertex) >= radius_m)
-        return F.nullif(F.array_position(is_away, True), F.lit(0)).cast("int")
+    def first_away(end: Column, places: Column) -> Column:
+        def try_place(found: Column, place: Column) -> Column:
+            metres = let(F.element_at("path", place), lambda vertex: geodesy.short_distance_m(end, vertex))
+            return F.coalesce(found, F.when(metres >= radius_m, place))
+
+        return F.aggregate(places, F.lit(None).cast("int"), try_place)
 
-    first, last = F.col("first"), F.size("path") + 1 - F.col("from_end")
-    bounds = with_computed(
-        trips, first=first_away(F.col("path"), origin()), from_end=first_away(F.reverse("path"), destination())
+    first, last, middle = F.col("first"), F.col("last"), F.col("middle")
+    forwards = F.sequence(F.lit(1), F.size("path"))
+    bounds = {"first": first_away(origin(), forwards), "last": first_away(destination(), F.reverse(forwards))}
+    long_enough = with_computed(trips, **bounds).where(first < last)
+    return with_computed(long_enough, middle=F.slice("path", first, last - first + 1)).select(
+        wkt.line_text(middle).alias("wkt"), *TRIP_ID, planar.path_length_m(middle).alias("distance_m")
     )
-    trimmed = with_computed(bounds.where(first < last), middle=F.slice("path", first, last - first + 1))
-    middle = F.col("middle")
-    return trimmed.select(wkt.line_text(middle).alias("wkt"), *TRIP_ID, planar.path_length_m(middle).alias("distance_m"))
 
 
 def length_percentiles(trips: DataFrame, threshold_m: int = 100) -> DataFrame:
@@ -162,11 +170,7 @@ def length_percentiles(trips: DataFrame, threshold_m: int = 100) -> DataFrame:
         ["end_day"],
         "distance_m",
         percents,
-        aggregates=[
-            count_rows().alias("trips"),
-            count_rows(F.col("distance_m") > threshold_m).alias(over),
-            F.max("distance_m").alias("max_m"),
-        ],
+        {"trips": count_rows(), over: count_rows(F.col("distance_m") > threshold_m), "max_m": F.max("distance_m")},
         overall=("end_day", "all"),
     )
     return table.select("end_day", "trips", over, *percents, "max_m")

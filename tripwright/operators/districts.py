@@ -35,7 +35,7 @@ def od_matrix(trips: DataFrame, districts: ZoneIndex) -> DataFrame:
         PAIR,
         "distance_m",
         {"median_m": 50},
-        aggregates=[count_rows().alias("trips")],
+        {"trips": count_rows()},
         distinct=("journeys", "journey_id"),
     )
     share = F.col("trips") / F.sum("trips").over(Window.partitionBy("origin"))
@@ -87,4 +87,4 @@ def travel_times(trips: DataFrame, districts: ZoneIndex) -> DataFrame:
         (F.col("to.second") - F.col("from.second")).alias("seconds"),
     )
     percents = {"median_s": 50, "p90_s": 90}
-    return percentile_table(times, ["from_zone", "to_zone"], "seconds", percents, [count_rows().alias("trips")])
+    return percentile_table(times, ["from_zone", "to_zone"], "seconds", percents, {"trips": count_rows()})

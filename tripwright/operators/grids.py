@@ -114,7 +114,7 @@ def travel_reach(trips: DataFrame, zoom: int = 8) -> DataFrame:
         F.col("to.cell").alias("dst"),
         (F.col("to.second") - F.col("from.second")).alias("seconds"),
     )
-    links = materialize(percentile_table(crossings, ["src", "dst"], "seconds", {"cost": 50}, [count_rows().alias("seen")]))
+    links = materialize(percentile_table(crossings, ["src", "dst"], "seconds", {"cost": 50}, {"seen": count_rows()}))
     departures = links.groupBy(F.col("src").alias("node")).agg(F.sum("seen").alias("seen"))
     busiest = departures.orderBy(F.desc("seen"), "node").limit(1)
     reached = graphs.shortest_paths(links, busiest, block_of)

@@ -1,5 +1,7 @@
 """Analyses that follow each journey through time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,32 +17,35 @@ STANDARD_GRAVITY = 9.80665
 EXPORT_FIELDS = ("captured_ts", "journey_id", "lat", "lon", "speed")
 
 
-def last_of_each_second(points: DataFrame, *tie_breakers: str, heavy: HeavyKeys | None = None) -> Sequences:
-    """Journeys with one point per second: the greatest by id, position and then the tie breakers."""
-    journeys = Sequences.of(points, ["journey_id"], [*JOURNEY_ORDER, *tie_breakers], heavy)
+def last_of_each_second(points: DataFrame, order: Sequence[str], heavy: HeavyKeys | None) -> Sequences:
+    """Journeys with one point per second: the last one in an order that begins with the second."""
+    journeys = Sequences.of(points, ["journey_id"], order, heavy)
     return journeys.scan(after=following("epoch_s")).where(~F.col("after.epoch_s").eqNullSafe(F.col("epoch_s")))
 
 
-def stops(points: DataFrame, min_duration_s: int = 120) -> DataFrame:
-    """Runs of points at exactly one position that last at least the given time."""
-    steps = journey_steps(in_journey_order(points.select(*POINT_COLUMNS)), exact_up_to_m=0)
+def stops(points: DataFrame, min_duration_s: int = 120, *, heavy: HeavyKeys | None = None) -> DataFrame:
+    """Runs of two or more points at exactly one position that last at least the given time."""
+    steps = journey_steps(in_journey_order(points.select(*POINT_COLUMNS), heavy), exact_up_to_m=0)
     # Among the points that did not move, those of one run have skipped equally many that did.
     standing = steps.where(F.col("same_place")).scan(place=row_number())
     runs = standing.with_columns(run=F.col("seq") - F.col("place")).collapse(
         "run",
-        F.min("before.epoch_s").alias("start_s"),
-        F.max("epoch_s").alias("end_s"),
-        F.min("lat").alias("lat"),
-        F.min("lon").alias("lon"),
-        (F.count("*") + 1).alias("points"),
+        start_s=F.min("before.epoch_s"),
+        end_s=F.max("epoch_s"),
+        lat=F.min("lat"),
+        lon=F.min("lon"),
+        points=F.count("*") + 1,
     )
     return runs.rows().where(F.col("end_s") - F.col("start_s") >= min_duration_s).drop("run")
 
 
-def harsh_events(points: DataFrame, min_g: float = 0.3, max_step_s: int = 5) -> DataFrame:
+def harsh_events(
+    points: DataFrame, min_g: float = 0.3, max_step_s: int = 5, *, heavy: HeavyKeys | None = None
+) -> DataFrame:
     """Hard braking and acceleration, in m/s², between speeds reported shortly after one another."""
     reported = points.where(has_speed()).select(*POINT_COLUMNS, "speed")
-    pairs = last_of_each_second(reported, "speed").scan(before=previous("epoch_s", "speed")).rows()
+    kept = last_of_each_second(reported, [*JOURNEY_ORDER, "speed"], heavy)
+    pairs = kept.scan(before=previous("epoch_s", "speed")).rows()
     step_s = F.col("epoch_s") - F.col("before.epoch_s")
     accel = (F.col("speed") - F.col("before.speed")) / 3.6 / step_s
     return pairs.where((step_s <= max_step_s) & (F.abs(accel) >= min_g * STANDARD_GRAVITY)).select(
@@ -58,10 +63,13 @@ def _wrapped(degrees: Column) -> Column:
     return F.when(degrees > 180, degrees - 360).when(degrees < -180, degrees + 360).otherwise(degrees)
 
 
-def resample(points: DataFrame, every_s: int = 10, limits: GapLimits = GapLimits()) -> DataFrame:
+def resample(
+    points: DataFrame, every_s: int = 10, limits: GapLimits = GapLimits(), *, heavy: HeavyKeys | None = None
+) -> DataFrame:
     """Positions on a common clock, interpolated between points that are within the limits."""
     before, second, tick = F.col("before"), F.col("epoch_s"), F.col("tick")
-    pairs = last_of_each_second(points.select(*POINT_COLUMNS)).scan(before=previous("epoch_s", "lon", "lat")).rows()
+    kept = last_of_each_second(points.select(*POINT_COLUMNS), JOURNEY_ORDER, heavy)
+    pairs = kept.scan(before=previous("epoch_s", "lon", "lat")).rows()
     bridged = (second - before["epoch_s"] < limits.max_gap_s) & (
         geodesy.distance_m(before, position(), limits.max_gap_m) < limits.max_gap_m
     )
@@ -101,7 +109,7 @@ def merge_spans(spans: DataFrame, silence_s: int) -> DataFrame:
     ordered = Sequences.of(spans, ["journey_id"], ["start_s"]).numbered("seq", heard_s=max_before(F.col("end_s")))
     follows_silence = F.when(F.col("start_s") - F.col("heard_s") >= silence_s, 1).otherwise(0)
     sessions = ordered.scan(session=running_sum(follows_silence)).collapse(
-        "session", F.min("start_s").alias("start_s"), F.max("end_s").alias("end_s"), F.sum("points").alias("points")
+        "session", start_s=F.min("start_s"), end_s=F.max("end_s"), points=F.sum("points")
     )
     return sessions.rows().drop("session")
 

@@ -5,15 +5,13 @@ its own corner of the map, in which the Viterbi algorithm picks the cheapest seq
 """
 
 import math
-from collections import defaultdict
-from itertools import groupby
+from itertools import groupby, islice
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from tripwright.functions.expressions import ship_with_tasks
+from tripwright.functions.expressions import named, ship_with_tasks
 from tripwright.functions.planar import METRES_PER_DEGREE
 from tripwright.operators.archive import TRIP_ID
 from tripwright.operators.roads import RoadIndex
@@ -23,22 +21,14 @@ ship_with_tasks(__name__)
 
 # Costs are negative log likelihoods. Being off the map costs as much as a road 25 m away.
 _GPS_NOISE_M = 10.0
-_OFF_MAP_COST = 0.5 * (25 / _GPS_NOISE_M) ** 2
+_OFF_MAP_M = 25.0
 _DETOUR_SCALE_M = 25.0
 _TURN_COST = 1.5
 _LEAVE_MAP_COST = 5.0
 
-_LEGS = pa.list_(
-    pa.struct(
-        [
-            ("road_id", pa.int64()),
-            ("first_vertex", pa.int32()),
-            ("last_vertex", pa.int32()),
-            ("mean_offset_m", pa.float64()),
-            ("connected", pa.bool_()),
-        ]
-    )
-)
+_LEGS = "array<struct<road_id bigint, first_vertex int, last_vertex int, mean_offset_m double, connected boolean>>"
+
+Place = tuple[float, float]
 
 
 def match_trips(trips: DataFrame, roads: DataFrame, within_m: float = 50) -> DataFrame:
@@ -49,41 +39,86 @@ def match_trips(trips: DataFrame, roads: DataFrame, within_m: float = 50) -> Dat
     leg's road shares a junction with the road before it.
     """
     index = RoadIndex(roads, within_m)
-    vertices = trips.select(*TRIP_ID, F.posexplode("path").alias("place", "vertex"))
-    located = index.with_offsets(vertices, F.col("vertex"))
-    in_reach = F.filter("offsets", lambda offset: offset["metres"] < within_m)
-    # The extra null candidate stands for "off the map" and is the one that carries the position.
-    candidates = located.select(*TRIP_ID, "place", "vertex", F.inline(F.array_append(in_reach, None)))
-    sighting = F.struct("place", "metres", F.when(F.col("road_id").isNull(), F.col("vertex")).alias("vertex"))
-    per_road = candidates.groupBy(*TRIP_ID, "road_id").agg(F.collect_list(sighting).alias("sightings"))
-    with_junctions = Lookup(_junctions(index.roads)).join(per_road, ["road_id"], "left")
-    maps = with_junctions.groupBy(*TRIP_ID).agg(F.collect_list(F.struct("road_id", "sightings", "junctions")).alias("map"))
-
-    @F.arrow_udf(from_arrow_type(_LEGS))
-    def legs(batch: pa.Array) -> pa.Array:
-        return pa.array([_legs(trip.as_py()) for trip in batch], _LEGS)
-
-    numbered = maps.select(*TRIP_ID, F.posexplode(legs("map")).alias("place", "leg"))
+    vertices = index.with_offsets(trips.select(*TRIP_ID, F.posexplode("path").alias("place", "at")), F.col("at"))
+    near = vertices.withColumn("near", F.filter("offsets", lambda offset: offset["metres"] < within_m))
+    candidates = named({"count": F.size("near"), "road_id": F.col("near.road_id"), "metres": F.col("near.metres")})
+    sighted = near.select(*TRIP_ID, F.struct("place", "at.lon", "at.lat", *candidates).alias("sighting"))
+    lines = sighted.groupBy(*TRIP_ID).agg(F.sort_array(F.collect_list("sighting")).alias("line"))
+
+    # A trip fetches the junctions of its roads with one row per road; the first row carries the line.
+    per_road = lines.select("*", F.posexplode_outer(F.array_distinct(F.flatten("line.road_id"))).alias("nth", "road_id"))
+    light = per_road.withColumn("line", F.when(F.coalesce("nth", F.lit(0)) == 0, F.col("line")))
+    maps = (
+        Lookup(_junctions(index.roads))
+        .join(light, ["road_id"], "left")
+        .groupBy(*TRIP_ID)
+        .agg(F.first("line", ignorenulls=True).alias("line"), F.flatten(F.collect_list("links")).alias("links"))
+    )
+
+    @F.pandas_udf(_LEGS)
+    def legs(*columns: pd.Series) -> pd.Series:
+        return pd.Series([_match(*(values.tolist() for values in trip)) for trip in zip(*columns)])
+
+    line = ("line.lon", "line.lat", "line.count", F.flatten("line.road_id"), F.flatten("line.metres"))
+    matched = legs(*line, "links.road_id", "links.other", "links.lon", "links.lat")
+    numbered = maps.select(*TRIP_ID, F.posexplode(matched).alias("place", "leg"))
     return numbered.select(*TRIP_ID, (F.col("place") + 1).alias("leg_no"), "leg.*")
 
 
 def _junctions(roads: DataFrame) -> DataFrame:
-    """For each road, the ``other`` roads with which it shares a vertex, and where."""
+    """For each road its ``links``: the other roads with which it shares a vertex, and where."""
     corners = roads.select("road_id", F.inline(F.array_distinct("path")))
     shared = corners.join(corners.withColumnRenamed("road_id", "other"), ["lon", "lat"])
     linked = shared.where(F.col("road_id") != F.col("other")).groupBy("road_id")
-    return linked.agg(F.sort_array(F.collect_list(F.struct("other", "lon", "lat"))).alias("junctions"))
-
-
-def _metres(a: dict, b: dict) -> float:
-    east = ((b["lon"] - a["lon"] + 180) % 360 - 180) * math.cos(math.radians(a["lat"]))
-    return math.hypot(east, b["lat"] - a["lat"]) * METRES_PER_DEGREE
+    return linked.agg(F.sort_array(F.collect_list(F.struct("road_id", "other", "lon", "lat"))).alias("links"))
+
+
+def _match(lons: list, lats: list, counts: list, roads: list, metres: list, *junctions: list) -> list[tuple]:
+    """Unpack the flat arrays of one trip, find its roads and fold them into legs."""
+    links = {road: {} for road in roads}
+    for road, other, *place in zip(*junctions):
+        links[road][other] = place
+    sightings = zip(metres, roads)
+    offsets = [
+        {road: offset for offset, road in sorted(islice(sightings, count), reverse=True)} | {None: _OFF_MAP_M}
+        for count in counts
+    ]
+
+    legs, done = [], 0
+    for road, run in groupby(_cheapest_roads(list(zip(lons, lats)), offsets, links), key=lambda step: step[0]):
+        (_, between), *rest = run
+        first, done = done, done + len(rest) + 1
+        mean_offset = None if road is None else sum(near[road] for near in offsets[first:done]) / (done - first)
+        legs += [(via, None, None, None, True) for via in between or ()]
+        legs.append((road, first + 1, done, mean_offset, between is not None))
+    return legs
 
 
-def _change(links: dict, old: int | None, new: int | None, start: dict, end: dict) -> tuple[float, tuple | None]:
+def _cheapest_roads(line: list[Place], offsets: list[dict], links: dict) -> list[tuple]:
+    """For every vertex its road, and the roads that lead there from the vertex before."""
+    # Each option is the cheapest sequence that ends on a road: cost, road, roads between, earlier option.
+    options = [(0.5 * (metres / _GPS_NOISE_M) ** 2, road, None, None) for road, metres in offsets[0].items()]
+    for start, end, near in zip(line, line[1:], offsets[1:]):
+        staying, extended = {option[1]: (option[0], (), option) for option in options}, []
+        for road, metres in near.items():
+            cost, between, earlier = staying.get(road, (math.inf, None, None))
+            for option in options:
+                if option[0] + _TURN_COST < cost:
+                    price, via = _change(links, option[1], road, start, end)
+                    if option[0] + price < cost:
+                        cost, between, earlier = option[0] + price, via, option
+            extended.append((cost + 0.5 * (metres / _GPS_NOISE_M) ** 2, road, between, earlier))
+        options = extended
+
+    steps, option = [], min(options, key=lambda option: option[0])
+    while option:
+        _, road, between, option = option
+        steps.append((road, between))
+    return steps[::-1]
+
+
+def _change(links: dict, old: int | None, new: int | None, start: Place, end: Place) -> tuple[float, tuple | None]:
     """The cost of changing roads between two vertices, and the roads in between; None if unconnected."""
-    if old == new:
-        return 0.0, ()
     if old is None or new is None:
         return _LEAVE_MAP_COST, None
     best = (2 * _LEAVE_MAP_COST, None)
@@ -97,37 +132,6 @@ def _change(links: dict, old: int | None, new: int | None, start: dict, end: dic
     return best
 
 
-def _legs(nearby_roads: list[dict]) -> list[tuple]:
-    """The cheapest road for every vertex of one trip, folded into legs."""
-    line, offsets, links = {}, defaultdict(dict), {}
-    for road in sorted(nearby_roads, key=lambda road: (road["road_id"] is None, road["road_id"])):
-        links[road["road_id"]] = {junction["other"]: junction for junction in road["junctions"] or ()}
-        for seen in road["sightings"]:
-            offsets[seen["place"]][road["road_id"]] = seen["metres"]
-            line[seen["place"]] = seen["vertex"]
-
-    def misfit(metres: float | None) -> float:
-        return _OFF_MAP_COST if metres is None else 0.5 * (metres / _GPS_NOISE_M) ** 2
-
-    # For each road, the cost of the best sequence that ends on it, and that sequence as a linked list.
-    best = {road: (misfit(metres), (road, None, None)) for road, metres in offsets[0].items()}
-    for place in range(1, len(line)):
-        extended = {}
-        for road, metres in offsets[place].items():
-            changes = {old: _change(links, old, road, line[place - 1], line[place]) for old in best}
-            old = min(best, key=lambda old: best[old][0] + changes[old][0])
-            extended[road] = (best[old][0] + changes[old][0] + misfit(metres), (road, changes[old][1], best[old][1]))
-        best = extended
-
-    steps, tail = [], min(best.values(), key=lambda option: option[0])[1]
-    while tail:
-        road, between, tail = tail
-        steps.append((len(line) - len(steps), road, between))
-
-    legs = []
-    for road, run in groupby(reversed(steps), key=lambda step: step[1]):
-        numbers, _, (between, *_) = zip(*run)
-        mean_offset = None if road is None else sum(offsets[number - 1][road] for number in numbers) / len(numbers)
-        legs += [(via, None, None, None, True) for via in between or ()]
-        legs.append((road, numbers[0], numbers[-1], mean_offset, between is not None))
-    return legs
+def _metres(a: Place, b: Place) -> float:
+    east = math.remainder(b[0] - a[0], 360) * math.cos(math.radians(a[1]))
+    return math.hypot(east, b[1] - a[1]) * METRES_PER_DEGREE

@@ -1,5 +1,7 @@
 """Validating, flattening, filtering and deduplicating raw GPS points."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -13,27 +15,36 @@ POINT_SCHEMA = "data_point_id string, journey_id string, epoch_s bigint, lat dou
 MAX_SPEED_KMH = 300
 
 
-def is_valid_point() -> Column:
-    """Whether a raw row has a journey, a position in range and a real capture time."""
-    return (
-        F.col("journeyId").isNotNull()
-        & _position_in_range()
-        & timestamps.is_capture_time(F.col("capturedTimestamp"))
-    )
+@cache
+def _has_journey_and_position() -> Column:
+    in_range = F.col("location.latitude").between(-90, 90) & F.col("location.longitude").between(-180, 180)
+    return F.col("journeyId").isNotNull() & in_range
+
 
+@cache
+def _has_capture_time() -> Column:
+    return timestamps.is_capture_time(F.col("capturedTimestamp"))
 
-def _position_in_range() -> Column:
-    return F.col("location.latitude").between(-90, 90) & F.col("location.longitude").between(-180, 180)
 
+@cache
+def _capture_second() -> Column:
+    return F.when(_has_capture_time(), timestamps.capture_second(F.col("capturedTimestamp")))
 
+
+def is_valid_point() -> Column:
+    """Whether a raw row has a journey, a position in range and a real capture time."""
+    return _has_journey_and_position() & _has_capture_time()
+
+
+@cache
 def rejection_reason() -> Column:
     """The first thing that is wrong with a raw row; null for a valid point."""
     return (
         F.when(F.col("journeyId").isNull(), "no_journey")
         .when(F.col("capturedTimestamp").isNull(), "no_time")
-        .when(~timestamps.is_capture_time(F.col("capturedTimestamp")), "bad_time")
+        .when(~_has_capture_time(), "bad_time")
         .when(F.col("location.latitude").isNull() | F.col("location.longitude").isNull(), "no_position")
-        .when(~_position_in_range(), "bad_position")
+        .when(~_has_journey_and_position(), "bad_position")
     )
 
 
@@ -46,24 +57,25 @@ def normalize(feed: DataFrame, strict: bool = False) -> DataFrame:
     """Flatten the valid raw rows into typed points, with the capture time in epoch seconds.
 
     Invalid rows are left out, or fail the query if ``strict``. Columns that are not part of a fix,
-    such as the delivery day and hour, are passed on.
+    such as the delivery day and hour, are passed on. The time is parsed last, after any filter
+    that the caller puts on the other columns.
     """
-    keep = is_valid_point()
+    keep = _has_journey_and_position()
     if strict:
         complaint = F.format_string("invalid point %s: %s", "dataPointId", rejection_reason())
-        keep = F.assert_true(keep, complaint).isNull()
-    flat = {
-        "data_point_id": F.col("dataPointId"),
-        "journey_id": F.col("journeyId"),
-        "captured_ts": F.col("capturedTimestamp"),
-        "epoch_s": timestamps.capture_second(F.col("capturedTimestamp")),
-        "lat": F.col("location.latitude"),
-        "lon": F.col("location.longitude"),
-        "speed": F.col("metrics.speed"),
-        "heading": F.col("metrics.heading"),
-    }
-    others = [name for name in feed.columns if name not in FIX_COLUMNS]
-    return feed.where(keep).select(*(value.alias(name) for name, value in flat.items()), *others)
+        keep = F.assert_true(is_valid_point(), complaint).isNull()
+    timed = with_computed(feed.where(keep), epoch_s=_capture_second()).where(F.col("epoch_s").isNotNull())
+    return timed.select(
+        F.col("dataPointId").alias("data_point_id"),
+        F.col("journeyId").alias("journey_id"),
+        F.col("capturedTimestamp").alias("captured_ts"),
+        "epoch_s",
+        F.col("location.latitude").alias("lat"),
+        F.col("location.longitude").alias("lon"),
+        "metrics.speed",
+        "metrics.heading",
+        *(name for name in feed.columns if name not in FIX_COLUMNS),
+    )
 
 
 def with_quality_metric(feed: DataFrame, metric: Observation | str = "feed_quality") -> DataFrame:
@@ -103,8 +115,7 @@ def sample_journeys(feed: DataFrame, one_in: int = 10) -> DataFrame:
 
 def delivery_report(feed: DataFrame, late_after_s: int = timestamps.HOUR_S) -> DataFrame:
     """Size, validity and lateness of every hourly delivery folder."""
-    valid = is_valid_point()
-    rows = with_computed(feed, second=F.when(valid, timestamps.capture_second(F.col("capturedTimestamp"))))
+    rows = with_computed(feed, second=F.when(_has_journey_and_position(), _capture_second()))
     second, opens = F.col("second"), timestamps.hour_start_s(F.col("dt"), F.col("hr"))
     return rows.groupBy("dt", "hr").agg(
         F.count("*").alias("n_rows"),

@@ -1,18 +1,21 @@
 """Relating points to the street map."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.functions import grid, planar, wkt
-from tripwright.functions.expressions import round_half_up, with_computed
+from tripwright.functions.expressions import round_half_up, transform_short, with_computed
 from tripwright.functions.geodesy import position
 from tripwright.operators.points import has_speed
-from tripwright.plans.cell_index import ENTRIES, CellIndex, zoom_for
+from tripwright.plans.cell_index import ENTRIES, PLACE_X, PLACE_Y, CellIndex, zoom_for
 from tripwright.plans.lookup import Lookup
 from tripwright.plans.percentiles import count_rows, mean_of, percentile_table
 
 # Cells of about 100 m; longer segments move to coarser cells.
 _FINEST_ZOOM = 10
+_USUAL_SEGMENTS_PER_CELL = 5
 
 # Roads whose distances from a point differ by no more than this are equally near.
 _TIE_M = 0.001
@@ -28,16 +31,13 @@ def _pieces(roads: DataFrame, reach_m: float) -> DataFrame:
     line, zoom = F.col("line"), F.col("zoom")
     x0, y0, x1, y1 = (line[name] for name in ("x0", "y0", "x1", "y1"))
 
-    def cells_between(low: Column, high: Column) -> Column:
-        return F.explode(F.sequence(grid.cell_number(low, zoom), grid.cell_number(high, zoom)))
-
     def x_at(y: Column) -> Column:
         return x0 + F.try_divide((y - y0) * (x1 - x0), y1 - y0)
 
     lines = roads.select("road_id", F.explode(planar.segments(F.col("path"))).alias("line"))
     lines = lines.withColumn("zoom", zoom_for(F.greatest(F.abs(x1 - x0), y1 - y0), _FINEST_ZOOM))
     reach = reach_m / planar.METRES_PER_DEGREE
-    bands = lines.withColumn("cell_y", cells_between(y0 - reach, y1 + reach))
+    bands = lines.withColumn("cell_y", F.explode(grid.cell_numbers(y0 - reach, y1 + reach, zoom)))
 
     south, north = ((F.col("cell_y") + side) / grid.cells_per_degree(zoom) for side in (0, 1))
     enters = F.coalesce(F.when(south - reach > y0, x_at(south - reach)), x0)
@@ -45,7 +45,8 @@ def _pieces(roads: DataFrame, reach_m: float) -> DataFrame:
     sideways = reach / F.cos(F.radians(F.least(F.greatest(F.abs(south), F.abs(north)), F.lit(90.0))))
     west = F.greatest(F.least(enters, leaves) - sideways, F.lit(-180.0))
     east = F.least(F.greatest(enters, leaves) + sideways, F.lit(180.0))
-    return bands.withColumn("cell_x", cells_between(west, east)).withColumn("entry", F.struct("road_id", "line"))
+    cells = bands.withColumn("cell_x", F.explode(grid.cell_numbers(west, east, zoom)))
+    return cells.withColumn("entry", F.struct("road_id", "line"))
 
 
 class RoadIndex:
@@ -58,13 +59,17 @@ class RoadIndex:
 
     def with_offsets(self, rows: DataFrame, place: Column) -> DataFrame:
         """Add ``offsets``: ``metres`` and ``road_id`` of at least all segments within reach of a position."""
-        near = with_computed(self._cells.at(rows, place), x_scale=F.cos(F.radians(place["lat"])))
+        near = self._cells.at(rows, place).withColumn("x_scale", F.cos(F.radians(PLACE_Y)))
+        return with_computed(near, offsets=_offsets()).select(*rows.columns, "offsets")
+
 
-        def measured(entry: Column) -> Column:
-            metres = planar.offset_m(entry["line"], place["lon"], place["lat"], F.col("x_scale"))
-            return F.struct(metres.alias("metres"), entry["road_id"].alias("road_id"))
+@cache
+def _offsets() -> Column:
+    def measured(entry: Column) -> Column:
+        metres = planar.offset_m(entry["line"], F.col(PLACE_X), F.col(PLACE_Y), F.col("x_scale"))
+        return F.struct(metres.alias("metres"), entry["road_id"].alias("road_id"))
 
-        return with_computed(near, offsets=F.transform(ENTRIES, measured)).drop(ENTRIES, "x_scale")
+    return transform_short(F.col(ENTRIES), measured, _USUAL_SEGMENTS_PER_CELL)
 
 
 def snap(points: DataFrame, index: RoadIndex) -> DataFrame:
@@ -87,16 +92,13 @@ def road_speeds(points: DataFrame, index: RoadIndex) -> DataFrame:
     """Traffic, speeds and speeding on every readable road, unused roads included."""
     limits = index.roads.select("road_id", "speed_limit")
     snapped = snap(points.where(has_speed()).select("journey_id", "lon", "lat", "speed"), index)
+    too_fast = F.col("speed") > F.col("speed_limit")
     used = percentile_table(
         Lookup(limits.fillna({"speed_limit": 0})).join(snapped, ["road_id"]),
         ["road_id", "speed_limit"],
         "speed",
         {"p85_speed": 85},
-        aggregates=[
-            count_rows().alias("points"),
-            mean_of("speed").alias("mean_speed"),
-            count_rows(F.col("speed") > F.col("speed_limit")).alias("speeding"),
-        ],
+        {"points": count_rows(), "mean_speed": mean_of("speed"), "speeding": count_rows(too_fast)},
         distinct=("journeys", "journey_id"),
     )
     every_road = limits.join(used.drop("speed_limit"), "road_id", "left").fillna(0, ["points", "journeys", "speeding"])

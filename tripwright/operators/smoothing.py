@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tripwright.functions.expressions import ship_with_tasks
 from tripwright.operators.points import POINT_COLUMNS
 from tripwright.operators.trips import GapLimits, in_journey_order, journey_steps
+from tripwright.plans.heavy_keys import HeavyKeys
 from tripwright.plans.sequences import SLICE
 
 ship_with_tasks(__name__)
@@ -25,7 +26,12 @@ _RUN = ["memory", "variance", "certainty", "offset_lat", "offset_lon", "pull_lat
 
 
 def smooth(
-    points: DataFrame, fix_variance: float = 25, drift_per_s: float = 9, limits: GapLimits = GapLimits()
+    points: DataFrame,
+    fix_variance: float = 25,
+    drift_per_s: float = 9,
+    limits: GapLimits = GapLimits(),
+    *,
+    heavy: HeavyKeys | None = None,
 ) -> DataFrame:
     """Every point's running position estimate and its variance, restarting wherever a limit is reached."""
     move_lat, move_lon = F.col("lat") - F.col("before.lat"), F.col("lon") - F.col("before.lon")
@@ -38,7 +44,8 @@ def smooth(
     restart = (0, fix_variance, 0, 0, 0, 0, 0)
     runs = {name: F.when(continues, value).otherwise(float(fresh)) for name, value, fresh in zip(_RUN, step, restart)}
 
-    steps = journey_steps(in_journey_order(points.select(*POINT_COLUMNS)), limits.max_gap_m).with_columns(**runs)
+    journeys = in_journey_order(points.select(*POINT_COLUMNS), heavy)
+    steps = journey_steps(journeys, limits.max_gap_m).with_columns(**runs)
     columns = ["journey_id", "seq", "lat", "lon", *_RUN]
     filtered = _accumulated(steps.whole.select(*columns), ["journey_id"], "seq")
     if steps.sliced is not None:

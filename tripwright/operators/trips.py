@@ -5,10 +5,14 @@ far apart in time or space; standing still is never a gap. The point after a gap
 line and is dropped, and the point after a dropped one starts the next line whatever its own gap.
 Within a run of gaps every second point is therefore dropped, and a point's role follows from the
 number of gaps directly before it. That turns the cut into two passes of window functions.
+
+Here and in the other journey operators, ``heavy`` names the journeys that are too large for one
+task. They are looked for in the points unless given; `heavy_journeys` finds them for less.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,95 +45,115 @@ class GapLimits:
         return F.coalesce(~F.col("same_place") & self.exceeded(), F.lit(False))
 
 
-def heavy_journeys(points: DataFrame) -> HeavyKeys:
-    """The journeys with too many points for one task."""
-    return find_heavy_keys(points, ["journey_id"])
+def heavy_journeys(rows: DataFrame, column: str = "journeyId") -> HeavyKeys:
+    """The journeys with too many rows for one task. On the raw feed this reads one column and parses nothing."""
+    return find_heavy_keys(rows.select(F.col(column).alias("journey_id")).dropna(), ["journey_id"])
 
 
-def in_journey_order(points: DataFrame, by: Sequence[str] = (), heavy: HeavyKeys | None = None) -> Sequences:
+def in_journey_order(points: DataFrame, heavy: HeavyKeys | None, by: Sequence[str] = ()) -> Sequences:
     """The points of each journey in order, separately for each value of the ``by`` columns."""
     return Sequences.of(points, [*by, "journey_id"], JOURNEY_ORDER, heavy)
 
 
 def journey_steps(journeys: Sequences, exact_up_to_m: float) -> Sequences:
     """Number the points as ``seq`` and compare each with the one ``before`` it."""
-    before = F.col("before")
-    return journeys.numbered("seq", before=previous("epoch_s", "lon", "lat")).with_columns(
-        gap_s=F.col("epoch_s") - before["epoch_s"],
-        gap_m=geodesy.distance_m(before, position(), exact_up_to_m),
-        gap_degrees=planar.step_length(before, position()),
-        same_place=(F.col("lat") == before["lat"]) & (F.col("lon") == before["lon"]),
-    )
+    numbered = journeys.numbered("seq", before=previous("epoch_s", "lon", "lat"))
+    return numbered.with_columns(**_step_measures(exact_up_to_m))
 
 
-@dataclass(frozen=True)
-class _Cut:
-    """The expressions that cut `journey_steps` under one pair of limits."""
+@cache
+def _step_measures(exact_up_to_m: float) -> dict[str, Column]:
+    before, here = F.col("before"), position()
+    return {
+        "gap_s": F.col("epoch_s") - before["epoch_s"],
+        "gap_m": geodesy.distance_m(before, here, exact_up_to_m),
+        "gap_degrees": planar.step_length(before, here),
+        "same_place": (here["lat"] == before["lat"]) & (here["lon"] == before["lon"]),
+    }
 
-    limits: GapLimits
-    tag: str = ""
 
-    def scans(self) -> dict[str, Scan]:
-        is_gap, seq = self.limits.is_gap(), F.col("seq")
-        return {
-            f"last_gap{self.tag}": max_before(F.when(is_gap, seq)),
-            f"last_joined{self.tag}": max_before(F.when(~is_gap, seq)),
-        }
+@dataclass(frozen=True)
+class _Cut:
+    """The window functions that cut `journey_steps`, and what follows from them for each point.
 
-    def line(self) -> Column:
-        """Names the stretch from one gap up to the next, which holds at most one line."""
-        earlier = F.coalesce(f"last_gap{self.tag}", F.lit(0))
-        return F.when(self.limits.is_gap(), F.col("seq")).otherwise(earlier)
+    ``line`` names the stretch from one gap up to the next, which holds at most one line.
+    """
 
-    def role(self) -> Column:
-        gaps_directly_before = F.col("seq") - 1 - F.col(f"last_joined{self.tag}")
-        return (
-            F.when((F.col("seq") == 1) | (gaps_directly_before % 2 == 1), "start")
-            .when(self.limits.is_gap(), "dropped")
-            .when(F.col("same_place"), "still")
-            .otherwise("vertex")
-        )
+    scans: dict[str, Scan]
+    line: Column
+    role: Column
+
+
+@cache
+def _cut(limits: GapLimits) -> _Cut:
+    is_gap, seq = limits.is_gap(), F.col("seq")
+    last_gap, last_joined = (f"last_{kind}_{limits.max_gap_s}_{limits.max_gap_m}" for kind in ("gap", "joined"))
+    gaps_directly_before = seq - 1 - F.col(last_joined)
+    return _Cut(
+        scans={last_gap: max_before(F.when(is_gap, seq)), last_joined: max_before(F.when(~is_gap, seq))},
+        line=F.when(is_gap, seq).otherwise(F.coalesce(last_gap, F.lit(1))),
+        role=F.when((seq == 1) | (gaps_directly_before % 2 == 1), "start")
+        .when(is_gap, "dropped")
+        .when(F.col("same_place"), "still")
+        .otherwise("vertex"),
+    )
 
 
 def _with_roles(journeys: Sequences, limits: GapLimits) -> Sequences:
-    cut = _Cut(limits)
-    return journey_steps(journeys, limits.max_gap_m).scan(**cut.scans()).with_columns(line=cut.line(), role=cut.role())
+    cut = _cut(limits)
+    return journey_steps(journeys, limits.max_gap_m).scan(**cut.scans).with_columns(line=cut.line, role=cut.role)
 
 
 def _of_role(value: str | Column, *roles: str) -> Column:
     return F.when(F.col("role").isin(*roles), F.col(value) if isinstance(value, str) else value)
 
 
-def _line_totals() -> list[Column]:
+@cache
+def _line_totals() -> dict[str, Column]:
     """Aggregates over the points of a line. A line is a trip if its ``distance_m`` is above 0."""
-    degrees = F.coalesce(F.sum(_of_role("gap_degrees", "vertex")), F.lit(0.0))
-    return [
-        planar.whole_metres(degrees).alias("distance_m"),
-        F.count_if(F.col("role") != "dropped").alias("points"),
-        F.count_if(F.col("role").isin("start", "vertex")).alias("vertices"),
-        F.count_if(F.col("role") == "dropped").alias("dropped_points"),
-    ]
+    role = F.col("role")
+    return {
+        "distance_m": planar.whole_metres(F.coalesce(F.sum(_of_role("gap_degrees", "vertex")), F.lit(0.0))),
+        "points": F.count_if(role != "dropped"),
+        "dropped_points": F.count_if(role == "dropped"),
+    }
 
 
 def _is_trip() -> Column:
     return F.col("distance_m") > 0
 
 
-def _trips(journeys: Sequences, limits: GapLimits) -> Sequences:
-    vertices = F.sort_array(F.collect_list(_of_role(F.struct("seq", "lon", "lat"), "start", "vertex")))
-    lines = _with_roles(journeys, limits).collapse(
-        "line",
-        *_line_totals(),
-        F.min(_of_role("epoch_s", "start")).alias("start_s"),
-        F.max("epoch_s").alias("end_s"),
-        F.coalesce(F.sum(_of_role("gap_s", "still")), F.lit(0)).alias("still_s"),
-        F.sum(_of_role("gap_m", "vertex")).alias("geodesic_m"),
-        F.min(_of_role(F.struct(*JOURNEY_ORDER), "start")).alias("first_point"),
-        F.sort_array(F.collect_list(_of_role("epoch_s", "start", "vertex"))).alias("vertex_s"),
-        vertices.alias("path"),
-    )
-    path = F.arrays_zip("path.lon", "path.lat").cast(wkt.PATH_TYPE)
-    return lines.where(_is_trip()).with_columns(path=path)
+@cache
+def _vertex_forms() -> dict[str, Column]:
+    """Prepared in a compiled projection, because inside the aggregate they would be interpreted."""
+    forms = {
+        "vertex": F.struct("seq", "lon", "lat"),
+        "vertex_text": F.struct("seq", wkt.pair_text(position()).alias("text")),
+        "vertex_s": F.col("epoch_s"),
+    }
+    return {name: _of_role(form, "start", "vertex") for name, form in forms.items()}
+
+
+@cache
+def _trip_aggregates() -> dict[str, Column]:
+    return {
+        "start_s": F.min("vertex_s"),
+        "end_s": F.max("epoch_s"),
+        "still_s": F.coalesce(F.sum(_of_role("gap_s", "still")), F.lit(0)),
+        "geodesic_m": F.sum(_of_role("gap_m", "vertex")),
+        "first_point": F.min(_of_role(F.struct(*JOURNEY_ORDER), "start")),
+        "vertices": F.count("vertex_s"),
+        "vertex_s": F.sort_array(F.collect_list("vertex_s")),
+        "path": F.sort_array(F.collect_list("vertex")),
+        "wkt": wkt.line_of_pairs(F.sort_array(F.collect_list("vertex_text"))["text"]),
+    }
+
+
+def _trips(journeys: Sequences, limits: GapLimits, numbered: bool = False) -> DataFrame:
+    vertices = _with_roles(journeys, limits).with_columns(**_vertex_forms())
+    trips = vertices.collapse("line", **_line_totals(), **_trip_aggregates()).where(_is_trip())
+    rows = (trips.numbered("trip_no") if numbered else trips).rows().drop("dropped_points")
+    return rows.withColumn("path", F.arrays_zip("path.lon", "path.lat").cast(wkt.PATH_TYPE))
 
 
 def cut_trips(
@@ -142,29 +166,29 @@ def cut_trips(
 ) -> DataFrame:
     """Cut every journey into trips, separately for each value of the ``by`` columns.
 
-    A trip has its ``path`` with the second of each vertex in ``vertex_s``, its planar length
-    ``distance_m`` and true length ``geodesic_m``, ``start_s``, ``end_s``, the seconds ``still_s``
-    spent standing, its numbers of ``points`` and ``vertices``, and the sort key of its
-    ``first_point``. Columns that the caller does not select are not computed. ``line`` tells the
-    trips of a journey apart; with ``numbered``, ``trip_no`` also counts them from 1.
+    Of these columns, only the ones that the caller selects are computed:
+
+    * ``path`` and ``wkt``, the line, and ``vertex_s``, the second of each vertex
+    * ``distance_m``, the planar length, and ``geodesic_m``, the true length
+    * ``start_s``, ``end_s`` and ``still_s``, the time spent standing
+    * ``points`` and ``vertices``, their numbers, and ``first_point``, the sort key of the start
+    * ``line``, which tells the trips of a journey apart, and if ``numbered`` also ``trip_no`` from 1
     """
-    trips = _trips(in_journey_order(points.select(*by, *POINT_COLUMNS), by, heavy), limits)
-    return (trips.numbered("trip_no") if numbered else trips).rows().drop("dropped_points")
+    return _trips(in_journey_order(points.select(*by, *POINT_COLUMNS), heavy, by), limits, numbered)
 
 
 def as_trip_rows(trips: DataFrame, *leading: str) -> DataFrame:
     """Trips in the form that trip files hold, `TRIP_ROW`, after the ``leading`` columns."""
-    return trips.select(
-        *leading,
-        wkt.line_text(F.col("path")).alias("wkt"),
-        "journey_id",
-        timestamps.utc_text(F.col("end_s")).alias("end_time"),
-        "distance_m",
-    )
+    return trips.withColumn("end_time", timestamps.utc_text(F.col("end_s"))).select(*leading, *TRIP_ROW)
 
 
 def cut_despiked_trips(
-    points: DataFrame, limits: GapLimits = GapLimits(), spike_m: float = 300, spike_s: int = 60
+    points: DataFrame,
+    limits: GapLimits = GapLimits(),
+    spike_m: float = 300,
+    spike_s: int = 60,
+    *,
+    heavy: HeavyKeys | None = None,
 ) -> DataFrame:
     """Cut trips after removing repeated points and single-point jumps.
 
@@ -176,7 +200,7 @@ def cut_despiked_trips(
         return geodesy.distance_m(a, b, spike_m) < spike_m
 
     fix, earlier, later = F.struct(*JOURNEY_ORDER), F.col("earlier"), F.col("later")
-    journeys = in_journey_order(points.select(*POINT_COLUMNS))
+    journeys = in_journey_order(points.select(*POINT_COLUMNS), heavy)
     distinct = journeys.scan(earlier=previous(*JOURNEY_ORDER)).where(~earlier.eqNullSafe(fix))
     is_spike = (
         ~is_near(earlier, position())
@@ -184,21 +208,20 @@ def cut_despiked_trips(
         & is_near(earlier, later)
         & (later["epoch_s"] - earlier["epoch_s"] < spike_s)
     )
-    kept = distinct.scan(later=following("epoch_s", "lon", "lat")).where(~is_spike.eqNullSafe(True))
-    return _trips(kept, limits).rows().drop("dropped_points")
+    return _trips(distinct.scan(later=following("epoch_s", "lon", "lat")).where(~is_spike.eqNullSafe(True)), limits)
 
 
-def point_gaps(points: DataFrame, limits: GapLimits = GapLimits()) -> DataFrame:
+def point_gaps(points: DataFrame, limits: GapLimits = GapLimits(), *, heavy: HeavyKeys | None = None) -> DataFrame:
     """Time and geodesic distance from each point to the one before it, and whether that is a gap."""
-    steps = journey_steps(in_journey_order(points.select(*POINT_COLUMNS)), float("inf")).rows()
+    steps = journey_steps(in_journey_order(points.select(*POINT_COLUMNS), heavy), float("inf")).rows()
     return steps.where(F.col("seq") > 1).select(
         "journey_id", "seq", "epoch_s", "gap_s", "gap_m", "same_place", limits.is_gap().alias("is_gap")
     )
 
 
-def point_roles(points: DataFrame, limits: GapLimits = GapLimits()) -> DataFrame:
+def point_roles(points: DataFrame, limits: GapLimits = GapLimits(), *, heavy: HeavyKeys | None = None) -> DataFrame:
     """Add to every point its ``seq``, its ``role`` in the cut and the ``trip_no`` it belongs to."""
-    roles = _with_roles(in_journey_order(points), limits)
+    roles = _with_roles(in_journey_order(points, heavy), limits)
     lines = roles.grouped_by("journey_id", "line").scan(degrees=group_sum(_of_role("gap_degrees", "vertex")))
     in_trip = (planar.whole_metres(F.col("degrees")) > 0) & (F.col("role") != "dropped")
     starts_trip = (in_trip & (F.col("role") == "start")).cast("int")
@@ -206,72 +229,84 @@ def point_roles(points: DataFrame, limits: GapLimits = GapLimits()) -> DataFrame
     return counted.select(*points.columns, "seq", "role", F.when(in_trip, F.col("started")).alias("trip_no"))
 
 
-def trip_details(points: DataFrame, limits: GapLimits = GapLimits()) -> DataFrame:
+def trip_details(points: DataFrame, limits: GapLimits = GapLimits(), *, heavy: HeavyKeys | None = None) -> DataFrame:
     """Times, counts, both lengths and the mean speed of every trip."""
     mean_kmh = F.try_divide(3.6 * F.col("geodesic_m"), F.col("end_s") - F.col("start_s"))
     measures = ("start_s", "end_s", "points", "vertices", "still_s", "distance_m", "geodesic_m")
-    trips = cut_trips(points, limits, numbered=True)
+    trips = cut_trips(points, limits, numbered=True, heavy=heavy)
     return trips.select("journey_id", "trip_no", *measures, mean_kmh.alias("mean_kmh"))
 
 
-def journey_summary(points: DataFrame, limits: GapLimits = GapLimits()) -> DataFrame:
+def journey_summary(
+    points: DataFrame, limits: GapLimits = GapLimits(), *, heavy: HeavyKeys | None = None
+) -> DataFrame:
     """Points, time span and speeds of every journey, and how much of it ends up in trips."""
     fixes = points.select(*POINT_COLUMNS, F.when(has_speed(), F.col("speed")).alias("speed"))
-    lines = _with_roles(in_journey_order(fixes), limits).collapse(
+    lines = _with_roles(in_journey_order(fixes, heavy), limits).collapse(
         "line",
-        *_line_totals(),
-        F.min("epoch_s").alias("first_s"),
-        F.max("epoch_s").alias("last_s"),
-        F.sum("speed").alias("speed_sum"),
-        F.count("speed").alias("speeds"),
-        F.max("speed").alias("max_speed"),
+        **_line_totals(),
+        first_s=F.min("epoch_s"),
+        last_s=F.max("epoch_s"),
+        speed_sum=F.sum("speed"),
+        speeds=F.count("speed"),
+        max_speed=F.max("speed"),
     )
-    return lines.rows().groupBy("journey_id").agg(
-        F.sum(F.col("points") + F.col("dropped_points")).alias("points"),
-        F.min("first_s").alias("first_s"),
-        F.max("last_s").alias("last_s"),
-        F.try_divide(F.sum("speed_sum"), F.sum("speeds")).alias("mean_speed"),
-        F.max("max_speed").alias("max_speed"),
-        F.count_if(_is_trip()).alias("trips"),
-        F.sum("distance_m").alias("distance_m"),
-        F.sum("dropped_points").alias("dropped_points"),
-        F.sum(F.when(_is_trip(), 0).otherwise(F.col("points"))).alias("unused_points"),
+    return lines.aggregate(
+        points=F.sum(F.col("points") + F.col("dropped_points")),
+        first_s=F.min("first_s"),
+        last_s=F.max("last_s"),
+        mean_speed=F.try_divide(F.sum("speed_sum"), F.sum("speeds")),
+        max_speed=F.max("max_speed"),
+        trips=F.count_if(_is_trip()),
+        distance_m=F.sum("distance_m"),
+        dropped_points=F.sum("dropped_points"),
+        unused_points=F.sum(F.when(_is_trip(), 0).otherwise(F.col("points"))),
     )
 
 
-def compare_limits(points: DataFrame, candidates: Sequence[GapLimits]) -> DataFrame:
-    """Totals of the cut under each pair of limits. All cuts share one shuffle and one window pass."""
-    cuts = [_Cut(limits, f"_{number}") for number, limits in enumerate(dict.fromkeys(candidates))]
-    journeys = in_journey_order(points.select(*POINT_COLUMNS))
-    steps = journey_steps(journeys, max(limits.max_gap_m for limits in candidates))
-    scanned = steps.scan(**{name: scan for cut in cuts for name, scan in cut.scans().items()})
-
-    outcomes = [
-        F.struct(
-            F.lit(cut.limits.max_gap_s).alias("max_gap_s"),
-            F.lit(cut.limits.max_gap_m).alias("max_gap_m"),
-            cut.line().alias("line"),
-            cut.role().alias("role"),
-        )
-        for cut in cuts
-    ]
+def compare_limits(points: DataFrame, candidates: Sequence[GapLimits], *, heavy: HeavyKeys | None = None) -> DataFrame:
+    """Totals of the cut under each pair of limits, for little more than the price of one cut."""
+    cuts = {limits: _cut(limits) for limits in candidates}
+    blocks = _undisputed_blocks(in_journey_order(points.select(*POINT_COLUMNS), heavy), candidates)
+    scanned = blocks.scan(**{name: scan for cut in cuts.values() for name, scan in cut.scans.items()})
+
     setting = ("max_gap_s", "max_gap_m")
-    lines = scanned.per_group(
-        lambda rows: rows.select("journey_id", "gap_degrees", F.inline(F.array(*outcomes)))
-        .groupBy("journey_id", *setting, "line")
-        .agg(*_line_totals())
+    outcomes = F.array(*(F.struct(*map(F.lit, astuple(limits)), cut.line, cut.role) for limits, cut in cuts.items()))
+    roles = scanned.transform(lambda rows: rows.select("*", F.inline(outcomes).alias(*setting, "line", "role")))
+    lines = roles.grouped_by("journey_id", *setting, "line").aggregate(
+        **_line_totals(), vertices=1 + F.sum(_of_role("moves", "vertex"))
     )
     counted = lines.select(
         *setting,
         _is_trip().cast("bigint").alias("trips"),
         "distance_m",
-        F.when(_is_trip(), F.col("vertices")).otherwise(0).alias("vertices"),
+        F.when(_is_trip(), F.col("vertices")).alias("vertices"),
         "dropped_points",
     )
-    zeros = [(cut.limits.max_gap_s, cut.limits.max_gap_m, 0, 0, 0, 0) for cut in cuts]
-    padded = counted.union(literal_rows(points.sparkSession, zeros, counted.schema))
+    zeros = literal_rows(points.sparkSession, [(*astuple(limits), 0, 0, 0, 0) for limits in cuts], counted.schema)
     totals = [F.sum(name).alias(name) for name in counted.columns if name not in setting]
-    return padded.groupBy(*setting).agg(*totals)
+    return counted.union(zeros).groupBy(*setting).agg(*totals)
+
+
+def _undisputed_blocks(journeys: Sequences, candidates: Sequence[GapLimits]) -> Sequences:
+    """`journey_steps` in which points whose roles are the same under all candidates are merged.
+
+    Only a point after a gap under the strictest limits, and the point after that, can ever be
+    dropped or start a line. All further points up to the next gap become one step of many ``moves``.
+    """
+    seconds, metres = zip(*map(astuple, candidates))
+    strictest = _cut(GapLimits(min(seconds), min(metres)))
+    steps = journey_steps(journeys, max(metres)).scan(**strictest.scans)
+    moved = ~F.col("same_place")
+    blocks = steps.with_columns(block=F.least("seq", strictest.line + 2)).collapse(
+        "block",
+        gap_s=F.max(F.when(moved, F.col("gap_s"))),
+        gap_m=F.max("gap_m"),
+        gap_degrees=F.sum("gap_degrees"),
+        same_place=F.bool_and("same_place"),
+        moves=F.count_if(moved),
+    )
+    return blocks.numbered("seq")
 
 
 def trip_changes(old: DataFrame, new: DataFrame) -> DataFrame:

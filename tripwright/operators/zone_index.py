@@ -1,119 +1,132 @@
 """Testing positions and segments against a whole table of zones at once."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwright import settings
 from tripwright.functions import grid, planar, wkt
 from tripwright.functions.expressions import with_computed
-from tripwright.plans.cell_index import ENTRIES, CellIndex, zoom_for
-
-# Cells of about 400 m; larger zones move to coarser cells.
-_FINEST_ZOOM = 8
+from tripwright.plans.cell_index import ENTRIES, PLACE_X, PLACE_Y, CellIndex, zoom_for
 
 # Cells are widened by this many degrees so that rounding cannot hide an edge on their border.
 _SLACK = 1e-9
 
 
-def _parsed(zones: DataFrame) -> DataFrame:
-    return with_computed(zones, polygons=wkt.parse_polygons(F.col("wkt")))
+@cache
+def _polygons() -> Column:
+    return wkt.parse_polygons(F.col("wkt"))
 
 
 def readable_zones(zones: DataFrame) -> DataFrame:
     """The zones whose text is a usable POLYGON or MULTIPOLYGON, with their ``polygons``."""
-    return _parsed(zones).where(F.col("polygons").isNotNull())
+    return with_computed(zones, polygons=_polygons()).where(F.col("polygons").isNotNull())
 
 
 def unreadable_zones(zones: DataFrame) -> DataFrame:
     """The zones that every zone analysis leaves out."""
-    return _parsed(zones).where(F.col("polygons").isNull()).drop("polygons")
+    return zones.where(_polygons().isNull())
+
+
+class ZoneIndex:
+    """The readable zones, or those of one ``kind``, cut along map cells.
+
+    A row meets only the few edges around its own cell, and none at all deep inside a zone. A higher
+    ``zoom`` makes lookups faster and the index larger; at 9, cells measure about 200 m.
+    """
+
+    def __init__(self, zones: DataFrame, kind: str | None = None, zoom: int = 9):
+        chosen = zones if kind is None else zones.where(F.col("kind") == kind)
+        self.codes = chosen.where(_polygons().isNotNull()).select("zone_code")
+        self._cells = CellIndex(_pieces(chosen, zoom))
 
+    def with_zones(self, rows: DataFrame, place: Column, name: str = "zones") -> DataFrame:
+        """Add an array with the codes of the zones that a position is strictly inside."""
+        return with_computed(self._cells.at(rows, place), **{name: _holding_zones()}).select(*rows.columns, name)
+
+    def per_zone(self, rows: DataFrame, place: Column) -> DataFrame:
+        """Repeat each row with the ``zone_code`` of every zone that its position is strictly inside."""
+        return self.with_zones(rows, place).select(*rows.columns, F.explode("zones").alias("zone_code"))
 
-def _cells_between(low: Column, high: Column) -> Column:
-    zoom = F.col("zoom")
-    return F.explode(F.sequence(grid.cell_number(low - _SLACK, zoom), grid.cell_number(high + _SLACK, zoom)))
+    def touched_zones(self, rows: DataFrame, known: str) -> DataFrame:
+        """Repeat each row, maybe more than once, with every ``zone_code`` whose boundary its ``line`` meets.
 
+        Zones in the array column ``known`` are reported without a test wherever the segment comes near.
+        """
+        return self._cells.along(rows).select(*rows.columns, F.explode(_touched_zones(known)).alias("zone_code"))
 
-def _extent(rings: Column) -> Column:
-    corners = F.flatten(rings)
-    return F.greatest(*(F.array_max(corners[axis]) - F.array_min(corners[axis]) for axis in ("lon", "lat")))
+    def clipped(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row with ``zone_code`` and a ``share`` of its segment ``line``.
 
+        Per zone, the shares add up to the part of the segment inside the zone or on its boundary.
+        """
+        near = self._cells.along(rows).where(F.col("enters") < F.col("leaves")).select("*", F.inline(ENTRIES))
+        return near.select(*rows.columns, "zone_code", _covered_share().alias("share"))
 
-def _pieces(zones: DataFrame) -> DataFrame:
+
+def _pieces(zones: DataFrame, finest_zoom: int) -> DataFrame:
     """One row per zone and cell that it reaches into.
 
     ``parts`` is null where the zone covers the whole cell. Elsewhere it holds the edges that a ray
     from the cell to the east can cross, which is all it takes to locate a position in that cell.
     """
-    spread = zones.repartition(settings.parallelism(zones.sparkSession), "zone_code")
-    zoom = zoom_for(F.array_max(F.transform("polygons", _extent)), _FINEST_ZOOM)
-    polygons = with_computed(readable_zones(spread), zoom=zoom).select("zone_code", "zoom", F.explode("polygons").alias("rings"))
-    outlines = with_computed(polygons, edges=F.flatten(F.transform("rings", planar.segments)))
+
+    def extent(rings: Column) -> Column:
+        corners = F.flatten(rings)
+        return F.greatest(*(F.array_max(corners[axis]) - F.array_min(corners[axis]) for axis in ("lon", "lat")))
+
+    def cells_spanning(values: Column) -> Column:
+        return grid.cell_numbers(F.array_min(values) - _SLACK, F.array_max(values) + _SLACK, F.col("zoom"))
+
+    spread = readable_zones(zones.repartition(settings.parallelism(zones.sparkSession), "zone_code"))
+    polygons = spread.withColumn("zoom", zoom_for(F.array_max(F.transform("polygons", extent)), finest_zoom))
+    edges = F.transform("polygons", lambda rings: F.flatten(F.transform(rings, planar.segments)))
+    outlines = polygons.select("zone_code", "zoom", F.explode(edges).alias("edges"))
 
     size = 1 / grid.cells_per_degree(F.col("zoom"))
     west, south = F.col("cell_x") * size, F.col("cell_y") * size
     bands = with_computed(
-        outlines.withColumn("cell_y", _cells_between(F.array_min("edges.y0"), F.array_max("edges.y1"))),
+        outlines.withColumn("cell_y", F.explode(cells_spanning(F.concat("edges.y0", "edges.y1")))),
         band=F.filter("edges", lambda edge: (edge["y1"] >= south - _SLACK) & (edge["y0"] <= south + size + _SLACK)),
     )
-    band_x = F.concat("band.x0", "band.x1")
     cells = with_computed(
-        bands.withColumn("cell_x", _cells_between(F.array_min(band_x), F.array_max(band_x))),
+        bands.withColumn("cell_x", F.explode(cells_spanning(F.concat("band.x0", "band.x1")))),
         eastward=F.filter("band", lambda edge: planar.east(edge) >= west - _SLACK),
     )
 
     crossed = F.exists("eastward", lambda edge: planar.west(edge) <= west + size + _SLACK)
     holds_centre = planar.strictly_inside(F.array("eastward"), west + size / 2, south + size / 2)
     reached = cells.where(crossed | holds_centre).groupBy("zone_code", "zoom", *grid.CELL)
-    pieces = reached.agg(F.when(F.bool_and(crossed), F.collect_list("eastward")).alias("parts"))
-    return pieces.withColumn("entry", F.struct("zone_code", "parts"))
+    parts = F.when(F.bool_and(crossed), F.collect_list("eastward"))
+    return reached.agg(F.struct("zone_code", parts.alias("parts")).alias("entry"))
 
 
-class ZoneIndex:
-    """The readable zones, or those of one ``kind``, cut along map cells.
+@cache
+def _holding_zones() -> Column:
+    def holds(entry: Column) -> Column:
+        return entry["parts"].isNull() | planar.strictly_inside(entry["parts"], F.col(PLACE_X), F.col(PLACE_Y))
 
-    A row meets only the few edges around its own cell, and none at all deep inside a zone.
-    """
+    return F.filter(ENTRIES, holds)["zone_code"]
 
-    def __init__(self, zones: DataFrame, kind: str | None = None):
-        chosen = zones if kind is None else zones.where(F.col("kind") == kind)
-        self.codes = readable_zones(chosen).select("zone_code")
-        self._cells = CellIndex(_pieces(chosen))
 
-    def with_zones(self, rows: DataFrame, place: Column, name: str = "zones") -> DataFrame:
-        """Add an array with the codes of the zones that a position is strictly inside."""
+def _meets_edge(parts: Column) -> Column:
+    return F.exists(F.flatten(parts), lambda edge: planar.segments_meet(F.col("line"), edge))
 
-        def holds(entry: Column) -> Column:
-            return entry["parts"].isNull() | planar.strictly_inside(entry["parts"], place["lon"], place["lat"])
 
-        located = with_computed(self._cells.at(rows, place), **{name: F.filter(ENTRIES, holds)["zone_code"]})
-        return located.drop(ENTRIES)
+@cache
+def _touched_zones(known: str) -> Column:
+    touched = F.filter(ENTRIES, lambda entry: F.array_contains(known, entry["zone_code"]) | _meets_edge(entry["parts"]))
+    return touched["zone_code"]
 
-    def per_zone(self, rows: DataFrame, place: Column) -> DataFrame:
-        """Repeat each row with the ``zone_code`` of every zone that its position is strictly inside."""
-        return self.with_zones(rows, place).withColumn("zone_code", F.explode("zones")).drop("zones")
 
-    def touched_zones(self, rows: DataFrame, line: Column, known: Column) -> DataFrame:
-        """Repeat each row with every ``zone_code`` whose boundary its segment meets, maybe more than once.
-
-        Zones in the array ``known`` are reported without a test wherever the segment comes near.
-        """
-
-        def is_touched(entry: Column) -> Column:
-            meets_edge = F.exists(F.flatten(entry["parts"]), lambda edge: planar.segments_meet(line, edge))
-            return F.array_contains(known, entry["zone_code"]) | meets_edge
-
-        near = self._cells.along(rows, line)
-        return near.select(*rows.columns, F.explode(F.filter(ENTRIES, is_touched)["zone_code"]).alias("zone_code"))
-
-    def clipped(self, rows: DataFrame, line: Column) -> DataFrame:
-        """Repeat each row with ``zone_code`` and a ``share`` of its segment.
-
-        Per zone, the shares add up to the part of the segment inside the zone or on its boundary.
-        """
-        parts, enters, leaves = F.col("parts"), F.col("enters"), F.col("leaves")
-        near = self._cells.along(rows, line).where(enters < leaves).select("*", F.inline(ENTRIES))
-        pieces = planar.split_at_rings(line, F.flatten(parts), lambda _: parts, enters, leaves)
-        covered = planar.array_sum(F.filter(pieces, lambda piece: piece["covered"])["share"])
-        share = F.when(parts.isNull(), leaves - enters).otherwise(covered)
-        return near.select(*rows.columns, "zone_code", share.alias("share"))
+@cache
+def _covered_share() -> Column:
+    line, parts, enters, leaves = F.col("line"), F.col("parts"), F.col("enters"), F.col("leaves")
+    holds_middle = planar.strictly_inside(parts, *planar.point_at(line, (enters + leaves) / 2))
+    pieces = planar.split_at_rings(line, F.flatten(parts), lambda _: parts, enters, leaves)
+    return (
+        F.when(parts.isNull(), leaves - enters)
+        .when(~_meets_edge(parts), F.when(holds_middle, leaves - enters).otherwise(0.0))
+        .otherwise(planar.array_sum(F.filter(pieces, lambda piece: piece["covered"])["share"]))
+    )

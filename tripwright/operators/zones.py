@@ -9,8 +9,9 @@ from tripwright.functions.geodesy import position
 from tripwright.operators.archive import TRIP_ID, destination, origin
 from tripwright.operators.journeys import last_of_each_second
 from tripwright.operators.points import POINT_COLUMNS, has_speed
-from tripwright.operators.trips import GapLimits, cut_trips, heavy_journeys, in_journey_order
+from tripwright.operators.trips import JOURNEY_ORDER, GapLimits, cut_trips, in_journey_order
 from tripwright.operators.zone_index import ZoneIndex
+from tripwright.plans.heavy_keys import HeavyKeys
 from tripwright.plans.percentiles import count_rows, mean_of, percentile_table
 from tripwright.plans.sequences import Sequences, following, previous, running_sum
 from tripwright.sources.scratch import materialize
@@ -33,10 +34,11 @@ def point_counts(points: DataFrame, index: ZoneIndex) -> DataFrame:
     return index.codes.join(counts, "zone_code", "left").fillna(0, ["points", "journeys"])
 
 
-def cut_trips_per_zone(points: DataFrame, index: ZoneIndex, limits: GapLimits = GapLimits()) -> DataFrame:
+def cut_trips_per_zone(
+    points: DataFrame, index: ZoneIndex, limits: GapLimits = GapLimits(), *, heavy: HeavyKeys | None = None
+) -> DataFrame:
     """The trips that result from cutting only the points inside a zone, for each ``zone_code``."""
-    located = index.per_zone(points.select(*POINT_COLUMNS), position())
-    return cut_trips(located, limits, by=["zone_code"], heavy=heavy_journeys(points))
+    return cut_trips(index.per_zone(points.select(*POINT_COLUMNS), position()), limits, by=["zone_code"], heavy=heavy)
 
 
 def trip_movements(trips: DataFrame, index: ZoneIndex) -> DataFrame:
@@ -48,7 +50,7 @@ def trip_movements(trips: DataFrame, index: ZoneIndex) -> DataFrame:
     starts, ends = (F.array_contains(name, F.col("zone_code")) for name in ("starts_in", "ends_in"))
     movement = F.when(starts & ends, "internal").when(starts, "outbound").when(ends, "inbound").otherwise("through")
     # A line that does not start inside a zone can only meet it by touching its boundary.
-    met = index.touched_zones(lines, F.col("line"), known=F.col("starts_in"))
+    met = index.touched_zones(lines, known="starts_in")
     pairs = met.select("zone_code", *carried, movement.alias("movement")).distinct()
     repeated = pairs.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select("zone_code", *TRIP_ID, "distance_m", "movement")
@@ -58,13 +60,13 @@ def distance_driven(trips: DataFrame, index: ZoneIndex) -> DataFrame:
     """Planar metres of `archive.distinct_trips` within each zone or on its boundary."""
     line = F.col("line")
     lines = trips.select("copies", F.explode(planar.segments(F.col("path"))).alias("line"))
-    clipped = index.clipped(lines.where(~planar.spans_date_line(line)), line)
+    clipped = index.clipped(lines.where(~planar.spans_date_line(line)))
     degrees = F.sum(F.col("share") * planar.segment_length(line) * F.col("copies"))
     driven = clipped.groupBy("zone_code").agg(planar.degrees_to_m(degrees).alias("driven_m"))
     return index.codes.join(driven, "zone_code", "left").fillna(0.0, ["driven_m"])
 
 
-def _visits(points: DataFrame, index: ZoneIndex, silence_s: int) -> Sequences:
+def _visits(points: DataFrame, index: ZoneIndex, silence_s: int, heavy: HeavyKeys | None) -> Sequences:
     def not_shared_with(neighbour: Column) -> Column:
         in_touch = F.abs(F.col("epoch_s") - neighbour["epoch_s"]) < silence_s
         return F.when(in_touch, F.array_except("zones", neighbour["zones"])).otherwise(F.col("zones"))
@@ -74,28 +76,27 @@ def _visits(points: DataFrame, index: ZoneIndex, silence_s: int) -> Sequences:
         return marked.withColumn("zone_code", F.explode(F.array_union("opens", "closes")))
 
     located = index.with_zones(points.select(*POINT_COLUMNS), position())
-    journeys = in_journey_order(located, heavy=heavy_journeys(points)).numbered(
+    journeys = in_journey_order(located, heavy).numbered(
         "seq", before=previous("epoch_s", "zones"), after=following("epoch_s", "zones")
     )
     # Only the first and last point of a visit go on; their numbers tell how many lie between.
     opens_visit = F.array_contains("opens", F.col("zone_code")).cast("int")
     ends = journeys.transform(visit_ends).grouped_by("zone_code", "journey_id").scan(visit_no=running_sum(opens_visit))
     return ends.collapse(
-        "visit_no",
-        F.min("epoch_s").alias("enter_s"),
-        F.max("epoch_s").alias("leave_s"),
-        (F.max("seq") - F.min("seq") + 1).alias("points"),
+        "visit_no", enter_s=F.min("epoch_s"), leave_s=F.max("epoch_s"), points=F.max("seq") - F.min("seq") + 1
     )
 
 
-def visits(points: DataFrame, index: ZoneIndex, silence_s: int = 300) -> DataFrame:
+def visits(points: DataFrame, index: ZoneIndex, silence_s: int = 300, *, heavy: HeavyKeys | None = None) -> DataFrame:
     """Stretches of a journey inside a zone, ended by one point outside or by a silence."""
-    return _visits(points, index, silence_s).rows()
+    return _visits(points, index, silence_s, heavy).rows()
 
 
-def peak_occupancy(points: DataFrame, index: ZoneIndex, silence_s: int = 300) -> DataFrame:
+def peak_occupancy(
+    points: DataFrame, index: ZoneIndex, silence_s: int = 300, *, heavy: HeavyKeys | None = None
+) -> DataFrame:
     """The most journeys visiting each zone at once, when that first was, and the time it was in use."""
-    stays = _visits(points, index, silence_s).scan(last_visit=previous("leave_s")).rows()
+    stays = _visits(points, index, silence_s, heavy).scan(last_visit=previous("leave_s")).rows()
     # A journey that leaves and returns within one second is present once in that second.
     arrives, is_gone = F.greatest("enter_s", F.col("last_visit.leave_s") + 1), F.col("leave_s") + 1
     events = stays.select("zone_code", F.stack(F.lit(2), arrives, F.lit(1), is_gone, F.lit(-1)).alias("second", "change"))
@@ -105,13 +106,11 @@ def peak_occupancy(points: DataFrame, index: ZoneIndex, silence_s: int = 300) ->
     timeline = Sequences.of(changes, ["zone_code"], ["second"]).scan(
         present=running_sum(F.col("change")), until=following("second")
     )
-    return timeline.where(present > 0).per_group(
-        lambda periods: periods.groupBy("zone_code").agg(
-            F.max(present).alias("peak"),
-            F.min_by("second", F.struct(-present, "second")).alias("peak_s"),
-            F.sum(lasts_s).alias("occupied_s"),
-            F.sum(lasts_s * present).alias("vehicle_s"),
-        )
+    return timeline.where(present > 0).aggregate(
+        peak=F.max(present),
+        peak_s=F.min_by("second", F.struct(-present, "second")),
+        occupied_s=F.sum(lasts_s),
+        vehicle_s=F.sum(lasts_s * present),
     )
 
 
@@ -123,18 +122,14 @@ def speed_profile(points: DataFrame, index: ZoneIndex) -> DataFrame:
         ["zone_code", "local_hour"],
         "speed",
         {"p85_speed": 85},
-        aggregates=[
-            count_rows().alias("points"),
-            count_rows(F.col("speed") == 0).alias("standing"),
-            mean_of("speed").alias("mean_speed"),
-        ],
+        {"points": count_rows(), "standing": count_rows(F.col("speed") == 0), "mean_speed": mean_of("speed")},
         overall=("local_hour", ALL_HOURS),
     )
 
 
 def crossings(located: DataFrame) -> DataFrame:
     """An ``enter`` or ``exit`` event wherever the ``zones`` of a journey's successive points differ."""
-    pairs = last_of_each_second(located).scan(before=previous("epoch_s", "zones")).rows()
+    pairs = last_of_each_second(located, JOURNEY_ORDER, None).scan(before=previous("epoch_s", "zones")).rows()
     now, earlier = F.col("zones"), F.col("before.zones")
     by_direction = F.create_map(F.lit("enter"), F.array_except(now, earlier), F.lit("exit"), F.array_except(earlier, now))
     changed = pairs.where(now != earlier).select("*", F.explode(by_direction).alias("crossing", "crossed"))

@@ -7,6 +7,7 @@ from tripwright.functions import grid
 from tripwright.plans.lookup import Lookup
 
 ENTRIES = "entries"
+PLACE_X, PLACE_Y = "place_x", "place_y"
 
 _KEY = "_cell"
 _ZOOM_STEP = 4
@@ -43,17 +44,17 @@ class CellIndex:
         self._zooms = sorted(self._cells.facts[0]) or [0]
 
     def at(self, rows: DataFrame, place: Column) -> DataFrame:
-        """Add the array `ENTRIES` of the cells that hold each row's position; it may be empty."""
-        found = []
-        for zoom in self._zooms:
-            keyed = rows.withColumn(_KEY, _key(zoom, *grid.cell_columns(place, zoom)))
-            found.append(f"_entries_{len(found)}")
-            rows = self._cells.join(keyed, [_KEY], "left").drop(_KEY, "zoom").withColumnRenamed(ENTRIES, found[-1])
-        entries = [F.coalesce(name, F.array()) for name in found]
-        return rows.withColumn(ENTRIES, F.concat(*entries) if len(entries) > 1 else entries[0]).drop(*found)
-
-    def along(self, rows: DataFrame, line: Column) -> DataFrame:
-        """Repeat each row for every indexed cell on its segment; see `grid.cells_along`."""
+        """Add a position as `PLACE_X` and `PLACE_Y`, and the possibly empty array `ENTRIES` of its cells."""
+        found = rows.withColumns({PLACE_X: place["lon"], PLACE_Y: place["lat"]})
+        levels = [f"_entries_{level}" for level in range(len(self._zooms))]
+        for zoom, name in zip(self._zooms, levels):
+            key = _key(zoom, grid.cell_number(F.col(PLACE_X), zoom), grid.cell_number(F.col(PLACE_Y), zoom))
+            joined = self._cells.join(found.withColumn(_KEY, key), [_KEY], "left")
+            found = joined.select(*found.columns, F.coalesce(ENTRIES, F.array()).alias(name))
+        return found.withColumn(ENTRIES, F.concat(*levels) if len(levels) > 1 else F.col(*levels)).drop(*levels)
+
+    def along(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row with the `ENTRIES` of every indexed cell on its ``line``; see `grid.cells_along`."""
         levels = rows.withColumn("zoom", F.explode(F.lit(self._zooms)))
-        keyed = grid.cells_along(levels, line, F.col("zoom")).withColumn(_KEY, _own_key())
+        keyed = grid.cells_along(levels, F.col("line"), F.col("zoom")).withColumn(_KEY, _own_key())
         return self._cells.join(keyed.drop("zoom", *grid.CELL), [_KEY]).drop(_KEY, "zoom")

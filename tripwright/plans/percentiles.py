@@ -26,7 +26,7 @@ def percentile_table(
     keys: Sequence[str],
     value: str,
     percents: Mapping[str, int],
-    aggregates: Sequence[Column] = (),
+    aggregates: Mapping[str, Column],
     distinct: tuple[str, str] | None = None,
     overall: tuple[str, object] | None = None,
 ) -> DataFrame:
@@ -55,11 +55,11 @@ def percentile_table(
     ranked = Sequences.of(counts.where(F.col(value).isNotNull()), keys, [value]).scan(
         _reached=running_sum(F.col(_FREQUENCY)), _total=group_sum(F.col(_FREQUENCY))
     )
-    percentiles = [
-        F.min(F.when(F.col("_reached") * 100 >= F.col("_total") * percent, F.col(value))).alias(name)
+    percentiles = {
+        name: F.min(F.when(F.col("_reached") * 100 >= F.col("_total") * percent, F.col(value)))
         for name, percent in percents.items()
-    ]
-    table = ranked.per_group(lambda histogram: histogram.groupBy(*keys).agg(*aggregates, *percentiles))
+    }
+    table = ranked.aggregate(**aggregates, **percentiles)
     if not distinct:
         return table
     return table.join(counts.groupBy(*keys).agg(F.count(member).alias(result)), list(keys))

@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tripwright.functions.expressions import named
 from tripwright.plans.heavy_keys import HeavyKeys, find_heavy_keys
 from tripwright.plans.lookup import Lookup
 from tripwright.sources.scratch import materialize
@@ -152,9 +153,9 @@ class Sequences:
         """All rows as one DataFrame."""
         return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(SLICE))
 
-    def per_group(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Apply a last step that treats each group on its own, reusing the shuffle already made."""
-        return self.transform(step).rows()
+    def aggregate(self, **aggregates: Column) -> DataFrame:
+        """One row per group. Ordinary groups are aggregated where they already lie."""
+        return self.transform(lambda rows: rows.groupBy(*self.keys).agg(*named(aggregates))).rows()
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Sequences:
         """Apply a row-by-row step that passes on the columns it does not know."""
@@ -192,12 +193,13 @@ class Sequences:
         combined = {name: scan.combine(F.col(name), F.col("_carry")[name]) for name, scan in scans.items()}
         return replace(self, whole=whole, sliced=joined.withColumns(combined).drop("_carry"))
 
-    def collapse(self, run: str, *aggregates: Column) -> Sequences:
+    def collapse(self, run: str, **aggregates: Column) -> Sequences:
         """Aggregate the rows of each value of ``run``, which never decreases along a group."""
-        whole = self.whole.groupBy(*self.keys, run).agg(*aggregates)
+        totals = named(aggregates)
+        whole = self.whole.groupBy(*self.keys, run).agg(*totals)
         if self.sliced is None:
             return Sequences(self.keys, (run,), whole)
-        sliced = self.sliced.groupBy(*self.keys, run).agg(*aggregates, F.min(SLICE).alias(SLICE))
+        sliced = self.sliced.groupBy(*self.keys, run).agg(*totals, F.min(SLICE).alias(SLICE))
         return Sequences(self.keys, (run,), whole, sliced)
 
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.functions.polygon import Polygon, UnreadablePolygon
-from tripwright.operators import archive, points
+from tripwright.operators import archive, points, trips
 from tripwright.operators.zone_index import ZoneIndex
+from tripwright.plans.heavy_keys import HeavyKeys
 from tripwright.sources import csv_files
 from tripwright.sources.scratch import scratch_folder
 from tripwright.sources.tables import Tables
@@ -27,6 +28,14 @@ class Inputs(Tables):
         """The valid points, flattened."""
         return points.normalize(self.feed())
 
+    def heavy_journeys(self) -> HeavyKeys:
+        """The journeys that are too large for one task."""
+        return trips.heavy_journeys(self.feed())
+
+    def fresh_trips(self, numbered: bool = False) -> DataFrame:
+        """The trips cut from all valid points."""
+        return trips.cut_trips(self.points(), numbered=numbered, heavy=self.heavy_journeys())
+
     def archived_trips(self) -> DataFrame:
         """The valid archive rows as typed trips, repeats included."""
         return archive.valid_trips(self.archive())

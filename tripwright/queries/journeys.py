@@ -14,53 +14,63 @@ SWEPT_LIMITS = tuple(GapLimits(*pair) for pair in product((60, 300, 900), (250,
 
 def point_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time and distance between successive points, and which pairs break a trip."""
-    return trips.point_gaps(Inputs(spark, data_dir).points())
+    data = Inputs(spark, data_dir)
+    return trips.point_gaps(data.points(), heavy=data.heavy_journeys())
 
 
 def point_trip_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point's part in the cut and the trip that it belongs to."""
-    roles = trips.point_roles(Inputs(spark, data_dir).points().select(*POINT_COLUMNS))
+    data = Inputs(spark, data_dir)
+    roles = trips.point_roles(data.points().select(*POINT_COLUMNS), heavy=data.heavy_journeys())
     return roles.select("journey_id", "seq", "data_point_id", "role", "trip_no")
 
 
 def journey_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points, time span, speeds and trips of every journey."""
-    return trips.journey_summary(Inputs(spark, data_dir).points())
+    data = Inputs(spark, data_dir)
+    return trips.journey_summary(data.points(), heavy=data.heavy_journeys())
 
 
 def trip_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start, end, standing time, and planar and true length of every trip."""
-    return trips.trip_details(Inputs(spark, data_dir).points())
+    data = Inputs(spark, data_dir)
+    return trips.trip_details(data.points(), heavy=data.heavy_journeys())
 
 
 def trip_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of the cut under nine combinations of time and distance limit."""
-    return trips.compare_limits(Inputs(spark, data_dir).points(), SWEPT_LIMITS)
+    data = Inputs(spark, data_dir)
+    return trips.compare_limits(data.points(), SWEPT_LIMITS, heavy=data.heavy_journeys())
 
 
 def make_trips_despiked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that result once single-point GPS jumps are removed."""
-    return trips.as_trip_rows(trips.cut_despiked_trips(Inputs(spark, data_dir).points()))
+    data = Inputs(spark, data_dir)
+    return trips.as_trip_rows(trips.cut_despiked_trips(data.points(), heavy=data.heavy_journeys()))
 
 
 def journey_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where vehicles stood still for two minutes or more."""
-    return journeys.stops(Inputs(spark, data_dir).points())
+    data = Inputs(spark, data_dir)
+    return journeys.stops(data.points(), heavy=data.heavy_journeys())
 
 
 def harsh_driving_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hard braking and hard acceleration, with time and place."""
-    return journeys.harsh_events(Inputs(spark, data_dir).points())
+    data = Inputs(spark, data_dir)
+    return journeys.harsh_events(data.points(), heavy=data.heavy_journeys())
 
 
 def journeys_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """All journeys on a common ten-second clock."""
-    return journeys.resample(Inputs(spark, data_dir).points())
+    data = Inputs(spark, data_dir)
+    return journeys.resample(data.points(), heavy=data.heavy_journeys())
 
 
 def journeys_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running position estimate for every point."""
-    return smoothing.smooth(Inputs(spark, data_dir).points())
+    data = Inputs(spark, data_dir)
+    return smoothing.smooth(data.points(), heavy=data.heavy_journeys())
 
 
 def journey_encounters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tripwright.operators import grids, map_matching, roads, sketches
 from tripwright.operators.points import POINT_COLUMNS
 from tripwright.operators.roads import RoadIndex
-from tripwright.operators.trips import cut_trips
 from tripwright.queries.inputs import Inputs
 from tripwright.sources.folders import publish_table
 
@@ -38,7 +37,7 @@ def cell_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_travel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drive times from the busiest map cell to every cell that can be reached from it."""
-    return grids.travel_reach(cut_trips(Inputs(spark, data_dir).points()))
+    return grids.travel_reach(Inputs(spark, data_dir).fresh_trips())
 
 
 def points_snap_to_roads(spark: SparkSession, data_dir: str) -> DataFrame:

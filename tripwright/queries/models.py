@@ -14,7 +14,6 @@ from tripwright.models.speed import MIN_MOVING_KMH, SpeedModel, contexts
 from tripwright.operators import anomalies, points
 from tripwright.operators.archive import TRIP_ID, destination
 from tripwright.operators.districts import with_district
-from tripwright.operators.trips import cut_trips
 from tripwright.queries.inputs import STUDY_ZONE, Inputs
 from tripwright.sources.scratch import materialize
 
@@ -27,7 +26,7 @@ _WEEK_HOURS = 168
 
 def trip_duration_model(spark: SparkSession, data_dir: str, cutoff_s: int = FEED_CUTOFF_S) -> DataFrame:
     """The actual and the predicted duration of the later trips."""
-    cut = cut_trips(Inputs(spark, data_dir).points(), numbered=True)
+    cut = Inputs(spark, data_dir).fresh_trips(numbered=True)
     trips = materialize(cut.select("journey_id", "trip_no", "start_s", "end_s", "path"))
     model = DurationModel.fit(trips.where(F.col("end_s") < cutoff_s))
     actual_s = F.col("end_s") - F.col("start_s")
@@ -78,7 +77,8 @@ def trip_end_centres(spark: SparkSession, data_dir: str, zone_code: str = STUDY_
 
 def driving_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Journeys grouped into three styles by their speed and the sharpness of its changes."""
-    return clusters.driving_styles(Inputs(spark, data_dir).points())
+    data = Inputs(spark, data_dir)
+    return clusters.driving_styles(clusters.driving_features(data.points(), heavy=data.heavy_journeys()))
 
 
 def unusual_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripwright.jobs.zones import read_trips_per_zone, report_unreadable_zones, write_trips_per_zone
 from tripwright.operators import districts, sketches, zones
-from tripwright.operators.trips import cut_trips
 from tripwright.queries.inputs import Inputs, with_numeric_distance
 from tripwright.sources.folders import publish_table
 
@@ -39,13 +38,13 @@ def zone_distance_driven(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each journey entered and left each zone."""
     data = Inputs(spark, data_dir)
-    return zones.visits(data.points(), data.zone_index())
+    return zones.visits(data.points(), data.zone_index(), heavy=data.heavy_journeys())
 
 
 def zone_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most vehicles present at once in each zone."""
     data = Inputs(spark, data_dir)
-    return zones.peak_occupancy(data.points(), data.zone_index())
+    return zones.peak_occupancy(data.points(), data.zone_index(), heavy=data.heavy_journeys())
 
 
 def zone_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,4 +81,4 @@ def district_longest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def district_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and slow travel times between districts."""
     data = Inputs(spark, data_dir)
-    return districts.travel_times(cut_trips(data.points()), data.zone_index("district"))
+    return districts.travel_times(data.fresh_trips(), data.zone_index("district"))

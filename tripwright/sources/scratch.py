@@ -11,6 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tripwright.functions.expressions import named
 from tripwright.sources.folders import hadoop_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -45,10 +46,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
     """`materialize` the rows, and take aggregates over them while they are being written."""
     observation = Observation()
-    named = {f"value_{place}": aggregate for place, aggregate in enumerate(aggregates)}
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in named.items())))
+    metrics = {f"value_{place}": aggregate for place, aggregate in enumerate(aggregates)}
+    stored = materialize(rows.observe(observation, *named(metrics)))
     measured = observation.get
-    return stored, [measured[name] for name in named]
+    return stored, [measured[name] for name in metrics]
 
 
 @contextmanager
