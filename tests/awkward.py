@@ -74,7 +74,7 @@ def _walk(random, steps, reach=2):
         x, y = (max(-13, min(13, value + random.randint(-stride, stride))) for value in (x, y))
 
 
-def _drive(random, journey, steps, second):
+def drive(random, journey, steps, second):
     for number, (lon, lat) in enumerate(_walk(random, steps)):
         second += random.choice([0, 1, 3, 3, 3, 5, 5, 6, 10, 10, 10, 30, 59, 60, 120, 299, 300, 900])
         row = fix(
@@ -93,9 +93,9 @@ def _drive(random, journey, steps, second):
 
 
 def _points(random):
-    rows = list(_drive(random, SHUTTLE_JOURNEY, 400, 0))
+    rows = list(drive(random, SHUTTLE_JOURNEY, 400, 0))
     for journey in ODD_IDS + [f"j{number}" for number in range(14)]:
-        rows += _drive(random, journey, random.choice([1, 2, 15, 40, 40]), random.choice([0, 0, 6000]))
+        rows += drive(random, journey, random.choice([1, 2, 15, 40, 40]), random.choice([0, 0, 6000]))
     rows += [fix("stuck", 50, STEP, STEP)] * 150 + [fix("stuck", 40, 0.5, 0.5), fix("stuck", 60, STEP, 2 * STEP)]
     for leg in range(9):
         rows += [fix(f"relay{leg}", 40 * leg + 10 * half, 20 + (2 * leg + half) * STEP, 20.0) for half in (0, 1)]

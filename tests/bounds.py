@@ -219,6 +219,16 @@ def trips_map_match(rows, data):
             assert not b.connected or set(data.roads[a.road_id][1]) & set(data.roads[b.road_id][1])
 
 
+@checks_query
+def road_turn_counts(rows, data):
+    assert len({row[:2] for row in rows}) == len(rows)
+    for turns in grouped(rows, lambda row: row.from_road).values():
+        for turn in turns:
+            assert turn.from_road != turn.to_road
+            assert set(data.roads[turn.from_road][1]) & set(data.roads[turn.to_road][1])
+            assert turn.share == turn.turns / sum(other.turns for other in turns)
+
+
 @checks_query
 def unusual_trips(rows, data):
     pairs = {key: (data.district(trip.line[0]), data.district(trip.line[-1])) for key, trip in data.compacted.items()}

@@ -2,6 +2,7 @@
 
 from bisect import bisect_right
 from collections import Counter
+from datetime import date
 from hashlib import sha256
 from itertools import groupby, pairwise, product
 
@@ -19,6 +20,7 @@ from tests.brute_force.data import (
     sortable,
     trip_rows,
     trips_of,
+    utc_text,
     with_speed,
 )
 from tests.brute_force.geometry import geodesic_m
@@ -129,6 +131,12 @@ def point_gaps(data):
             yield journey, seq, b.second, seconds, metres, a.at == b.at, is_gap
 
 
+def trip_break_causes(data):
+    for day, steps in grouped(point_gaps(data), lambda step: date.fromisoformat(utc_text(step[2])[:10])).items():
+        causes = Counter((seconds >= 300, metres >= 1000) for *_, seconds, metres, _, is_gap in steps if is_gap)
+        yield day, len(steps), causes[True, False], causes[False, True], causes[True, True]
+
+
 def point_trip_roles(data):
     for journey, ordered in data.journeys.items():
         trip_of = {seq: trip.number for trip in trips_of(ordered) for seq, _, _ in trip.members}

@@ -92,6 +92,12 @@ def zone_visits(data):
             yield from ((code, journey, number, stay[0], stay[-1], len(stay)) for number, stay in enumerate(stays, 1))
 
 
+def zone_dwell_times(data):
+    for code, visits in grouped(zone_visits(data), lambda visit: visit[0]).items():
+        times = [leave - enter for *_, enter, leave, _ in visits]
+        yield code, len(times), len({visit[1] for visit in visits}), *(rank_value(times, p) for p in (50, 90, 100))
+
+
 def zone_peak_occupancy(data):
     for code, visits in grouped(zone_visits(data), lambda visit: visit[0]).items():
         present = {(journey, second) for _, journey, _, enter, leave, _ in visits for second in range(enter, leave + 1)}

@@ -9,7 +9,7 @@ from tests.comparing import assert_same_rows
 from tripwright import cli
 from tripwright.functions.polygon import UnreadablePolygon
 from tripwright.jobs import archive, journey_requests, requests, trip_files, zones
-from tripwright.jobs.trip_files import JobReport
+from tripwright.jobs.trip_files import JobReport, Rejects, UnusableRows
 from tripwright.operators.archive import UnreadableThreshold
 from tripwright.sources import csv_files
 
@@ -54,7 +54,7 @@ def trip_csv(tmp_path):
 
 def test_trips_span_hourly_folders_and_replace_earlier_output(spark, point_files, tmp_path):
     out, rejects = tmp_path / "out", f"{tmp_path}/rejects"
-    assert trip_files.make_trips(spark, point_files, str(out), rejects_path=rejects) == JobReport(2, 1)
+    assert trip_files.make_trips(spark, point_files, str(out), rejects=Rejects(rejects)) == JobReport(2, 1)
     assert rows_in(out) == [SOUTH, NORTH]
     assert_same_rows(spark.read.parquet(rejects).select("dataPointId", "reason"), [("south@20", "no_position")])
 
@@ -70,7 +70,7 @@ def test_the_length_filter_writes_one_file_with_a_header(spark, trip_csv, tmp_pa
 
 
 def test_the_polygon_filter_writes_one_file_without_a_header(spark, trip_csv, tmp_path):
-    report = trip_files.filter_by_polygon(spark, trip_csv, f"{tmp_path}/out", AROUND_NORTH, rejects_path=f"{tmp_path}/bad")
+    report = trip_files.filter_by_polygon(spark, trip_csv, f"{tmp_path}/out", AROUND_NORTH, rejects=Rejects(f"{tmp_path}/bad"))
     assert report == JobReport(2, 1)
     assert files_in(tmp_path / "out") == [[NORTH, NORTH]]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/bad"), [("broken", "j", "never", "n/a")])
@@ -82,6 +82,21 @@ def test_an_export_is_one_file_in_the_order_of_the_timestamp_text(spark, point_f
     earlier_instant = "2023-11-05T22:59:45.250+0000,north,50.0,10.0,30.0"
     assert files_in(tmp_path / "out") == [["_1,_2,_3,_4,_5", later_instant, earlier_instant]]
 
+    trip_files.export_journey(spark, point_files, f"{tmp_path}/out", "north", by_instant=True)
+    assert files_in(tmp_path / "out") == [["_1,_2,_3,_4,_5", earlier_instant, later_instant]]
+
+
+def test_strict_jobs_fail_before_they_write(spark, point_files, trip_csv, tmp_path):
+    runs = [
+        (trip_files.make_trips, point_files),
+        (trip_files.export_journey, point_files, "north"),
+        (trip_files.filter_by_length, trip_csv, 100),
+    ]
+    for job, source, *parameters in runs:
+        with pytest.raises(UnusableRows, match="1 input rows"):
+            job(spark, source, f"{tmp_path}/out", *parameters, rejects=Rejects(strict=True))
+    assert not (tmp_path / "out").exists()
+
 
 def test_exports_beyond_the_file_limit_continue_in_order(strained_spark, tmp_path):
     rows = [fix("long", second, 1.0, 1.0) for second in range(450, 0, -1)] + [fix("Short", 0, 1.0, 1.0), fix("short", 0, 1.0, 1.0)]

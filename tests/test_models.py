@@ -50,6 +50,7 @@ def test_map_matching_follows_connected_roads(spark, tmp_path):
         "sparse": [(10, 1, 2, False), (21, None, None, True), (11, 3, 4, True)],
         "leaving": [(10, 1, 3, False), (None, 4, 5, False)],
     }
+    assert sorted(maps.road_turn_counts(spark, folder).collect()) == [(10, 21, 1, 0.5), (10, 22, 1, 0.5), (21, 11, 1, 1)]
 
 
 def test_planted_oddities_outscore_the_commuters(spark, tmp_path):

@@ -1,28 +1,32 @@
 """Jobs and streams that are stopped in the middle of their work and then run again."""
 
+import os
 from contextlib import contextmanager
 from datetime import date
+from itertools import product
+from random import Random
 
 import pytest
 
-from tests.awkward import STUDY_AREA, ZONES
-from tests.brute_force.data import Data, as_points, trip_rows
-from tests.builders import correction, fix, frame, write_file
+from tests.awkward import STUDY_AREA, ZONES, drive
+from tests.brute_force.data import Data, as_points, grouped, trip_rows
+from tests.builders import START_S, correction, fix, frame, write_file, write_folder
 from tests.comparing import assert_same_rows
 from tests.exact import check_exact
 from tripwright.functions.polygon import Polygon
 from tripwright.jobs.archive import TripArchive
 from tripwright.jobs.backfill import backfill_by_day
+from tripwright.jobs.concurrency import side_jobs
 from tripwright.jobs.corrections import CorrectedTrips, PointStore
-from tripwright.jobs.incremental import DailyTrips
+from tripwright.jobs.incremental import DailyTrips, TripStore
 from tripwright.jobs.study import run_study
+from tripwright.operators.points import normalize
 from tripwright.queries.inputs import Inputs, with_numeric_distance
 from tripwright.sources import folders as file_system
-from tripwright.sources.csv_files import read_trip_files
+from tripwright.sources.csv_files import read_trip_files, stream_trip_files, write_csv
 from tripwright.sources.feed import stream_feed
 from tripwright.streaming.aggregates import CellSpeeds, LatestPositions, ZoneTraffic
 from tripwright.streaming.ingest import PointIngest, TripFilter
-from tripwright.streaming.replay import replay_feed, replay_trip_rows
 from tripwright.streaming.revisions import LiveTrips, ReportingSessions, ZoneCrossings
 
 
@@ -129,11 +133,33 @@ STREAMS = {
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_resumes_without_losing_or_doubling(inputs, data, tmp_path, name):
     build, table, after_marking = STREAMS[name]
-    replay, rows = (replay_trip_rows, inputs.archive()) if name == "stream_trip_filter" else (replay_feed, inputs.feed())
-    arriving = replay(rows, f"{tmp_path}/arrivals")
+    inbox, job = f"{tmp_path}/inbox", build(inputs, f"{tmp_path}/job")
+    if name == "stream_trip_filter":
+        write_csv(inputs.archive().repartition(3), inbox)
+        arriving = stream_trip_files(inputs.spark, inbox, files_per_batch=1)
+    else:
+        rows = sorted(map(vars, data.table("gps_points")), key=lambda row: (row["dt"], row["hr"]))
+        for first in range(0, len(rows), 600):
+            os.utime(write_file(f"{inbox}/{first}.parquet", "gps_points", rows[first : first + 600]), (first, first))
+        arriving = stream_feed(inputs.spark, inbox, files_per_batch=1)
+
     with stopped_at(f"{table}/version=1", after_marking):
-        build(inputs, f"{tmp_path}/job").catch_up(arriving)
-    check_exact(name, build(inputs, f"{tmp_path}/job").catch_up(arriving), data)
+        job.catch_up(arriving)
+    job.catch_up(arriving)
+    check_exact(name, job.result(), data)
+
+
+def test_a_late_point_reopens_only_the_trips_beside_it(spark, tmp_path):
+    def absorb(version, rows):
+        store.absorb(version, normalize(frame(spark, "gps_points", rows)))
+
+    store = TripStore(spark, str(tmp_path))
+    daily = [fix("j", day * 86400 + step, 50 + step / 1000, 10.0) for day in range(20) for step in range(4)]
+    late = [fix("j", -START_S, 0.0, 0.0), fix("j", 10 * 86400 + 4, 50.004, 10.0)]
+    absorb(1, daily)
+    absorb(2, late)
+    assert [rows.count() for rows in store.table.replaced_by(2)] == [3, 3]
+    assert_same_rows(store.read(), trip_rows(as_points(daily + late)))
 
 
 def test_live_trips_are_current_after_every_batch_in_any_order(spark, tmp_path):
@@ -150,7 +176,8 @@ def test_live_trips_are_current_after_every_batch_in_any_order(spark, tmp_path):
     for number, rows in enumerate(deliveries):
         write_file(f"{tmp_path}/arrivals/{number}.parquet", "gps_points", rows)
         so_far += rows
-        assert_same_rows(job.catch_up(stream_feed(spark, f"{tmp_path}/arrivals")), trip_rows(as_points(so_far)))
+        job.catch_up(stream_feed(spark, f"{tmp_path}/arrivals"))
+        assert_same_rows(job.result(), trip_rows(as_points(so_far)))
     assert_same_rows(job.quarantine.read().select("reason"), [("bad_position",)])
 
 
@@ -159,8 +186,28 @@ def test_side_outputs_hold_what_the_streams_leave_out(spark, inputs, tmp_path):
     for name in ("first", "redelivered"):
         write_file(f"{tmp_path}/arrivals/{name}.parquet", "gps_points", rows)
     ingest, traffic = PointIngest(spark, f"{tmp_path}/ingest"), ZoneTraffic(spark, f"{tmp_path}/traffic", inputs.zone_index())
-    assert ingest.catch_up(stream_feed(spark, f"{tmp_path}/arrivals", files_per_batch=1)).count() == 2
+    ingest.catch_up(stream_feed(spark, f"{tmp_path}/arrivals", files_per_batch=1))
+    assert ingest.result().count() == 2
     assert {path.name for path in tmp_path.glob("ingest/points/*/capture_date=*")} == {"capture_date=2023-11-05"}
     assert_same_rows(ingest.quarantine.read().select("reason"), [("no_journey",)] * 2)
     traffic.catch_up(stream_feed(spark, f"{tmp_path}/arrivals"))
     assert_same_rows(traffic.too_late.read().select("journey_id"), [("late",)] * 2)
+
+
+def test_revising_streams_do_not_depend_on_the_order_of_arrival(spark, tmp_path):
+    random, rows = Random(4), []
+    for journey, day in product(range(30), range(5)):
+        rows += drive(random, f"j{journey}", 15, day * 86400 + random.choice([0, 6500]))
+    folder = write_folder(tmp_path / "data", gps_points=rows, zones=ZONES)
+    deliveries = grouped(rows, lambda _: random.choices(range(4), weights=[30, 1, 6, 1])[0])
+    for number, delivered in deliveries.items():
+        os.utime(write_file(f"{tmp_path}/inbox/{number}.parquet", "gps_points", delivered), (number, number))
+
+    def check(name):
+        job = STREAMS[name][0](Inputs(spark, folder), f"{tmp_path}/{name}")
+        job.catch_up(stream_feed(spark, f"{tmp_path}/inbox", files_per_batch=1))
+        check_exact(name, job.result(), Data(folder))
+
+    with side_jobs(spark, at_once=3) as start:
+        for name in ("stream_make_trips", "stream_zone_crossings", "stream_reporting_sessions"):
+            start(check, name)

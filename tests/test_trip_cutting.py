@@ -1,7 +1,7 @@
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.brute_force import data as brute_force
 from tests.builders import START_S, fix, frame
@@ -85,8 +85,16 @@ def test_strict_normalizing_names_the_invalid_point(spark):
         points.normalize(feed, strict=True).collect()
 
 
-def test_invalid_points_are_counted_on_the_way(spark):
-    quality = Observation()
-    feed = frame(spark, "gps_points", [fix("j", 0, *A), fix(None, 1, *A), fix("j", 2, 91.0, 0.0)])
-    assert len(points.normalize(points.with_quality_metric(feed, quality)).collect()) == 1
-    assert quality.get == {"rows": 3, "invalid": 2}
+@pytest.mark.parametrize(("scale", "totals"), [("sf0.001", (141, 758, 355_812)), ("sf0.1", (14_780, 74_265, 34_410_712))])
+def test_known_totals_for_events_placed_on_a_lattice(spark, folders, scale, totals):
+    events = spark.read.parquet(f"{folders[scale]}/events.parquet")
+    k = F.get_json_object("props", "$.k").cast("int")
+    elapsed_s = F.timestamp_diff("SECOND", F.to_timestamp_ntz(F.lit("2024-01-01")), F.col("ts"))
+    on_lattice = events.select(
+        F.lpad("event_id", 12, "0").alias("data_point_id"),
+        F.col("user_id").cast("string").alias("journey_id"),
+        F.floor(elapsed_s / 200).alias("epoch_s"),
+        (37.3 + k % 7 * 0.0015).alias("lat"),
+        (-121.9 + k % 5 * 0.002).alias("lon"),
+    )
+    assert trips.cut_trips(on_lattice).agg(F.count("*"), F.sum("vertices"), F.sum("distance_m")).first() == totals

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import asdict
 
 from tripwright.jobs.requests import TARGETS, Request, Status, run_request
+from tripwright.jobs.trip_files import Rejects
 from tripwright.session import build_session
 
 # An unknown target is reported but is no error, so schedules that still name one keep running.
@@ -20,10 +21,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser.add_argument("-t", "--target", help=f"the job to run: {', '.join(TARGETS)}")
     parser.add_argument("-p", "--parameter", help="a polygon as WKT, a length in metres or a journey id")
     parser.add_argument("--rejects", help="folder for the input rows that the job cannot use; it is replaced")
+    parser.add_argument("--strict", action="store_true", help="fail instead of setting such rows aside")
     options = parser.parse_args(arguments)
 
     request = Request(options.input, options.output, options.target, options.parameter)
-    outcome = request.objection() or run_request(build_session(), request, options.rejects)
+    outcome = request.objection() or run_request(build_session(), request, Rejects(options.rejects, options.strict))
     details = asdict(outcome.report) if outcome.report else {"reason": outcome.reason}
     print(json.dumps({"status": outcome.status, **details}))
     return EXIT_CODES[outcome.status]

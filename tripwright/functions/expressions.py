@@ -45,6 +45,14 @@ def transform_short(items: Column, function: Callable[[Column], Column], usual_s
     return F.when(size <= usual_size, F.slice(spelled_out, 1, size)).otherwise(F.transform(items, function))
 
 
+def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
+    """Repeat each row a number of times, in chunks so that a large number needs no large array."""
+    chunk = 4096
+    chunks = rows.where(times > 0).withColumn("_done", F.explode(F.sequence(F.lit(0), times - 1, F.lit(chunk))))
+    copies = F.sequence(F.lit(1), F.least(times - F.col("_done"), F.lit(chunk)))
+    return chunks.withColumn("_done", F.explode(copies)).drop("_done")
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A few constant rows as a DataFrame that, unlike ``createDataFrame``, needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -12,7 +12,7 @@ HOUR_S = 3600
 DAY_S = 86_400
 
 # Capture times look like 2023-11-02T07:08:09.123-0400, trip end times like 2023-10-05T07:08:09Z.
-_DATE_AND_CLOCK = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_DATE_AND_CLOCK = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _CAPTURE_TIME = _DATE_AND_CLOCK + r"\.[0-9]{3}[+-](?:(?:0[0-9]|1[0-7])[0-5][0-9]|1800)"
 _UTC_TIME = _DATE_AND_CLOCK + "Z"
 
@@ -53,6 +53,11 @@ def capture_second(text: Column) -> Column:
     return _written_seconds(text) - sign * offset
 
 
+def capture_millisecond(text: Column) -> Column:
+    """The epoch millisecond of a text that passes `is_capture_time`."""
+    return capture_second(text) * 1000 + F.substring(text, 21, 3).try_cast("int")
+
+
 def is_utc_time(text: Column) -> Column:
     """Whether the text is a real time in whole seconds that ends in ``Z``."""
     return matches_fully(text, _UTC_TIME) & written_date(text).isNotNull()

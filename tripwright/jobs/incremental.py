@@ -2,9 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwright.functions.expressions import named
+from tripwright.functions.timestamps import utc_date
 from tripwright.operators import points, trips
 from tripwright.operators.points import POINT_SCHEMA
 from tripwright.operators.trips import JOURNEY_ORDER, TRIP_ROW, TRIP_ROW_SCHEMA, GapLimits
@@ -16,10 +18,43 @@ from tripwright.sources.versioned import VERSION, AppendTable, KeyedTable
 _JOURNEY = ["journey_id"]
 
 
+def reopened_stretches(bounds: DataFrame) -> Lookup:
+    """The parts of journeys that have to be worked out again, each with a ``stretch`` number.
+
+    ``bounds`` has a row for each journey and day with new points: their ``first_s``, and the sort
+    keys ``low`` and ``high`` that enclose what they can affect, null for no bound. Sort keys are
+    structs that begin with ``epoch_s``. Ranges that overlap are merged.
+    """
+
+    def breaks_after(place: Column) -> Column:
+        is_edge = (place < 0) | (place == F.size("days") - 1)
+        return is_edge | (F.get("days", place)["high"] < F.get("days", place + 1)["low"])
+
+    in_order = F.sort_array(F.collect_list(F.struct("first_s", "low", "high")))
+    journeys = bounds.groupBy(*_JOURNEY).agg(in_order.alias("days"))
+    lows = F.filter("days", lambda _, place: breaks_after(place - 1))["low"].alias("low")
+    highs = F.filter("days", lambda _, place: breaks_after(place))["high"].alias("high")
+    numbered = journeys.select(*_JOURNEY, F.posexplode(F.arrays_zip(lows, highs)).alias("stretch", "range"))
+    return Lookup(numbered.select(*_JOURNEY, "stretch", "range.*"))
+
+
+def overlaps_stretch(first_s: str, last_s: str) -> Column:
+    """Whether a period shares a second with the row's stretch."""
+    return _unless((F.col(last_s) < F.col("low.epoch_s")) | (F.col(first_s) > F.col("high.epoch_s")))
+
+
+def _within_stretch(sort_key: Column) -> Column:
+    return _unless((sort_key < F.col("low")) | (sort_key > F.col("high")))
+
+
+def _unless(condition: Column) -> Column:
+    return ~condition.eqNullSafe(True)
+
+
 class PointHistory:
-    """All points received so far, with a small catalogue of which delivery holds what of each journey.
+    """All points received so far, and ``spans``: which seconds of each journey and day a delivery holds.
 
-    The catalogue lets a delivery reread only those earlier ones that its own journeys reach into.
+    With that catalogue a delivery rereads only the earlier ones that its own stretches reach into.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str = POINT_SCHEMA):
@@ -27,62 +62,65 @@ class PointHistory:
         self.spans = AppendTable(spark, f"{path}/spans", "journey_id string, first_s bigint, last_s bigint")
 
     def append(self, version: int, new_points: DataFrame) -> DataFrame:
-        """Store a delivery, and return ``first_s`` and ``last_s`` of each journey in it."""
+        """Store a delivery and return its spans."""
         self._points.append(version, new_points)
-        by_journey = self._points.read_version(version).groupBy(*_JOURNEY)
-        self.spans.append(version, by_journey.agg(F.min("epoch_s").alias("first_s"), F.max("epoch_s").alias("last_s")))
+        days = self._points.read_version(version).groupBy(*_JOURNEY, utc_date(F.col("epoch_s")))
+        self.spans.append(version, days.agg(F.min("epoch_s").alias("first_s"), F.max("epoch_s").alias("last_s")))
         return self.spans.read_version(version)
 
-    def since(self, version: int, wanted: Lookup) -> DataFrame:
-        """The points of the ``wanted`` journeys from their ``from_s`` on, or all where that is null."""
-        from_s = F.col("from_s")
-        spans = wanted.join(self.spans.read_versions(self.spans.versions(version)), _JOURNEY)
-        needed = spans.where(from_s.isNull() | (F.col("last_s") >= from_s)).agg(F.collect_set(VERSION)).first()[0]
-        candidates = wanted.join(self._points.read_versions(needed).drop(VERSION), _JOURNEY)
-        return candidates.where(from_s.isNull() | (F.col("epoch_s") >= from_s))
+    def within(self, version: int, stretches: Lookup) -> DataFrame:
+        """The points up to a delivery that share a second with a stretch, each joined to that stretch."""
+        spans = stretches.join(self.spans.read_versions(self.spans.versions(version)), _JOURNEY)
+        needed = spans.where(overlaps_stretch("first_s", "last_s")).agg(F.collect_set(VERSION)).first()[0]
+        candidates = stretches.join(self._points.read_versions(needed).drop(VERSION), _JOURNEY)
+        return candidates.where(overlaps_stretch("epoch_s", "epoch_s"))
 
 
 class TripStore:
     """The trips of all points absorbed so far.
 
-    Nothing before a trip's first point depends on later points. A journey is therefore cut again
-    only from the last trip that began before its new points, and not from its beginning.
+    A new point can change the trip that began before it and the one that begins after it, but
+    nothing beyond those two. Only that stretch is cut again, so the cost of a late point does not
+    grow with the age of its journey.
     """
 
     def __init__(self, spark: SparkSession, path: str, limits: GapLimits = GapLimits()):
         self._spark = spark
         self._limits = limits
         self._history = PointHistory(spark, f"{path}/history")
-        first_point = "struct<epoch_s: bigint, data_point_id: string, lat: double, lon: double>"
-        schema = f"first_point {first_point}, {TRIP_ROW_SCHEMA}"
-        self._table = KeyedTable(spark, f"{path}/trips", schema, ["journey_id", "first_point"])
+        sort_key = "struct<epoch_s: bigint, data_point_id: string, lat: double, lon: double>"
+        schema = f"first_point {sort_key}, last_point {sort_key}, {TRIP_ROW_SCHEMA}"
+        self.table = KeyedTable(spark, f"{path}/trips", schema, ["journey_id", "first_point"])
 
     def absorb(self, version: int, new_points: DataFrame) -> None:
         """Take in a delivery of valid points. Versions must ascend; repeating one changes nothing."""
-        if self._table.has(version):
+        if self.table.has(version):
             return
-        self._table.require_next(version)
+        self.table.require_next(version)
         with scratch_scope(self._spark):
             arrivals = self._history.append(version, new_points)
-            stored = self._table.read(version - 1).select(*self._table.keys)
-            earlier = stored.join(arrivals, _JOURNEY).where(F.col("first_point.epoch_s") < F.col("first_s"))
-            starts = earlier.unionByName(arrivals, allowMissingColumns=True)
-            resume_points = starts.groupBy(*_JOURNEY).agg(F.max("first_point").alias("resume"))
-            resume = F.col("resume")
-            reopened = Lookup(resume_points.withColumn("from_s", resume["epoch_s"]))
-
-            tails = self._history.since(version, reopened).where(resume.isNull() | (F.struct(*JOURNEY_ORDER) >= resume))
-            fresh = trips.as_trip_rows(trips.cut_trips(tails, self._limits), "first_point")
-            stale = reopened.join(stored, _JOURNEY).where(resume.isNull() | (F.col("first_point") >= resume))
-            self._table.replace(version, fresh, cleared=stale)
+            stored = self.table.read(version - 1).select(*self.table.keys, "last_point")
+            around = stored.join(arrivals, _JOURNEY).unionByName(arrivals, allowMissingColumns=True)
+            start_s = F.col("first_point.epoch_s")
+            stretches = reopened_stretches(
+                around.groupBy(*_JOURNEY, "first_s").agg(
+                    F.max(F.when(start_s < F.col("first_s"), F.col("first_point"))).alias("low"),
+                    F.min(F.when(start_s > F.col("last_s"), F.col("last_point"))).alias("high"),
+                )
+            )
+
+            affected = self._history.within(version, stretches).where(_within_stretch(F.struct(*JOURNEY_ORDER)))
+            fresh = trips.cut_trips(affected, self._limits, by=["stretch"])
+            stale = stretches.join(stored, _JOURNEY).where(_within_stretch(F.col("first_point")))
+            self.table.replace(version, trips.as_trip_rows(fresh, "first_point", "last_point"), cleared=stale)
 
     def read(self) -> DataFrame:
         """The current trip rows."""
-        return self._table.read().select(*TRIP_ROW)
+        return self.table.read().select(*TRIP_ROW)
 
     def changes(self, version: int) -> DataFrame:
         """The trip rows that a delivery ``added`` and ``removed``."""
-        return trips.trip_changes(*self._table.replaced_by(version))
+        return trips.trip_changes(*self.table.replaced_by(version))
 
 
 class DailyTrips:
@@ -101,15 +139,13 @@ class DailyTrips:
             return
         self.store.absorb(version, points.normalize(feed.where(F.col("dt") == day)))
 
+        added = (F.col("change") == "added").cast("bigint")
+        sign = 2 * added - 1
+        effects = {"trips": sign, "distance_m": sign * F.col("distance_m"), "added": added, "removed": 1 - added}
+        opening = self.ledger.read_versions(self.ledger.versions(version)[-1:]).select("trips", "distance_m")
         with scratch_scope(self._spark):
-            added = (F.col("change") == "added").cast("bigint")
-            sign = 2 * added - 1
-            movements = self.store.changes(version).select(
-                sign.alias("trips"), (sign * F.col("distance_m")).alias("distance_m"), added.alias("added"), (1 - added).alias("removed")
-            )
-            opening = self.ledger.read_versions(self.ledger.versions(version)[-1:]).select("trips", "distance_m")
-            totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in movements.columns]
-            closing = movements.unionByName(opening, allowMissingColumns=True).agg(*totals)
+            entries = self.store.changes(version).select(*named(effects)).unionByName(opening, allowMissingColumns=True)
+            closing = entries.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in effects))
             self.ledger.append(version, closing.withColumn("dt", F.lit(day)))
 
     def catch_up(self, feed: DataFrame) -> None:

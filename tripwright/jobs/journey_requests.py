@@ -24,11 +24,14 @@ def export_requested(feed: DataFrame, requests: DataFrame, output_path: str) ->
     Returns the exported lines. A journey longer than `settings.single_file_rows` continues in
     further files, whose names follow its order. See `folders.folder_label` for the labels.
     """
+    spark = feed.sparkSession
     wanted = Lookup(journeys.requested_journeys(requests, "export"))
     lines = materialize(journeys.export_lines(_filtered(feed, "journeyId", wanted, "semi")))
-    file_no = F.floor((F.col("line_no") - 1) / settings.single_file_rows(feed.sparkSession))
+    file_no = F.floor((F.col("line_no") - 1) / settings.single_file_rows(spark))
     labelled = lines.withColumn("journey", folders.folder_label(F.col("journey_id")))
-    in_order = labelled.repartitionByRange("journey", file_no).sortWithinPartitions("journey", "line_no")
+    # Most files are tiny and cost more to open than to fill, so the tasks are not merged by size.
+    spread = labelled.repartitionByRange(2 * settings.parallelism(spark), "journey", file_no)
+    in_order = spread.sortWithinPartitions("journey", "line_no")
     csv_files.write_csv(in_order.select(*journeys.EXPORT_FIELDS, "journey"), output_path, partition_by=["journey"])
     return lines
 

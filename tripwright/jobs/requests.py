@@ -11,7 +11,7 @@ from tripwright.functions.expressions import literal_rows
 from tripwright.functions.polygon import Polygon, UnreadablePolygon
 from tripwright.jobs import trip_files
 from tripwright.jobs.concurrency import side_jobs
-from tripwright.jobs.trip_files import JobReport
+from tripwright.jobs.trip_files import JobReport, Rejects
 from tripwright.operators.archive import UnreadableThreshold, read_threshold
 
 log = logging.getLogger(__name__)
@@ -87,12 +87,12 @@ class Request:
         return None
 
 
-def run_request(spark: SparkSession, request: Request, rejects_path: str | None = None) -> Outcome:
+def run_request(spark: SparkSession, request: Request, rejects: Rejects = Rejects()) -> Outcome:
     """Run one request. One that is rejected, ignored or failed reads and writes nothing."""
     if objection := request.objection():
         return objection
     parameters = [request.param] if request.job.takes_parameter else []
-    report = request.job.run(spark, request.input_path, request.output_path, *parameters, rejects_path=rejects_path)
+    report = request.job.run(spark, request.input_path, request.output_path, *parameters, rejects=rejects)
     return Outcome(Status.DONE, report)
 
 

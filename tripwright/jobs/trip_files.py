@@ -1,8 +1,7 @@
 """The five jobs from files to CSV: cut trips, filter trips, export a journey.
 
 Each checks its arguments before it reads anything and replaces its output folder, so a rerun after a
-stop leaves no stale or doubled rows. Unusable input rows never fail a job: they are counted, and
-kept as Parquet under ``rejects_path`` if one is given.
+stop leaves no stale or doubled rows.
 """
 
 import logging
@@ -25,6 +24,32 @@ from tripwright.sources.scratch import materialize_measured, scratch_scope
 log = logging.getLogger(__name__)
 
 
+class UnusableRows(ValueError):
+    """A strict job has met input rows that it cannot use."""
+
+
+@dataclass(frozen=True)
+class Rejects:
+    """What becomes of unusable input rows.
+
+    They are always counted, and stored as Parquet if there is a ``path``. If ``strict``, they fail
+    the job before it touches its output.
+    """
+
+    path: str | None = None
+    strict: bool = False
+
+    def take(self, rows: DataFrame, count: int | None = None) -> int:
+        """Set rows aside and return their number; pass ``count`` if it is known."""
+        if self.path:
+            rows = folders.publish_table(rows, self.path)
+        count = rows.count() if count is None else count
+        log.info("set %d unusable rows aside", count)
+        if count and self.strict:
+            raise UnusableRows(f"{count} input rows are unusable, among them {str(rows.first()):.500}")
+        return count
+
+
 @dataclass(frozen=True)
 class JobReport:
     """How many rows a job wrote, and how many input rows it could not use."""
@@ -39,12 +64,12 @@ def make_trips(
     output_path: str,
     *,
     limits: GapLimits = GapLimits(),
-    rejects_path: str | None = None,
+    rejects: Rejects = Rejects(),
 ) -> JobReport:
     """Cut the points of Parquet files into trips and write those as CSV with a header."""
-    with _job(spark, input_path, output_path, rejects_path):
+    with _job(spark, input_path, output_path, rejects.path):
         feed = read_feed(spark, input_path)
-        return _write_trips(feed, points.normalize(feed), limits, output_path, rejects_path)
+        return _write_trips(feed, points.normalize(feed), limits, output_path, rejects)
 
 
 def make_trips_in_polygon(
@@ -54,17 +79,16 @@ def make_trips_in_polygon(
     polygon: str | None,
     *,
     limits: GapLimits = GapLimits(),
-    rejects_path: str | None = None,
+    rejects: Rejects = Rejects(),
 ) -> JobReport:
     """Like `make_trips`, from only the points strictly inside a polygon given as well-known text.
 
     Lines are not clipped: the points before leaving and after returning become neighbours.
     """
     area = Polygon(polygon)
-    with _job(spark, input_path, output_path, rejects_path):
+    with _job(spark, input_path, output_path, rejects.path):
         feed = read_feed(spark, input_path)
-        inside = points.inside_polygon(points.normalize(feed), area)
-        return _write_trips(feed, inside, limits, output_path, rejects_path)
+        return _write_trips(feed, points.inside_polygon(points.normalize(feed), area), limits, output_path, rejects)
 
 
 def filter_by_length(
@@ -74,13 +98,13 @@ def filter_by_length(
     threshold_m: str | int | None,
     *,
     input_header: bool = True,
-    rejects_path: str | None = None,
+    rejects: Rejects = Rejects(),
 ) -> JobReport:
     """Copy the trip rows whose stored length is above the threshold to one CSV file with a header."""
     threshold = archive.read_threshold(threshold_m)
-    with _job(spark, input_path, output_path, rejects_path):
+    with _job(spark, input_path, output_path, rejects.path):
         rows = csv_files.read_trip_files(spark, input_path, input_header)
-        return _copy_passing(rows, archive.longer_than(threshold), output_path, True, rejects_path)
+        return _copy_passing(rows, archive.longer_than(threshold), output_path, rejects, header=True)
 
 
 def filter_by_polygon(
@@ -91,38 +115,41 @@ def filter_by_polygon(
     *,
     input_header: bool = True,
     header: bool = False,
-    rejects_path: str | None = None,
+    rejects: Rejects = Rejects(),
 ) -> JobReport:
     """Copy the trip rows whose line meets a polygon to one CSV file, by default without a header."""
     area = Polygon(polygon)
-    with _job(spark, input_path, output_path, rejects_path):
+    with _job(spark, input_path, output_path, rejects.path):
         rows = csv_files.read_trip_files(spark, input_path, input_header)
-        return _copy_passing(rows, archive.line_meets(area), output_path, header, rejects_path)
+        return _copy_passing(rows, archive.line_meets(area), output_path, rejects, header)
 
 
 def export_journey(
-    spark: SparkSession, input_path: str, output_path: str, journey_id: str | None, *, rejects_path: str | None = None
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    journey_id: str | None,
+    *,
+    by_instant: bool = False,
+    rejects: Rejects = Rejects(),
 ) -> JobReport:
-    """Write the points of one journey to one CSV file with a header, sorted by their timestamp text."""
-    with _job(spark, input_path, output_path, rejects_path):
-        return write_journey(read_feed(spark, input_path), journey_id, output_path, rejects_path)[1]
+    """Write the points of one journey to one CSV file with a header; see `journeys.export_lines` for the order."""
+    with _job(spark, input_path, output_path, rejects.path):
+        _, report = write_journey(read_feed(spark, input_path), journey_id, output_path, by_instant, rejects)
+        return report
 
 
 def write_journey(
-    feed: DataFrame, journey_id: str | None, output_path: str, rejects_path: str | None = None
+    feed: DataFrame, journey_id: str | None, output_path: str, by_instant: bool = False, rejects: Rejects = Rejects()
 ) -> tuple[DataFrame, JobReport]:
     """The work of `export_journey` on a DataFrame. Also returns the file's lines with their numbers."""
     own_rows = feed.where(F.col("journeyId") == F.lit(journey_id))
-    lines, (count,) = materialize_measured(journeys.export_lines(own_rows), F.count("*"))
+    with side_jobs(feed.sparkSession, at_once=1) as start:
+        unusable = start(rejects.take, own_rows.where(~journeys.is_exportable()))
+        lines, (count,) = materialize_measured(journeys.export_lines(own_rows, by_instant), F.count("*"))
     in_order = csv_files.as_single_file(lines, count, order="line_no")
     csv_files.write_csv(in_order.select(*journeys.EXPORT_FIELDS), output_path)
-    unusable = set_aside(own_rows.where(~journeys.is_exportable()), rejects_path)
-    return lines, _report(output_path, count, unusable)
-
-
-def set_aside(rows: DataFrame, rejects_path: str | None) -> int:
-    """Count unusable rows, and store them if there is a folder for them."""
-    return (rows if rejects_path is None else folders.publish_table(rows, rejects_path)).count()
+    return lines, JobReport(count, unusable.result())
 
 
 @contextmanager
@@ -134,27 +161,24 @@ def _job(spark: SparkSession, input_path: str, *output_paths: str | None) -> Ite
 
 
 def _write_trips(
-    feed: DataFrame, chosen: DataFrame, limits: GapLimits, output_path: str, rejects_path: str | None
+    feed: DataFrame, chosen: DataFrame, limits: GapLimits, output_path: str, rejects: Rejects
 ) -> JobReport:
     """Cut the points chosen from a feed, while a second Spark job sets the feed's invalid rows aside."""
-    with side_jobs(feed.sparkSession, at_once=2) as start:
-        heavy, unusable = start(trips.heavy_journeys, feed), start(set_aside, points.rejected(feed), rejects_path)
-        rows, written = trips.as_trip_rows(trips.cut_trips(chosen, limits, heavy=heavy.result())), Observation()
+    with side_jobs(feed.sparkSession, at_once=1) as start:
+        unusable = start(rejects.take, points.rejected(feed))
+        if rejects.strict:
+            unusable.result()
+        rows = trips.as_trip_rows(trips.cut_trips(chosen, limits, heavy=trips.heavy_journeys(feed)))
+        written = Observation()
         csv_files.write_csv(rows.observe(written, F.count("*").alias("rows")), output_path)
-        return _report(output_path, written.get["rows"], unusable.result())
+    return JobReport(written.get["rows"], unusable.result())
 
 
-def _copy_passing(rows: DataFrame, test: Column, output_path: str, header: bool, rejects_path: str | None) -> JobReport:
+def _copy_passing(rows: DataFrame, test: Column, output_path: str, rejects: Rejects, header: bool) -> JobReport:
     """Write the rows that pass a test to one file; those that it cannot judge are set aside."""
     passes = F.col("passes")
     not_failing = with_computed(rows, passes=test).where(passes | passes.isNull())
     judged, (kept, unusable) = materialize_measured(not_failing, F.count(passes), F.count_if(passes.isNull()))
+    rejects.take(judged.where(passes.isNull()).drop("passes"), unusable)
     csv_files.write_csv(csv_files.as_single_file(judged.where(passes).drop("passes"), kept), output_path, header)
-    if rejects_path is not None:
-        folders.write_table(judged.where(passes.isNull()).drop("passes"), rejects_path)
-    return _report(output_path, kept, unusable)
-
-
-def _report(output_path: str, written: int, unusable: int) -> JobReport:
-    log.info("wrote %d rows to %s and set %d aside", written, output_path, unusable)
-    return JobReport(written, unusable)
+    return JobReport(kept, unusable)

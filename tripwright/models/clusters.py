@@ -9,7 +9,7 @@ from tripwright.operators.archive import destination
 from tripwright.operators.journeys import last_of_each_second
 from tripwright.operators.points import has_speed, inside_polygon
 from tripwright.plans.heavy_keys import HeavyKeys
-from tripwright.plans.sequences import previous
+from tripwright.plans.sequences import Sequences, previous
 from tripwright.sources.scratch import materialize, materialize_measured
 
 
@@ -28,7 +28,7 @@ def driving_features(
 ) -> DataFrame:
     """``mean_speed`` and ``mean_change``, in km/h per second, of journeys with enough speed reports."""
     reports = points.where(has_speed()).select("journey_id", "epoch_s", "speed")
-    fastest = last_of_each_second(reports, ["epoch_s", "speed"], heavy)
+    fastest = last_of_each_second(Sequences.of(reports, ["journey_id"], ["epoch_s", "speed"], heavy))
     step_s = F.col("epoch_s") - F.col("before.epoch_s")
     change = F.when(step_s <= max_step_s, F.abs(F.col("speed") - F.col("before.speed")) / step_s)
     journeys = fastest.scan(before=previous("epoch_s", "speed")).aggregate(

@@ -84,13 +84,15 @@ def invalid_rows(rows: DataFrame) -> DataFrame:
     return _checked(rows).where(F.col("failing_field").isNotNull()).drop(*_typed_fields())
 
 
-def distinct_trips(rows: DataFrame) -> DataFrame:
-    """`valid_trips` with identical rows merged into one, which has a ``trip_key`` and its ``copies``.
+def keyed_trips(rows: DataFrame) -> DataFrame:
+    """`valid_trips` with a unique ``trip_key``, each row standing for a number of identical ``copies``.
 
     The result is partitioned by that key, so a trip can be exploded into its vertices or segments
-    and regrouped without another shuffle.
+    and regrouped without another shuffle. Copies are merged within an input partition only, which
+    keeps a flood of them spread over many tasks.
     """
-    merged = rows.groupBy(row_digest(*TRIP_FIELDS).alias("trip_key")).agg(
+    placed = rows.withColumn("source", F.spark_partition_id())
+    merged = placed.groupBy(row_digest(*TRIP_FIELDS, "source").alias("trip_key")).agg(
         *(F.any_value(name).alias(name) for name in TRIP_FIELDS), F.count("*").alias("copies")
     )
     return valid_trips(merged)

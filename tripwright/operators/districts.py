@@ -43,7 +43,7 @@ def od_matrix(trips: DataFrame, districts: ZoneIndex) -> DataFrame:
 
 
 def popular_routes(trips: DataFrame, districts: ZoneIndex, count: int = 3) -> DataFrame:
-    """The most used sequences of districts between each pair, from `archive.distinct_trips`."""
+    """The most used sequences of districts between each pair, from `archive.keyed_trips`."""
     vertices = trips.select("trip_key", "copies", F.posexplode("path").alias("place", "vertex"))
     located = with_district(vertices, districts, F.col("vertex"), "district")
     in_order = F.sort_array(F.collect_list(F.struct("place", "district")))["district"]

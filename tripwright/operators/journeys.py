@@ -1,13 +1,11 @@
 """Analyses that follow each journey through time."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.functions import geodesy
 from tripwright.functions.geodesy import position
-from tripwright.functions.timestamps import floor_to
+from tripwright.functions.timestamps import capture_millisecond, floor_to, is_capture_time
 from tripwright.operators.points import POINT_COLUMNS, has_speed
 from tripwright.operators.trips import JOURNEY_ORDER, GapLimits, in_journey_order, journey_steps
 from tripwright.plans.heavy_keys import HeavyKeys
@@ -17,9 +15,8 @@ STANDARD_GRAVITY = 9.80665
 EXPORT_FIELDS = ("captured_ts", "journey_id", "lat", "lon", "speed")
 
 
-def last_of_each_second(points: DataFrame, order: Sequence[str], heavy: HeavyKeys | None) -> Sequences:
-    """Journeys with one point per second: the last one in an order that begins with the second."""
-    journeys = Sequences.of(points, ["journey_id"], order, heavy)
+def last_of_each_second(journeys: Sequences) -> Sequences:
+    """Keep one point per second of journeys whose order begins with the second."""
     return journeys.scan(after=following("epoch_s")).where(~F.col("after.epoch_s").eqNullSafe(F.col("epoch_s")))
 
 
@@ -44,7 +41,7 @@ def harsh_events(
 ) -> DataFrame:
     """Hard braking and acceleration, in m/s², between speeds reported shortly after one another."""
     reported = points.where(has_speed()).select(*POINT_COLUMNS, "speed")
-    kept = last_of_each_second(reported, [*JOURNEY_ORDER, "speed"], heavy)
+    kept = last_of_each_second(Sequences.of(reported, ["journey_id"], [*JOURNEY_ORDER, "speed"], heavy))
     pairs = kept.scan(before=previous("epoch_s", "speed")).rows()
     step_s = F.col("epoch_s") - F.col("before.epoch_s")
     accel = (F.col("speed") - F.col("before.speed")) / 3.6 / step_s
@@ -68,7 +65,7 @@ def resample(
 ) -> DataFrame:
     """Positions on a common clock, interpolated between points that are within the limits."""
     before, second, tick = F.col("before"), F.col("epoch_s"), F.col("tick")
-    kept = last_of_each_second(points.select(*POINT_COLUMNS), JOURNEY_ORDER, heavy)
+    kept = last_of_each_second(in_journey_order(points.select(*POINT_COLUMNS), heavy))
     pairs = kept.scan(before=previous("epoch_s", "lon", "lat")).rows()
     bridged = (second - before["epoch_s"] < limits.max_gap_s) & (
         geodesy.distance_m(before, position(), limits.max_gap_m) < limits.max_gap_m
@@ -120,13 +117,20 @@ def is_exportable() -> Column:
     return latitude.isNotNull() & longitude.isNotNull() & speed.isNotNull()
 
 
-def export_lines(feed: DataFrame) -> DataFrame:
-    """The `EXPORT_FIELDS` of raw rows, with a ``line_no`` per journey in the order of the timestamp text."""
-    lines = feed.where(F.col("journeyId").isNotNull() & is_exportable()).select(
-        "capturedTimestamp", "journeyId", "location.latitude", "location.longitude", "metrics.speed"
-    )
-    ordered = Sequences.of(lines.toDF(*EXPORT_FIELDS), ["journey_id"], ["captured_ts", "lat", "lon", "speed"])
-    return ordered.numbered("line_no").rows()
+def export_lines(feed: DataFrame, by_instant: bool = False) -> DataFrame:
+    """The `EXPORT_FIELDS` of raw rows, with a ``line_no`` per journey.
+
+    The order is that of the timestamp text, in which a change of offset can put a later instant
+    first. ``by_instant`` orders by true time instead, after the rows whose time is unreadable.
+    """
+    fields = ("capturedTimestamp", "journeyId", "location.latitude", "location.longitude", "metrics.speed")
+    lines = feed.where(F.col("journeyId").isNotNull() & is_exportable()).select(*fields).toDF(*EXPORT_FIELDS)
+    order = ["captured_ts", "lat", "lon", "speed"]
+    if by_instant:
+        text = F.col("captured_ts")
+        lines = lines.withColumn("instant", F.when(is_capture_time(text), capture_millisecond(text)))
+        order.insert(0, "instant")
+    return Sequences.of(lines, ["journey_id"], order).numbered("line_no").rows().drop("instant")
 
 
 def requested_journeys(requests: DataFrame, kind: str) -> DataFrame:

@@ -8,7 +8,7 @@ import math
 from itertools import groupby, islice
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwright.functions.expressions import named, ship_with_tasks
@@ -65,6 +65,14 @@ def match_trips(trips: DataFrame, roads: DataFrame, within_m: float = 50) -> Dat
     return numbered.select(*TRIP_ID, (F.col("place") + 1).alias("leg_no"), "leg.*")
 
 
+def turn_counts(legs: DataFrame) -> DataFrame:
+    """The ``turns`` from one road into another in `match_trips`, and their ``share`` of all that leave it."""
+    driven = legs.withColumn("from_road", F.lag("road_id").over(Window.partitionBy(*TRIP_ID).orderBy("leg_no")))
+    pairs = driven.where("connected").groupBy("from_road", F.col("road_id").alias("to_road"))
+    leaving = F.sum("turns").over(Window.partitionBy("from_road"))
+    return pairs.agg(F.count("*").alias("turns")).withColumn("share", F.col("turns") / leaving)
+
+
 def _junctions(roads: DataFrame) -> DataFrame:
     """For each road its ``links``: the other roads with which it shares a vertex, and where."""
     corners = roads.select("road_id", F.inline(F.array_distinct("path")))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tripwright.functions import grid
 from tripwright.functions.expressions import row_digest, with_computed
 from tripwright.operators.archive import TRIP_ID
+from tripwright.plans.lookup import Lookup
 from tripwright.sources.scratch import materialize
 
 # Two footprints of similarity 0.85 share one of these bands with a probability of 99.9 percent.
@@ -42,11 +43,11 @@ def similar_trips(trips: DataFrame, zoom: int = 8, min_similarity: float = 0.7)
         seekers.join(quick, "route", "anti"), members.select("bucket", owners.alias("other")), min_similarity
     )
     identical = routes.where(is_shared).select("route", F.struct(F.lit(1.0).alias("similarity"), "least", "greatest"))
-    matches = quick.union(thorough).union(identical)
+    matches = Lookup(quick.union(thorough).union(identical))
 
     least, greatest = F.col("match.least"), F.col("match.greatest")
     partner = F.when(least["journey_id"] != F.col("journey_id"), least).otherwise(greatest)
-    return footprints.join(matches, "route", "left").select(
+    return matches.join(footprints, ["route"], "left").select(
         *TRIP_ID,
         F.size("footprint").alias("cells"),
         partner["journey_id"].alias("match_journey_id"),

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.functions import geodesy, planar, timestamps, wkt
-from tripwright.functions.expressions import literal_rows
+from tripwright.functions.expressions import literal_rows, repeat_rows
 from tripwright.functions.geodesy import position
 from tripwright.operators.points import POINT_COLUMNS, has_speed
 from tripwright.plans.heavy_keys import HeavyKeys, find_heavy_keys
@@ -142,6 +142,7 @@ def _trip_aggregates() -> dict[str, Column]:
         "still_s": F.coalesce(F.sum(_of_role("gap_s", "still")), F.lit(0)),
         "geodesic_m": F.sum(_of_role("gap_m", "vertex")),
         "first_point": F.min(_of_role(F.struct(*JOURNEY_ORDER), "start")),
+        "last_point": F.max(F.struct(*JOURNEY_ORDER)),
         "vertices": F.count("vertex_s"),
         "vertex_s": F.sort_array(F.collect_list("vertex_s")),
         "path": F.sort_array(F.collect_list("vertex")),
@@ -171,7 +172,8 @@ def cut_trips(
     * ``path`` and ``wkt``, the line, and ``vertex_s``, the second of each vertex
     * ``distance_m``, the planar length, and ``geodesic_m``, the true length
     * ``start_s``, ``end_s`` and ``still_s``, the time spent standing
-    * ``points`` and ``vertices``, their numbers, and ``first_point``, the sort key of the start
+    * ``points`` and ``vertices``, their numbers
+    * ``first_point`` and ``last_point``, the sort keys of the trip's ends within its journey
     * ``line``, which tells the trips of a journey apart, and if ``numbered`` also ``trip_no`` from 1
     """
     return _trips(in_journey_order(points.select(*by, *POINT_COLUMNS), heavy, by), limits, numbered)
@@ -219,6 +221,19 @@ def point_gaps(points: DataFrame, limits: GapLimits = GapLimits(), *, heavy: Hea
     )
 
 
+def break_causes(points: DataFrame, limits: GapLimits = GapLimits(), *, heavy: HeavyKeys | None = None) -> DataFrame:
+    """Per UTC day, the ``steps`` between points and how many are gaps through time, distance or both."""
+    steps = journey_steps(in_journey_order(points.select(*POINT_COLUMNS), heavy), limits.max_gap_m).rows()
+    too_long, too_far = F.col("gap_s") >= limits.max_gap_s, F.col("gap_m") >= limits.max_gap_m
+    days = steps.where(F.col("seq") > 1).groupBy(timestamps.utc_date(F.col("epoch_s")).alias("capture_date"))
+    return days.agg(
+        F.count("*").alias("steps"),
+        F.count_if(limits.is_gap() & ~too_far).alias("silences"),
+        F.count_if(too_far & ~too_long).alias("jumps"),
+        F.count_if(too_far & too_long).alias("outages"),
+    )
+
+
 def point_roles(points: DataFrame, limits: GapLimits = GapLimits(), *, heavy: HeavyKeys | None = None) -> DataFrame:
     """Add to every point its ``seq``, its ``role`` in the cut and the ``trip_no`` it belongs to."""
     roles = _with_roles(in_journey_order(points, heavy), limits)
@@ -314,5 +329,4 @@ def trip_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     signed = new.select(*TRIP_ROW, F.lit(1).alias("sign")).union(old.select(*TRIP_ROW, F.lit(-1)))
     balance = signed.groupBy(*TRIP_ROW).agg(F.sum("sign").alias("surplus"))
     change = F.when(F.col("surplus") > 0, "added").otherwise("removed")
-    repeated = F.array_repeat(change, F.abs("surplus").cast("int"))
-    return balance.select(F.explode(repeated).alias("change"), *TRIP_ROW)
+    return repeat_rows(balance, F.abs("surplus")).select(change.alias("change"), *TRIP_ROW)

@@ -5,7 +5,6 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwright import settings
 from tripwright.functions import grid, planar, wkt
 from tripwright.functions.expressions import with_computed
 from tripwright.plans.cell_index import ENTRIES, PLACE_X, PLACE_Y, CellIndex, zoom_for
@@ -71,35 +70,41 @@ def _pieces(zones: DataFrame, finest_zoom: int) -> DataFrame:
     ``parts`` is null where the zone covers the whole cell. Elsewhere it holds the edges that a ray
     from the cell to the east can cross, which is all it takes to locate a position in that cell.
     """
+    step = _cutting_steps(finest_zoom)
+    spread = readable_zones(zones.repartition(zones.sparkSession.sparkContext.defaultParallelism, "zone_code"))
+    outlines = spread.withColumn("zoom", step["zoom"]).select("zone_code", "zoom", step["edges"].alias("edges"))
+    bands = with_computed(outlines.withColumn("cell_y", step["cell_y"]), band=step["band"])
+    cells = with_computed(bands.withColumn("cell_x", step["cell_x"]), eastward=step["eastward"])
+    return cells.where(step["is_reached"]).groupBy("zone_code", "zoom", *grid.CELL).agg(step["entry"].alias("entry"))
+
+
+@cache
+def _cutting_steps(finest_zoom: int) -> dict[str, Column]:
+    """The expressions that narrow a zone down to polygons, then rows of cells, then cells."""
 
     def extent(rings: Column) -> Column:
         corners = F.flatten(rings)
         return F.greatest(*(F.array_max(corners[axis]) - F.array_min(corners[axis]) for axis in ("lon", "lat")))
 
-    def cells_spanning(values: Column) -> Column:
-        return grid.cell_numbers(F.array_min(values) - _SLACK, F.array_max(values) + _SLACK, F.col("zoom"))
-
-    spread = readable_zones(zones.repartition(settings.parallelism(zones.sparkSession), "zone_code"))
-    polygons = spread.withColumn("zoom", zoom_for(F.array_max(F.transform("polygons", extent)), finest_zoom))
-    edges = F.transform("polygons", lambda rings: F.flatten(F.transform(rings, planar.segments)))
-    outlines = polygons.select("zone_code", "zoom", F.explode(edges).alias("edges"))
+    def each_cell(*coordinates: str) -> Column:
+        values = F.concat(*coordinates)
+        return F.explode(grid.cell_numbers(F.array_min(values) - _SLACK, F.array_max(values) + _SLACK, F.col("zoom")))
 
     size = 1 / grid.cells_per_degree(F.col("zoom"))
-    west, south = F.col("cell_x") * size, F.col("cell_y") * size
-    bands = with_computed(
-        outlines.withColumn("cell_y", F.explode(cells_spanning(F.concat("edges.y0", "edges.y1")))),
-        band=F.filter("edges", lambda edge: (edge["y1"] >= south - _SLACK) & (edge["y0"] <= south + size + _SLACK)),
-    )
-    cells = with_computed(
-        bands.withColumn("cell_x", F.explode(cells_spanning(F.concat("band.x0", "band.x1")))),
-        eastward=F.filter("band", lambda edge: planar.east(edge) >= west - _SLACK),
-    )
-
-    crossed = F.exists("eastward", lambda edge: planar.west(edge) <= west + size + _SLACK)
-    holds_centre = planar.strictly_inside(F.array("eastward"), west + size / 2, south + size / 2)
-    reached = cells.where(crossed | holds_centre).groupBy("zone_code", "zoom", *grid.CELL)
-    parts = F.when(F.bool_and(crossed), F.collect_list("eastward"))
-    return reached.agg(F.struct("zone_code", parts.alias("parts")).alias("entry"))
+    west, south = F.col("cell_x") * size - _SLACK, F.col("cell_y") * size - _SLACK
+    east, north = west + size + 2 * _SLACK, south + size + 2 * _SLACK
+    crossed = F.exists("eastward", lambda edge: planar.west(edge) <= east)
+    holds_centre = planar.strictly_inside(F.array("eastward"), (west + east) / 2, (south + north) / 2)
+    return {
+        "zoom": zoom_for(F.array_max(F.transform("polygons", extent)), finest_zoom),
+        "edges": F.explode(F.transform("polygons", lambda rings: F.flatten(F.transform(rings, planar.segments)))),
+        "cell_y": each_cell("edges.y0", "edges.y1"),
+        "band": F.filter("edges", lambda edge: (edge["y1"] >= south) & (edge["y0"] <= north)),
+        "cell_x": each_cell("band.x0", "band.x1"),
+        "eastward": F.filter("band", lambda edge: planar.east(edge) >= west),
+        "is_reached": crossed | holds_centre,
+        "entry": F.struct("zone_code", F.when(F.bool_and(crossed), F.collect_list("eastward")).alias("parts")),
+    }
 
 
 @cache

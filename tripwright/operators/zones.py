@@ -1,15 +1,17 @@
 """Traffic in every zone at once. Zones may overlap; a point or trip then counts in each."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.functions import planar, timestamps
-from tripwright.functions.expressions import with_computed
+from tripwright.functions.expressions import repeat_rows, with_computed
 from tripwright.functions.geodesy import position
 from tripwright.operators.archive import TRIP_ID, destination, origin
 from tripwright.operators.journeys import last_of_each_second
 from tripwright.operators.points import POINT_COLUMNS, has_speed
-from tripwright.operators.trips import JOURNEY_ORDER, GapLimits, cut_trips, in_journey_order
+from tripwright.operators.trips import GapLimits, cut_trips, in_journey_order
 from tripwright.operators.zone_index import ZoneIndex
 from tripwright.plans.heavy_keys import HeavyKeys
 from tripwright.plans.percentiles import count_rows, mean_of, percentile_table
@@ -42,7 +44,7 @@ def cut_trips_per_zone(
 
 
 def trip_movements(trips: DataFrame, index: ZoneIndex) -> DataFrame:
-    """Pair `archive.distinct_trips` with the zones they meet, classed by where they start and end."""
+    """Pair `archive.keyed_trips` with the zones they meet, classed by where they start and end."""
     located = index.with_zones(index.with_zones(trips, origin(), "starts_in"), destination(), "ends_in")
     carried = ["trip_key", *TRIP_ID, "distance_m", "copies"]
     lines = located.select(*carried, "starts_in", "ends_in", F.explode(planar.segments(F.col("path"))).alias("line"))
@@ -52,12 +54,11 @@ def trip_movements(trips: DataFrame, index: ZoneIndex) -> DataFrame:
     # A line that does not start inside a zone can only meet it by touching its boundary.
     met = index.touched_zones(lines, known="starts_in")
     pairs = met.select("zone_code", *carried, movement.alias("movement")).distinct()
-    repeated = pairs.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select("zone_code", *TRIP_ID, "distance_m", "movement")
+    return repeat_rows(pairs, F.col("copies")).select("zone_code", *TRIP_ID, "distance_m", "movement")
 
 
 def distance_driven(trips: DataFrame, index: ZoneIndex) -> DataFrame:
-    """Planar metres of `archive.distinct_trips` within each zone or on its boundary."""
+    """Planar metres of `archive.keyed_trips` within each zone or on its boundary."""
     line = F.col("line")
     lines = trips.select("copies", F.explode(planar.segments(F.col("path"))).alias("line"))
     clipped = index.clipped(lines.where(~planar.spans_date_line(line)))
@@ -92,6 +93,18 @@ def visits(points: DataFrame, index: ZoneIndex, silence_s: int = 300, *, heavy:
     return _visits(points, index, silence_s, heavy).rows()
 
 
+def dwell_times(stays: DataFrame) -> DataFrame:
+    """How long the `visits` to each zone last."""
+    return percentile_table(
+        stays.withColumn("dwell_s", F.col("leave_s") - F.col("enter_s")),
+        ["zone_code"],
+        "dwell_s",
+        {"median_s": 50, "p90_s": 90, "max_s": 100},
+        {"visits": count_rows()},
+        distinct=("journeys", "journey_id"),
+    ).select("zone_code", "visits", "journeys", "median_s", "p90_s", "max_s")
+
+
 def peak_occupancy(
     points: DataFrame, index: ZoneIndex, silence_s: int = 300, *, heavy: HeavyKeys | None = None
 ) -> DataFrame:
@@ -127,10 +140,11 @@ def speed_profile(points: DataFrame, index: ZoneIndex) -> DataFrame:
     )
 
 
-def crossings(located: DataFrame) -> DataFrame:
-    """An ``enter`` or ``exit`` event wherever the ``zones`` of a journey's successive points differ."""
-    pairs = last_of_each_second(located, JOURNEY_ORDER, None).scan(before=previous("epoch_s", "zones")).rows()
+def crossings(located: DataFrame, by: Sequence[str] = (), *, heavy: HeavyKeys | None = None) -> DataFrame:
+    """An ``enter`` or ``exit`` event wherever the ``zones`` of a journey's successive seconds differ."""
+    journeys = in_journey_order(located.select(*by, *POINT_COLUMNS, "zones"), heavy, by)
+    pairs = last_of_each_second(journeys).scan(before=previous("epoch_s", "zones")).rows()
     now, earlier = F.col("zones"), F.col("before.zones")
-    by_direction = F.create_map(F.lit("enter"), F.array_except(now, earlier), F.lit("exit"), F.array_except(earlier, now))
-    changed = pairs.where(now != earlier).select("*", F.explode(by_direction).alias("crossing", "crossed"))
+    directions = F.create_map(F.lit("enter"), F.array_except(now, earlier), F.lit("exit"), F.array_except(earlier, now))
+    changed = pairs.where(now != earlier).select("*", F.explode(directions).alias("crossing", "crossed"))
     return changed.select(F.explode("crossed").alias("zone_code"), "journey_id", "epoch_s", "crossing", "data_point_id")

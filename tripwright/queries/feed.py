@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripwright.functions.expressions import literal_rows
 from tripwright.jobs import journey_requests
 from tripwright.jobs.corrections import PointStore
+from tripwright.jobs.trip_files import Rejects
 from tripwright.operators import points, sketches
 from tripwright.operators.points import POINT_COLUMNS, POINT_SCHEMA
 from tripwright.queries.inputs import STUDY_ZONE, Inputs
@@ -12,8 +13,10 @@ from tripwright.sources import feed, folders
 
 
 def points_normalize(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The valid points as a flat, typed table. The observed metric ``feed_quality`` counts the others."""
-    return points.normalize(points.with_quality_metric(Inputs(spark, data_dir).feed()), strict).drop("dt", "hr")
+    """The valid points as a flat, typed table. The others are counted in the log, or fail a strict run."""
+    raw = Inputs(spark, data_dir).feed()
+    Rejects(strict=strict).take(points.rejected(raw))
+    return points.normalize(raw).drop("dt", "hr")
 
 
 def points_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

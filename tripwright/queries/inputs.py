@@ -40,9 +40,9 @@ class Inputs(Tables):
         """The valid archive rows as typed trips, repeats included."""
         return archive.valid_trips(self.archive())
 
-    def distinct_trips(self) -> DataFrame:
-        """The valid archive rows with identical ones merged and counted."""
-        return archive.distinct_trips(self.archive())
+    def keyed_trips(self) -> DataFrame:
+        """The valid archive rows, keyed for work on their single vertices and segments."""
+        return archive.keyed_trips(self.archive())
 
     def compacted_trips(self) -> DataFrame:
         """One archived trip per journey and end time, with its path."""

@@ -18,6 +18,12 @@ def point_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.point_gaps(data.points(), heavy=data.heavy_journeys())
 
 
+def trip_break_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often trips break each day through silences, through jumps and through both."""
+    data = Inputs(spark, data_dir)
+    return trips.break_causes(data.points(), heavy=data.heavy_journeys())
+
+
 def point_trip_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point's part in the cut and the trip that it belongs to."""
     data = Inputs(spark, data_dir)

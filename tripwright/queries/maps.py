@@ -22,7 +22,7 @@ def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many archived trips pass through each map cell."""
-    return grids.trip_density(Inputs(spark, data_dir).distinct_trips())
+    return grids.trip_density(Inputs(spark, data_dir).keyed_trips())
 
 
 def trip_end_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +62,8 @@ def trips_map_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most plausible sequence of roads for each archived trip, one row per leg."""
     data = Inputs(spark, data_dir)
     return map_matching.match_trips(data.compacted_trips(), data.roads())
+
+
+def road_turn_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often archived trips pass from each road to each road that it meets."""
+    return map_matching.turn_counts(trips_map_match(spark, data_dir))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripwright.functions.expressions import literal_rows
 from tripwright.queries.inputs import LENGTH_THRESHOLD_M, STUDY_ZONE, Inputs
 from tripwright.sources.csv_files import TRIP_TEXT_SCHEMA
+from tripwright.sources.scratch import scratch_scope
 from tripwright.streaming.aggregates import CellSpeeds, LatestPositions, ZoneTraffic
 from tripwright.streaming.base import StreamJob
 from tripwright.streaming.ingest import PointIngest, TripFilter
@@ -13,7 +14,9 @@ from tripwright.streaming.revisions import LiveTrips, ReportingSessions, ZoneCro
 
 
 def _over_feed(data: Inputs, job: StreamJob) -> DataFrame:
-    return job.catch_up(replay_feed(data.feed(), data.output("arrivals")))
+    with scratch_scope(data.spark):
+        replay_feed(data.feed(), job, data.output("inbox"))
+    return job.result()
 
 
 def stream_make_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,4 +70,6 @@ def stream_trip_filter(
     if area is None:
         return literal_rows(spark, [], TRIP_TEXT_SCHEMA)
     job = TripFilter(spark, data.output("trip-filter"), area, threshold_m)
-    return job.catch_up(replay_trip_rows(data.archive(), data.output("arrivals")))
+    with scratch_scope(spark):
+        replay_trip_rows(data.archive(), job, data.output("inbox"))
+    return job.result()

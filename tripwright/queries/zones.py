@@ -26,13 +26,13 @@ def make_trips_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived trip with every zone it meets, as internal, inbound, outbound or through traffic."""
     data = Inputs(spark, data_dir)
-    return zones.trip_movements(data.distinct_trips(), data.zone_index())
+    return zones.trip_movements(data.keyed_trips(), data.zone_index())
 
 
 def zone_distance_driven(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metres of archived trips that fall within each zone."""
     data = Inputs(spark, data_dir)
-    return zones.distance_driven(data.distinct_trips(), data.zone_index())
+    return zones.distance_driven(data.keyed_trips(), data.zone_index())
 
 
 def zone_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +41,11 @@ def zone_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.visits(data.points(), data.zone_index(), heavy=data.heavy_journeys())
 
 
+def zone_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long vehicles typically, and at most, stay in each zone."""
+    return zones.dwell_times(zone_visits(spark, data_dir))
+
+
 def zone_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most vehicles present at once in each zone."""
     data = Inputs(spark, data_dir)
@@ -69,7 +74,7 @@ def district_od_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def district_popular_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most used sequences of districts between each origin and destination."""
     data = Inputs(spark, data_dir)
-    return districts.popular_routes(data.distinct_trips(), data.zone_index("district"))
+    return districts.popular_routes(data.keyed_trips(), data.zone_index("district"))
 
 
 def district_longest_trips(spark: SparkSession, data_dir: str) -> DataFrame:

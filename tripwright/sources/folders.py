@@ -37,12 +37,6 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
-def set_modified(spark: SparkSession, path: str, epoch_ms: int) -> None:
-    """Set the time at which a file counts as last changed."""
-    file_system, location = hadoop_path(spark, path)
-    file_system.setTimes(location, epoch_ms, -1)
-
-
 def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Refuse an output folder that holds the input, because replacing it would destroy the input."""
     output = hadoop_path(spark, output_path)[1]

@@ -1,8 +1,11 @@
 """Intermediate tables in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-They outlive any executor, so a lost machine costs a task and never the job.
+They outlive any executor, so a lost machine costs a task and never the job. Only a local
+session without that setting gets a temporary folder instead, which lasts until the program ends.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -26,7 +29,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tripwright-"))
+    own_folder = tempfile.mkdtemp(prefix="tripwright-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

@@ -40,13 +40,12 @@ class StreamJob(ABC):
     def start(self, arriving: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume, with a batch ``every`` interval or else only until no input is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = arriving.transform(self.prepare).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        writer = self.prepare(arriving).writeStream.outputMode(self.output_mode).trigger(**trigger)
         return writer.foreachBatch(self._run_batch).start(checkpointLocation=f"{self.path}/progress")
 
-    def catch_up(self, arriving: DataFrame) -> DataFrame:
-        """Process everything that has arrived and return the `result`."""
+    def catch_up(self, arriving: DataFrame) -> None:
+        """Process everything that has arrived, then stop."""
         self.start(arriving).awaitTermination()
-        return self.result()
 
     def _run_batch(self, batch: DataFrame, version: int) -> None:
         with scratch_scope(self.spark):

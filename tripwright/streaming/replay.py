@@ -1,32 +1,30 @@
-"""Playing stored tables back as file streams, to bootstrap a streaming job from history."""
+"""Playing stored tables back as arriving files, to start a streaming job off with its history."""
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripwright import settings
-from tripwright.sources import csv_files, folders
-from tripwright.sources.feed import stream_feed
+from tripwright.sources import csv_files
+from tripwright.sources.feed import delivery_days, stream_feed
+from tripwright.streaming.base import StreamJob
 
 
-def replay_feed(feed: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """Copy raw rows into a new folder and stream them from there in delivery order."""
-    spark = feed.sparkSession
-    files = batches * math.ceil(settings.parallelism(spark) / 2)
-    feed.repartitionByRange(files, "dt", "hr", "dataPointId").write.parquet(folder)
-    return stream_feed(spark, folder, _line_up(spark, folder, batches))
+def replay_feed(feed: DataFrame, job: StreamJob, inbox: str, batches: int = 3) -> None:
+    """Deliver raw rows to an empty inbox in a few runs of days, and let the job catch up after each.
 
-
-def replay_trip_rows(rows: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """Copy trip rows into a folder as CSV and stream them from there."""
-    spark = rows.sparkSession
-    csv_files.write_csv(rows.repartition(batches * math.ceil(settings.parallelism(spark) / 2)), folder)
-    return csv_files.stream_trip_files(spark, folder, _line_up(spark, folder, batches))
+    Afterwards the job can go on with whatever else arrives in that folder.
+    """
+    days = delivery_days(feed)
+    days_per_batch = max(math.ceil(len(days) / batches), 1)
+    for first in range(0, len(days), days_per_batch):
+        feed.where(F.col("dt").isin(days[first : first + days_per_batch])).write.mode("append").parquet(inbox)
+        job.catch_up(stream_feed(feed.sparkSession, inbox))
 
 
-def _line_up(spark: SparkSession, folder: str, batches: int) -> int:
-    """Date the files in the order of their names, which a file stream follows; return the files per batch."""
-    files = folders.glob(spark, f"{folder}/part-*")
-    for place, path in enumerate(files, 1):
-        folders.set_modified(spark, path, place * 1000)
-    return max(math.ceil(len(files) / batches), 1)
+def replay_trip_rows(rows: DataFrame, job: StreamJob, inbox: str, batches: int = 3) -> None:
+    """Deliver trip rows to an empty inbox as CSV files, and let the job work through them in a few batches."""
+    spark = rows.sparkSession
+    files_per_batch = spark.sparkContext.defaultParallelism
+    csv_files.write_csv(rows.repartition(batches * files_per_batch), inbox)
+    job.catch_up(csv_files.stream_trip_files(spark, inbox, files_per_batch))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.functions.geodesy import position
-from tripwright.jobs.incremental import PointHistory, TripStore
+from tripwright.functions.timestamps import utc_date
+from tripwright.jobs.incremental import PointHistory, TripStore, overlaps_stretch, reopened_stretches
 from tripwright.operators import journeys, points, zones
 from tripwright.operators.points import POINT_COLUMNS, POINT_SCHEMA
 from tripwright.operators.trips import GapLimits
@@ -44,16 +45,23 @@ class ZoneCrossings(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         located = self._index.with_zones(points.normalize(batch).select(*POINT_COLUMNS), position())
-        arrivals = self._history.append(version, located).select("journey_id", F.col("first_s").alias("new_s"))
-
-        # Events up to any known second before a journey's new points stand; the rest are redone.
-        spans = self._history.spans.read(version).join(arrivals, "journey_id")
-        settled = F.greatest(*(F.when(F.col(end) < F.col("new_s"), F.col(end)) for end in ("first_s", "last_s")))
-        reopened = Lookup(spans.groupBy("journey_id").agg(F.max(settled).alias("from_s")))
-
-        stored = reopened.join(self.table.read(version - 1), ["journey_id"])
-        stale = stored.where(F.col("from_s").isNull() | (F.col("epoch_s") > F.col("from_s")))
-        self.table.replace(version, zones.crossings(self._history.since(version, reopened)), cleared=stale)
+        arrivals = self._history.append(version, located)
+
+        # An event depends on two successive seconds, so any known second shields those beyond it.
+        known = self._history.spans.read(version - 1).select("journey_id", F.explode(F.array("first_s", "last_s")).alias("epoch_s"))
+        around = known.join(arrivals, "journey_id").unionByName(arrivals, allowMissingColumns=True)
+        second = F.col("epoch_s")
+        stretches = reopened_stretches(
+            around.groupBy("journey_id", "first_s").agg(
+                F.max(F.when(second < F.col("first_s"), F.struct(second))).alias("low"),
+                F.min(F.when(second > F.col("last_s"), F.struct(second))).alias("high"),
+            )
+        )
+
+        fresh = zones.crossings(self._history.within(version, stretches), by=["stretch"])
+        stored = stretches.join(self.table.read(version - 1), ["journey_id"])
+        stale = stored.where(overlaps_stretch("epoch_s", "epoch_s") & ~second.eqNullSafe(F.col("low.epoch_s")))
+        self.table.replace(version, fresh, cleared=stale)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -73,9 +81,11 @@ class ReportingSessions(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         spans = materialize(journeys.reporting_spans(points.normalize(batch), self._silence_s))
-        arrivals = Lookup(spans.groupBy("journey_id").agg(F.min("start_s").alias("new_s")))
+        days = spans.groupBy("journey_id", utc_date(F.col("start_s")).alias("day"))
+        arrivals = Lookup(days.agg(F.min("start_s").alias("first_s"), F.max("end_s").alias("last_s")))
+        apart_s = F.greatest(F.col("first_s") - F.col("end_s"), F.col("start_s") - F.col("last_s"))
         stored = arrivals.join(self.table.read(version - 1), ["journey_id"])
-        reopened = stored.where(F.col("new_s") - F.col("end_s") < self._silence_s).drop("new_s")
+        reopened = materialize(stored.where(apart_s < self._silence_s).select(*spans.columns).distinct())
         sessions = journeys.merge_spans(reopened.unionByName(spans), self._silence_s)
         self.table.replace(version, sessions, cleared=reopened)
 
