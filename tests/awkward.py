@@ -13,7 +13,21 @@ from tests.builders import START_S, correction, fix, instant, write_folder
 from tripwright.queries.inputs import SHUTTLE_JOURNEY
 
 STEP = 1 / 1024
-ODD_IDS = ["", " ", " padded ", "PADDED", "a,b", 'say "hi"', "back\\slash\\", "two\nlines", "#1", "_2", "été", "🚌", "x" * 300]
+ODD_IDS = [
+    "",
+    " ",
+    " padded ",
+    "PADDED",
+    "a,b",
+    'say "hi"',
+    "back\\slash\\",
+    "two\nlines",
+    "#1",
+    "_2",
+    "été",
+    "🚌",
+    "x" * 300,
+]
 ODD_SPEEDS = [None, math.nan, math.inf, -1.0, 655.35, 0.0, -0.0, 0.0, 5.0, 10.0, 300.0]
 BAD_TIMES = [
     None,
@@ -42,7 +56,8 @@ def box(west, south, east, north):
     return ring((west, south), (east, south), (east, north), (west, north))
 
 
-STUDY_AREA = f"POLYGON ({ring((-8, -8), (8, -8), (10, 0), (8, 8), (2, 8), (0, 4), (-2, 8), (-8, 8))}, {box(-4, -4, -1, 0)})"
+OUTLINE_WITH_BAY = ring((-8, -8), (8, -8), (10, 0), (8, 8), (2, 8), (0, 4), (-2, 8), (-8, 8))
+STUDY_AREA = f"POLYGON ({OUTLINE_WITH_BAY}, {box(-4, -4, -1, 0)})"
 ZONES = [
     ("study_area", "study", STUDY_AREA),
     ("r1_belt", "toll", f"polygon({box(-7, -7, 7, 7)},{ring((0, -5), (5, 0), (0, 5), (-5, 0))})"),
@@ -54,7 +69,11 @@ ZONES = [
     ("east/1", "District", f"POLYGON ({box(4, -4, 8, 4)})"),
     ("county", "region", "POLYGON ((-1 -1, 1 -1, 1 1, -1 -1))"),
     ("continent", None, "POLYGON ((-40 -30, 40 -30, 40 0, -40 0, -40 -30))"),
-    ("date_line", "region", "MULTIPOLYGON (((179.9 9, 180 9, 180 11, 179.9 9)), ((-180 9, -179.9 9, -180 11, -180 9)))"),
+    (
+        "date_line",
+        "region",
+        "MULTIPOLYGON (((179.9 9, 180 9, 180 11, 179.9 9)), ((-180 9, -179.9 9, -180 11, -180 9)))",
+    ),
     ("flat", "depot", f"POLYGON ({ring((0, 1), (3, 1), (6, 1))})"),
     ("far_away", "depot", "POLYGON ((50 50, 50.01 50, 50.01 50.01, 50 50))"),
     ("no_text", "district", None),
@@ -103,7 +122,10 @@ def _points(random):
         lon = math.remainder(179.9992 + 0.0003 * step, 360)
         rows += [fix("eastbound", 7 * step, 10.0, lon), fix("westbound", 7 * step + 5, 10.0001, -lon)]
         rows += [fix(f"polar{side}", 9 * step, 89.9999 - 0.00002 * step, 170.0 * side - 40.0) for side in (0, 1)]
-    rows += [fix("tiny", second, 0.00001, lon) for second, lon in enumerate([-0.0, 1e-7, 0.1 + 0.2 - 0.3, 0.00012345678901234567])]
+    rows += [
+        fix("tiny", second, 0.00001, lon)
+        for second, lon in enumerate([-0.0, 1e-7, 0.1 + 0.2 - 0.3, 0.00012345678901234567])
+    ]
     rows += [fix("j1", back - START_S, STEP, back * STEP, delay_s=START_S + 9000) for back in (-3, -1, 1)]
     rows += [fix("j2", 5, 0.0, 0.0, capturedTimestamp=text) for text in BAD_TIMES]
     rows += [fix(SHUTTLE_JOURNEY, 5, 0.0, 0.0, capturedTimestamp=text) for text in BAD_TIMES[:3]]
@@ -133,15 +155,19 @@ def _archive(random):
     rows = []
     for line in lines:
         metres = planar_m(line)
-        distance = random.choice([f"{metres}"] * 9 + [f"+{metres + 1}", f"00{metres + 2}", "100", "101", "-1", "9" * 18])
+        distance = random.choice(
+            [f"{metres}"] * 9 + [f"+{metres + 1}", f"00{metres + 2}", "100", "101", "-1", "9" * 18]
+        )
         journey = random.choice(ODD_IDS + ["only_invalid"] + [f"old{number}" for number in range(40)])
         text = random.choice([str] * 6 + [str.lower, lambda wkt: f" {wkt.replace(', ', ' ,  ')} "])(line_wkt(line))
-        rows += [(text, journey, utc_text(START_S - 86400 * random.randint(5, 30)), distance)] * random.choice([1] * 8 + [3])
+        end_time = utc_text(START_S - 86400 * random.randint(5, 30))
+        rows += [(text, journey, end_time, distance)] * random.choice([1] * 8 + [3])
     good = rows[0]
-    bad_lines = [None, "", "_1", "LINESTRING EMPTY", "LINESTRING (0 0)", "LINESTRING (0 0, NaN NaN)", "LINESTRING (0 0, 1e-3 0)"]
-    bad_lines += ["LINESTRING (0 0, 0 91)", "LINESTRING (0 0 0, 1 1 1)", "LINESTRING (0 0, .5 1)", good[0][:-1], good[0] + "x"]
+    bad_bodies = ["EMPTY", "(0 0)", "(0 0, NaN NaN)", "(0 0, 1e-3 0)", "(0 0, 0 91)", "(0 0 0, 1 1 1)", "(0 0, .5 1)"]
+    bad_lines = [None, "", "_1", *(f"LINESTRING {body}" for body in bad_bodies), good[0][:-1], good[0] + "x"]
+    bad_times = [None, "2023-10-05", "2023-09-31T00:00:00Z", "2023-10-05T07:08:09.0Z"]
     rows += [(text, *good[1:]) for text in bad_lines]
-    rows += [(*good[:2], text, "500") for text in (None, "2023-10-05", "2023-09-31T00:00:00Z", "2023-10-05T07:08:09.0Z")]
+    rows += [(*good[:2], text, "500") for text in bad_times]
     rows += [(*good[:3], text) for text in (None, "", "250.0", " 250", "n/a", "1" * 19, "250\n")]
     return rows + [(good[0], None, *good[2:]), ("_1", "_2", "_3", "_4"), (None,) * 4]
 
@@ -172,7 +198,8 @@ def _job_requests():
         ("", None),
         (None, None),
     ]
-    rows = [("in", "out", *pair) for pair in arguments] + [(None, "out", "make_trips", None), ("in", "", "make_trips", None)]
+    rows = [("in", "out", *pair) for pair in arguments]
+    rows += [(None, "out", "make_trips", None), ("in", "", "make_trips", None)]
     return [(number, *row) for number, row in enumerate(rows)]
 
 

@@ -42,7 +42,8 @@ def trips_simplify(rows, data):
         for a, b in pairwise(row.kept):
             assert a < b
             assert all(distance_to_segment(at, line[a - 1], line[b - 1]) <= 0.0001 + 1e-12 for at in line[a : b - 1])
-    assert sum(len(row.kept) for row in rows) <= 1.2 * sum(_douglas_peucker_count(t.line) for t in data.compacted.values())
+    by_the_rule = sum(_douglas_peucker_count(trip.line) for trip in data.compacted.values())
+    assert sum(len(row.kept) for row in rows) <= 1.2 * by_the_rule
 
 
 @checks_query
@@ -103,7 +104,8 @@ def trip_duration_model(rows, data):
     assert all(0 <= row.predicted_s < math.inf if training else row.predicted_s == 0 for row in rows)
     if len(training) >= 100 and len(rows) >= 50:
         guess = median(training)
-        assert median(abs(r.actual_s - r.predicted_s) for r in rows) <= median(abs(r.actual_s - guess) for r in rows) / 2
+        guess_error = median(abs(row.actual_s - guess) for row in rows)
+        assert median(abs(row.actual_s - row.predicted_s) for row in rows) <= guess_error / 2
 
 
 @checks_query
@@ -122,9 +124,14 @@ def trip_destination_model(rows, data):
 def region_demand_forecast(rows, data):
     week_s = 168 * 3600
     regions = [code for code in data.shapes if data.kinds[code] == "region"]
-    arrivals = Counter((code, t.end_s // 3600 * 3600) for t in data.compacted.values() for code in data.zones_at(t.line[-1]))
-    past, coming = range(ARCHIVE_CUTOFF_S - 3 * week_s, ARCHIVE_CUTOFF_S, 3600), range(ARCHIVE_CUTOFF_S, ARCHIVE_CUTOFF_S + week_s, 3600)
-    assert_same_rows([row[:3] for row in rows], [(code, hour, arrivals[code, hour]) for code in regions for hour in coming])
+    arrivals = Counter(
+        (code, t.end_s // 3600 * 3600) for t in data.compacted.values() for code in data.zones_at(t.line[-1])
+    )
+    past = range(ARCHIVE_CUTOFF_S - 3 * week_s, ARCHIVE_CUTOFF_S, 3600)
+    coming = range(ARCHIVE_CUTOFF_S, ARCHIVE_CUTOFF_S + week_s, 3600)
+    assert_same_rows(
+        [row[:3] for row in rows], [(code, hour, arrivals[code, hour]) for code in regions for hour in coming]
+    )
     assert all(0 <= row.forecast < math.inf for row in rows)
 
     def error(predict):
@@ -211,7 +218,9 @@ def trips_map_match(rows, data):
     assert by_trip.keys() == data.compacted.keys()
     for key, legs in by_trip.items():
         assert [leg.leg_no for leg in legs] == list(range(1, len(legs) + 1))
-        covered = [number for leg in legs if leg.first_vertex for number in range(leg.first_vertex, leg.last_vertex + 1)]
+        covered = [
+            number for leg in legs if leg.first_vertex for number in range(leg.first_vertex, leg.last_vertex + 1)
+        ]
         assert covered == list(range(1, len(data.compacted[key].line) + 1))
         assert not legs[0].connected
         assert all(leg.mean_offset_m is None or leg.mean_offset_m < 50 for leg in legs)

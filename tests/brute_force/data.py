@@ -67,7 +67,9 @@ def flatten(raw):
     speed, heading = ((raw.metrics or {}).get(name) for name in ("speed", "heading"))
     second = read_second(raw.capturedTimestamp, r"\.\d{3}[+-]\d\d[0-5]\d")
     folder = getattr(raw, "dt", None), getattr(raw, "hr", None)
-    return Point(raw.dataPointId, raw.journeyId, second, lat, lon, (lon, lat), speed, heading, raw.capturedTimestamp, *folder)
+    return Point(
+        raw.dataPointId, raw.journeyId, second, lat, lon, (lon, lat), speed, heading, raw.capturedTimestamp, *folder
+    )
 
 
 def fault(point):
@@ -136,7 +138,12 @@ def cut(points, *limits):
 
 def trip_rows(points):
     return [
-        (line_wkt([point.at for point in trip.vertices]), trip.journey, utc_text(trip.members[-1][2].second), trip.metres)
+        (
+            line_wkt([point.at for point in trip.vertices]),
+            trip.journey,
+            utc_text(trip.members[-1][2].second),
+            trip.metres,
+        )
         for trip in cut(points)
     ]
 
@@ -217,12 +224,13 @@ class Data:
         segments = [(road, *a, *b) for road, (_, line) in self.roads.items() for a, b in zip(line, line[1:])]
         ids = np.array([segment[0] for segment in segments], dtype=np.int64)
         x0, y0, x1, y1 = np.array([segment[1:] for segment in segments]).reshape(-1, 4).T
-        found = {}
+        found = defaultdict(lambda: (None, None))
         for x, y in {point.at for point in self.points}:
             scale = math.cos(math.radians(y))
             a, b = (x0 - x) * scale + 1j * (y0 - y), (x1 - x) * scale + 1j * (y1 - y)
             along = np.clip(-(a * (b - a).conj()).real / np.maximum(abs(b - a) ** 2, 1e-300), 0, 1)
             metres = abs(a + along * (b - a)) * METRES_PER_DEGREE
             least = metres.min(initial=math.inf)
-            found[x, y] = (int(ids[metres <= least + 0.001].min()), math.floor(least + 0.5)) if least < 30 else (None, None)
+            if least < 30:
+                found[x, y] = int(ids[metres <= least + 0.001].min()), math.floor(least + 0.5)
         return found

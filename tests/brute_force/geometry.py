@@ -61,7 +61,9 @@ def _nested(text):
     def item():
         token = tokens.pop(0)
         if token != "(":
-            x, y = (float(part) if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", part) else math.inf for part in token.split())
+            x, y = (
+                float(part) if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", part) else math.inf for part in token.split()
+            )
             if abs(x) > 180 or abs(y) > 90:
                 raise ValueError(token)
             return x, y

@@ -8,7 +8,9 @@ from tests.brute_force.of_points import export_journey, make_trips
 
 
 def filter_trips_by_length(data, threshold=100):
-    return [row for row in data.archive_rows if (metres := read_whole_number(row[3])) is not None and metres > threshold]
+    return [
+        row for row in data.archive_rows if (metres := read_whole_number(row[3])) is not None and metres > threshold
+    ]
 
 
 def filter_trips_by_polygon(data):
@@ -33,7 +35,8 @@ def _run(data, request):
         case "filter_raw_bbox_make_trips" if shape:
             return "done", len(trip_rows(p for p in data.points if shape.holds(p.at)))
         case "filter_bbox" if shape:
-            return "done", sum(bool(line and shape.meets(line)) for line in (read_line(row[0]) for row in data.archive_rows))
+            lines = filter(None, (read_line(row[0]) for row in data.archive_rows))
+            return "done", sum(map(shape.meets, lines))
         case "filter_distance" | "filter_raw_bbox_make_trips" | "filter_bbox":
             return "failed", None
     return "ignored", None
@@ -46,11 +49,16 @@ def run_job_requests(data):
 def trips_parse(data):
     for trip in data.archived:
         xs, ys = zip(*trip.line)
-        yield trip.journey, trip.end_s, trip.metres, len(xs), *trip.line[0], *trip.line[-1], min(xs), min(ys), max(xs), max(ys)
+        box = min(xs), min(ys), max(xs), max(ys)
+        yield trip.journey, trip.end_s, trip.metres, len(xs), *trip.line[0], *trip.line[-1], *box
 
 
 def trips_length_audit(data):
-    return [(t.journey, t.end_time, t.metres, planar_m(t.line)) for t in data.archived if abs(t.metres - planar_m(t.line)) > 1]
+    return [
+        (t.journey, t.end_time, t.metres, planar_m(t.line))
+        for t in data.archived
+        if abs(t.metres - planar_m(t.line)) > 1
+    ]
 
 
 def trips_inside_polygon(data):
@@ -64,7 +72,9 @@ def trip_archive_compact(data):
 
 
 def trip_archive_upsert(data):
-    kept = [(t.wkt, t.journey, t.end_time, t.metres, "archive") for t in data.archived if t.journey not in data.journeys]
+    kept = [
+        (t.wkt, t.journey, t.end_time, t.metres, "archive") for t in data.archived if t.journey not in data.journeys
+    ]
     return kept + [(*row, "feed") for row in make_trips(data)]
 
 

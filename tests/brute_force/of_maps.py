@@ -30,11 +30,16 @@ def unmapped_road_cells(data):
 def speed_grid_tiles(data):
     for zoom in (4, 6, 8, 10):
         for place, points in grouped(data.points, lambda p: cell(p.at, 2**zoom)).items():
-            yield zoom, *place, len(points), len({p.journey for p in points}), mean([p.speed for p in with_speed(points)])
+            speeds = [p.speed for p in with_speed(points)]
+            yield zoom, *place, len(points), len({p.journey for p in points}), mean(speeds)
 
 
 def stream_cell_speeds(data):
-    seen = [(*cell(p.at, 128), (p.second // 300 - back) * 300, p.speed) for p in with_speed(data.points) for back in range(3)]
+    seen = [
+        (*cell(p.at, 128), (p.second // 300 - back) * 300, p.speed)
+        for p in with_speed(data.points)
+        for back in range(3)
+    ]
     for key, rows in grouped(seen, lambda row: row[:3]).items():
         speeds = [row[3] for row in rows]
         yield *key, len(speeds), sum(speed < 10 for speed in speeds), mean(speeds)
@@ -51,7 +56,9 @@ def trip_density_grid(data):
 
 def trip_end_hotspots(data):
     ends = grouped((trip.line[end] for trip in data.archived for end in (0, -1)), lambda at: cell(at, 1024))
-    unvisited = {place for place, here in ends.items() if len(here) >= 2 and len(here) * len(ends) >= 2 * len(data.archived)}
+    unvisited = {
+        place for place, here in ends.items() if len(here) >= 2 and len(here) * len(ends) >= 2 * len(data.archived)
+    }
     while unvisited:
         patch = [unvisited.pop()]
         for x, y in patch:
@@ -84,7 +91,9 @@ def cell_travel_reach(data):
         seen += [(a, b, arrived - entered) for (a, entered), (b, arrived) in pairwise(runs)]
     if not seen:
         return []
-    links = {pair: rank_value([row[2] for row in rows], 50) for pair, rows in grouped(seen, lambda row: row[:2]).items()}
+    links = {
+        pair: rank_value([row[2] for row in rows], 50) for pair, rows in grouped(seen, lambda row: row[:2]).items()
+    }
     departures = Counter(row[0] for row in seen)
     time, earlier = {min(departures, key=lambda place: (-departures[place], place)): 0}, None
     while time != earlier:

@@ -59,7 +59,9 @@ def journeys_erase(data):
         Counter(c.journeyId for c in data.table("gps_corrections")),
         Counter(row[1] for row in data.archive_rows),
     ]
-    return [(journey, asked, *(count[journey] for count in counts)) for journey, asked in _requests(data, "erase").items()]
+    return [
+        (journey, asked, *(count[journey] for count in counts)) for journey, asked in _requests(data, "erase").items()
+    ]
 
 
 def points_normalize(data):
@@ -159,7 +161,8 @@ def trip_details(data):
         still = sum(b.second - a.second for (_, _, a), (_, role, b) in pairwise(trip.members) if role == "still")
         metres = sum(geodesic_m(a.at, b.at) for a, b in pairwise(trip.vertices))
         speed = 3.6 * metres / (end - start) if end > start else None
-        yield trip.journey, trip.number, start, end, len(trip.members), len(trip.vertices), still, trip.metres, metres, speed
+        counts = len(trip.members), len(trip.vertices)
+        yield trip.journey, trip.number, start, end, *counts, still, trip.metres, metres, speed
 
 
 def trip_threshold_sweep(data):
@@ -173,7 +176,8 @@ def make_trips_despiked(data):
     distinct = {core(p): p for p in data.points}
     for ordered in journeys(distinct.values()).values():
         for a, b, c in zip(ordered, ordered[1:], ordered[2:]):
-            if min(geodesic_m(a.at, b.at), geodesic_m(b.at, c.at)) >= 300 > geodesic_m(a.at, c.at) and c.second - a.second < 60:
+            sticks_out = min(geodesic_m(a.at, b.at), geodesic_m(b.at, c.at)) >= 300
+            if sticks_out and geodesic_m(a.at, c.at) < 300 and c.second - a.second < 60:
                 del distinct[core(b)]
     return trip_rows(distinct.values())
 
@@ -204,7 +208,8 @@ def journeys_resample(data):
             if b.second - a.second < 300 and geodesic_m(a.at, b.at) < 1000:
                 for second in (s for s in range(a.second + 1, b.second) if s % 10 == 0):
                     part = (second - a.second) / (b.second - a.second)
-                    yield journey, second, a.lat + part * (b.lat - a.lat), wrapped(a.lon + part * wrapped(b.lon - a.lon)), False
+                    lon = wrapped(a.lon + part * wrapped(b.lon - a.lon))
+                    yield journey, second, a.lat + part * (b.lat - a.lat), lon, False
 
 
 def journeys_smooth(data):
@@ -232,9 +237,12 @@ def journey_encounters(data):
 
 
 def journey_chains(data):
-    starts, follower = sorted((ordered[0].second, journey, ordered[0].at) for journey, ordered in data.journeys.items()), {}
+    starts = sorted((ordered[0].second, journey, ordered[0].at) for journey, ordered in data.journeys.items())
+    follower = {}
     for journey, (*_, end) in data.journeys.items():
-        possible = (other for second, other, at in starts if 1 <= second - end.second <= 30 and geodesic_m(end.at, at) < 300)
+        possible = (
+            other for second, other, at in starts if 1 <= second - end.second <= 30 and geodesic_m(end.at, at) < 300
+        )
         follower[journey] = next(possible, None)
     for journey in follower:
         last, hops = journey, 0

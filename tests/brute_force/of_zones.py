@@ -23,7 +23,8 @@ def study_trips_end_to_end(data):
 def points_by_zone(data):
     for code, points in data.points_by_zone.items():
         seconds = [p.second for p in points]
-        yield code, len(points), len({p.journey for p in points}), min(seconds, default=None), max(seconds, default=None)
+        span = min(seconds, default=None), max(seconds, default=None)
+        yield code, len(points), len({p.journey for p in points}), *span
 
 
 def make_trips_per_zone(data):
@@ -41,7 +42,9 @@ def trips_by_zone(data):
 
 def zone_distance_driven(data):
     for code, shape in data.shapes.items():
-        steps = [(a, b) for t in data.archived if shape.near(t.line) for a, b in pairwise(t.line) if abs(a[0] - b[0]) <= 180]
+        steps = [
+            (a, b) for t in data.archived if shape.near(t.line) for a, b in pairwise(t.line) if abs(a[0] - b[0]) <= 180
+        ]
         lengths = [share * dist(*step) for step in steps for share, place in shape.pieces(*step) if place != "out"]
         yield code, fsum(lengths) * METRES_PER_DEGREE
 
@@ -103,7 +106,8 @@ def zone_peak_occupancy(data):
         present = {(journey, second) for _, journey, _, enter, leave, _ in visits for second in range(enter, leave + 1)}
         occupancy = Counter(second for _, second in present)
         peak = max(occupancy.values())
-        yield code, peak, min(second for second, count in occupancy.items() if count == peak), len(occupancy), len(present)
+        peak_s = min(second for second, count in occupancy.items() if count == peak)
+        yield code, peak, peak_s, len(occupancy), len(present)
 
 
 def zone_speed_profile(data):

@@ -40,7 +40,9 @@ def rows_in(folder):
 @pytest.fixture
 def point_files(tmp_path):
     for hour in (22, 23):
-        write_file(tmp_path / f"feed/hr={hour}/a.gz.parquet", "gps_points", [row for row in POINTS if row["hr"] == hour])
+        write_file(
+            tmp_path / f"feed/hr={hour}/a.gz.parquet", "gps_points", [row for row in POINTS if row["hr"] == hour]
+        )
     return f"{tmp_path}/feed/hr=*/*.gz.parquet"
 
 
@@ -70,7 +72,9 @@ def test_the_length_filter_writes_one_file_with_a_header(spark, trip_csv, tmp_pa
 
 
 def test_the_polygon_filter_writes_one_file_without_a_header(spark, trip_csv, tmp_path):
-    report = trip_files.filter_by_polygon(spark, trip_csv, f"{tmp_path}/out", AROUND_NORTH, rejects=Rejects(f"{tmp_path}/bad"))
+    report = trip_files.filter_by_polygon(
+        spark, trip_csv, f"{tmp_path}/out", AROUND_NORTH, rejects=Rejects(f"{tmp_path}/bad")
+    )
     assert report == JobReport(2, 1)
     assert files_in(tmp_path / "out") == [[NORTH, NORTH]]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/bad"), [("broken", "j", "never", "n/a")])
@@ -99,9 +103,12 @@ def test_strict_jobs_fail_before_they_write(spark, point_files, trip_csv, tmp_pa
 
 
 def test_exports_beyond_the_file_limit_continue_in_order(strained_spark, tmp_path):
-    rows = [fix("long", second, 1.0, 1.0) for second in range(450, 0, -1)] + [fix("Short", 0, 1.0, 1.0), fix("short", 0, 1.0, 1.0)]
+    rows = [fix("long", second, 1.0, 1.0) for second in range(450, 0, -1)]
+    rows += [fix("Short", 0, 1.0, 1.0), fix("short", 0, 1.0, 1.0)]
     feed = frame(strained_spark, "gps_points", rows)
-    asked = [(number, journey, "export", instant(0)) for number, journey in enumerate(["long", "short", "Short", "short"])]
+    asked = [
+        (number, journey, "export", instant(0)) for number, journey in enumerate(["long", "short", "Short", "short"])
+    ]
     trip_files.write_journey(feed, "long", f"{tmp_path}/one")
     journey_requests.export_requested(feed, frame(strained_spark, "journey_requests", asked), f"{tmp_path}/all")
 
@@ -146,7 +153,11 @@ def test_command_line(spark, trip_csv, tmp_path, capsys, monkeypatch, arguments,
 
 
 def test_queued_requests_write_only_below_their_root(spark, point_files, trip_csv, tmp_path):
-    queue = [(1, "in", str(tmp_path), "make_trips", None), (2, "in", "../..", "filter_distance", "60"), (3, "in", "x", "?", None)]
+    queue = [
+        (1, "in", str(tmp_path), "make_trips", None),
+        (2, "in", "../..", "filter_distance", "60"),
+        (3, "in", "x", "?", None),
+    ]
     outcomes = requests.run_queue(frame(spark, "job_requests", queue), point_files, trip_csv, f"{tmp_path}/runs")
     assert_same_rows(outcomes, [(1, "done", 2), (2, "done", 2), (3, "ignored", None)])
     assert sorted(path.name for path in (tmp_path / "runs").iterdir()) == ["run_id=1", "run_id=2"]
@@ -167,7 +178,9 @@ def test_erasing_keeps_all_other_rows_as_they_are(either_spark, tmp_path):
     feed = frame(either_spark, "gps_points", [*POINTS, fix(None, 0, 0.0, 0.0), fix("South", 0, 0.0, 0.0)])
     trip_rows = frame(either_spark, "trip_archive", [("x", "south", None, "1"), ("y", None, None, "2")])
     asked = frame(either_spark, "journey_requests", [(1, "south", "erase", instant(0)), (2, None, "erase", instant(0))])
-    report = journey_requests.erase_requested(asked, feed, frame(either_spark, "gps_corrections", []), trip_rows, str(tmp_path))
+    report = journey_requests.erase_requested(
+        asked, feed, frame(either_spark, "gps_corrections", []), trip_rows, str(tmp_path)
+    )
     assert_same_rows(report, [("south", 1, 3, 0, 1)])
     assert_same_rows(either_spark.read.parquet(f"{tmp_path}/points"), feed.collect()[3:])
     assert_same_rows(either_spark.read.parquet(f"{tmp_path}/trips"), [("y", None, None, "2")])

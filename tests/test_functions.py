@@ -69,7 +69,15 @@ def test_geodesics_of_every_size_agree_with_the_classic_iteration(spark):
 
 
 def test_coordinates_are_written_as_shortest_plain_decimals(spark):
-    texts = {37.0: "37", 100.0: "100", -180.0: "-180", 1e-5: "0.00001", -121.85583: "-121.85583", -0.0: "0", -1e-20: "0"}
+    texts = {
+        37.0: "37",
+        100.0: "100",
+        -180.0: "-180",
+        1e-5: "0.00001",
+        -121.85583: "-121.85583",
+        -0.0: "0",
+        -1e-20: "0",
+    }
     texts |= {-0.5: "-0.5", 1 / 3: "0.3333333333333333", 0.1 + 0.2: "0.3", 100 / 3: "33.333333333333336"}
     assert evaluate(spark, "value double", texts, wkt.coordinate_text(F.col("value"))) == list(texts.values())
 
@@ -82,7 +90,11 @@ def test_a_line_of_very_many_vertices_survives_a_round_trip(spark):
 
 def test_parameter_and_table_agree_on_what_a_readable_polygon_is(spark):
     texts = [text for _, _, text in ZONES] + ["", "POINT (1 1)", "MULTIPOLYGON ((0 0, 1 0, 1 1, 0 0))"]
-    texts += ["POLYGON (((0 0, 1 0, 1 1, 0 0)))", "POLYGON\n((0 0,\n1 0, +1 1, 0.0 -0))", "POLYGON ((0 0, 1e0 0, 1 1, 0 0))"]
+    texts += [
+        "POLYGON (((0 0, 1 0, 1 1, 0 0)))",
+        "POLYGON\n((0 0,\n1 0, +1 1, 0.0 -0))",
+        "POLYGON ((0 0, 1e0 0, 1 1, 0 0))",
+    ]
 
     def accepts(text):
         try:

@@ -50,7 +50,11 @@ def test_map_matching_follows_connected_roads(spark, tmp_path):
         "sparse": [(10, 1, 2, False), (21, None, None, True), (11, 3, 4, True)],
         "leaving": [(10, 1, 3, False), (None, 4, 5, False)],
     }
-    assert sorted(maps.road_turn_counts(spark, folder).collect()) == [(10, 21, 1, 0.5), (10, 22, 1, 0.5), (21, 11, 1, 1)]
+    assert sorted(maps.road_turn_counts(spark, folder).collect()) == [
+        (10, 21, 1, 0.5),
+        (10, 22, 1, 0.5),
+        (21, 11, 1, 1),
+    ]
 
 
 def test_planted_oddities_outscore_the_commuters(spark, tmp_path):
@@ -61,7 +65,8 @@ def test_planted_oddities_outscore_the_commuters(spark, tmp_path):
         archived("faulty_line", (0, 0.5), (10, 400), (20, 0.5)),
     ]
     zones = [zone("home", "district", -1, 5), zone("work", "district", 15, 25)]
-    ranking = models.unusual_trips(spark, write_folder(tmp_path, trip_archive=trips, zones=zones)).orderBy(F.desc("score")).collect()
+    folder = write_folder(tmp_path, trip_archive=trips, zones=zones)
+    ranking = models.unusual_trips(spark, folder).orderBy(F.desc("score")).collect()
     assert [row.journey_id for row in ranking[:3]] == ["faulty_line", "detour", "rare_route"]
     assert [row.finding for row in ranking] == ["faulty_line", "detour", "rare_route"] + ["usual"] * 8
 
@@ -70,7 +75,9 @@ def drives(later_step_s, later_speed):
     """Training drives with a point every 5 seconds at 40 km/h, and one after the cutoff."""
     cutoff = FEED_CUTOFF_S - START_S
     rows = [fix(f"j{number}", 5 * step, step / 2000, 10.0, speed=40.0) for number in range(6) for step in range(12)]
-    return rows + [fix("later", cutoff + later_step_s * step, step / 2000, 10.0, speed=later_speed) for step in range(9)]
+    return rows + [
+        fix("later", cutoff + later_step_s * step, step / 2000, 10.0, speed=later_speed) for step in range(9)
+    ]
 
 
 @pytest.mark.parametrize(("step_s", "speed"), [(5, 40.0), (100, 250.0)])
@@ -82,7 +89,8 @@ def test_what_is_predicted_never_influences_the_prediction(spark, tmp_path, step
 
 def test_a_destination_is_predicted_from_the_opening_alone(spark, tmp_path):
     eastward, westward = [(x, 0) for x in range(12)], [(-x, 0) for x in range(12)]
-    trips = [archived(f"e{number}", *eastward) for number in range(5)] + [archived(f"w{number}", *westward) for number in range(7)]
+    trips = [archived(f"e{number}", *eastward) for number in range(5)]
+    trips += [archived(f"w{number}", *westward) for number in range(7)]
     later = {"east": eastward, "turns_back": eastward[:5] + westward, "elsewhere": [(x, 9000) for x in range(12)]}
     trips += [archived(journey, *line, end_s=ARCHIVE_CUTOFF_S) for journey, line in later.items()]
     zones = [zone("east", "district", 5, 20), zone("west", "district", -20, -5)]
@@ -111,5 +119,7 @@ def test_k_means_finds_small_far_clusters_among_many_rows(spark):
 @pytest.mark.parametrize("count", [3, 8])
 def test_k_means_separates_positions_that_share_a_grid_cell(spark, count):
     places = [(0.0, 0.0), (1e-9, 0.0), (1000.0, 0.0)]
-    rows = literal_rows(spark, [(*place, 3) for place in Random(1).sample(places * 2, 6)], "x double, y double, weight int")
+    rows = literal_rows(
+        spark, [(*place, 3) for place in Random(1).sample(places * 2, 6)], "x double, y double, weight int"
+    )
     assert fit_centres(rows, count, tolerance=1e-12) == pytest.approx(np.array(places), rel=0, abs=1e-12)

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tripwright.functions.expressions import literal_rows
+from tripwright.operators import trips
 from tripwright.plans import graphs
 from tripwright.plans import sequences as scans
 from tripwright.plans.heavy_keys import find_heavy_keys
 from tripwright.plans.lookup import Lookup
 from tripwright.plans.sequences import SLICE, Sequences
 from tripwright.queries.catalog import all_queries
-from tripwright.operators import trips
 from tripwright.queries.inputs import Inputs
 
 
@@ -30,7 +30,9 @@ def shuffles(rows):
 def skewed(spark, size):
     """Rows of which a third share key 0."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000 + 1)
-    return spark.range(size, numPartitions=16).select(key.alias("key"), F.xxhash64("id").alias("place"), (F.col("id") % 7).alias("value"))
+    return spark.range(size, numPartitions=16).select(
+        key.alias("key"), F.xxhash64("id").alias("place"), (F.col("id") % 7).alias("value")
+    )
 
 
 def test_only_outsized_keys_are_heavy_at_the_default_settings(spark):

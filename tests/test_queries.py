@@ -1,17 +1,45 @@
-"""Every query against its brute-force version or its error bounds."""
+"""Every query against its brute-force version or its error bounds, and against its SQL if it has one."""
 
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
+from pathlib import Path
 
+import duckdb
 import pytest
 
 from tests.bounds import CHECKS
 from tests.brute_force.data import Data
+from tests.comparing import assert_same_rows
 from tests.exact import EXACT_QUERIES, check_exact
+from tripwright.queries import plain_sql
 from tripwright.queries.catalog import all_queries
 
 QUERIES = all_queries()
 
+STATEMENTS = {
+    "make_trips": plain_sql.TRIPS,
+    "make_trips_in_polygon": plain_sql.TRIPS_IN_STUDY_AREA,
+    "make_trips_per_zone": plain_sql.TRIPS_PER_ZONE,
+    "trips_backfill_by_day": plain_sql.TRIPS_PER_DAY,
+    "filter_trips_by_length": plain_sql.LONG_TRIP_ROWS,
+    "export_journey": plain_sql.SHUTTLE_EXPORT,
+    "export_requested_journeys": plain_sql.REQUESTED_EXPORTS,
+    "points_normalize": plain_sql.VALID_POINTS,
+    "points_quarantine": plain_sql.REJECTED_POINTS,
+    "points_in_polygon": plain_sql.POINTS_IN_STUDY_AREA,
+    "points_by_zone": plain_sql.POINT_COUNTS_PER_ZONE,
+    "points_deduplicate": plain_sql.CURRENT_POINTS,
+    "points_apply_corrections": plain_sql.CORRECTED_POINTS,
+    "point_trip_roles": plain_sql.POINT_ROLES,
+    "trips_parse": plain_sql.TRIP_EXTENTS,
+    "trips_length_audit": plain_sql.LENGTH_MISMATCHES,
+    "trip_archive_compact": plain_sql.COMPACTED_TRIPS,
+    "trip_archive_upsert": plain_sql.UPSERTED_ARCHIVE,
+    "stream_make_trips": plain_sql.TRIPS,
+    "stream_points_ingest": plain_sql.FIRST_DELIVERIES,
+    "stream_reporting_sessions": plain_sql.REPORTING_SESSIONS,
+}
+
 in_memory = cache(Data)
 
 
@@ -41,3 +69,15 @@ def test_query_agrees_with_brute_force(results, folders, name, folder):
         CHECKS[name](rows, data)
     else:
         check_exact(name, rows, data)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("folder", ["sf0.01", "awkward"])
+def test_query_agrees_with_sql(results, folders, name, folder):
+    with duckdb.connect() as connection:
+        for path in Path(folders[folder]).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
+        expected = connection.sql(STATEMENTS[name])
+        rows = results[name, folder].result()
+        assert list(rows[0].asDict()) == expected.columns
+        assert_same_rows(rows, expected.fetchall())

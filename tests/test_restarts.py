@@ -121,11 +121,15 @@ def test_a_stopped_upsert_leaves_the_archive_as_it_was(spark, inputs, data, tmp_
 STREAMS = {
     "stream_make_trips": (lambda inputs, path: LiveTrips(inputs.spark, path), "trips/changes", False),
     "stream_points_ingest": (lambda inputs, path: PointIngest(inputs.spark, path), "points", True),
-    "stream_zone_traffic": (lambda inputs, path: ZoneTraffic(inputs.spark, path, inputs.zone_index()), "presence", True),
+    "stream_zone_traffic": (
+        lambda inputs, path: ZoneTraffic(inputs.spark, path, inputs.zone_index()), "presence", True
+    ),
     "stream_cell_speeds": (lambda inputs, path: CellSpeeds(inputs.spark, path), "changes", False),
     "stream_journey_latest": (lambda inputs, path: LatestPositions(inputs.spark, path), "changes", True),
     "stream_reporting_sessions": (lambda inputs, path: ReportingSessions(inputs.spark, path), "changes", True),
-    "stream_zone_crossings": (lambda inputs, path: ZoneCrossings(inputs.spark, path, inputs.zone_index("toll")), "spans", False),
+    "stream_zone_crossings": (
+        lambda inputs, path: ZoneCrossings(inputs.spark, path, inputs.zone_index("toll")), "spans", False
+    ),
     "stream_trip_filter": (lambda inputs, path: TripFilter(inputs.spark, path, Polygon(STUDY_AREA)), "trips", True),
 }
 
@@ -185,7 +189,8 @@ def test_side_outputs_hold_what_the_streams_leave_out(spark, inputs, tmp_path):
     rows = [fix("j", 0, 0.001, 0.001), fix("late", 0, 0.001, 0.001, delay_s=3 * 3600), fix(None, 0, 0.0, 0.0)]
     for name in ("first", "redelivered"):
         write_file(f"{tmp_path}/arrivals/{name}.parquet", "gps_points", rows)
-    ingest, traffic = PointIngest(spark, f"{tmp_path}/ingest"), ZoneTraffic(spark, f"{tmp_path}/traffic", inputs.zone_index())
+    ingest = PointIngest(spark, f"{tmp_path}/ingest")
+    traffic = ZoneTraffic(spark, f"{tmp_path}/traffic", inputs.zone_index())
     ingest.catch_up(stream_feed(spark, f"{tmp_path}/arrivals", files_per_batch=1))
     assert ingest.result().count() == 2
     assert {path.name for path in tmp_path.glob("ingest/points/*/capture_date=*")} == {"capture_date=2023-11-05"}

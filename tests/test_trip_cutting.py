@@ -57,14 +57,18 @@ def test_a_long_distance_limit_is_exact(spark, limit_m, count):
     assert trips.cut_trips(one_degree_north, GapLimits(max_gap_m=limit_m)).count() == count
 
 
-_JOURNEY = st.lists(st.tuples(st.sampled_from([0, 1, 2, 301, 302, 601, 901]), st.sampled_from([A, B, C, FAR])), max_size=14)
+_JOURNEY = st.lists(
+    st.tuples(st.sampled_from([0, 1, 2, 301, 302, 601, 901]), st.sampled_from([A, B, C, FAR])), max_size=14
+)
 
 
 @settings(max_examples=3, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(_JOURNEY, min_size=60, max_size=60))
 def test_windows_equal_a_sequential_walk(either_spark, drawn):
     rows = [fix(f"j{number}", second, *place) for number, journey in enumerate(drawn) for second, place in journey]
-    rows += [fix("long", 1000 * number + second, *place) for number, journey in enumerate(drawn) for second, place in journey]
+    rows += [
+        fix("long", 1000 * number + second, *place) for number, journey in enumerate(drawn) for second, place in journey
+    ]
     expected = brute_force.trip_rows(brute_force.as_points(rows))
     assert_same_rows(trips.as_trip_rows(trips.cut_trips(valid_points(either_spark, rows))), expected)
 
@@ -85,7 +89,9 @@ def test_strict_normalizing_names_the_invalid_point(spark):
         points.normalize(feed, strict=True).collect()
 
 
-@pytest.mark.parametrize(("scale", "totals"), [("sf0.001", (141, 758, 355_812)), ("sf0.1", (14_780, 74_265, 34_410_712))])
+@pytest.mark.parametrize(
+    ("scale", "totals"), [("sf0.001", (141, 758, 355_812)), ("sf0.1", (14_780, 74_265, 34_410_712))]
+)
 def test_known_totals_for_events_placed_on_a_lattice(spark, folders, scale, totals):
     events = spark.read.parquet(f"{folders[scale]}/events.parquet")
     k = F.get_json_object("props", "$.k").cast("int")

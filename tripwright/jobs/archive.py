@@ -34,11 +34,8 @@ def write_simplified(rows: DataFrame, output_path: str, tolerance_degrees: float
     """
     thinned = simplify(archive.with_paths(archive.compacted_trips(rows)), tolerance_degrees)
     thinned = materialize(thinned.select(*archive.TRIP_ID, F.size("path").alias("vertices"), "kept", "simple_path"))
-    line = F.col("simple_path")
-    csv_files.write_csv(
-        thinned.select(wkt.line_text(line).alias("wkt"), *archive.TRIP_ID, planar.path_length_m(line).alias("distance_m")),
-        output_path,
-    )
+    text, metres = wkt.line_text(F.col("simple_path")), planar.path_length_m(F.col("simple_path"))
+    csv_files.write_csv(thinned.select(text.alias("wkt"), *archive.TRIP_ID, metres.alias("distance_m")), output_path)
     return thinned.drop("simple_path")
 
 

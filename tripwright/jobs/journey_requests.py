@@ -43,7 +43,11 @@ def erase_requested(
 
     The copies go to ``points``, ``corrections`` and ``trips`` and the tally to ``report``.
     """
-    tables = {"points": (feed, "journeyId"), "corrections": (corrections, "journeyId"), "trips": (trip_rows, "journey_id")}
+    tables = {
+        "points": (feed, "journeyId"),
+        "corrections": (corrections, "journeyId"),
+        "trips": (trip_rows, "journey_id"),
+    }
     with scratch_scope(requests.sparkSession):
         erased = Lookup(journeys.requested_journeys(requests, "erase"))
         tallies = [erased.table]

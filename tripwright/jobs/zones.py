@@ -23,7 +23,9 @@ def report_unreadable_zones(zone_table: DataFrame, report_path: str) -> int:
     return count
 
 
-def write_trips_per_zone(feed: DataFrame, zone_table: DataFrame, output_root: str, limits: GapLimits = GapLimits()) -> None:
+def write_trips_per_zone(
+    feed: DataFrame, zone_table: DataFrame, output_root: str, limits: GapLimits = GapLimits()
+) -> None:
     """Cut the trips inside each zone and write them as CSV to ``trips/zone=<label>``.
 
     Zones that cannot be used go to ``unreadable_zones``. See `folders.folder_label` for the labels.

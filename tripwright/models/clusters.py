@@ -16,7 +16,7 @@ from tripwright.sources.scratch import materialize, materialize_measured
 def end_centres(trips: DataFrame, area: Polygon, count: int = 8) -> DataFrame:
     """Sites close to where typed trips end inside an area, numbered from west to east."""
     ends = inside_polygon(trips.select(F.inline(F.array(destination()))), area)
-    places = materialize(ends.groupBy(F.col("lon").alias("x"), F.col("lat").alias("y")).agg(F.count("*").alias("weight")))
+    places = materialize(ends.groupBy("lon", "lat").count().toDF("x", "y", "weight"))
     centres = fit_centres(places, count, tolerance=2e-5)
     served = places.groupBy(nearest_centre(centres).alias("centre")).agg(F.sum("weight").alias("trip_ends"))
     lon, lat = (F.get(F.lit(axis.tolist()).cast("array<double>"), "centre") for axis in centres.T)

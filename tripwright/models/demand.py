@@ -22,7 +22,8 @@ def hourly_arrivals(trips: DataFrame, index: ZoneIndex, from_s: int, hours: int)
     """The ``actual`` number of typed trips that end in each zone in each hour of a period, zeros included."""
     until_s = from_s + hours * HOUR_S
     ending = index.per_zone(trips.where((F.col("end_s") >= from_s) & (F.col("end_s") < until_s)), destination())
-    counts = ending.groupBy("zone_code", floor_to(F.col("end_s"), HOUR_S).alias("hour_s")).agg(F.count("*").alias("actual"))
+    hour_s = floor_to(F.col("end_s"), HOUR_S).alias("hour_s")
+    counts = ending.groupBy("zone_code", hour_s).agg(F.count("*").alias("actual"))
     hour_starts = F.sequence(F.lit(from_s).cast("bigint"), F.lit(until_s - 1), F.lit(HOUR_S))
     calendar = index.codes.withColumn("hour_s", F.explode(hour_starts))
     return calendar.join(counts, ["zone_code", "hour_s"], "left").fillna(0, ["actual"])
@@ -38,8 +39,9 @@ def forecast_arrivals(arrivals: DataFrame, from_s: int) -> DataFrame:
             "time_of_day": F.pmod(hour_s, F.lit(DAY_S)),
         }
     )
-    factors = [F.try_divide(F.avg(F.when(days, history)), F.avg(history)) for days in (weekend, ~weekend)]
-    hours, (weekend_factor, workday_factor) = materialize_measured(described, *(F.coalesce(f, F.lit(1.0)) for f in factors))
+    ratios = [F.try_divide(F.avg(F.when(days, history)), F.avg(history)) for days in (weekend, ~weekend)]
+    factors = [F.coalesce(ratio, F.lit(1.0)) for ratio in ratios]
+    hours, (weekend_factor, workday_factor) = materialize_measured(described, *factors)
 
     def total(*within: str) -> Column:
         return F.coalesce(F.sum(history).over(Window.partitionBy("zone_code", *within)), F.lit(0))

@@ -53,7 +53,8 @@ class SpeedModel:
             by_journey = model.predict(points).groupBy(context, "journey_id")
             misses = by_journey.agg(F.avg(F.col("speed") - F.col("predicted")).alias("miss"))
             effect = F.sum("miss") / (F.count("*") + _HALF_TRUST_JOURNEYS)
-            model = replace(model, effects=(*model.effects, Lookup(misses.groupBy(context).agg(effect.alias("effect")))))
+            learned = Lookup(misses.groupBy(context).agg(effect.alias("effect")))
+            model = replace(model, effects=(*model.effects, learned))
         return model
 
     def predict(self, points: DataFrame) -> DataFrame:

@@ -52,7 +52,9 @@ def cells_passed(trips: DataFrame, carried: Sequence[str], zoom: int) -> DataFra
 def trip_density(trips: DataFrame, zoom: int = 9) -> DataFrame:
     """How many of `archive.keyed_trips`, and of their journeys, pass through each cell."""
     passed = cells_passed(trips, ["trip_key", "journey_id", "copies"], zoom)
-    return passed.groupBy(*grid.CELL).agg(F.sum("copies").alias("trips"), F.count_distinct("journey_id").alias("journeys"))
+    return passed.groupBy(*grid.CELL).agg(
+        F.sum("copies").alias("trips"), F.count_distinct("journey_id").alias("journeys")
+    )
 
 
 def end_hotspots(trips: DataFrame, zoom: int = 10, min_ends: int = 2) -> DataFrame:

@@ -91,7 +91,8 @@ def latest_positions(points: DataFrame) -> DataFrame:
     """The point of each journey that was captured last, and the journey's number of points."""
     latest = F.max(F.struct(*JOURNEY_ORDER, "speed")).alias("latest")
     fields = [f"latest.{name}" for name in ("data_point_id", "epoch_s", "lat", "lon", "speed")]
-    return points.groupBy("journey_id").agg(latest, F.count("*").alias("points")).select("journey_id", *fields, "points")
+    journeys = points.groupBy("journey_id").agg(latest, F.count("*").alias("points"))
+    return journeys.select("journey_id", *fields, "points")
 
 
 def reporting_spans(points: DataFrame, silence_s: int) -> DataFrame:

@@ -46,7 +46,8 @@ def match_trips(trips: DataFrame, roads: DataFrame, within_m: float = 50) -> Dat
     lines = sighted.groupBy(*TRIP_ID).agg(F.sort_array(F.collect_list("sighting")).alias("line"))
 
     # A trip fetches the junctions of its roads with one row per road; the first row carries the line.
-    per_road = lines.select("*", F.posexplode_outer(F.array_distinct(F.flatten("line.road_id"))).alias("nth", "road_id"))
+    sighted_roads = F.array_distinct(F.flatten("line.road_id"))
+    per_road = lines.select("*", F.posexplode_outer(sighted_roads).alias("nth", "road_id"))
     light = per_road.withColumn("line", F.when(F.coalesce("nth", F.lit(0)) == 0, F.col("line")))
     maps = (
         Lookup(_junctions(index.roads))

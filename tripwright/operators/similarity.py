@@ -36,12 +36,12 @@ def similar_trips(trips: DataFrame, zoom: int = 8, min_similarity: float = 0.7)
     owners = F.struct("least", "greatest", "footprint")
     members = routes.withColumn("bucket", F.explode("buckets"))
 
-    delegates = members.groupBy("bucket").agg(F.array(F.min(owners), F.max_by(owners, "greatest")).alias("pair"))
+    extremes = members.groupBy("bucket").agg(F.array(F.min(owners), F.max_by(owners, "greatest")).alias("pair"))
+    delegates = extremes.select("bucket", F.explode("pair").alias("other"))
+    everyone = members.select("bucket", owners.alias("other"))
     seekers = members.where(~is_shared)
-    quick = materialize(_best_matches(seekers, delegates.select("bucket", F.explode("pair").alias("other")), min_similarity))
-    thorough = _best_matches(
-        seekers.join(quick, "route", "anti"), members.select("bucket", owners.alias("other")), min_similarity
-    )
+    quick = materialize(_best_matches(seekers, delegates, min_similarity))
+    thorough = _best_matches(seekers.join(quick, "route", "anti"), everyone, min_similarity)
     identical = routes.where(is_shared).select("route", F.struct(F.lit(1.0).alias("similarity"), "least", "greatest"))
     matches = Lookup(quick.union(thorough).union(identical))
 

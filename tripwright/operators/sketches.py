@@ -41,7 +41,8 @@ def speed_quantiles(points: DataFrame, zoom: int = 6, rank_error: float = 0.002)
         F.count("*").alias("points"),
         F.percentile_approx("speed", list(quantiles.values()), round(1 / rank_error)).alias("speeds"),
     )
-    return cells.select(*grid.CELL, "points", *(F.col("speeds")[place].alias(name) for place, name in enumerate(quantiles)))
+    estimates = [F.col("speeds")[place].alias(name) for place, name in enumerate(quantiles)]
+    return cells.select(*grid.CELL, "points", *estimates)
 
 
 def outsized_journeys(feed: DataFrame, min_share: float = 0.0015) -> DataFrame:

@@ -112,7 +112,8 @@ def peak_occupancy(
     stays = _visits(points, index, silence_s, heavy).scan(last_visit=previous("leave_s")).rows()
     # A journey that leaves and returns within one second is present once in that second.
     arrives, is_gone = F.greatest("enter_s", F.col("last_visit.leave_s") + 1), F.col("leave_s") + 1
-    events = stays.select("zone_code", F.stack(F.lit(2), arrives, F.lit(1), is_gone, F.lit(-1)).alias("second", "change"))
+    up_and_down = F.stack(F.lit(2), arrives, F.lit(1), is_gone, F.lit(-1))
+    events = stays.select("zone_code", up_and_down.alias("second", "change"))
     changes = materialize(events.groupBy("zone_code", "second").agg(F.sum("change").alias("change")))
 
     present, lasts_s = F.col("present"), F.col("until.second") - F.col("second")

@@ -50,10 +50,8 @@ def region_demand_forecast(
 ) -> DataFrame:
     """The actual and the forecast arrivals per region for each hour of the week after the cutoff."""
     data = Inputs(spark, data_dir)
-    history_hours = history_weeks * _WEEK_HOURS
-    arrivals = demand.hourly_arrivals(
-        data.compacted_trips(), data.zone_index("region"), cutoff_s - history_hours * HOUR_S, history_hours + _WEEK_HOURS
-    )
+    from_s, hours = cutoff_s - history_weeks * _WEEK_HOURS * HOUR_S, (history_weeks + 1) * _WEEK_HOURS
+    arrivals = demand.hourly_arrivals(data.compacted_trips(), data.zone_index("region"), from_s, hours)
     return demand.forecast_arrivals(arrivals, cutoff_s)
 
 

@@ -41,10 +41,8 @@ class LatestPositions(_Upserting):
     """Every journey's point with the latest capture time, and its number of points."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = (
-            "journey_id string, data_point_id string, epoch_s bigint, lat double, lon double, speed double, points bigint"
-        )
-        super().__init__(spark, path, schema, ["journey_id"])
+        point = "data_point_id string, epoch_s bigint, lat double, lon double, speed double"
+        super().__init__(spark, path, f"journey_id string, {point}, points bigint", ["journey_id"])
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return journeys.latest_positions(points.normalize(arriving))
@@ -54,7 +52,13 @@ class CellSpeeds(_Upserting):
     """Points, slow points and mean speed per map cell in sliding windows of capture time."""
 
     def __init__(
-        self, spark: SparkSession, path: str, zoom: int = 7, window_s: int = 900, slide_s: int = 300, slow_kmh: float = 10
+        self,
+        spark: SparkSession,
+        path: str,
+        zoom: int = 7,
+        window_s: int = 900,
+        slide_s: int = 300,
+        slow_kmh: float = 10,
     ):
         schema = "cell_x int, cell_y int, window_s bigint, points bigint, slow_points bigint, mean_speed double"
         super().__init__(spark, path, schema, [*grid.CELL, "window_s"])
@@ -97,15 +101,16 @@ class ZoneTraffic(StreamJob):
 
         located = self._index.per_zone(valid.where(~is_late).select(*POINT_COLUMNS), position())
         window_s = timestamps.floor_to(F.col("epoch_s"), self._window_s).alias("window_s")
-        self._presence.append(version, located.groupBy("zone_code", window_s, "journey_id").agg(F.count("*").alias("points")))
+        present = located.groupBy("zone_code", window_s, "journey_id").agg(F.count("*").alias("points"))
+        self._presence.append(version, present)
 
         # Distinct counts cannot be added up, so the windows of this batch are counted afresh. Their
         # lower bound lets the scan skip the files of older batches.
         keys = self.table.keys
         changed = Lookup(self._presence.read_version(version).select(*keys).distinct(), F.min("window_s"))
         recent = self._presence.read(version).where(F.col("window_s") >= F.lit(changed.facts[0]))
-        counts = changed.join(recent, keys, "semi").groupBy(*keys)
-        self.table.replace(version, counts.agg(F.sum("points").alias("points"), F.count_distinct("journey_id").alias("journeys")))
+        counts = F.sum("points").alias("points"), F.count_distinct("journey_id").alias("journeys")
+        self.table.replace(version, changed.join(recent, keys, "semi").groupBy(*keys).agg(*counts))
 
     def result(self) -> DataFrame:
         return self.table.read()

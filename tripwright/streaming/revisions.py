@@ -48,7 +48,8 @@ class ZoneCrossings(StreamJob):
         arrivals = self._history.append(version, located)
 
         # An event depends on two successive seconds, so any known second shields those beyond it.
-        known = self._history.spans.read(version - 1).select("journey_id", F.explode(F.array("first_s", "last_s")).alias("epoch_s"))
+        span_ends = F.explode(F.array("first_s", "last_s")).alias("epoch_s")
+        known = self._history.spans.read(version - 1).select("journey_id", span_ends)
         around = known.join(arrivals, "journey_id").unionByName(arrivals, allowMissingColumns=True)
         second = F.col("epoch_s")
         stretches = reopened_stretches(
