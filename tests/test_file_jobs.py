@@ -141,6 +141,7 @@ def test_a_job_refuses_to_replace_its_own_input(spark, trip_csv, tmp_path, patte
     [
         (["-t", " FILTER_DISTANCE ", "-p", "-5"], "done", 0),
         (["-t", "filter_distance", "-p", "1.5"], "failed", 1),
+        (["-t", "filter_distance", "-p", "1", "--strict"], "failed", 1),
         (["-t", "no_such_job"], "ignored", 0),
         ([], "rejected", 2),
     ],

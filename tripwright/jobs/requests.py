@@ -11,7 +11,7 @@ from tripwright.functions.expressions import literal_rows
 from tripwright.functions.polygon import Polygon, UnreadablePolygon
 from tripwright.jobs import trip_files
 from tripwright.jobs.concurrency import side_jobs
-from tripwright.jobs.trip_files import JobReport, Rejects
+from tripwright.jobs.trip_files import JobReport, Rejects, UnusableRows
 from tripwright.operators.archive import UnreadableThreshold, read_threshold
 
 log = logging.getLogger(__name__)
@@ -92,7 +92,10 @@ def run_request(spark: SparkSession, request: Request, rejects: Rejects = Reject
     if objection := request.objection():
         return objection
     parameters = [request.param] if request.job.takes_parameter else []
-    report = request.job.run(spark, request.input_path, request.output_path, *parameters, rejects=rejects)
+    try:
+        report = request.job.run(spark, request.input_path, request.output_path, *parameters, rejects=rejects)
+    except UnusableRows as error:
+        return Outcome(Status.FAILED, reason=str(error))
     return Outcome(Status.DONE, report)
 
 
