@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "3g",
             # Thousands of tiny queries finish sooner without the optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.log.level": "ERROR",
         },
     )

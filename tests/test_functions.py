@@ -31,10 +31,11 @@ def test_capture_times_become_epoch_seconds(spark):
         "2021-09-02T06:19:59.999+0545": 1630542899,
         "1969-12-31T23:59:59.999+0000": -1,
         "2024-02-29T00:00:00.000-1800": 1709229600,
+        "2021-03-14T02:30:00.000-0000": 1615689000,
+        "1582-10-10T00:00:00.000+0000": -12219724800,
     }
     assert evaluate(spark, "text string", seconds, timestamps.capture_second(F.col("text"))) == list(seconds.values())
-    assert all(evaluate(spark, "text string", seconds, timestamps.is_capture_time(F.col("text"))))
-    assert not any(evaluate(spark, "text string", BAD_TIMES, timestamps.is_capture_time(F.col("text"))))
+    assert set(evaluate(spark, "text string", BAD_TIMES, timestamps.capture_second(F.col("text")))) == {None}
 
 
 def test_utc_text_holds_in_the_hour_that_the_session_zone_skips(spark):

@@ -8,8 +8,9 @@ import pytest
 
 from tests.builders import frame
 from tests.comparing import assert_same_rows
+from tripwright import settings
 from tripwright.functions.expressions import literal_rows
-from tripwright.sources import csv_files, scratch, versioned
+from tripwright.sources import csv_files, scratch
 from tripwright.sources.versioned import KeyedTable
 
 SCHEMA = "key string, value int"
@@ -61,10 +62,12 @@ def test_versions_must_ascend(spark, table):
         table.replace(4, literal_rows(spark, [("a", 4)], SCHEMA))
 
 
-def test_a_snapshot_ends_the_need_for_older_versions(spark, table, monkeypatch):
-    monkeypatch.setattr(versioned, "_CHANGES_PER_SNAPSHOT", 2)
+def test_a_snapshot_ends_the_need_for_older_versions(spark, table, tmp_path):
+    session = spark.newSession()
+    session.conf.set(settings.CHANGES_PER_SNAPSHOT, "2")
+    writer = KeyedTable(session, str(tmp_path), SCHEMA, ["key"])
     for version, key in enumerate("abd", 1):
-        table.replace(version, literal_rows(spark, [(key, 10 * version)], SCHEMA))
+        writer.replace(version, literal_rows(session, [(key, 10 * version)], SCHEMA))
     assert_same_rows(table.read(), [("a", 10), ("b", 20), ("c", 3), ("d", 30)])
     assert not any("version=0" in path or "version=1" in path for path in table.read().inputFiles())
 

@@ -1,7 +1,4 @@
-"""Conversions between timestamp text and epoch seconds.
-
-Everything is date arithmetic, so neither the session time zone nor the parser policy matters.
-"""
+"""Conversions between timestamp text and epoch seconds. The session time zone never matters."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,23 +14,34 @@ _CAPTURE_TIME = _DATE_AND_CLOCK + r"\.[0-9]{3}[+-](?:(?:0[0-9]|1[0-7])[0-5][0-9]
 _UTC_TIME = _DATE_AND_CLOCK + "Z"
 
 
-def _two_digits(text: Column, position: int) -> Column:
-    return F.substring(text, position, 2).try_cast("int")
+def _instant(text: Column, pattern: str) -> Column:
+    # The pattern fixes the form and the cast checks the calendar; a cast is faster than a format.
+    return F.when(matches_fully(text, pattern), text.try_cast("timestamp_ltz"))
+
+
+def capture_time(text: Column) -> Column:
+    """The instant of a real local time with milliseconds and a four-digit offset, else null."""
+    return _instant(text, _CAPTURE_TIME)
+
+
+def capture_second(text: Column) -> Column:
+    """The `capture_time` in epoch seconds, the fraction dropped."""
+    return F.unix_seconds(capture_time(text))
+
+
+def utc_second(text: Column) -> Column:
+    """The epoch second of a real time in whole seconds that ends in ``Z``, else null."""
+    return F.unix_seconds(_instant(text, _UTC_TIME))
 
 
 def written_date(text: Column) -> Column:
-    """The date as it is written in a timestamp, null if there is no such day."""
+    """The date as it is written in a timestamp, that is, in local time."""
     return F.substring(text, 1, 10).try_cast("date")
 
 
 def written_hour(text: Column) -> Column:
     """The hour as it is written in a timestamp, that is, in local time."""
-    return _two_digits(text, 12)
-
-
-def _written_seconds(text: Column) -> Column:
-    hour_start = hour_start_s(written_date(text), written_hour(text))
-    return hour_start + _two_digits(text, 15) * 60 + _two_digits(text, 18)
+    return F.substring(text, 12, 2).try_cast("int")
 
 
 def hour_start_s(day: Column, hour: Column) -> Column:
@@ -41,33 +49,6 @@ def hour_start_s(day: Column, hour: Column) -> Column:
     return F.unix_date(day).cast("bigint") * DAY_S + hour.cast("bigint") * HOUR_S
 
 
-def is_capture_time(text: Column) -> Column:
-    """Whether the text is a real local time with milliseconds and a four-digit offset."""
-    return matches_fully(text, _CAPTURE_TIME) & written_date(text).isNotNull()
-
-
-def capture_second(text: Column) -> Column:
-    """The epoch second of a text that passes `is_capture_time`, the fraction dropped."""
-    offset = _two_digits(text, 25) * HOUR_S + _two_digits(text, 27) * 60
-    sign = F.when(F.substring(text, 24, 1) == "-", -1).otherwise(1)
-    return _written_seconds(text) - sign * offset
-
-
-def capture_millisecond(text: Column) -> Column:
-    """The epoch millisecond of a text that passes `is_capture_time`."""
-    return capture_second(text) * 1000 + F.substring(text, 21, 3).try_cast("int")
-
-
-def is_utc_time(text: Column) -> Column:
-    """Whether the text is a real time in whole seconds that ends in ``Z``."""
-    return matches_fully(text, _UTC_TIME) & written_date(text).isNotNull()
-
-
-def utc_second(text: Column) -> Column:
-    """The epoch second of a text that passes `is_utc_time`."""
-    return _written_seconds(text)
-
-
 def floor_to(second: Column, step: int) -> Column:
     """The greatest multiple of ``step`` that is not after the second."""
     return second - F.pmod(second, F.lit(step))

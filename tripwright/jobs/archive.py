@@ -49,7 +49,9 @@ class TripArchive:
         self.table = KeyedTable(spark, f"{path}/trips", f"{TRIP_ROW_SCHEMA}, source string", ["journey_id"])
 
     def load(self, rows: DataFrame) -> None:
-        """Store the valid text rows as version 0 and set the others aside."""
+        """Store the valid text rows as version 0 and set the others aside, unless that has been done."""
+        if self.table.is_loaded():
+            return
         folders.write_table(archive.invalid_rows(rows), self.rejects_path)
         self.table.load(archive.valid_trips(rows).withColumn("source", F.lit("archive")))
 

@@ -73,7 +73,9 @@ class CorrectedTrips:
         self.changes = AppendTable(spark, f"{path}/trip_changes", f"change string, {TRIP_ROW_SCHEMA}")
 
     def load(self, feed: DataFrame) -> None:
-        """Store the feed and its trips as version 0."""
+        """Store the feed and its trips as version 0, unless that has been done."""
+        if self.trips.is_loaded():
+            return
         self.points.load(feed)
         with scratch_scope(self._spark):
             self.trips.load(self._cut(self.points.valid_points(0)))

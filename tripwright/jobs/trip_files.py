@@ -6,6 +6,7 @@ stop leaves no stale or doubled rows.
 
 import logging
 from collections.abc import Iterator
+from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -49,6 +50,15 @@ class Rejects:
             raise UnusableRows(f"{count} input rows are unusable, among them {str(rows.first()):.500}")
         return count
 
+    @contextmanager
+    def taking(self, rows: DataFrame, count: int | None = None) -> Iterator[Future[int]]:
+        """`take` the rows while the block runs, or if ``strict`` before it."""
+        with side_jobs(rows.sparkSession, at_once=1) as start:
+            taken = start(self.take, rows, count)
+            if self.strict:
+                taken.result()
+            yield taken
+
 
 @dataclass(frozen=True)
 class JobReport:
@@ -144,11 +154,10 @@ def write_journey(
 ) -> tuple[DataFrame, JobReport]:
     """The work of `export_journey` on a DataFrame. Also returns the file's lines with their numbers."""
     own_rows = feed.where(F.col("journeyId") == F.lit(journey_id))
-    with side_jobs(feed.sparkSession, at_once=1) as start:
-        unusable = start(rejects.take, own_rows.where(~journeys.is_exportable()))
+    with rejects.taking(own_rows.where(~journeys.is_exportable())) as unusable:
         lines, (count,) = materialize_measured(journeys.export_lines(own_rows, by_instant), F.count("*"))
-    in_order = csv_files.as_single_file(lines, count, order="line_no")
-    csv_files.write_csv(in_order.select(*journeys.EXPORT_FIELDS), output_path)
+        in_order = csv_files.as_single_file(lines, count, order="line_no")
+        csv_files.write_csv(in_order.select(*journeys.EXPORT_FIELDS), output_path)
     return lines, JobReport(count, unusable.result())
 
 
@@ -163,11 +172,8 @@ def _job(spark: SparkSession, input_path: str, *output_paths: str | None) -> Ite
 def _write_trips(
     feed: DataFrame, chosen: DataFrame, limits: GapLimits, output_path: str, rejects: Rejects
 ) -> JobReport:
-    """Cut the points chosen from a feed, while a second Spark job sets the feed's invalid rows aside."""
-    with side_jobs(feed.sparkSession, at_once=1) as start:
-        unusable = start(rejects.take, points.rejected(feed))
-        if rejects.strict:
-            unusable.result()
+    """Cut the points chosen from a feed, and set the feed's invalid rows aside."""
+    with rejects.taking(points.rejected(feed)) as unusable:
         rows = trips.as_trip_rows(trips.cut_trips(chosen, limits, heavy=trips.heavy_journeys(feed)))
         written = Observation()
         csv_files.write_csv(rows.observe(written, F.count("*").alias("rows")), output_path)
@@ -179,6 +185,7 @@ def _copy_passing(rows: DataFrame, test: Column, output_path: str, rejects: Reje
     passes = F.col("passes")
     not_failing = with_computed(rows, passes=test).where(passes | passes.isNull())
     judged, (kept, unusable) = materialize_measured(not_failing, F.count(passes), F.count_if(passes.isNull()))
-    rejects.take(judged.where(passes.isNull()).drop("passes"), unusable)
-    csv_files.write_csv(csv_files.as_single_file(judged.where(passes).drop("passes"), kept), output_path, header)
+    passing, unjudged = (judged.where(condition).drop("passes") for condition in (passes, passes.isNull()))
+    with rejects.taking(unjudged, unusable):
+        csv_files.write_csv(csv_files.as_single_file(passing, kept), output_path, header)
     return JobReport(kept, unusable)

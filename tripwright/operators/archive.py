@@ -56,10 +56,9 @@ def line_meets(polygon: Polygon) -> Column:
 @cache
 def _typed_fields() -> dict[str, Column]:
     """The typed form of each text field, null where it is unreadable."""
-    end_time = F.col("end_time")
     return {
         "path": wkt.parse_line(F.col("wkt")),
-        "end_s": F.when(timestamps.is_utc_time(end_time), timestamps.utc_second(end_time)),
+        "end_s": timestamps.utc_second(F.col("end_time")),
         "distance_m": stored_distance(),
     }
 

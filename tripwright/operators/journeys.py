@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripwright.functions import geodesy
 from tripwright.functions.geodesy import position
-from tripwright.functions.timestamps import capture_millisecond, floor_to, is_capture_time
+from tripwright.functions.timestamps import capture_time, floor_to
 from tripwright.operators.points import POINT_COLUMNS, has_speed
 from tripwright.operators.trips import JOURNEY_ORDER, GapLimits, in_journey_order, journey_steps
 from tripwright.plans.heavy_keys import HeavyKeys
@@ -128,8 +128,7 @@ def export_lines(feed: DataFrame, by_instant: bool = False) -> DataFrame:
     lines = feed.where(F.col("journeyId").isNotNull() & is_exportable()).select(*fields).toDF(*EXPORT_FIELDS)
     order = ["captured_ts", "lat", "lon", "speed"]
     if by_instant:
-        text = F.col("captured_ts")
-        lines = lines.withColumn("instant", F.when(is_capture_time(text), capture_millisecond(text)))
+        lines = lines.withColumn("instant", capture_time(F.col("captured_ts")))
         order.insert(0, "instant")
     return Sequences.of(lines, ["journey_id"], order).numbered("line_no").rows().drop("instant")
 

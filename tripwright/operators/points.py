@@ -21,19 +21,14 @@ def _has_journey_and_position() -> Column:
     return F.col("journeyId").isNotNull() & in_range
 
 
-@cache
-def _has_capture_time() -> Column:
-    return timestamps.is_capture_time(F.col("capturedTimestamp"))
-
-
 @cache
 def _capture_second() -> Column:
-    return F.when(_has_capture_time(), timestamps.capture_second(F.col("capturedTimestamp")))
+    return timestamps.capture_second(F.col("capturedTimestamp"))
 
 
 def is_valid_point() -> Column:
     """Whether a raw row has a journey, a position in range and a real capture time."""
-    return _has_journey_and_position() & _has_capture_time()
+    return _has_journey_and_position() & _capture_second().isNotNull()
 
 
 @cache
@@ -42,7 +37,7 @@ def rejection_reason() -> Column:
     return (
         F.when(F.col("journeyId").isNull(), "no_journey")
         .when(F.col("capturedTimestamp").isNull(), "no_time")
-        .when(~_has_capture_time(), "bad_time")
+        .when(_capture_second().isNull(), "bad_time")
         .when(F.col("location.latitude").isNull() | F.col("location.longitude").isNull(), "no_position")
         .when(~_has_journey_and_position(), "bad_position")
     )

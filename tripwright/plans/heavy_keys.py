@@ -13,7 +13,7 @@ from tripwright import settings
 _SAMPLED_ROWS_PER_HEAVY_KEY = 100
 
 # Slices are dealt to tasks by hash, which evens out only if each task gets several.
-_SLICES_PER_TASK = 4
+_SLICES_PER_TASK = 8
 
 
 @dataclass(frozen=True)

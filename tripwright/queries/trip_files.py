@@ -17,11 +17,15 @@ from tripwright.queries.inputs import (
 from tripwright.sources.csv_files import TRIP_TEXT_SCHEMA, read_trip_files
 
 
+def _rejects(data: Inputs) -> trip_files.Rejects:
+    return trip_files.Rejects(data.output("rejects"))
+
+
 def make_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every journey cut into continuous trips: line, journey, end time and length."""
     data = Inputs(spark, data_dir)
     output = data.output("trips")
-    trip_files.make_trips(spark, data.feed_path, output)
+    trip_files.make_trips(spark, data.feed_path, output, rejects=_rejects(data))
     return with_numeric_distance(read_trip_files(spark, output))
 
 
@@ -31,7 +35,7 @@ def make_trips_in_polygon(spark: SparkSession, data_dir: str, zone_code: str = S
     area, output = data.polygon(zone_code), data.output("trips")
     if area is None:
         return literal_rows(spark, [], TRIP_ROW_SCHEMA)
-    trip_files.make_trips_in_polygon(spark, data.feed_path, output, area.text)
+    trip_files.make_trips_in_polygon(spark, data.feed_path, output, area.text, rejects=_rejects(data))
     return with_numeric_distance(read_trip_files(spark, output))
 
 
@@ -39,7 +43,7 @@ def filter_trips_by_length(spark: SparkSession, data_dir: str, threshold_m: int
     """The archive rows whose stored length is above a threshold, unchanged."""
     data = Inputs(spark, data_dir)
     output = data.output("long-trips")
-    trip_files.filter_by_length(spark, data.archive_files(), output, threshold_m)
+    trip_files.filter_by_length(spark, data.archive_files(), output, threshold_m, rejects=_rejects(data))
     return read_trip_files(spark, output)
 
 
@@ -49,14 +53,14 @@ def filter_trips_by_polygon(spark: SparkSession, data_dir: str, zone_code: str =
     area, output = data.polygon(zone_code), data.output("meeting-trips")
     if area is None:
         return literal_rows(spark, [], TRIP_TEXT_SCHEMA)
-    trip_files.filter_by_polygon(spark, data.archive_files(), output, area.text)
+    trip_files.filter_by_polygon(spark, data.archive_files(), output, area.text, rejects=_rejects(data))
     return read_trip_files(spark, output, header=False)
 
 
 def export_journey(spark: SparkSession, data_dir: str, journey_id: str = SHUTTLE_JOURNEY) -> DataFrame:
     """The numbered lines of the export file of one journey."""
     data = Inputs(spark, data_dir)
-    lines, _ = trip_files.write_journey(data.feed(), journey_id, data.output("journey"))
+    lines, _ = trip_files.write_journey(data.feed(), journey_id, data.output("journey"), rejects=_rejects(data))
     return lines.select("line_no", *EXPORT_FIELDS)
 
 

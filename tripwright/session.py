@@ -18,6 +18,8 @@ def build_session(
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        # Iterative and streaming jobs repeat more generated classes than the default cache holds.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording a Python call site for every operator makes large expressions slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -9,6 +9,7 @@ PARALLELISM = "spark.tripwright.parallelism"
 HEAVY_ROWS = "spark.tripwright.heavyRows"
 BROADCAST_BYTES = "spark.tripwright.broadcastBytes"
 SINGLE_FILE_ROWS = "spark.tripwright.singleFileRows"
+CHANGES_PER_SNAPSHOT = "spark.tripwright.changesPerSnapshot"
 
 
 def _number(spark: SparkSession, name: str, default: int) -> int:
@@ -34,3 +35,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def single_file_rows(spark: SparkSession) -> int:
     """The most rows that a one-file export puts into its file before it starts another."""
     return _number(spark, SINGLE_FILE_ROWS, 20_000_000)
+
+
+def changes_per_snapshot(spark: SparkSession) -> int:
+    """After how many versions a keyed table is stored whole again, which makes reading it cheaper."""
+    return _number(spark, CHANGES_PER_SNAPSHOT, 16)

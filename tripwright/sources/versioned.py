@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripwright import settings
 from tripwright.functions.expressions import literal_rows
 from tripwright.plans.lookup import Lookup
 from tripwright.sources import folders
@@ -19,7 +20,6 @@ from tripwright.sources import folders
 VERSION = "version"
 
 _CLEARED = "cleared"
-_CHANGES_PER_SNAPSHOT = 16
 
 
 @dataclass(frozen=True)
@@ -88,6 +88,10 @@ class KeyedTable:
         """Store the first content as version 0, unless that has been done."""
         self._snapshots.append(0, rows)
 
+    def is_loaded(self) -> bool:
+        """Whether `load` has completed."""
+        return self._snapshots.has(0)
+
     def has(self, version: int) -> bool:
         """Whether `replace` has completed for a version."""
         return self._changes.has(version)
@@ -111,7 +115,7 @@ class KeyedTable:
             markers = cleared.select(*self.keys, F.lit(True).alias(_CLEARED))
             changes = changes.unionByName(markers, allowMissingColumns=True)
         self._changes.append(version, changes)
-        if len(self._parts(version)[1]) >= _CHANGES_PER_SNAPSHOT:
+        if len(self._parts(version)[1]) >= settings.changes_per_snapshot(self._changes.spark):
             self._snapshots.append(version, self.read(version))
 
     def read(self, up_to: int | None = None) -> DataFrame:
