@@ -14,7 +14,7 @@ from tripwright.plans import graphs
 from tripwright.plans import sequences as scans
 from tripwright.plans.heavy_keys import find_heavy_keys
 from tripwright.plans.lookup import Lookup
-from tripwright.plans.sequences import SLICE, Sequences
+from tripwright.plans.sequences import Sequences
 from tripwright.queries.catalog import all_queries
 from tripwright.queries.inputs import Inputs
 
@@ -42,9 +42,10 @@ def test_only_outsized_keys_are_heavy_at_the_default_settings(spark):
 
 
 @pytest.mark.parametrize("order", ["place", "key"], ids=["distinct rows", "identical rows"])
-def test_a_heavy_key_is_divided_into_small_slices(spark, order):
-    sliced = Sequences.of(skewed(spark, 600_000), ["key"], [order]).sliced
-    sizes = [size for _, size in sliced.groupBy(SLICE).count().collect()]
+def test_a_heavy_key_is_divided_among_many_tasks(spark, order):
+    numbered = Sequences.of(skewed(spark, 600_000), ["key"], [order]).numbered("seq").sliced
+    assert shuffles(numbered) == 1
+    sizes = [size for _, size in numbered.groupBy(F.spark_partition_id()).agg(F.count_distinct("seq")).collect()]
     assert sum(sizes) == 200_000
     assert max(sizes) < 40_000
 

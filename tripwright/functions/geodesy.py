@@ -5,7 +5,7 @@ longer ones are solved iteratively, in a vectorised UDF.
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -60,17 +60,17 @@ def distance_m(a: Column, b: Column, exact_up_to_m: float = float("inf")) -> Col
     if exact_up_to_m <= SHORT_RANGE_M:
         return short
     is_long = short > SHORT_RANGE_M
-    solve = F.pandas_udf(_long_distance_m, DoubleType())
+    solve = F.arrow_udf(_long_distance_m, DoubleType())
     long = solve(a["lat"], b["lat"], F.when(is_long, b["lon"] - a["lon"]))
     return F.when(is_long, long).otherwise(short)
 
 
-def _long_distance_m(lat_a: pd.Series, lat_b: pd.Series, lon_step: pd.Series) -> pd.Series:
-    wanted = lon_step.notna().to_numpy()
-    metres = np.full(len(wanted), np.nan)
-    if wanted.any():
-        metres[wanted] = _solve_geodesic(*(s.to_numpy()[wanted] for s in (lat_a, lat_b, lon_step)))
-    return pd.Series(metres)
+def _long_distance_m(lat_a: pa.Array, lat_b: pa.Array, lon_step: pa.Array) -> pa.Array:
+    columns = np.array([column.to_numpy(zero_copy_only=False) for column in (lat_a, lat_b, lon_step)])
+    unwanted, metres = np.isnan(columns[2]), np.zeros(len(lon_step))
+    if not unwanted.all():
+        metres[~unwanted] = _solve_geodesic(*columns[:, ~unwanted])
+    return pa.array(metres, mask=unwanted)
 
 
 def _solve_geodesic(lat_a: np.ndarray, lat_b: np.ndarray, lon_step: np.ndarray) -> np.ndarray:

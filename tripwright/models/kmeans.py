@@ -81,18 +81,22 @@ def _best_start(summary: np.ndarray, count: int) -> np.ndarray:
     places, weights = summary[:, 0] + 1j * summary[:, 1], summary[:, 2]
     random = np.random.default_rng(0)
 
-    def run() -> tuple[float, np.ndarray]:
+    def seed() -> np.ndarray:
         centres = random.choice(places, 1, p=weights / weights.sum())
         while len(centres) < count and (odds := weights * np.abs(places - centres[:, None]).min(0) ** 2).any():
             centres = np.append(centres, random.choice(places, p=odds / odds.sum()))
+        return centres
+
+    def descend(centres: np.ndarray, least_gain: float) -> tuple[float, np.ndarray]:
         cost = np.inf
         while True:
             distances = np.abs(places - centres[:, None])
             cost, earlier_cost = weights @ distances.min(0) ** 2, cost
-            if cost >= 0.999 * earlier_cost:
+            if cost >= (1 - least_gain) * earlier_cost:
                 return cost, centres
             owner = distances.argmin(0)
             centres = np.array([np.average(places[owner == c], weights=weights[owner == c]) for c in np.unique(owner)])
 
-    _, best = min((run() for _ in range(_STARTS)), key=lambda outcome: outcome[0])
+    _, promising = min((descend(seed(), 1e-3) for _ in range(_STARTS)), key=lambda outcome: outcome[0])
+    _, best = descend(promising, 0)
     return np.column_stack([best.real, best.imag])

@@ -18,7 +18,7 @@ from tripwright.functions.expressions import ship_with_tasks
 from tripwright.operators.points import POINT_COLUMNS
 from tripwright.operators.trips import GapLimits, in_journey_order, journey_steps
 from tripwright.plans.heavy_keys import HeavyKeys
-from tripwright.plans.sequences import SLICE
+from tripwright.plans.sequences import SLICE, by_slice
 
 ship_with_tasks(__name__)
 
@@ -47,9 +47,9 @@ def smooth(
     journeys = in_journey_order(points.select(*POINT_COLUMNS), heavy)
     steps = journey_steps(journeys, limits.max_gap_m).with_columns(**runs)
     columns = ["journey_id", "seq", "lat", "lon", *_RUN]
-    filtered = _accumulated(steps.whole.select(*columns), ["journey_id"], "seq")
+    filtered = _accumulated(steps.whole.select(*columns).repartition("journey_id"), "seq")
     if steps.sliced is not None:
-        filtered = filtered.unionByName(_accumulated_in_slices(steps.sliced.select(SLICE, *columns)))
+        filtered = filtered.unionByName(_accumulated_in_slices(steps.sliced.select(SLICE, *columns), steps.slices))
     return filtered.select(
         "journey_id",
         "seq",
@@ -59,19 +59,18 @@ def smooth(
     )
 
 
-def _accumulated(rows: DataFrame, group: list[str], order: str) -> DataFrame:
-    """Combine each run with all before it. Every group begins with a restart, which forgets the last."""
-    return rows.repartition(*group).sortWithinPartitions(*group, order).mapInPandas(_accumulate, rows.schema)
+def _accumulated(partitioned: DataFrame, order: str) -> DataFrame:
+    """Combine each run with all before it. Every journey begins with a restart, which forgets the last."""
+    return partitioned.sortWithinPartitions("journey_id", order).mapInPandas(_accumulate, partitioned.schema)
 
 
-def _accumulated_in_slices(rows: DataFrame) -> DataFrame:
+def _accumulated_in_slices(rows: DataFrame, slices: int) -> DataFrame:
     """Open each slice with an extra row that stands for all earlier slices of its journey."""
-    group = ["journey_id", SLICE]
-    ordered = rows.repartition(*group).sortWithinPartitions(*group, "seq").select(*group, *_RUN)
-    so_far = _accumulated(ordered.mapInPandas(_condense_slices, ordered.schema), ["journey_id"], SLICE)
+    ordered = by_slice(rows, slices).sortWithinPartitions("journey_id", "seq").select("journey_id", SLICE, *_RUN)
+    so_far = _accumulated(ordered.mapInPandas(_condense_slices, ordered.schema).repartition("journey_id"), SLICE)
     openers = so_far.withColumn(SLICE, F.lead(SLICE).over(Window.partitionBy("journey_id").orderBy(SLICE)))
     opened = rows.unionByName(openers.dropna(subset=[SLICE]).withColumn("seq", F.lit(0)), allowMissingColumns=True)
-    return _accumulated(opened, group, "seq").where(F.col("seq") > 0).drop(SLICE)
+    return _accumulated(by_slice(opened, slices), "seq").where(F.col("seq") > 0).drop(SLICE)
 
 
 def _combine(first: np.ndarray, then: np.ndarray) -> np.ndarray:

@@ -12,8 +12,8 @@ from tripwright import settings
 # A key of the least size worth splitting shows up this often in the sample.
 _SAMPLED_ROWS_PER_HEAVY_KEY = 100
 
-# Slices are dealt to tasks by hash, which evens out only if each task gets several.
-_SLICES_PER_TASK = 8
+# Slices are smaller than ordinary tasks, so that stages with heavy keys alone still fill the cluster.
+_SLICES_PER_TASK = 4
 
 
 @dataclass(frozen=True)

@@ -113,6 +113,11 @@ def group_sum(value: Column) -> Scan:
     )
 
 
+def by_slice(rows: DataFrame, slices: int) -> DataFrame:
+    """One task for each slice. Adaptive execution would merge slices again if they compress well."""
+    return rows.repartitionById(slices, SLICE)
+
+
 @dataclass(frozen=True)
 class Sequences:
     """Rows in ordered groups: the ordinary groups ``whole`` and the heavy ones ``sliced``.
@@ -125,6 +130,7 @@ class Sequences:
     order: tuple[str, ...]
     whole: DataFrame
     sliced: DataFrame | None = None
+    slices: int = 0
 
     @classmethod
     def of(
@@ -147,7 +153,8 @@ class Sequences:
             .repartitionByRange(heavy.slices, *keys, *order, SLICE)
             .withColumn(SLICE, F.spark_partition_id())
         )
-        return cls(tuple(keys), tuple(order), rows.where(~heavy.holds_row()), materialize(sliced))
+        stored = by_slice(materialize(sliced), heavy.slices)
+        return cls(tuple(keys), tuple(order), rows.where(~heavy.holds_row()), stored, heavy.slices)
 
     def rows(self) -> DataFrame:
         """All rows as one DataFrame."""
@@ -198,9 +205,9 @@ class Sequences:
         totals = named(aggregates)
         whole = self.whole.groupBy(*self.keys, run).agg(*totals)
         if self.sliced is None:
-            return Sequences(self.keys, (run,), whole)
+            return replace(self, order=(run,), whole=whole)
         sliced = self.sliced.groupBy(*self.keys, run).agg(*totals, F.min(SLICE).alias(SLICE))
-        return Sequences(self.keys, (run,), whole, sliced)
+        return replace(self, order=(run,), whole=whole, sliced=sliced)
 
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:
         """One row for each slice of a group that has several, with what the others pass to it."""
