@@ -30,20 +30,26 @@ from tripwright.streaming.ingest import PointIngest, TripFilter
 from tripwright.streaming.revisions import LiveTrips, ReportingSessions, ZoneCrossings
 
 
-@contextmanager
-def stopped_at(folder_suffix, after_marking=False):
-    """Stops the code in the block when it has written a folder, just before or after it marks it."""
-    mark_finished = file_system.mark_finished
+@pytest.fixture
+def stopped_at(tmp_path, monkeypatch):
+    """Stops the code in a block when it has written a folder, just before or after it marks it."""
+    stops, mark_finished = {}, file_system.mark_finished
 
     def mark_or_stop(spark, folder):
-        if after_marking or not folder.endswith(folder_suffix):
+        if stops.get(folder, True):
             mark_finished(spark, folder)
-        if folder.endswith(folder_suffix):
+        if folder in stops:
             raise RuntimeError("stopped on purpose")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-        patch.setattr(file_system, "mark_finished", mark_or_stop)
-        yield
+    @contextmanager
+    def stop(folder, after_marking=False):
+        stops[f"{tmp_path}/{folder}"] = after_marking
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+        del stops[f"{tmp_path}/{folder}"]
+
+    monkeypatch.setattr(file_system, "mark_finished", mark_or_stop)
+    return stop
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +62,7 @@ def data(folders):
     return Data(folders["awkward"])
 
 
-def test_a_backfill_redoes_only_the_unfinished_day(spark, inputs, data, tmp_path):
+def test_a_backfill_redoes_only_the_unfinished_day(spark, inputs, data, tmp_path, stopped_at):
     with stopped_at("dt=2023-11-06"):
         backfill_by_day(inputs.feed(), str(tmp_path))
     assert backfill_by_day(inputs.feed(), str(tmp_path)) == [date(2023, 11, 6)]
@@ -64,9 +70,9 @@ def test_a_backfill_redoes_only_the_unfinished_day(spark, inputs, data, tmp_path
     check_exact("trips_backfill_by_day", with_numeric_distance(written, "dt"), data)
 
 
-def test_a_study_resumes_only_after_a_finished_stage(spark, inputs, data, tmp_path):
+def test_a_study_resumes_only_after_a_finished_stage(spark, inputs, data, tmp_path, stopped_at):
     arguments = (spark, inputs.feed_path, str(tmp_path), STUDY_AREA, 100, ZONES[1][2])
-    with stopped_at("/long_trips"):
+    with stopped_at("long_trips"):
         run_study(*arguments)
     with pytest.raises(ValueError, match="has not finished"):
         run_study(*arguments, from_stage="meeting_trips")
@@ -74,9 +80,9 @@ def test_a_study_resumes_only_after_a_finished_stage(spark, inputs, data, tmp_pa
     check_exact("study_trips_end_to_end", with_numeric_distance(read_trip_files(spark, output, header=False)), data)
 
 
-def test_daily_runs_resume_and_repeat_without_effect(spark, inputs, data, tmp_path):
+def test_daily_runs_resume_and_repeat_without_effect(spark, inputs, data, tmp_path, stopped_at):
     daily = DailyTrips(spark, str(tmp_path))
-    for folder in ("changes/version=20231106", "ledger/version=20231106"):
+    for folder in ("trips/changes/version=20231106", "ledger/version=20231106"):
         with stopped_at(folder):
             daily.catch_up(inputs.feed())
     daily.catch_up(inputs.feed())
@@ -87,7 +93,7 @@ def test_daily_runs_resume_and_repeat_without_effect(spark, inputs, data, tmp_pa
         daily.run_day(inputs.feed(), date(2023, 11, 1))
 
 
-def test_a_refresh_resumes_after_the_points_are_merged(spark, inputs, data, tmp_path):
+def test_a_refresh_resumes_after_the_points_are_merged(spark, inputs, data, tmp_path, stopped_at):
     store = CorrectedTrips(spark, str(tmp_path))
     store.load(inputs.feed())
     with stopped_at("trips/changes/version=1"):
@@ -107,10 +113,10 @@ def test_an_older_correction_that_arrives_later_changes_nothing(spark, tmp_path)
     assert_same_rows(store.unknown_corrections.read().select("correction_id"), [(9,)])
 
 
-def test_a_stopped_upsert_leaves_the_archive_as_it_was(spark, inputs, data, tmp_path):
+def test_a_stopped_upsert_leaves_the_archive_as_it_was(spark, inputs, data, tmp_path, stopped_at):
     stored = TripArchive(spark, str(tmp_path))
     stored.load(inputs.archive())
-    with stopped_at("changes/version=1"):
+    with stopped_at("trips/changes/version=1"):
         stored.upsert(1, inputs.feed())
     assert stored.table.read().where("source = 'archive'").count() == stored.table.read().count() == len(data.archived)
     for version in (1, 2):
@@ -119,38 +125,48 @@ def test_a_stopped_upsert_leaves_the_archive_as_it_was(spark, inputs, data, tmp_
 
 
 STREAMS = {
-    "stream_make_trips": (lambda inputs, path: LiveTrips(inputs.spark, path), "trips/changes", False),
-    "stream_points_ingest": (lambda inputs, path: PointIngest(inputs.spark, path), "points", True),
-    "stream_zone_traffic": (
-        lambda inputs, path: ZoneTraffic(inputs.spark, path, inputs.zone_index()), "presence", True
-    ),
-    "stream_cell_speeds": (lambda inputs, path: CellSpeeds(inputs.spark, path), "changes", False),
-    "stream_journey_latest": (lambda inputs, path: LatestPositions(inputs.spark, path), "changes", True),
-    "stream_reporting_sessions": (lambda inputs, path: ReportingSessions(inputs.spark, path), "changes", True),
-    "stream_zone_crossings": (
-        lambda inputs, path: ZoneCrossings(inputs.spark, path, inputs.zone_index("toll")), "spans", False
-    ),
-    "stream_trip_filter": (lambda inputs, path: TripFilter(inputs.spark, path, Polygon(STUDY_AREA)), "trips", True),
+    "stream_make_trips": lambda inputs, path: LiveTrips(inputs.spark, path),
+    "stream_zone_crossings": lambda inputs, path: ZoneCrossings(inputs.spark, path, inputs.zone_index("toll")),
+    "stream_reporting_sessions": lambda inputs, path: ReportingSessions(inputs.spark, path),
+    "stream_points_ingest": lambda inputs, path: PointIngest(inputs.spark, path),
+    "stream_zone_traffic": lambda inputs, path: ZoneTraffic(inputs.spark, path, inputs.zone_index()),
+    "stream_cell_speeds": lambda inputs, path: CellSpeeds(inputs.spark, path),
+    "stream_journey_latest": lambda inputs, path: LatestPositions(inputs.spark, path),
+    "stream_trip_filter": lambda inputs, path: TripFilter(inputs.spark, path, Polygon(STUDY_AREA)),
+}
+
+# The table at which each stream is stopped in its second batch, and whether that table is complete by then.
+STOPS = {
+    "stream_make_trips": ("trips/changes", False),
+    "stream_zone_crossings": ("history/spans", False),
+    "stream_reporting_sessions": ("table/changes", True),
+    "stream_points_ingest": ("points", True),
+    "stream_zone_traffic": ("presence", True),
+    "stream_cell_speeds": ("table/changes", False),
+    "stream_journey_latest": ("table/changes", True),
+    "stream_trip_filter": ("trips", True),
 }
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_resumes_without_losing_or_doubling(inputs, data, tmp_path, name):
-    build, table, after_marking = STREAMS[name]
-    inbox, job = f"{tmp_path}/inbox", build(inputs, f"{tmp_path}/job")
-    if name == "stream_trip_filter":
-        write_csv(inputs.archive().repartition(3), inbox)
-        arriving = stream_trip_files(inputs.spark, inbox, files_per_batch=1)
-    else:
-        rows = sorted(map(vars, data.table("gps_points")), key=lambda row: (row["dt"], row["hr"]))
-        for first in range(0, len(rows), 600):
-            os.utime(write_file(f"{inbox}/{first}.parquet", "gps_points", rows[first : first + 600]), (first, first))
-        arriving = stream_feed(inputs.spark, inbox, files_per_batch=1)
-
-    with stopped_at(f"{table}/version=1", after_marking):
+def test_streams_resume_without_losing_or_doubling(spark, inputs, data, tmp_path, stopped_at):
+    write_csv(inputs.archive().repartition(3), f"{tmp_path}/trips")
+    rows = sorted(map(vars, data.table("gps_points")), key=lambda row: (row["dt"], row["hr"]))
+    for first in range(0, len(rows), 600):
+        delivery = write_file(f"{tmp_path}/points/{first}.parquet", "gps_points", rows[first : first + 600])
+        os.utime(delivery, (first, first))
+
+    def check(name):
+        read, inbox = (stream_trip_files, "trips") if name == "stream_trip_filter" else (stream_feed, "points")
+        arriving = read(spark, f"{tmp_path}/{inbox}", files_per_batch=1)
+        job, (table, after_marking) = STREAMS[name](inputs, f"{tmp_path}/{name}"), STOPS[name]
+        with stopped_at(f"{name}/{table}/version=1", after_marking):
+            job.catch_up(arriving)
         job.catch_up(arriving)
-    job.catch_up(arriving)
-    check_exact(name, job.result(), data)
+        check_exact(name, job.result(), data)
+
+    with side_jobs(spark, at_once=4) as start:
+        for name in STREAMS:
+            start(check, name)
 
 
 def test_a_late_point_reopens_only_the_trips_beside_it(spark, tmp_path):
@@ -209,7 +225,7 @@ def test_revising_streams_do_not_depend_on_the_order_of_arrival(spark, tmp_path)
         os.utime(write_file(f"{tmp_path}/inbox/{number}.parquet", "gps_points", delivered), (number, number))
 
     def check(name):
-        job = STREAMS[name][0](Inputs(spark, folder), f"{tmp_path}/{name}")
+        job = STREAMS[name](Inputs(spark, folder), f"{tmp_path}/{name}")
         job.catch_up(stream_feed(spark, f"{tmp_path}/inbox", files_per_batch=1))
         check_exact(name, job.result(), Data(folder))
 

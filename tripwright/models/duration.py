@@ -10,21 +10,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwright.functions import geodesy, planar
 from tripwright.plans.percentiles import count_rows, percentile_table
 
+# The columns of `trips.cut_trips` that a prediction uses. Both follow from the coordinates alone.
+LINE_FEATURES = ("vertices", "typical_step_m")
+
 _ANY_CLASS = -1
 _MIN_TRIPS_PER_CLASS = 5
 
 
 def _segment_count() -> Column:
-    return F.size("path") - 1
+    return F.col("vertices") - 1
 
 
 def _spacing_class() -> Column:
-    """The upper-quartile segment length in half-octaves, of which the globe allows about fifty."""
-    lengths = F.sort_array(planar.successive(F.col("path"), geodesy.short_distance_m))
-    return F.floor(2 * F.log2(1 + F.get(lengths, (_segment_count() * 0.75).cast("int"))))
+    """The typical segment length in half-octaves, of which the globe allows about fifty."""
+    return F.floor(2 * F.log2(1 + F.col("typical_step_m")))
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ class DurationModel:
 
     @classmethod
     def fit(cls, trips: DataFrame) -> "DurationModel":
-        """Learn from trips with ``path``, ``start_s`` and ``end_s``. Without any, all predictions are 0."""
+        """Learn from trips with the `LINE_FEATURES`, ``start_s`` and ``end_s``. Without any, all predictions are 0."""
         pace = F.round((F.col("end_s") - F.col("start_s")) / _segment_count(), 2)
         medians = percentile_table(
             trips.select(_spacing_class().alias("spacing"), pace.alias("pace")),
@@ -51,7 +52,7 @@ class DurationModel:
         return cls(paces, paces.pop(_ANY_CLASS, 0.0))
 
     def predicted_s(self) -> Column:
-        """The predicted duration of the trip in the column ``path``."""
+        """The predicted duration of a row with the `LINE_FEATURES`."""
         table = F.map_from_arrays(
             F.lit(list(self.paces)).cast("array<bigint>"), F.lit(list(self.paces.values())).cast("array<double>")
         )

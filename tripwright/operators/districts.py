@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwright.functions.expressions import with_computed
+from tripwright.functions.geodesy import position
 from tripwright.operators.archive import TRIP_ID, destination, origin
 from tripwright.operators.zone_index import ZoneIndex
 from tripwright.plans.percentiles import count_rows, percentile_table
+from tripwright.plans.sequences import Sequences
 
 OUTSIDE = "outside"
 PAIR = ("origin", "destination")
@@ -65,20 +67,17 @@ def longest_trips(trips: DataFrame, districts: ZoneIndex, count: int = 5) -> Dat
     return _top(located, ["origin"], order, count, "trip_rank").select("origin", "trip_rank", *TRIP_ID, "distance_m")
 
 
-def travel_times(trips: DataFrame, districts: ZoneIndex) -> DataFrame:
+def travel_times(vertices: Sequences, districts: ZoneIndex) -> DataFrame:
     """Median and slow seconds from first reaching one district to first reaching another on one trip.
 
-    Takes the result of `trips.cut_trips`. A trip yields one time per two districts that it reaches,
-    so the pairs are bounded by the map and not by the number of points.
+    Takes `trips.trip_vertices`. A trip yields one time per two districts that it reaches, so the
+    pairs are bounded by the map and not by the number of points.
     """
-    vertices = trips.select("journey_id", "line", F.posexplode(F.arrays_zip("path", "vertex_s")).alias("place", "at"))
-    located = with_district(vertices, districts, F.col("at.path"), "district").where(F.col("district") != OUTSIDE)
-    arrivals = located.groupBy("journey_id", "line", "district").agg(
-        F.min("place").alias("place"), F.min("at.vertex_s").alias("second")
-    )
-    itineraries = arrivals.groupBy("journey_id", "line").agg(
-        F.sort_array(F.collect_list(F.struct("place", "district", "second"))).alias("stops")
-    )
+    located = vertices.transform(lambda rows: with_district(rows, districts, position(), "district"))
+    visited = located.where(F.col("district") != OUTSIDE).grouped_by(*vertices.keys, "district")
+    arrivals = visited.aggregate(seq=F.min("seq"), second=F.min("epoch_s"))
+    in_order = F.sort_array(F.collect_list(F.struct("seq", "district", "second")))
+    itineraries = arrivals.groupBy(*vertices.keys).agg(in_order.alias("stops"))
     departures = itineraries.select("stops", F.posexplode("stops").alias("passed", "from"))
     legs = departures.select("from", F.explode(F.slice("stops", F.col("passed") + 2, F.size("stops"))).alias("to"))
     times = legs.select(

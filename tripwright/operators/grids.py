@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.functions import grid, planar
-from tripwright.functions.expressions import with_computed
 from tripwright.functions.geodesy import position
 from tripwright.operators.archive import destination, origin
 from tripwright.operators.points import has_speed
 from tripwright.plans import graphs
 from tripwright.plans.percentiles import count_rows, percentile_table
+from tripwright.plans.sequences import Sequences, previous
 from tripwright.sources.scratch import materialize, materialize_measured
 
 # Routes are searched within blocks of 64 by 64 cells at a time.
@@ -94,27 +94,22 @@ def flow_rank(trips: DataFrame, zoom: int = 8, iterations: int = 20, damping: fl
     )
 
 
-def travel_reach(trips: DataFrame, zoom: int = 8) -> DataFrame:
-    """Least drive time from the busiest cell to every cell it leads to, from `trips.cut_trips`.
+def travel_reach(vertices: Sequences, zoom: int = 8) -> DataFrame:
+    """Least drive time from the busiest cell to every cell it leads to, from `trips.trip_vertices`.
 
     The time from one cell to the next is the median observed between entering the two.
     """
 
-    def entry(vertex: Column, second: Column) -> Column:
-        return F.struct(grid.packed_cell(vertex, zoom).alias("cell"), second.alias("second"))
-
-    def is_new_cell(vertex: Column, place: Column) -> Column:
-        return ~vertex["cell"].eqNullSafe(F.get("visited", place - 1)["cell"])
-
     def block_of(cell: Column) -> Column:
         return grid.pack_cell(*(F.shiftright(axis, _BLOCK_BITS) for axis in grid.unpack_cell(cell)))
 
-    visited = with_computed(trips, visited=F.zip_with("path", "vertex_s", entry))
-    entered = with_computed(visited, entered=F.filter("visited", is_new_cell))
-    crossings = entered.select(F.inline(planar.steps(F.col("entered")))).select(
-        F.col("from.cell").alias("src"),
-        F.col("to.cell").alias("dst"),
-        (F.col("to.second") - F.col("from.second")).alias("seconds"),
+    enters_cell = (F.col("role") == "start") | (F.col("cell") != grid.packed_cell(F.col("before"), zoom))
+    entries = vertices.with_columns(cell=grid.packed_cell(position(), zoom)).where(enters_cell)
+    successive = entries.scan(left=previous("cell", "epoch_s")).rows().where(F.col("left").isNotNull())
+    crossings = successive.select(
+        F.col("left.cell").alias("src"),
+        F.col("cell").alias("dst"),
+        (F.col("epoch_s") - F.col("left.epoch_s")).alias("seconds"),
     )
     links = materialize(percentile_table(crossings, ["src", "dst"], "seconds", {"cost": 50}, {"seen": count_rows()}))
     departures = links.groupBy(F.col("src").alias("node")).agg(F.sum("seen").alias("seen"))

@@ -126,25 +126,23 @@ def _is_trip() -> Column:
 @cache
 def _vertex_forms() -> dict[str, Column]:
     """Prepared in a compiled projection, because inside the aggregate they would be interpreted."""
-    forms = {
-        "vertex": F.struct("seq", "lon", "lat"),
-        "vertex_text": F.struct("seq", wkt.pair_text(position()).alias("text")),
-        "vertex_s": F.col("epoch_s"),
+    return {
+        "vertex": _of_role(F.struct("seq", "lon", "lat"), "start", "vertex"),
+        "vertex_text": _of_role(F.struct("seq", wkt.pair_text(position()).alias("text")), "start", "vertex"),
     }
-    return {name: _of_role(form, "start", "vertex") for name, form in forms.items()}
 
 
 @cache
 def _trip_aggregates() -> dict[str, Column]:
     return {
-        "start_s": F.min("vertex_s"),
+        "start_s": F.min(_of_role("epoch_s", "start")),
         "end_s": F.max("epoch_s"),
         "still_s": F.coalesce(F.sum(_of_role("gap_s", "still")), F.lit(0)),
         "geodesic_m": F.sum(_of_role("gap_m", "vertex")),
+        "typical_step_m": F.percentile_approx(_of_role("gap_m", "vertex"), 0.75),
         "first_point": F.min(_of_role(F.struct(*JOURNEY_ORDER), "start")),
         "last_point": F.max(F.struct(*JOURNEY_ORDER)),
-        "vertices": F.count("vertex_s"),
-        "vertex_s": F.sort_array(F.collect_list("vertex_s")),
+        "vertices": F.count(_of_role("seq", "start", "vertex")),
         "path": F.sort_array(F.collect_list("vertex")),
         "wkt": wkt.line_of_pairs(F.sort_array(F.collect_list("vertex_text"))["text"]),
     }
@@ -169,8 +167,9 @@ def cut_trips(
 
     Of these columns, only the ones that the caller selects are computed:
 
-    * ``path`` and ``wkt``, the line, and ``vertex_s``, the second of each vertex
+    * ``path`` and ``wkt``, the line; no other column needs a trip's vertices in one place
     * ``distance_m``, the planar length, and ``geodesic_m``, the true length
+    * ``typical_step_m``, the upper quartile of the distances between successive vertices
     * ``start_s``, ``end_s`` and ``still_s``, the time spent standing
     * ``points`` and ``vertices``, their numbers
     * ``first_point`` and ``last_point``, the sort keys of the trip's ends within its journey
@@ -179,6 +178,18 @@ def cut_trips(
     return _trips(in_journey_order(points.select(*by, *POINT_COLUMNS), heavy, by), limits, numbered)
 
 
+def _with_line_length(roles: Sequences) -> Sequences:
+    """Group points by their line, and add its ``distance_m`` to each."""
+    lines = roles.grouped_by("journey_id", "line").scan(degrees=group_sum(_of_role("gap_degrees", "vertex")))
+    return lines.with_columns(distance_m=planar.whole_metres(F.col("degrees")))
+
+
+def trip_vertices(points: DataFrame, limits: GapLimits = GapLimits(), *, heavy: HeavyKeys | None = None) -> Sequences:
+    """The `journey_steps` that are vertices of a trip, with their ``role`` and one group per trip."""
+    roles = _with_roles(in_journey_order(points.select(*POINT_COLUMNS), heavy), limits)
+    return _with_line_length(roles.where(F.col("role").isin("start", "vertex"))).where(_is_trip())
+
+
 def as_trip_rows(trips: DataFrame, *leading: str) -> DataFrame:
     """Trips in the form that trip files hold, `TRIP_ROW`, after the ``leading`` columns."""
     return trips.withColumn("end_time", timestamps.utc_text(F.col("end_s"))).select(*leading, *TRIP_ROW)
@@ -236,9 +247,8 @@ def break_causes(points: DataFrame, limits: GapLimits = GapLimits(), *, heavy: H
 
 def point_roles(points: DataFrame, limits: GapLimits = GapLimits(), *, heavy: HeavyKeys | None = None) -> DataFrame:
     """Add to every point its ``seq``, its ``role`` in the cut and the ``trip_no`` it belongs to."""
-    roles = _with_roles(in_journey_order(points, heavy), limits)
-    lines = roles.grouped_by("journey_id", "line").scan(degrees=group_sum(_of_role("gap_degrees", "vertex")))
-    in_trip = (planar.whole_metres(F.col("degrees")) > 0) & (F.col("role") != "dropped")
+    lines = _with_line_length(_with_roles(in_journey_order(points, heavy), limits))
+    in_trip = _is_trip() & (F.col("role") != "dropped")
     starts_trip = (in_trip & (F.col("role") == "start")).cast("int")
     counted = lines.grouped_by("journey_id").scan(started=running_sum(starts_trip)).rows()
     return counted.select(*points.columns, "seq", "role", F.when(in_trip, F.col("started")).alias("trip_no"))

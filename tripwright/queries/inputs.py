@@ -9,6 +9,7 @@ from tripwright.functions.polygon import Polygon, UnreadablePolygon
 from tripwright.operators import archive, points, trips
 from tripwright.operators.zone_index import ZoneIndex
 from tripwright.plans.heavy_keys import HeavyKeys
+from tripwright.plans.sequences import Sequences
 from tripwright.sources import csv_files
 from tripwright.sources.scratch import scratch_folder
 from tripwright.sources.tables import Tables
@@ -32,9 +33,9 @@ class Inputs(Tables):
         """The journeys that are too large for one task."""
         return trips.heavy_journeys(self.feed())
 
-    def fresh_trips(self, numbered: bool = False) -> DataFrame:
-        """The trips cut from all valid points."""
-        return trips.cut_trips(self.points(), numbered=numbered, heavy=self.heavy_journeys())
+    def trip_vertices(self) -> Sequences:
+        """The vertices of the trips cut from all valid points."""
+        return trips.trip_vertices(self.points(), heavy=self.heavy_journeys())
 
     def archived_trips(self) -> DataFrame:
         """The valid archive rows as typed trips, repeats included."""

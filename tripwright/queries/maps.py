@@ -37,7 +37,7 @@ def cell_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_travel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drive times from the busiest map cell to every cell that can be reached from it."""
-    return grids.travel_reach(Inputs(spark, data_dir).fresh_trips())
+    return grids.travel_reach(Inputs(spark, data_dir).trip_vertices())
 
 
 def points_snap_to_roads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,12 @@ from tripwright.functions.expressions import literal_rows
 from tripwright.functions.timestamps import HOUR_S
 from tripwright.models import clusters, demand
 from tripwright.models.destination import KNOWN_VERTICES, DestinationModel, opening
-from tripwright.models.duration import DurationModel
+from tripwright.models.duration import LINE_FEATURES, DurationModel
 from tripwright.models.speed import MIN_MOVING_KMH, SpeedModel, contexts
 from tripwright.operators import anomalies, points
 from tripwright.operators.archive import TRIP_ID, destination
 from tripwright.operators.districts import with_district
+from tripwright.operators.trips import cut_trips
 from tripwright.queries.inputs import STUDY_ZONE, Inputs
 from tripwright.sources.scratch import materialize
 
@@ -26,8 +27,9 @@ _WEEK_HOURS = 168
 
 def trip_duration_model(spark: SparkSession, data_dir: str, cutoff_s: int = FEED_CUTOFF_S) -> DataFrame:
     """The actual and the predicted duration of the later trips."""
-    cut = Inputs(spark, data_dir).fresh_trips(numbered=True)
-    trips = materialize(cut.select("journey_id", "trip_no", "start_s", "end_s", "path"))
+    data = Inputs(spark, data_dir)
+    cut = cut_trips(data.points(), numbered=True, heavy=data.heavy_journeys())
+    trips = materialize(cut.select("journey_id", "trip_no", "start_s", "end_s", *LINE_FEATURES))
     model = DurationModel.fit(trips.where(F.col("end_s") < cutoff_s))
     actual_s = F.col("end_s") - F.col("start_s")
     later = trips.where(F.col("end_s") >= cutoff_s)

@@ -86,4 +86,4 @@ def district_longest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def district_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and slow travel times between districts."""
     data = Inputs(spark, data_dir)
-    return districts.travel_times(data.fresh_trips(), data.zone_index("district"))
+    return districts.travel_times(data.trip_vertices(), data.zone_index("district"))
