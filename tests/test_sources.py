@@ -19,6 +19,7 @@ SCHEMA = "key string, value int"
 @pytest.mark.parametrize("header", [True, False])
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path, header):
     texts = [None, "", *("".join(letters) for size in (1, 2, 3) for letters in product('a ,"\\\n\r\t#é', repeat=size))]
+    texts += ["\0", "\0a", "a\0b", "\x1a", "\x85", "\u2028", "null", "\\N"]
     rows = [row for text in texts for row in ((text, "a", text, None), ("", text, "b", text))]
     csv_files.write_csv(frame(spark, "trip_archive", rows).repartition(5), str(tmp_path), header)
     assert_same_rows(csv_files.read_trip_files(spark, str(tmp_path), header), rows)

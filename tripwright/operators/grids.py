@@ -63,8 +63,8 @@ def end_hotspots(trips: DataFrame, zoom: int = 10, min_ends: int = 2) -> DataFra
     counted = ends.groupBy(grid.packed_cell(position(), zoom).alias("node")).agg(
         F.count("*").alias("trip_ends"), F.sum("lon").alias("lon"), F.sum("lat").alias("lat")
     )
-    cells, (cell_count, end_count) = materialize_measured(counted, F.count("*"), F.sum("trip_ends"))
-    dense = cells.where((F.col("trip_ends") >= min_ends) & (F.col("trip_ends") * cell_count >= (end_count or 0)))
+    cells, (mean_ends,) = materialize_measured(counted, F.avg("trip_ends"))
+    dense = cells.where(F.col("trip_ends") >= max(min_ends, mean_ends or 0))
 
     x, y = grid.unpack_cell(F.col("node"))
     onward = F.array(*(grid.pack_cell(x + dx, y + dy) for dx, dy in ((0, 1), (1, -1), (1, 0), (1, 1))))

@@ -30,7 +30,7 @@ def trips_inside_polygon(spark: SparkSession, data_dir: str, zone_code: str = ST
 def trips_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which vertices of each trip remain when its line is thinned out to about ten metres."""
     data = Inputs(spark, data_dir)
-    return write_simplified(data.archive(), data.output("simplified"))
+    return write_simplified(data.spread_archive(), data.output("simplified"))
 
 
 def trips_trim_ends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ class Inputs(Tables):
 
     def archived_trips(self) -> DataFrame:
         """The valid archive rows as typed trips, repeats included."""
-        return archive.valid_trips(self.archive())
+        return archive.valid_trips(self.spread_archive())
 
     def keyed_trips(self) -> DataFrame:
         """The valid archive rows, keyed for work on their single vertices and segments."""
@@ -47,12 +47,12 @@ class Inputs(Tables):
 
     def compacted_trips(self) -> DataFrame:
         """One archived trip per journey and end time, with its path."""
-        return archive.with_paths(archive.compacted_trips(self.archive()))
+        return archive.with_paths(archive.compacted_trips(self.spread_archive()))
 
     def archive_files(self) -> str:
         """A folder with the archive as the CSV files that it came from, for the jobs that read files."""
         folder = self.output("trip-files")
-        csv_files.write_csv(self.archive(), folder)
+        csv_files.write_csv(self.spread_archive(), folder)
         return folder
 
     def zone_index(self, kind: str | None = None) -> ZoneIndex:

@@ -40,13 +40,13 @@ def trips_backfill_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_archive_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive as a stored, typed table with one row per trip."""
     data = Inputs(spark, data_dir)
-    return archive.compact(data.archive(), data.output("compacted"), data.output("rejects"))
+    return archive.compact(data.spread_archive(), data.output("compacted"), data.output("rejects"))
 
 
 def trip_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored archive after freshly cut trips have replaced the rows of their journeys."""
     data = Inputs(spark, data_dir)
     stored = archive.TripArchive(spark, data.output("archive"))
-    stored.load(data.archive())
+    stored.load(data.spread_archive())
     stored.upsert(1, data.feed())
     return stored.table.read()

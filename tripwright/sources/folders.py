@@ -25,6 +25,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Record that everything has been written to a folder. Replacing the folder undoes it."""
     file_system, marker = hadoop_path(spark, f"{folder}/{FINISHED}")
