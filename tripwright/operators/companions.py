@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwright.functions import geodesy
+from tripwright.functions import geodesy, grid
 from tripwright.functions.geodesy import position
 from tripwright.operators.trips import JOURNEY_ORDER
 from tripwright.plans.graphs import follow_to_end
@@ -12,6 +12,10 @@ from tripwright.sources.scratch import materialize
 
 _FIX = ["epoch_s", "lon", "lat"]
 
+# Cells of this zoom are nowhere more than this far across.
+_PATCH_ZOOM = 12
+_PATCH_DIAGONAL_M = 39
+
 
 def encounters(points: DataFrame, within_m: float = 50, within_s: int = 5) -> DataFrame:
     """Pairs of journeys with points close together, and in which seconds of ``journey_a``.
@@ -46,19 +50,7 @@ def chains(points: DataFrame, within_m: float = 300, within_s: int = 30) -> Data
     journeys = materialize(points.groupBy("journey_id").agg(F.min(fix).alias("first"), F.max(fix).alias("last")))
     starts = journeys.select("journey_id", *(f"first.{name}" for name in _FIX))
     ends = journeys.select("journey_id", *(f"last.{name}" for name in _FIX))
-
-    # Journeys that start or end at the very same place and second enter the search as one.
-    boxes = Boxes(within_m, seconds=2 * within_s)
-    followers = boxes.home(starts.groupBy(*_FIX).agg(F.min("journey_id").alias("next_id")))
-    followers = followers.select(BOX, F.struct("epoch_s", "next_id", "lon", "lat").alias("follower"))
-    earliest = (
-        boxes.around(ends.select(*_FIX).distinct(), 1, within_s)
-        .join(followers, BOX)
-        .where((F.col("follower.epoch_s") - F.col("epoch_s")).between(1, within_s))
-        .where(geodesy.distance_m(position(), F.col("follower"), within_m) < within_m)
-        .groupBy(*_FIX)
-        .agg(F.min("follower")["next_id"].alias("next_id"))
-    )
+    earliest = _earliest_followers(ends.select(*_FIX).distinct(), starts, within_m, within_s)
     linked = materialize(ends.join(earliest, _FIX, "left").select("journey_id", "next_id"))
 
     followed = follow_to_end(linked.dropna().toDF("src", "dst")).withColumnRenamed("src", "journey_id")
@@ -68,3 +60,26 @@ def chains(points: DataFrame, within_m: float = 300, within_s: int = 30) -> Data
         F.coalesce("last", "journey_id").alias("last_id"),
         F.coalesce("hops", F.lit(0)).alias("hops"),
     )
+
+
+def _earliest_followers(ends: DataFrame, starts: DataFrame, within_m: float, within_s: int) -> DataFrame:
+    """The ``next_id`` for each place and second at which a journey ends, if there is one.
+
+    Starts in the same second and patch of ground are led by the one with the smallest id. An end
+    meets only the leaders around it, however busy the place. The rest of a patch matter only if its
+    leader is just out of reach.
+    """
+    follower = F.struct("epoch_s", F.col("journey_id").alias("next_id"), "lon", "lat").alias("follower")
+    patch = F.struct("epoch_s", grid.packed_cell(position(), _PATCH_ZOOM).alias("cell")).alias("patch")
+    members = starts.select(patch, follower)
+    leaders = members.groupBy("patch").agg(F.min("follower").alias("follower"), (F.count("*") > 1).alias("leads"))
+
+    boxes = Boxes(within_m + _PATCH_DIAGONAL_M, seconds=2 * within_s)
+    placed = boxes.home(leaders.select("*", *(f"follower.{name}" for name in _FIX))).drop(*_FIX)
+    wait_s = F.col("follower.epoch_s") - F.col("epoch_s")
+    nearby = boxes.around(ends, 1, within_s).join(placed, BOX).where(wait_s.between(1, within_s))
+
+    metres = geodesy.distance_m(position(), F.col("follower"), boxes.radius_m)
+    borderline = nearby.where(F.col("leads") & metres.between(within_m, boxes.radius_m)).drop("follower")
+    reached = nearby.unionByName(borderline.join(members, "patch")).where(metres < within_m)
+    return reached.groupBy(*_FIX).agg(F.min("follower")["next_id"].alias("next_id"))
