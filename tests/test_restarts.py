@@ -232,3 +232,16 @@ def test_revising_streams_do_not_depend_on_the_order_of_arrival(spark, tmp_path)
     with side_jobs(spark, at_once=3) as start:
         for name in ("stream_make_trips", "stream_zone_crossings", "stream_reporting_sessions"):
             start(check, name)
+
+
+def test_a_running_stream_keeps_its_own_number_of_state_partitions(spark, tmp_path):
+    write_file(f"{tmp_path}/inbox/a.parquet", "gps_points", [fix("j", 9, 1.0, 1.0), fix("j", 5, 2.0, 1.0)])
+    job = LatestPositions(spark, f"{tmp_path}/job", max_state_partitions=2)
+    running = job.start(stream_feed(spark, f"{tmp_path}/inbox"), every="1 second")
+    try:
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_same_rows(job.result().select("lat", "points"), [(1.0, 2)])
+    assert sorted(path.name for path in tmp_path.glob("job/progress/state/0/[0-9]*")) == ["0", "1"]

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.comparing import assert_same_rows
@@ -25,6 +26,17 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path, header):
     assert_same_rows(csv_files.read_trip_files(spark, str(tmp_path), header), rows)
 
 
+@pytest.mark.parametrize(("odd_text", "is_split"), [('say "hi", \\', True), ('a\\"\nb', False), ("a\rb", False)])
+def test_a_large_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path, odd_text, is_split):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    rows = [("LINESTRING (0 0, 1 1)", f"j{number}", "", None) for number in range(300)] + [(odd_text,) * 4]
+    csv_files.write_csv(frame(session, "trip_archive", rows).repartition(1), str(tmp_path))
+    opened = csv_files.open_trip_files(session, str(tmp_path), large_bytes=1000)
+    assert_same_rows(opened, rows)
+    assert (opened.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+
+
 def test_trip_files_of_other_writers_are_read(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'_1,_2,_3,_4\r\n"LINESTRING (0 0, 1 1)",j,2023-10-05T07:08:09Z,157\r\n')
     (tmp_path / "b.csv").write_text("_1,_2,_3,_4\n")

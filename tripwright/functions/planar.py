@@ -68,15 +68,19 @@ def path_length_m(path: Column) -> Column:
     return whole_metres(array_sum(successive(path, step_length)))
 
 
+def _directed(start: Column, end: Column) -> Column:
+    return F.struct(*named({"x0": start["lon"], "y0": start["lat"], "x1": end["lon"], "y1": end["lat"]}))
+
+
 def segment(a: Column, b: Column) -> Column:
     """The segment between two positions."""
+    a_is_lower = (a["lat"] < b["lat"]) | ((a["lat"] == b["lat"]) & (a["lon"] <= b["lon"]))
+    return F.when(a_is_lower, _directed(a, b)).otherwise(_directed(b, a))
 
-    def directed(start: Column, end: Column) -> Column:
-        corners = {"x0": start["lon"], "y0": start["lat"], "x1": end["lon"], "y1": end["lat"]}
-        return F.struct(*(value.alias(name) for name, value in corners.items()))
 
-    a_is_lower = (a["lat"] < b["lat"]) | ((a["lat"] == b["lat"]) & (a["lon"] <= b["lon"]))
-    return F.when(a_is_lower, directed(a, b)).otherwise(directed(b, a))
+def dot(place: Column) -> Column:
+    """A position as a segment without length."""
+    return _directed(place, place)
 
 
 def segments(path: Column) -> Column:

@@ -18,7 +18,7 @@ from tripwright.jobs.incremental import DailyTrips
 from tripwright.jobs.study import STAGES, run_study
 from tripwright.jobs.zones import write_trips_per_zone
 from tripwright.session import build_session
-from tripwright.sources.csv_files import read_trip_files
+from tripwright.sources.csv_files import open_trip_files
 from tripwright.sources.feed import read_feed, stream_feed
 from tripwright.sources.folders import require_apart
 from tripwright.sources.scratch import scratch_scope
@@ -56,13 +56,13 @@ def correct(spark: SparkSession, feed: str, corrections: str, store: str, versio
 def upsert(spark: SparkSession, trips: str, feed: str, store: str, version: int) -> None:
     """Replace the feed's journeys in a stored archive, which the first run loads from trip files."""
     stored = archive.TripArchive(spark, store)
-    stored.load(read_trip_files(spark, trips))
+    stored.load(open_trip_files(spark, trips))
     stored.upsert(version, read_feed(spark, feed))
 
 
 def compact(spark: SparkSession, trips: str, output: str) -> None:
     """Turn overlapping trip files into a typed table with one row per trip."""
-    archive.compact(read_trip_files(spark, trips), f"{output}/trips", f"{output}/rejects")
+    archive.compact(open_trip_files(spark, trips), f"{output}/trips", f"{output}/rejects")
 
 
 def per_zone(spark: SparkSession, feed: str, zones: str, output: str) -> None:
@@ -85,7 +85,7 @@ def export(spark: SparkSession, feed: str, requests: str, output: str) -> None:
 def erase(spark: SparkSession, feed: str, corrections: str, trips: str, requests: str, output: str) -> None:
     """Copy points, corrections and trips, with all their columns, without the journeys to be erased."""
     asked, points, changes = (spark.read.parquet(path) for path in (requests, feed, corrections))
-    journey_requests.erase_requested(asked, points, changes, read_trip_files(spark, trips), output)
+    journey_requests.erase_requested(asked, points, changes, open_trip_files(spark, trips), output)
 
 
 JOBS = (backfill, daily, live_trips, ingest, correct, upsert, compact, per_zone, study, export, erase)

@@ -15,7 +15,7 @@ from tripwright.sources.versioned import KeyedTable
 def parse_trip_files(spark: SparkSession, input_path: str, quarantine_path: str) -> DataFrame:
     """The valid rows of trip CSV files as typed trips; the others go to the quarantine folder."""
     folders.require_apart(spark, input_path, quarantine_path)
-    rows = csv_files.read_trip_files(spark, input_path)
+    rows = csv_files.open_trip_files(spark, input_path)
     folders.write_table(archive.invalid_rows(rows), quarantine_path)
     return archive.valid_trips(rows)
 

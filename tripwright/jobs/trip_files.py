@@ -113,7 +113,7 @@ def filter_by_length(
     """Copy the trip rows whose stored length is above the threshold to one CSV file with a header."""
     threshold = archive.read_threshold(threshold_m)
     with _job(spark, input_path, output_path, rejects.path):
-        rows = csv_files.read_trip_files(spark, input_path, input_header)
+        rows = csv_files.open_trip_files(spark, input_path, input_header)
         return _copy_passing(rows, archive.longer_than(threshold), output_path, rejects, header=True)
 
 
@@ -130,7 +130,7 @@ def filter_by_polygon(
     """Copy the trip rows whose line meets a polygon to one CSV file, by default without a header."""
     area = Polygon(polygon)
     with _job(spark, input_path, output_path, rejects.path):
-        rows = csv_files.read_trip_files(spark, input_path, input_header)
+        rows = csv_files.open_trip_files(spark, input_path, input_header)
         return _copy_passing(rows, archive.line_meets(area), output_path, rejects, header)
 
 

@@ -41,7 +41,7 @@ def cells_passed(trips: DataFrame, carried: Sequence[str], zoom: int) -> DataFra
 
     def drawn(a: Column, b: Column) -> Column:
         whole = planar.segment(a, b)
-        ends_only = F.array(planar.segment(a, a), planar.segment(b, b))
+        ends_only = F.array(planar.dot(a), planar.dot(b))
         return F.when(planar.spans_date_line(whole), ends_only).otherwise(F.array(whole))
 
     steps = trips.select(*carried, F.inline(planar.steps(F.col("path"))))

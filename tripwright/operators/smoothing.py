@@ -22,6 +22,9 @@ from tripwright.plans.sequences import SLICE, by_slice
 
 ship_with_tasks(__name__)
 
+# What a run of points does to the estimate: it keeps a share (memory) of the offset before the run and
+# adds an offset and a variance of its own. Its points also say something about that earlier offset:
+# how much (certainty) and in which direction (pull). A restart has no memory.
 _RUN = ["memory", "variance", "certainty", "offset_lat", "offset_lon", "pull_lat", "pull_lon"]
 
 

@@ -16,6 +16,8 @@ from tripwright.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+# Defaults of the query parameters: the area under study, the ring road through it, the shuttle that
+# never renews its journey id, and the length above which a trip counts as long.
 STUDY_ZONE = "study_area"
 CORRIDOR_ZONE = "r1_belt"
 SHUTTLE_JOURNEY = "5f3a9c0e7b1d4862a0c4e19b73d6f2580b9e41c7"

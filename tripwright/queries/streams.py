@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripwright.functions.expressions import literal_rows
 from tripwright.queries.inputs import LENGTH_THRESHOLD_M, STUDY_ZONE, Inputs
 from tripwright.sources.csv_files import TRIP_TEXT_SCHEMA
+from tripwright.sources.folders import size_bytes
 from tripwright.sources.scratch import scratch_scope
 from tripwright.streaming.aggregates import CellSpeeds, LatestPositions, ZoneTraffic
 from tripwright.streaming.base import StreamJob
@@ -12,6 +13,13 @@ from tripwright.streaming.ingest import PointIngest, TripFilter
 from tripwright.streaming.replay import replay_feed, replay_trip_rows
 from tripwright.streaming.revisions import LiveTrips, ReportingSessions, ZoneCrossings
 
+_FEED_BYTES_PER_STATE_PARTITION = 1 << 30
+
+
+def _state_partitions(data: Inputs) -> int:
+    by_size = size_bytes(data.spark, data.feed_path) // _FEED_BYTES_PER_STATE_PARTITION
+    return max(by_size, data.spark.sparkContext.defaultParallelism)
+
 
 def _over_feed(data: Inputs, job: StreamJob) -> DataFrame:
     with scratch_scope(data.spark):
@@ -40,7 +48,8 @@ def stream_zone_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cell_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live mean speeds per map cell over a sliding quarter of an hour."""
     data = Inputs(spark, data_dir)
-    return _over_feed(data, CellSpeeds(spark, data.output("cell-speeds")))
+    job = CellSpeeds(spark, data.output("cell-speeds"), max_state_partitions=_state_partitions(data))
+    return _over_feed(data, job)
 
 
 def stream_zone_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +61,8 @@ def stream_zone_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_journey_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest known position of every journey."""
     data = Inputs(spark, data_dir)
-    return _over_feed(data, LatestPositions(spark, data.output("latest")))
+    job = LatestPositions(spark, data.output("latest"), max_state_partitions=_state_partitions(data))
+    return _over_feed(data, job)
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,10 @@
 None of them changes which rows a job returns, only how the work and the files are divided.
 """
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 PARALLELISM = "spark.tripwright.parallelism"
@@ -11,6 +15,10 @@ BROADCAST_BYTES = "spark.tripwright.broadcastBytes"
 SINGLE_FILE_ROWS = "spark.tripwright.singleFileRows"
 CHANGES_PER_SNAPSHOT = "spark.tripwright.changesPerSnapshot"
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_overriding = threading.Lock()
+
 
 def _number(spark: SparkSession, name: str, default: int) -> int:
     return int(spark.conf.get(name, str(default)))
@@ -18,7 +26,7 @@ def _number(spark: SparkSession, name: str, default: int) -> int:
 
 def parallelism(spark: SparkSession) -> int:
     """How many tasks share a wide stage. A key with more than one task's share of the rows is heavy."""
-    shuffle_partitions = _number(spark, "spark.sql.shuffle.partitions", 200)
+    shuffle_partitions = int(spark.conf.get(_SHUFFLE_PARTITIONS))
     return _number(spark, PARALLELISM, max(shuffle_partitions, spark.sparkContext.defaultParallelism))
 
 
@@ -40,3 +48,15 @@ def single_file_rows(spark: SparkSession) -> int:
 def changes_per_snapshot(spark: SparkSession) -> int:
     """After how many versions a keyed table is stored whole again, which makes reading it cheaper."""
     return _number(spark, CHANGES_PER_SNAPSHOT, 16)
+
+
+@contextmanager
+def shuffle_partitions_at_most(spark: SparkSession, limit: int | None) -> Iterator[None]:
+    """Lower the session's shuffle partitions to a limit, if there is one, for the length of a block."""
+    with _overriding:
+        usual = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(usual, limit or usual))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)

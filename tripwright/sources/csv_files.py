@@ -8,41 +8,56 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripwright import settings
+from tripwright.functions.expressions import matches_fully
 from tripwright.sources.folders import replacing
 
 TRIP_FIELDS = ("wkt", "journey_id", "end_time", "distance")
 TRIP_TEXT_SCHEMA = ", ".join(f"{name} string" for name in TRIP_FIELDS)
 
+_FIELD_OF_HEADING = {f"_{place}": name for place, name in enumerate(TRIP_FIELDS, 1)}
+_FILE_SCHEMA = ", ".join(f"{heading} string" for heading in _FIELD_OF_HEADING)
+
 _WRITE_OPTIONS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "lineSep": "\n"}
 
 # With a null marker that no field holds, only a bare empty field is null and a quoted one is empty.
 _READ_OPTIONS = {"nullValue": uuid.uuid4().hex}
 
+_LINE_WITH_QUOTES_CLOSED = r'(?s)(?:[^"]++|"(?:[^"\\]++|\\.)*+")*+'
+
 
 def read_trip_files(
     spark: SparkSession, path: str, header: bool = True, line_breaks: bool = True, partitions: str = ""
 ) -> DataFrame:
     """Read trip CSV files by path or glob as the text columns `TRIP_FIELDS`.
 
-    ``line_breaks`` allows them inside quoted fields. Turn it off for very large single files, which
-    Spark can then split. ``partitions`` declares the columns in folder names, like ``"dt date"``.
+    ``line_breaks`` allows them inside quoted fields, at the price of one task per file; see
+    `open_trip_files`. ``partitions`` declares the columns in folder names, like ``"dt date"``.
     """
-    schema = f"{TRIP_TEXT_SCHEMA}, {partitions}" if partitions else TRIP_TEXT_SCHEMA
+    schema = f"{_FILE_SCHEMA}, {partitions}" if partitions else _FILE_SCHEMA
     reader = spark.read.schema(schema).options(header=header, multiLine=line_breaks, **_READ_OPTIONS)
     if line_breaks and not header:
         # Spark takes a file's first line break for its line ending, and here that may be inside a field.
         reader = reader.option("lineSep", _WRITE_OPTIONS["lineSep"])
-    return reader.csv(path)
+    return reader.csv(path).withColumnsRenamed(_FIELD_OF_HEADING)
+
+
+def open_trip_files(spark: SparkSession, path: str, header: bool = True, large_bytes: int = 16 << 20) -> DataFrame:
+    """`read_trip_files` such that large files are split among tasks, after checking that this is safe."""
+    lines = spark.read.text(path)
+    has_large_file = not lines.where(F.col("_metadata.file_size") > large_bytes).isEmpty()
+    split = has_large_file and lines.where(~matches_fully(F.col("value"), _LINE_WITH_QUOTES_CLOSED)).count() == 0
+    return read_trip_files(spark, path, header, line_breaks=not split)
 
 
 def stream_trip_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Read trip CSV files with a header as a stream, in the order in which they arrive."""
-    reader = spark.readStream.schema(TRIP_TEXT_SCHEMA).options(header=True, multiLine=True, **_READ_OPTIONS)
+    reader = spark.readStream.schema(_FILE_SCHEMA).options(header=True, multiLine=True, **_READ_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.csv(path)
+    return reader.csv(path).withColumnsRenamed(_FIELD_OF_HEADING)
 
 
 def write_csv(rows: DataFrame, path: str, header: bool = True, partition_by: Sequence[str] = ()) -> None:

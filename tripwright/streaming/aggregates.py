@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tripwright import settings
 from tripwright.functions import grid, timestamps
 from tripwright.functions.geodesy import position
 from tripwright.operators import journeys, points
@@ -18,13 +20,21 @@ class _Upserting(StreamJob):
 
     The totals are a few numbers per key and are combined before the shuffle, so they suit Spark's
     state store. Choose its RocksDB provider when there are many keys.
+
+    State is split into as many partitions as the session shuffles to when the stream first starts,
+    and each writes files in every batch. ``max_state_partitions`` spares a small feed that cost.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str], max_state_partitions: int | None):
         super().__init__(spark, path)
         self.table = KeyedTable(spark, f"{path}/table", schema, keys)
+        self._max_state_partitions = max_state_partitions
+
+    def start(self, arriving: DataFrame, every: str | None = None) -> StreamingQuery:
+        with settings.shuffle_partitions_at_most(self.spark, self._max_state_partitions):
+            return super().start(arriving, every)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         if self.table.has(version):
@@ -40,9 +50,10 @@ class _Upserting(StreamJob):
 class LatestPositions(_Upserting):
     """Every journey's point with the latest capture time, and its number of points."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_state_partitions: int | None = None):
         point = "data_point_id string, epoch_s bigint, lat double, lon double, speed double"
-        super().__init__(spark, path, f"journey_id string, {point}, points bigint", ["journey_id"])
+        schema = f"journey_id string, {point}, points bigint"
+        super().__init__(spark, path, schema, ["journey_id"], max_state_partitions)
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return journeys.latest_positions(points.normalize(arriving))
@@ -59,9 +70,10 @@ class CellSpeeds(_Upserting):
         window_s: int = 900,
         slide_s: int = 300,
         slow_kmh: float = 10,
+        max_state_partitions: int | None = None,
     ):
         schema = "cell_x int, cell_y int, window_s bigint, points bigint, slow_points bigint, mean_speed double"
-        super().__init__(spark, path, schema, [*grid.CELL, "window_s"])
+        super().__init__(spark, path, schema, [*grid.CELL, "window_s"], max_state_partitions)
         self._zoom = zoom
         self._durations = (f"{window_s} seconds", f"{slide_s} seconds")
         self._slow_kmh = slow_kmh
