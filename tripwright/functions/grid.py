@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripwright.functions import planar
+
 CELL = ("cell_x", "cell_y")
 
 _HALF_WORD = 1 << 31
@@ -50,7 +52,7 @@ def cells_along(rows: DataFrame, line: Column, zoom: int | Column) -> DataFrame:
     Adds ``cell_x`` and ``cell_y``, and as ``enters`` and ``leaves`` the fractions of the segment
     between which it is in that cell. The work follows the segment's length, not its bounding box.
     """
-    x0, y0, x1, y1 = (line[name] * cells_per_degree(zoom) for name in ("x0", "y0", "x1", "y1"))
+    x0, y0, x1, y1 = (degrees * cells_per_degree(zoom) for degrees in planar.ends(line))
     cell_x, cell_y = F.col("cell_x"), F.col("cell_y")
 
     def x_at(y: Column) -> Column:

@@ -108,21 +108,28 @@ def point_at(line: Column, fraction: Column) -> tuple[Column, Column]:
     return line["x0"] + fraction * (line["x1"] - line["x0"]), line["y0"] + fraction * (line["y1"] - line["y0"])
 
 
-def _side(line: Column, x: Column, y: Column) -> Column:
-    """Positive to the left of the segment's line, negative to its right, zero on it."""
-    x0, y0 = line["x0"], line["y0"]
-    return (line["x1"] - x0) * (y - y0) - (line["y1"] - y0) * (x - x0)
+def ends(line: Column) -> tuple[Column, Column, Column, Column]:
+    """The ``x0``, ``y0``, ``x1`` and ``y1`` of a segment."""
+    return line["x0"], line["y0"], line["x1"], line["y1"]
 
 
-def _end_sides(line: Column, other: Column) -> tuple[Column, Column]:
-    return _side(line, other["x0"], other["y0"]), _side(line, other["x1"], other["y1"])
+def _sides(line: Column, *places: tuple[Column, Column]) -> list[Column]:
+    """For each (x, y): positive to the left of the segment's line, negative to its right, zero on it."""
+    x0, y0, x1, y1 = ends(line)
+    dx, dy = x1 - x0, y1 - y0
+    return [dx * (y - y0) - dy * (x - x0) for x, y in places]
+
+
+def _end_sides(line: Column, other: Column) -> list[Column]:
+    x0, y0, x1, y1 = ends(other)
+    return _sides(line, (x0, y0), (x1, y1))
 
 
 def _locate(edges: Column, x: Column, y: Column) -> Column:
     """Count the edges crossed by a ray to the east. Edges that miss the ray may be left out."""
 
     def cross(state: Column, edge: Column) -> Column:
-        side = _side(edge, x, y)
+        (side,) = _sides(edge, (x, y))
         return (
             F.when((y < edge["y0"]) | (y > edge["y1"]) | (state == _ON_RING), state)
             .when(side > 0, F.when(y < edge["y1"], _INSIDE - state).otherwise(state))

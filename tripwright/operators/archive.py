@@ -50,7 +50,7 @@ def longer_than(threshold_m: int) -> Column:
 
 def line_meets(polygon: Polygon) -> Column:
     """Whether a text row's line shares a position with the polygon; null if it is unreadable."""
-    return let(wkt.parse_line(F.col("wkt")), lambda path: F.when(path.isNotNull(), polygon.meets_line(path)))
+    return let(_typed_fields()["path"], lambda path: F.when(path.isNotNull(), polygon.meets_line(path)))
 
 
 @cache

@@ -28,8 +28,8 @@ def readable_roads(roads: DataFrame) -> DataFrame:
 
 def _pieces(roads: DataFrame, reach_m: float) -> DataFrame:
     """One row per segment and cell that has a position within reach of it."""
-    line, zoom = F.col("line"), F.col("zoom")
-    x0, y0, x1, y1 = (line[name] for name in ("x0", "y0", "x1", "y1"))
+    zoom = F.col("zoom")
+    x0, y0, x1, y1 = planar.ends(F.col("line"))
 
     def x_at(y: Column) -> Column:
         return x0 + F.try_divide((y - y0) * (x1 - x0), y1 - y0)

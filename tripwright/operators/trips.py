@@ -190,9 +190,14 @@ def trip_vertices(points: DataFrame, limits: GapLimits = GapLimits(), *, heavy:
     return _with_line_length(roles.where(F.col("role").isin("start", "vertex"))).where(_is_trip())
 
 
+@cache
+def _end_time() -> Column:
+    return timestamps.utc_text(F.col("end_s"))
+
+
 def as_trip_rows(trips: DataFrame, *leading: str) -> DataFrame:
     """Trips in the form that trip files hold, `TRIP_ROW`, after the ``leading`` columns."""
-    return trips.withColumn("end_time", timestamps.utc_text(F.col("end_s"))).select(*leading, *TRIP_ROW)
+    return trips.withColumn("end_time", _end_time()).select(*leading, *TRIP_ROW)
 
 
 def cut_despiked_trips(

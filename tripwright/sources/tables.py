@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tripwright.sources.csv_files import TRIP_TEXT_SCHEMA
 from tripwright.sources.feed import FIX_SCHEMA, read_feed
-from tripwright.sources.folders import size_bytes
 
 CORRECTION_SCHEMA = f"correction_id bigint, op string, issued_at timestamp, {FIX_SCHEMA}"
 JOURNEY_REQUEST_SCHEMA = "request_id bigint, journey_id string, kind string, requested_at timestamp"
@@ -15,8 +14,6 @@ JOB_REQUEST_SCHEMA = "run_id bigint, input_path string, output_path string, targ
 ZONE_SCHEMA = "zone_code string, kind string, wkt string"
 ROAD_SCHEMA = "road_id bigint, speed_limit int, wkt string"
 
-_ROW_GROUP_BYTES = 64 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class Tables:
@@ -48,16 +45,6 @@ class Tables:
         """The rows of earlier trip files, every field as text."""
         return self._read("trip_archive", TRIP_TEXT_SCHEMA)
 
-    def spread_archive(self) -> DataFrame:
-        """The `archive` on all cores.
-
-        A small table has too few row groups to keep them busy, and parsing a line costs far more
-        than moving it. A large table is left as it lies.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        is_small = size_bytes(self.spark, self._path("trip_archive")) < cores * _ROW_GROUP_BYTES
-        return self.archive().repartition(cores) if is_small else self.archive()
-
     def journey_requests(self) -> DataFrame:
         """Requests to export or erase single journeys."""
         return self._read("journey_requests", JOURNEY_REQUEST_SCHEMA)
