@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwright import settings
-from tripwright.plans.heavy_keys import find_heavy_keys
+from tripwright.plans.heavy_keys import HeavyKeys, find_heavy_keys
 from tripwright.sources.scratch import materialize_measured
 
 _SALT = "_salt"
@@ -30,12 +30,29 @@ class Lookup:
         """Join ``rows`` to the table; ``how`` is ``inner``, ``left``, ``semi`` or ``anti``."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
-        heavy = find_heavy_keys(rows, on)
-        if not heavy:
-            return rows.join(self.table.hint("merge"), list(on), how)
+        return salted_join(rows, self.table, on, how, strategy="merge")
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    heavy: HeavyKeys | None = None,
+    strategy: str | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a table with few rows per key, spreading each heavy key over many tasks.
 
+    ``rows`` is sampled for its heavy keys unless ``heavy`` gives them, over some or all of the join
+    columns. Without a ``strategy`` hint, Spark picks one from the size of the table.
+    """
+    keys = list(on)
+    if heavy is None:
+        heavy = find_heavy_keys(rows, on)
+    if heavy:
         # A row's input partition is the same on every retry, and also tells identical rows apart.
         salts = F.when(heavy.holds_row(), heavy.slices).otherwise(1)
-        salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
-        copies = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copies.hint("merge"), [*on, _SALT], how).drop(_SALT)
+        rows = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys.append(_SALT)
+    return rows.join(table.hint(strategy) if strategy else table, keys, how).drop(_SALT)
