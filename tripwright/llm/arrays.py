@@ -49,11 +49,18 @@ def sum_lists(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return sums
 
 
+def distinct_lists(owners: np.ndarray, values: np.ndarray, n_owners: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sizes and the values of each owner's list of distinct 32-bit integers."""
+    pairs = np.sort(owners << 32 | values.astype(np.uint32))
+    pairs = pairs[opens_run(pairs)]
+    return np.bincount(pairs >> 32, minlength=n_owners), pairs.astype(np.int32)
+
+
 def scatter_sum(places: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     """A matrix of ``size`` rows in which each of the given rows is added at its place."""
     width = rows.shape[1]
     cells = places[:, None] * width + np.arange(width)
-    return np.bincount(cells.ravel(), rows.ravel(), size * width).reshape(size, width)
+    return np.bincount(cells.ravel(), rows.ravel(), size * width).reshape(size, width).astype(rows.dtype, copy=False)
 
 
 def opens_run(*keys: np.ndarray) -> np.ndarray:

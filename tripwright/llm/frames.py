@@ -32,6 +32,22 @@ def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def text_bytes() -> Column:
+    """A document's text as UTF-8; null is empty."""
+    return F.coalesce("text", F.lit("")).cast("binary")
+
+
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with all columns but the text in the struct ``others``, where no name can clash."""
+    return docs.select("doc_id", F.col("text").cast("string"), F.struct("*").dropFields("text").alias("others"))
+
+
+def take_back(rows: DataFrame, columns: Sequence[str], **added: Column) -> DataFrame:
+    """The columns that the rows had before `set_aside`, followed by the added ones."""
+    own = {name: F.col("text") if name.lower() == "text" else F.col("others")[name] for name in columns}
+    return rows.select(*named({name: own[name] for name in own if name.lower() not in added} | added))
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their names."""
     holder = f"_{uuid.uuid4().hex}"
@@ -88,20 +104,16 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 class KeyedDocuments:
     """Documents under a key by which facts about them find their way back to them.
 
-    ``rows`` has the key, the ``text`` and all other columns in the struct ``others``, where no name can
-    clash. The key tells apart any two rows that differ in id or text, also where the id is null.
+    ``rows`` has the key and the columns of `set_aside`. The key is never null, and tells apart any two
+    rows that differ in id or text.
     """
 
     KEY = ("id", "text_hash")
 
     def __init__(self, docs: DataFrame):
-        self._columns = docs.columns
-        self.rows = docs.select(
-            F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NULL_ID)).alias("id"),
-            F.xxhash64(F.col("text").cast("string")).alias("text_hash"),
-            F.col("text").cast("string").alias("text"),
-            F.struct("*").dropFields("text").alias("others"),
-        )
+        self.columns = docs.columns
+        key = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NULL_ID)), F.xxhash64("text")
+        self.rows = set_aside(docs).withColumns(dict(zip(self.KEY, key)))
         self._heavy_ids = find_heavy_keys(self.rows, ["id"])
 
     @staticmethod
@@ -113,11 +125,6 @@ class KeyedDocuments:
         """``rows`` joined to a stored table with at most one row per key, or per ``id`` if it has only that."""
         return salted_join(self.rows, facts, [name for name in self.KEY if name in facts.columns], how, self._heavy_ids)
 
-    def restore(self, joined: DataFrame, **added: Column) -> DataFrame:
-        """The documents' own columns again, followed by the added ones."""
-        own = {name: F.col("text") if name == "text" else F.col("others")[name] for name in self._columns}
-        return joined.select(*named({name: own[name] for name in own if name.lower() not in added} | added))
-
 
 def join_totals(rows: DataFrame, keys: Sequence[str], keep: Column | None = None, /, **totals: Column) -> DataFrame:
     """Stored rows with aggregates over their groups, which may be of any size; ``keep`` selects groups."""

@@ -27,6 +27,7 @@ from tripwright.llm.frames import (
     join_totals,
     map_groups,
     releasing_shuffles,
+    take_back,
     with_text_columns,
 )
 from tripwright.llm.texts import Texts, ngram_fits, ngram_hashes
@@ -136,7 +137,7 @@ class JaccardJoin:
         if repeats:
             repeated_rows = self._keyed.join(affected.where("stays"), "semi")
             kept = kept.unionByName(repeated_rows.dropDuplicates(list(KeyedDocuments.KEY)))
-        return self._keyed.restore(kept)
+        return take_back(kept, self._keyed.columns)
 
     def pairs(self) -> DataFrame:
         """Every link between different texts: ``left_id``, ``right_id``, ``overlap`` and ``jaccard``.

@@ -20,12 +20,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.functions.expressions import with_computed
 from tripwright.llm import arrays
-from tripwright.llm.frames import Columns, KeyedDocuments, join_totals, map_batches, map_groups, releasing_shuffles
+from tripwright.llm.frames import (
+    Columns,
+    KeyedDocuments,
+    join_totals,
+    map_batches,
+    map_groups,
+    releasing_shuffles,
+    take_back,
+    text_bytes,
+)
 from tripwright.llm.texts import Texts
 from tripwright.sources.scratch import materialize, materialize_measured
 
@@ -62,19 +71,16 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_bucket: int = 512)
 
     # Documents without a repeat send no text to Python.
     touched = F.col("covered").isNotNull()
-    cut = F.arrow_udf(_cut_out, _CUT_SCHEMA)(F.when(touched, F.col("text")), "covered")
-    return keyed.restore(
+    cut = F.arrow_udf(_cut_out, _CUT_SCHEMA).asNondeterministic()(F.when(touched, F.col("text")), "covered")
+    return take_back(
         keyed.join(covered, "left").withColumn("cut", cut),
+        docs.columns,
         spans=F.col("cut.spans"),
-        kept_bytes=F.when(touched, F.col("cut.kept_bytes")).otherwise(_text_bytes()),
+        kept_bytes=F.when(touched, F.col("cut.kept_bytes")).otherwise(text_bytes()),
         kept_text=F.when(touched, F.col("cut.kept_text")).otherwise(F.col("text")),
     )
 
 
-def _text_bytes() -> Column:
-    return F.coalesce("text", F.lit("")).cast("binary")
-
-
 def _repeated_runs(keyed: KeyedDocuments, windows: Windows, max_bucket: int) -> DataFrame:
     """Runs of successive repeated windows: the document's key, the first ``start`` and how many ``windows``."""
     members, varied = F.col("members"), F.col("varied")
@@ -90,7 +96,7 @@ def _repeated_runs(keyed: KeyedDocuments, windows: Windows, max_bucket: int) ->
     # No offset can split a bucket of identical segments, so only the other buckets fetch their bytes.
     fields = F.struct("start", "windows", "lead", "bucket", "members")
     wanted = materialize(shared.where(varied).groupBy(*_KEY).agg(F.collect_list(fields).alias("wanted")))
-    sources = with_computed(keyed.join(wanted), source=_text_bytes()).select(*_KEY, "source", F.inline("wanted"))
+    sources = with_computed(keyed.join(wanted), source=text_bytes()).select(*_KEY, "source", F.inline("wanted"))
     content = F.substring("source", F.col("start") + 1, F.col("windows") + (windows.length - 1))
     filled = materialize(sources.withColumn("content", content).drop("source"))
 

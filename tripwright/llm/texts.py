@@ -77,9 +77,12 @@ class Texts:
         """Whether each byte belongs to a `byte_class`."""
         return np.frombuffer(self.raw.translate(members), bool)
 
-    def count(self, members: bytes, starts: np.ndarray | None = None) -> np.ndarray:
-        """How many bytes of a `byte_class` each text has, or how many lie from each start to the next."""
-        return np.add.reduceat(self.mask(members), self.bounds[:-1] if starts is None else starts, dtype=np.int32)
+    def count(self, members: bytes, spans: Spans | None = None) -> np.ndarray:
+        """How many bytes of a `byte_class` each text has, or each of some ranges that are not empty."""
+        if spans is None:
+            return np.add.reduceat(self.mask(members), self.bounds[:-1], dtype=np.int32)
+        edges = np.column_stack((spans.starts, spans.ends)).ravel()
+        return np.add.reduceat(self.mask(members), edges, dtype=np.int32)[::2]
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> Spans:
         """Ascending byte ranges, assigned to their texts."""
@@ -97,6 +100,11 @@ class Texts:
         n_words = np.diff(np.searchsorted(words.starts, ends), prepend=0)
         return self.spans(starts[n_words > 0], ends[n_words > 0]), n_words[n_words > 0]
 
+    def strings(self, spans: Spans) -> list[str]:
+        """The ranges as Python strings."""
+        ranges = zip(spans.starts.tolist(), spans.ends.tolist())
+        return [self.raw[start:end].decode(errors="replace") for start, end in ranges]
+
     def hashes(self, spans: Spans) -> np.ndarray:
         """A 64-bit hash of the bytes of each range, taken eight bytes at a time."""
         lanes = np.ndarray(len(self.raw) + 1, "<u8", self.raw + bytes(_LANE), strides=(1,))
