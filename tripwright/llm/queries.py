@@ -1,34 +1,27 @@
 """The corpus operators with their production parameters, each a function of ``(spark, data_dir)``.
 
-The folder holds ``documents`` (doc_id, text, ...), ``labels`` (doc_id, quality, toxic) and ``benchmark``
-(item_id, text) as ``<name>.parquet``.
+The folder holds the tables that `tripwright.llm.corpus.Corpus` describes.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.llm import jaccard, quality_rules, repeats, sharding
+from tripwright.llm import decontamination, jaccard, packing, quality_rules, repeats, sharding
+from tripwright.llm.corpus import QUALITY_THRESHOLD, TOXICITY_THRESHOLD, Corpus, is_held_out, training_vocabulary
+from tripwright.llm.frames import text_bytes
+from tripwright.llm.language_model import LanguageModel
+from tripwright.llm.licenses import fit_licenses
+from tripwright.llm.line_quality import fit_line_quality
+from tripwright.llm.toxicity import fit_toxicity
 from tripwright.sources.scratch import scratch_folder
 
 SHARDS = 40
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
-
-
-def _text_bytes() -> Column:
-    return F.coalesce("text", F.lit("")).cast("binary")
+RECORD_HEADER_BYTES = 16
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements, failed rules, and verdicts under the base and the current policy."""
-    ledger = quality_rules.Ledger.of(_documents(spark, data_dir)).store(scratch_folder(spark, "ledger"))
+    ledger = quality_rules.Ledger.of(Corpus(spark, data_dir).texts()).store(scratch_folder(spark, "ledger"))
     base_failed = (~ledger.keeps(quality_rules.BASE_POLICY)).alias("base_failed")
     measurements = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return ledger.verdicts().select("doc_id", *measurements, base_failed, "kept", "failure_bits", "policy")
@@ -36,30 +29,76 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size, checksum, shard and slot among 40 shards, and its shard once a 41st is added."""
-    record_header_bytes = 16
-    records = _documents(spark, data_dir).select(
-        "doc_id",
-        (F.octet_length(_text_bytes()).cast("bigint") + record_header_bytes).alias("size"),
-        F.crc32(_text_bytes()).alias("text_crc32"),
-    )
+    size = F.octet_length(text_bytes()).cast("bigint") + RECORD_HEADER_BYTES
+    described = "doc_id", size.alias("size"), F.crc32(text_bytes()).alias("text_crc32"), F.lit("key").alias("law")
+    records = Corpus(spark, data_dir).texts().select(*described)
+    placed = sharding.assign_shards(records, sharding.ShardTree.regular(SHARDS))
     grown = sharding.ShardTree.regular(SHARDS + 1).locate(F.col("doc_id").cast("bigint"))
-    return sharding.assign_shards(records, sharding.ShardTree.regular(SHARDS)).select(
-        *records.columns, F.lit("key").alias("law"), "shard", "slot", grown["shard"].alias("grown_shard"), "region", "rack"
+    return placed.select(*records.columns, "shard", "slot", grown["shard"].alias("grown_shard"), "region", "rack")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of nine tenths of the corpus, and under word counts alone."""
+    docs, held_out = Corpus(spark, data_dir).texts(), is_held_out(folds=10)
+    model = LanguageModel.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.lexicon.total_tokens).cast("bigint").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
     )
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: 85 percent agreement in shingles of four words, taken transitively."""
-    return jaccard.JaccardJoin(_documents(spark, data_dir), jaccard.Similarity(4, 85)).components()
+    similarity = jaccard.Similarity(shingle_words=4, percent=85)
+    return jaccard.JaccardJoin(Corpus(spark, data_dir).texts(), similarity).components()
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each tokenized document lies in the sequences of 2048 tokens, with a checksum of its ids."""
+    return packing.manifest(Corpus(spark, data_dir).texts(), training_vocabulary(), window=2048)
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word windows of benchmark items, and a digest of those items."""
+    corpus = Corpus(spark, data_dir)
+    marked = decontamination.find_contamination(corpus.texts(), corpus.benchmark(), window_words=10)
+    items_sha256 = F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256")
+    n_items = F.size("item_ids").cast("bigint").alias("n_items")
+    return marked.select("doc_id", "n_words", "n_hit", n_items, items_sha256, "contaminated")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learned from four fifths of the labels."""
+    corpus = Corpus(spark, data_dir)
+    model = fit_toxicity(corpus.texts(), corpus.training_labels("toxic"))
+    return _predictions(model.score(corpus.texts()), TOXICITY_THRESHOLD)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's share of good text, learned from four fifths of the labels."""
+    corpus = Corpus(spark, data_dir)
+    model = fit_line_quality(corpus.texts(), corpus.training_labels("quality"))
+    return _predictions(model.score(corpus.texts()), QUALITY_THRESHOLD)
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence families, with the paragraphs that declare them."""
+    docs = Corpus(spark, data_dir).texts()
+    return fit_licenses(docs).scan(docs).select("doc_id", "license", "licenses", "n_paragraphs", "findings")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to strings of 400 bytes that occur twice, and a digest of the rest."""
-    n_bytes = F.octet_length(_text_bytes()).cast("bigint")
-    return repeats.remove_repeats(_documents(spark, data_dir), min_bytes=400).select(
+    n_bytes = F.octet_length(text_bytes()).cast("bigint")
+    return repeats.remove_repeats(Corpus(spark, data_dir).texts(), min_bytes=400).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
