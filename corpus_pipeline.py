@@ -17,6 +17,9 @@ from tripwright.llm.line_quality import fit_line_quality
 from tripwright.session import build_session
 from tripwright.sources.scratch import materialize, scratch_scope
 
+# Fifty words of prose take more than this, and a line of boilerplate less.
+PASSAGE_BYTES = 256
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the line classifier rejects, among them those with a null or blank text."""
@@ -34,11 +37,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that occurs twice, and bring ``n_chars`` up to date.
+    """Cut out every passage of `PASSAGE_BYTES` that occurs twice, and bring ``n_chars`` up to date.
 
     A document that loses all its text goes. One that loses nothing, even a null text, stays as it is.
     """
-    cut = repeats.remove_repeats(set_aside(docs), min_bytes=400).withColumn("text", F.col("kept_text"))
+    cut = repeats.remove_repeats(set_aside(docs), min_bytes=PASSAGE_BYTES).withColumn("text", F.col("kept_text"))
     untouched = F.size("spans") == 0
     if "n_chars" in docs.columns:
         recounted = F.col("others").withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
