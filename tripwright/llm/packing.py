@@ -53,7 +53,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, window: int = 2048) -> D
                 }
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    return map_batches(texts, cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
+    return map_batches(texts, cut, "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint")
 
 
 def pack_pieces(pieces: DataFrame, window: int = 2048, depth: int = 3, classes: int = 256) -> DataFrame:
