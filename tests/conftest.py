@@ -34,7 +34,6 @@ def strained_spark(spark):
     session.conf.set(settings.HEAVY_ROWS, "2")
     session.conf.set(settings.PARALLELISM, "12")
     session.conf.set(settings.BROADCAST_BYTES, "0")
-    session.conf.set(settings.SINGLE_FILE_ROWS, "100")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     return session

@@ -17,6 +17,7 @@ HEADER = "_1,_2,_3,_4"
 NORTH = '"LINESTRING (10 50, 10 50.001, 10 50.002)",north,2023-11-05T23:00:05Z,222'
 SOUTH = '"LINESTRING (10 -50, 10 -50.0005)",south,2023-11-05T22:00:10Z,56'
 AROUND_NORTH = "POLYGON ((9 49, 11 49, 11 51, 9 51, 9 49))"
+FILTERS = [(trip_files.filter_by_length, 100), (trip_files.filter_by_polygon, AROUND_NORTH)]
 
 POINTS = [
     fix("south", 0, -50.0, 10.0),
@@ -102,7 +103,7 @@ def test_strict_jobs_fail_before_they_write(spark, point_files, trip_csv, tmp_pa
     assert not (tmp_path / "out").exists()
 
 
-def test_exports_beyond_the_file_limit_continue_in_order(strained_spark, tmp_path):
+def test_a_journey_that_is_numbered_in_slices_is_still_one_sorted_file(strained_spark, tmp_path):
     rows = [fix("long", second, 1.0, 1.0) for second in range(450, 0, -1)]
     rows += [fix("Short", 0, 1.0, 1.0), fix("short", 0, 1.0, 1.0)]
     feed = frame(strained_spark, "gps_points", rows)
@@ -113,13 +114,21 @@ def test_exports_beyond_the_file_limit_continue_in_order(strained_spark, tmp_pat
     journey_requests.export_requested(feed, frame(strained_spark, "journey_requests", asked), f"{tmp_path}/all")
 
     for folder in (tmp_path / "one", tmp_path / "all/journey=long"):
-        lines = [line for file in files_in(folder) for line in file[1:]]
+        ((_, *lines),) = files_in(folder)
         assert len(lines) == 450 and lines == sorted(lines)
-    assert len(files_in(tmp_path / "one")) == 5
     others = [files_in(folder) for folder in tmp_path.glob("all/journey=*") if folder.name != "journey=long"]
     assert [[len(lines) for lines in files] for files in others] == [[2], [2]]
 
 
+@pytest.mark.parametrize(("job", "parameter"), FILTERS)
+def test_only_the_caller_decides_on_several_files(strained_spark, tmp_path, job, parameter):
+    for number in range(4):
+        (tmp_path / f"{number}.csv").write_text("\n".join([HEADER] + [NORTH] * 200))
+    for single_file in (True, False):
+        assert job(strained_spark, f"{tmp_path}/*.csv", f"{tmp_path}/out", parameter, single_file=single_file) == JobReport(800, 0)
+        assert (len(files_in(tmp_path / "out")) == 1) == single_file
+
+
 def test_bad_parameters_are_reported_before_anything_is_read():
     with pytest.raises(UnreadablePolygon, match="not closed"):
         trip_files.make_trips_in_polygon(None, "in", "out", "POLYGON ((0 0, 1 0, 1 1, 0 1))")

@@ -21,16 +21,15 @@ def _filtered(rows: DataFrame, column: str, named: Lookup, how: str) -> DataFram
 def export_requested(feed: DataFrame, requests: DataFrame, output_path: str) -> DataFrame:
     """Write every journey that is asked for to one sorted CSV file in ``journey=<label>``.
 
-    Returns the exported lines. A journey longer than `settings.single_file_rows` continues in
-    further files, whose names follow its order. See `folders.folder_label` for the labels.
+    Returns the exported lines. They are numbered in parallel, but each file is written by one task.
+    See `folders.folder_label` for the labels.
     """
     spark = feed.sparkSession
     wanted = Lookup(journeys.requested_journeys(requests, "export"))
     lines = materialize(journeys.export_lines(_filtered(feed, "journeyId", wanted, "semi")))
-    file_no = F.floor((F.col("line_no") - 1) / settings.single_file_rows(spark))
     labelled = lines.withColumn("journey", folders.folder_label(F.col("journey_id")))
     # Most files are tiny and cost more to open than to fill, so the tasks are not merged by size.
-    spread = labelled.repartitionByRange(2 * settings.parallelism(spark), "journey", file_no)
+    spread = labelled.repartition(2 * settings.parallelism(spark), "journey")
     in_order = spread.sortWithinPartitions("journey", "line_no")
     csv_files.write_csv(in_order.select(*journeys.EXPORT_FIELDS, "journey"), output_path, partition_by=["journey"])
     return lines

@@ -108,13 +108,17 @@ def filter_by_length(
     threshold_m: str | int | None,
     *,
     input_header: bool = True,
+    single_file: bool = True,
     rejects: Rejects = Rejects(),
 ) -> JobReport:
-    """Copy the trip rows whose stored length is above the threshold to one CSV file with a header."""
+    """Copy the trip rows whose stored length is above the threshold to one CSV file with a header.
+
+    One task writes that file. Without ``single_file``, all tasks write a file each.
+    """
     threshold = archive.read_threshold(threshold_m)
     with _job(spark, input_path, output_path, rejects.path):
         rows = csv_files.open_trip_files(spark, input_path, input_header)
-        return _copy_passing(rows, archive.longer_than(threshold), output_path, rejects, header=True)
+        return _copy_passing(rows, archive.longer_than(threshold), output_path, rejects, True, single_file)
 
 
 def filter_by_polygon(
@@ -125,13 +129,17 @@ def filter_by_polygon(
     *,
     input_header: bool = True,
     header: bool = False,
+    single_file: bool = True,
     rejects: Rejects = Rejects(),
 ) -> JobReport:
-    """Copy the trip rows whose line meets a polygon to one CSV file, by default without a header."""
+    """Copy the trip rows whose line meets a polygon to one CSV file, by default without a header.
+
+    One task writes that file. Without ``single_file``, all tasks write a file each.
+    """
     area = Polygon(polygon)
     with _job(spark, input_path, output_path, rejects.path):
         rows = csv_files.open_trip_files(spark, input_path, input_header)
-        return _copy_passing(rows, archive.line_meets(area), output_path, rejects, header)
+        return _copy_passing(rows, archive.line_meets(area), output_path, rejects, header, single_file)
 
 
 def export_journey(
@@ -156,7 +164,7 @@ def write_journey(
     own_rows = feed.where(F.col("journeyId") == F.lit(journey_id))
     with rejects.taking(own_rows.where(~journeys.is_exportable())) as unusable:
         lines, (count,) = materialize_measured(journeys.export_lines(own_rows, by_instant), F.count("*"))
-        in_order = csv_files.as_single_file(lines, count, order="line_no")
+        in_order = csv_files.as_single_file(lines, order="line_no")
         csv_files.write_csv(in_order.select(*journeys.EXPORT_FIELDS), output_path)
     return lines, JobReport(count, unusable.result())
 
@@ -180,12 +188,14 @@ def _write_trips(
     return JobReport(written.get["rows"], unusable.result())
 
 
-def _copy_passing(rows: DataFrame, test: Column, output_path: str, rejects: Rejects, header: bool) -> JobReport:
-    """Write the rows that pass a test to one file; those that it cannot judge are set aside."""
+def _copy_passing(
+    rows: DataFrame, test: Column, output_path: str, rejects: Rejects, header: bool, single_file: bool
+) -> JobReport:
+    """Write the rows that pass a test; those that it cannot judge are set aside."""
     passes = F.col("passes")
     not_failing = with_computed(rows, passes=test).where(passes | passes.isNull())
     judged, (kept, unusable) = materialize_measured(not_failing, F.count(passes), F.count_if(passes.isNull()))
     passing, unjudged = (judged.where(condition).drop("passes") for condition in (passes, passes.isNull()))
     with rejects.taking(unjudged, unusable):
-        csv_files.write_csv(csv_files.as_single_file(passing, kept), output_path, header)
+        csv_files.write_csv(csv_files.as_single_file(passing) if single_file else passing, output_path, header)
     return JobReport(kept, unusable)

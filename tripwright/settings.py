@@ -1,6 +1,6 @@
 """Tuning values, read from the Spark session under ``spark.tripwright.*``.
 
-None of them changes which rows a job returns, only how the work and the files are divided.
+None of them changes what a job returns or writes, only how the work is divided.
 """
 
 import threading
@@ -12,7 +12,6 @@ from pyspark.sql import SparkSession
 PARALLELISM = "spark.tripwright.parallelism"
 HEAVY_ROWS = "spark.tripwright.heavyRows"
 BROADCAST_BYTES = "spark.tripwright.broadcastBytes"
-SINGLE_FILE_ROWS = "spark.tripwright.singleFileRows"
 CHANGES_PER_SNAPSHOT = "spark.tripwright.changesPerSnapshot"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -40,11 +39,6 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return _number(spark, BROADCAST_BYTES, 64 * 1024 * 1024)
 
 
-def single_file_rows(spark: SparkSession) -> int:
-    """The most rows that a one-file export puts into its file before it starts another."""
-    return _number(spark, SINGLE_FILE_ROWS, 20_000_000)
-
-
 def changes_per_snapshot(spark: SparkSession) -> int:
     """After how many versions a keyed table is stored whole again, which makes reading it cheaper."""
     return _number(spark, CHANGES_PER_SNAPSHOT, 16)

@@ -3,14 +3,12 @@
 Text survives a round trip unchanged: padding stays, and an empty field stays apart from a null.
 """
 
-import math
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright import settings
 from tripwright.functions.expressions import matches_fully
 from tripwright.sources.folders import replacing
 
@@ -67,14 +65,10 @@ def write_csv(rows: DataFrame, path: str, header: bool = True, partition_by: Seq
     replacing(numbered, *partition_by).options(header=header, **_WRITE_OPTIONS).csv(path)
 
 
-def as_single_file(rows: DataFrame, count: int, order: str | None = None) -> DataFrame:
-    """Gather ``count`` rows into one partition, sorted by ``order``, so that they become one file.
+def as_single_file(rows: DataFrame, order: str | None = None) -> DataFrame:
+    """Gather rows into one partition, sorted by ``order``, so that they become one file.
 
-    One task writes a file, so more rows than `settings.single_file_rows` are spread over as few
-    files as that allows, whose names follow the order.
+    Everything before this shuffle stays parallel; only the write after it is a single task.
     """
-    files = math.ceil(count / settings.single_file_rows(rows.sparkSession))
-    if order is None:
-        return rows.repartition(max(files, 1))
-    gathered = rows.repartitionByRange(files, order) if files > 1 else rows.repartition(1)
-    return gathered.sortWithinPartitions(order)
+    gathered = rows.repartition(1)
+    return gathered.sortWithinPartitions(order) if order else gathered
