@@ -7,11 +7,12 @@ import pytest
 from tests.builders import fix, frame, instant, write_file
 from tests.comparing import assert_same_rows
 from tripwright import cli
-from tripwright.functions.polygon import UnreadablePolygon
+from tripwright.functions.polygon import Polygon, UnreadablePolygon
 from tripwright.jobs import archive, journey_requests, requests, trip_files, zones
 from tripwright.jobs.trip_files import JobReport, Rejects, UnusableRows
 from tripwright.operators.archive import UnreadableThreshold
 from tripwright.sources import csv_files
+from tripwright.streaming.ingest import TripFilter
 
 HEADER = "_1,_2,_3,_4"
 NORTH = '"LINESTRING (10 50, 10 50.001, 10 50.002)",north,2023-11-05T23:00:05Z,222'
@@ -81,6 +82,24 @@ def test_the_polygon_filter_writes_one_file_without_a_header(spark, trip_csv, tm
     assert_same_rows(spark.read.parquet(f"{tmp_path}/bad"), [("broken", "j", "never", "n/a")])
 
 
+@pytest.mark.parametrize(
+    "layout",
+    ['{}\n{}\n"LINESTRING (1 1, 2\n{}\n{}\n', "{}\n{}\n{}\r\n{}\r\n", "{}\r\n{}\r\n{}\n{}"],
+    ids=["cut-off line", "LF then CRLF", "CRLF then LF"],
+)
+def test_a_damaged_file_loses_no_valid_row(spark, tmp_path, layout):
+    (tmp_path / "in").mkdir()
+    text = layout.format(HEADER, *(NORTH.replace("north", journey) for journey in "abc"))
+    (tmp_path / "in/trips.csv").write_bytes(text.encode())
+    for job, parameter in FILTERS:
+        assert job(spark, f"{tmp_path}/in", f"{tmp_path}/out", parameter) == JobReport(3, layout.count("LINESTRING"))
+
+    stream = TripFilter(spark, f"{tmp_path}/stream", Polygon(AROUND_NORTH))
+    stream.catch_up(csv_files.stream_trip_files(spark, f"{tmp_path}/in"))
+    for trips in (stream.result(), archive.parse_trip_files(spark, f"{tmp_path}/in", f"{tmp_path}/quarantine")):
+        assert_same_rows(trips.select("journey_id", "distance"), [(journey, "222") for journey in "abc"])
+
+
 def test_an_export_is_one_file_in_the_order_of_the_timestamp_text(spark, point_files, tmp_path):
     assert trip_files.export_journey(spark, point_files, f"{tmp_path}/out", "north") == JobReport(2, 1)
     later_instant = "2023-11-05T22:00:05.250-0100,north,50.002,10.0,30.0"

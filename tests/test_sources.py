@@ -20,21 +20,21 @@ SCHEMA = "key string, value int"
 @pytest.mark.parametrize("header", [True, False])
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path, header):
     texts = [None, "", *("".join(letters) for size in (1, 2, 3) for letters in product('a ,"\\\n\r\t#é', repeat=size))]
-    texts += ["\0", "\0a", "a\0b", "\x1a", "\x85", "\u2028", "null", "\\N"]
+    texts += ["\0", "\0a", "a\0b", "\x1a", "\x85", "\u2028", "null", "\\N", "\\n", "␛", "␛n", "␛e\n", "␛\r␛␛r"]
     rows = [row for text in texts for row in ((text, "a", text, None), ("", text, "b", text))]
     csv_files.write_csv(frame(spark, "trip_archive", rows).repartition(5), str(tmp_path), header)
     assert_same_rows(csv_files.read_trip_files(spark, str(tmp_path), header), rows)
 
 
-@pytest.mark.parametrize(("odd_text", "is_split"), [('say "hi", \\', True), ('a\\"\nb', False), ("a\rb", False)])
-def test_a_large_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path, odd_text, is_split):
+@pytest.mark.parametrize("odd_text", ['say "hi", \\', 'a\\"\nb', "a\rb"])
+def test_a_large_file_is_split_whatever_its_fields_hold(spark, tmp_path, odd_text):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     rows = [("LINESTRING (0 0, 1 1)", f"j{number}", "", None) for number in range(300)] + [(odd_text,) * 4]
     csv_files.write_csv(frame(session, "trip_archive", rows).repartition(1), str(tmp_path))
-    opened = csv_files.open_trip_files(session, str(tmp_path), large_bytes=1000)
+    opened = csv_files.read_trip_files(session, str(tmp_path))
     assert_same_rows(opened, rows)
-    assert (opened.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+    assert opened.select(F.spark_partition_id()).distinct().count() > 1
 
 
 def test_trip_files_of_other_writers_are_read(spark, tmp_path):
@@ -42,8 +42,7 @@ def test_trip_files_of_other_writers_are_read(spark, tmp_path):
     (tmp_path / "b.csv").write_text("_1,_2,_3,_4\n")
     (tmp_path / "c.csv").write_text('_1,_2,_3,_4\n,"",,7\n')
     expected = [("LINESTRING (0 0, 1 1)", "j", "2023-10-05T07:08:09Z", "157"), (None, "", None, "7")]
-    for line_breaks in (True, False):
-        assert_same_rows(csv_files.read_trip_files(spark, f"{tmp_path}/*.csv", line_breaks=line_breaks), expected)
+    assert_same_rows(csv_files.read_trip_files(spark, f"{tmp_path}/*.csv"), expected)
 
 
 @pytest.fixture

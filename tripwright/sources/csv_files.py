@@ -1,15 +1,19 @@
 """Trip files and journey exports as CSV, with columns headed ``_1``, ``_2`` and so on.
 
-Text survives a round trip unchanged: padding stays, and an empty field stays apart from a null.
+Every line is one row, whatever its line ending. Files of any size are therefore split among tasks,
+and a line that was cut off inside its quotes spoils no other.
+
+Text survives a round trip unchanged: padding stays, and an empty field stays apart from a null. A
+line break inside a field is written as one of the `_ESCAPES` and restored on reading.
 """
 
 import uuid
 from collections.abc import Sequence
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.functions.expressions import matches_fully
 from tripwright.sources.folders import replacing
 
 TRIP_FIELDS = ("wkt", "journey_id", "end_time", "distance")
@@ -23,45 +27,53 @@ _WRITE_OPTIONS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace":
 # With a null marker that no field holds, only a bare empty field is null and a quoted one is empty.
 _READ_OPTIONS = {"nullValue": uuid.uuid4().hex}
 
-_LINE_WITH_QUOTES_CLOSED = r'(?s)(?:[^"]++|"(?:[^"\\]++|\\.)*+")*+'
+# Unlike a backslash, this sign means nothing in the files of other writers.
+_ESCAPE = "\N{SYMBOL FOR ESCAPE}"
+_ESCAPES = ((_ESCAPE, f"{_ESCAPE}e"), ("\n", f"{_ESCAPE}n"), ("\r", f"{_ESCAPE}r"))
+
+
+def _replaced(name: str, pairs: Sequence[tuple[str, str]], is_affected: Column) -> Column:
+    text = reduce(lambda so_far, pair: F.replace(so_far, *map(F.lit, pair)), pairs, F.col(name))
+    return F.when(is_affected, text).otherwise(F.col(name))
+
+
+@cache
+def _escaped(name: str) -> Column:
+    return _replaced(name, _ESCAPES, F.col(name).rlike(f"[{_ESCAPE}\n\r]"))
+
 
+@cache
+def _restored(name: str) -> Column:
+    return _replaced(name, [pair[::-1] for pair in reversed(_ESCAPES)], F.col(name).contains(_ESCAPE))
 
-def read_trip_files(
-    spark: SparkSession, path: str, header: bool = True, line_breaks: bool = True, partitions: str = ""
-) -> DataFrame:
+
+def _as_trip_fields(lines: DataFrame) -> DataFrame:
+    fields = (_restored(heading).alias(name) for heading, name in _FIELD_OF_HEADING.items())
+    return lines.select(*fields, *lines.columns[len(TRIP_FIELDS) :])
+
+
+def read_trip_files(spark: SparkSession, path: str, header: bool = True, partitions: str = "") -> DataFrame:
     """Read trip CSV files by path or glob as the text columns `TRIP_FIELDS`.
 
-    ``line_breaks`` allows them inside quoted fields, at the price of one task per file; see
-    `open_trip_files`. ``partitions`` declares the columns in folder names, like ``"dt date"``.
+    ``partitions`` declares the columns in folder names, like ``"dt date"``.
     """
     schema = f"{_FILE_SCHEMA}, {partitions}" if partitions else _FILE_SCHEMA
-    reader = spark.read.schema(schema).options(header=header, multiLine=line_breaks, **_READ_OPTIONS)
-    if line_breaks and not header:
-        # Spark takes a file's first line break for its line ending, and here that may be inside a field.
-        reader = reader.option("lineSep", _WRITE_OPTIONS["lineSep"])
-    return reader.csv(path).withColumnsRenamed(_FIELD_OF_HEADING)
-
-
-def open_trip_files(spark: SparkSession, path: str, header: bool = True, large_bytes: int = 16 << 20) -> DataFrame:
-    """`read_trip_files` such that large files are split among tasks, after checking that this is safe."""
-    lines = spark.read.text(path)
-    has_large_file = not lines.where(F.col("_metadata.file_size") > large_bytes).isEmpty()
-    split = has_large_file and lines.where(~matches_fully(F.col("value"), _LINE_WITH_QUOTES_CLOSED)).count() == 0
-    return read_trip_files(spark, path, header, line_breaks=not split)
+    return _as_trip_fields(spark.read.schema(schema).options(header=header, **_READ_OPTIONS).csv(path))
 
 
 def stream_trip_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Read trip CSV files with a header as a stream, in the order in which they arrive."""
-    reader = spark.readStream.schema(_FILE_SCHEMA).options(header=True, multiLine=True, **_READ_OPTIONS)
+    reader = spark.readStream.schema(_FILE_SCHEMA).options(header=True, **_READ_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.csv(path).withColumnsRenamed(_FIELD_OF_HEADING)
+    return _as_trip_fields(reader.csv(path))
 
 
 def write_csv(rows: DataFrame, path: str, header: bool = True, partition_by: Sequence[str] = ()) -> None:
     """Replace a folder with the rows as CSV, one file per task and partition folder."""
-    fields = [name for name in rows.columns if name not in partition_by]
-    numbered = rows.withColumnsRenamed({name: f"_{place}" for place, name in enumerate(fields, 1)})
+    kinds = [(name, kind) for name, kind in rows.dtypes if name not in partition_by]
+    fields = [_escaped(name) if kind == "string" else F.col(name) for name, kind in kinds]
+    numbered = rows.select(*(field.alias(f"_{place}") for place, field in enumerate(fields, 1)), *partition_by)
     replacing(numbered, *partition_by).options(header=header, **_WRITE_OPTIONS).csv(path)
 
 
