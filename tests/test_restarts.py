@@ -9,7 +9,7 @@ from random import Random
 import pytest
 
 from tests.awkward import STUDY_AREA, ZONES, drive
-from tests.brute_force.data import Data, as_points, grouped, trip_rows
+from tests.brute_force.data import Data, as_points, grouped, trip_rows, utc_text
 from tests.builders import START_S, correction, fix, frame, write_file, write_folder
 from tests.comparing import assert_same_rows
 from tests.exact import check_exact
@@ -182,6 +182,54 @@ def test_a_late_point_reopens_only_the_trips_beside_it(spark, tmp_path):
     assert_same_rows(store.read(), trip_rows(as_points(daily + late)))
 
 
+@contextmanager
+def only_readable(folder, days):
+    """Makes the stored files of all other days unreadable for the length of a block."""
+    spared = {f"day={START_S // 86400 + day}" for day in days}
+    contents = {path: path.read_bytes() for path in folder.glob("**/day=*/*.parquet") if path.parent.name not in spared}
+    assert len(contents) > 10
+    for path in contents:
+        path.write_bytes(b"spoiled for the test")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
+def test_a_small_batch_leaves_unrelated_days_unread(strained_spark, tmp_path):
+    random = Random(5)
+    history = [row for day in range(20) for row in drive(random, "shuttle", 12, day * 86400 - 40_000)]
+    late = list(drive(random, "shuttle", 5, 10 * 86400 - 39_990))
+    archived = [
+        ("LINESTRING (-1 -1, 1 1)", f"j{number}", utc_text(START_S + day * 86400), "500")
+        for number, day in enumerate([*range(20), 10])
+    ]
+    folder = write_folder(tmp_path / "data", gps_points=history + late, zones=ZONES, trip_archive=archived)
+
+    def check(name):
+        job = STREAMS[name](Inputs(strained_spark, folder), f"{tmp_path}/{name}")
+        table, *batches = ("trip_archive", archived[:20], archived[10::10]) if "filter" in name else ("gps_points", history, late)
+        job.apply(frame(strained_spark, table, batches[0]), 0)
+        with only_readable(tmp_path / name, days=range(8, 13)):
+            job.apply(frame(strained_spark, table, batches[1]), 1)
+        check_exact(name, job.result(), Data(folder))
+
+    with side_jobs(strained_spark, at_once=4) as start:
+        for name in ("stream_make_trips", "stream_zone_crossings", "stream_reporting_sessions", "stream_trip_filter"):
+            start(check, name)
+
+
+def test_what_began_many_days_ago_is_still_continued(spark, tmp_path):
+    others = [fix(f"j{day}", day * 86400 + step, step / 1000, 10.0) for day in range(9) for step in range(2)]
+    parked = [fix("parked", -1, 1.0, 1.0), *(fix("parked", second, 1.001, 1.0) for second in range(0, 8 * 86400, 288))]
+    leaving = [fix("parked", 8 * 86400, 1.002, 1.0)]
+    folder = write_folder(tmp_path / "data", gps_points=others + parked + leaving)
+    for name in ("stream_make_trips", "stream_reporting_sessions"):
+        job = STREAMS[name](Inputs(spark, folder), f"{tmp_path}/{name}")
+        for version, rows in enumerate([others + parked, leaving]):
+            job.apply(frame(spark, "gps_points", rows), version)
+        check_exact(name, job.result(), Data(folder))
+
+
 def test_live_trips_are_current_after_every_batch_in_any_order(spark, tmp_path):
     def north(second, steps):
         return fix("j", second, 50 + steps / 1000, 10.0)
@@ -209,7 +257,7 @@ def test_side_outputs_hold_what_the_streams_leave_out(spark, inputs, tmp_path):
     traffic = ZoneTraffic(spark, f"{tmp_path}/traffic", inputs.zone_index())
     ingest.catch_up(stream_feed(spark, f"{tmp_path}/arrivals", files_per_batch=1))
     assert ingest.result().count() == 2
-    assert {path.name for path in tmp_path.glob("ingest/points/*/capture_date=*")} == {"capture_date=2023-11-05"}
+    assert {path.name for path in tmp_path.glob("ingest/points/*/day=*")} == {f"day={START_S // 86400}"}
     assert_same_rows(ingest.quarantine.read().select("reason"), [("no_journey",)] * 2)
     traffic.catch_up(stream_feed(spark, f"{tmp_path}/arrivals"))
     assert_same_rows(traffic.too_late.read().select("journey_id"), [("late",)] * 2)

@@ -84,6 +84,25 @@ def test_a_snapshot_ends_the_need_for_older_versions(spark, table, tmp_path):
     assert not any("version=0" in path or "version=1" in path for path in table.read().inputFiles())
 
 
+def test_a_snapshot_rewrites_only_the_days_that_changed(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(settings.CHANGES_PER_SNAPSHOT, "1")
+    table = KeyedTable(session, str(tmp_path), SCHEMA, ["key"], day=F.ascii("key"))
+    table.load(literal_rows(session, [("a", 1), ("b", 2), ("c", 3)], SCHEMA))
+    table.replace(1, literal_rows(session, [("a", 5)], SCHEMA), cleared=literal_rows(session, [("b", 0)], SCHEMA))
+    assert sorted(path.name for path in tmp_path.glob("snapshots/version=1/day=*")) == ["day=97", "day=98"]
+    assert_same_rows(table.read(), [("a", 5), ("c", 3)])
+    assert_same_rows(table.read(days=[98, 99]), [("c", 3)])
+
+
+def test_reading_a_table_writes_nothing(spark, table):
+    table.replace(1, literal_rows(spark, [("a", 5)], SCHEMA))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    assert table.read().count() == 3
+    assert set(shared.iterdir()) == before
+
+
 def test_a_scope_removes_its_own_tables_and_no_others(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     kept = scratch.materialize(spark.range(3))

@@ -54,9 +54,14 @@ def floor_to(second: Column, step: int) -> Column:
     return second - F.pmod(second, F.lit(step))
 
 
+def utc_day(second: Column) -> Column:
+    """The number of the UTC day of an epoch second, counted from 1970."""
+    return F.floor(second / DAY_S).cast("int")
+
+
 def utc_date(second: Column) -> Column:
     """The UTC date of an epoch second."""
-    return F.date_from_unix_date(F.floor(second / DAY_S).cast("int"))
+    return F.date_from_unix_date(utc_day(second))
 
 
 def is_weekend(day: Column) -> Column:

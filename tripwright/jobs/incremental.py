@@ -1,19 +1,20 @@
 """Keeping a trip table equal to a full cut while points arrive in deliveries, however late."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.functions.expressions import named
-from tripwright.functions.timestamps import utc_date
+from tripwright.functions.timestamps import utc_day
 from tripwright.operators import points, trips
 from tripwright.operators.points import POINT_SCHEMA
 from tripwright.operators.trips import JOURNEY_ORDER, TRIP_ROW, TRIP_ROW_SCHEMA, GapLimits
 from tripwright.plans.lookup import Lookup
 from tripwright.sources.feed import delivery_days
 from tripwright.sources.scratch import scratch_scope
-from tripwright.sources.versioned import VERSION, AppendTable, KeyedTable
+from tripwright.sources.versioned import DAY, VERSION, AppendTable, KeyedTable, Pieces
 
 _JOURNEY = ["journey_id"]
 
@@ -51,37 +52,68 @@ def _unless(condition: Column) -> Column:
     return ~condition.eqNullSafe(True)
 
 
+@dataclass(frozen=True)
+class Arrivals:
+    """The ``first_s`` and ``last_s`` of a delivery's points for each journey and day, and those ``days``."""
+
+    spans: Lookup
+    days: set[int]
+
+    def stretches(self, known: DataFrame, second: Column, low: Column, high: Column) -> Lookup:
+        """`reopened_stretches` from the ``low`` of the last known row before each span to the ``high`` of the next."""
+        around = self.spans.join(known, _JOURNEY).unionByName(self.spans.table, allowMissingColumns=True)
+        return reopened_stretches(
+            around.groupBy(*_JOURNEY, "first_s").agg(
+                F.max(F.when(second < F.col("first_s"), low)).alias("low"),
+                F.min(F.when(second > F.col("last_s"), high)).alias("high"),
+            )
+        )
+
+
 class PointHistory:
-    """All points received so far, and ``spans``: which seconds of each journey and day a delivery holds.
+    """All points received so far, filed by delivery and capture day, and their catalogue ``spans``.
 
-    With that catalogue a delivery rereads only the earlier ones that its own stretches reach into.
+    The catalogue says which seconds of each journey and day a delivery holds. It is all that a batch
+    scans of the history; of the points it reads only the pieces that its own stretches reach into.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str = POINT_SCHEMA):
-        self._points = AppendTable(spark, f"{path}/points", schema)
+        self._points = AppendTable(spark, f"{path}/points", schema, by_day=True)
         self.spans = AppendTable(spark, f"{path}/spans", "journey_id string, first_s bigint, last_s bigint")
 
-    def append(self, version: int, new_points: DataFrame) -> DataFrame:
+    def append(self, version: int, new_points: DataFrame) -> Arrivals:
         """Store a delivery and return its spans."""
-        self._points.append(version, new_points)
-        days = self._points.read_version(version).groupBy(*_JOURNEY, utc_date(F.col("epoch_s")))
+        self._points.append(version, new_points.withColumn(DAY, utc_day(F.col("epoch_s"))))
+        days = self._points.read_versions([version]).groupBy(*_JOURNEY, DAY)
         self.spans.append(version, days.agg(F.min("epoch_s").alias("first_s"), F.max("epoch_s").alias("last_s")))
-        return self.spans.read_version(version)
+        spans = Lookup(self.spans.read_version(version), F.collect_set(utc_day(F.col("first_s"))))
+        return Arrivals(spans, set(spans.facts[0]))
 
-    def within(self, version: int, stretches: Lookup) -> DataFrame:
-        """The points up to a delivery that share a second with a stretch, each joined to that stretch."""
+    def reached_by(self, version: int, stretches: Lookup) -> Pieces:
+        """The days of the deliveries up to one that share a second with a stretch."""
         spans = stretches.join(self.spans.read_versions(self.spans.versions(version)), _JOURNEY)
-        needed = spans.where(overlaps_stretch("first_s", "last_s")).agg(F.collect_set(VERSION)).first()[0]
-        candidates = stretches.join(self._points.read_versions(needed).drop(VERSION), _JOURNEY)
+        deliveries = spans.where(overlaps_stretch("first_s", "last_s")).groupBy(VERSION)
+        return dict(deliveries.agg(F.collect_set(utc_day(F.col("first_s")))).collect())
+
+    def within(self, pieces: Pieces, stretches: Lookup) -> DataFrame:
+        """The points of some pieces that share a second with a stretch, each joined to that stretch."""
+        candidates = stretches.join(self._points.read_pieces(pieces).drop(VERSION, DAY), _JOURNEY)
         return candidates.where(overlaps_stretch("epoch_s", "epoch_s"))
 
 
+def _nearest_days(centres: set[int], others: set[int], count: int) -> set[int]:
+    """The centres, and on either side of each the nearest ``count`` of the other days."""
+    ordered = sorted(centres | others)
+    places = (place for place, day in enumerate(ordered) if day in centres)
+    return {day for place in places for day in ordered[max(0, place - count) : place + count + 1]}
+
+
 class TripStore:
-    """The trips of all points absorbed so far.
+    """The trips of all points absorbed so far, filed by the day on which they start.
 
     A new point can change the trip that began before it and the one that begins after it, but
-    nothing beyond those two. Only that stretch is cut again, so the cost of a late point does not
-    grow with the age of its journey.
+    nothing beyond those two. Only that stretch is cut again and only the days around it are read,
+    so the cost of a late point does not grow with the age of its journey or of the table.
     """
 
     def __init__(self, spark: SparkSession, path: str, limits: GapLimits = GapLimits()):
@@ -90,7 +122,8 @@ class TripStore:
         self._history = PointHistory(spark, f"{path}/history")
         sort_key = "struct<epoch_s: bigint, data_point_id: string, lat: double, lon: double>"
         schema = f"first_point {sort_key}, last_point {sort_key}, {TRIP_ROW_SCHEMA}"
-        self.table = KeyedTable(spark, f"{path}/trips", schema, ["journey_id", "first_point"])
+        start_day = utc_day(F.col("first_point.epoch_s"))
+        self.table = KeyedTable(spark, f"{path}/trips", schema, ["journey_id", "first_point"], start_day, unique=True)
 
     def absorb(self, version: int, new_points: DataFrame) -> None:
         """Take in a delivery of valid points. Versions must ascend; repeating one changes nothing."""
@@ -98,22 +131,30 @@ class TripStore:
             return
         self.table.require_next(version)
         with scratch_scope(self._spark):
-            arrivals = self._history.append(version, new_points)
-            stored = self.table.read(version - 1).select(*self.table.keys, "last_point")
-            around = stored.join(arrivals, _JOURNEY).unionByName(arrivals, allowMissingColumns=True)
-            start_s = F.col("first_point.epoch_s")
-            stretches = reopened_stretches(
-                around.groupBy(*_JOURNEY, "first_s").agg(
-                    F.max(F.when(start_s < F.col("first_s"), F.col("first_point"))).alias("low"),
-                    F.min(F.when(start_s > F.col("last_s"), F.col("last_point"))).alias("high"),
-                )
-            )
-
-            affected = self._history.within(version, stretches).where(_within_stretch(F.struct(*JOURNEY_ORDER)))
+            stored, stretches, pieces = self._reopen(version, self._history.append(version, new_points))
+            affected = self._history.within(pieces, stretches).where(_within_stretch(F.struct(*JOURNEY_ORDER)))
             fresh = trips.cut_trips(affected, self._limits, by=["stretch"])
             stale = stretches.join(stored, _JOURNEY).where(_within_stretch(F.col("first_point")))
             self.table.replace(version, trips.as_trip_rows(fresh, "first_point", "last_point"), cleared=stale)
 
+    def _reopen(self, version: int, arrivals: Arrivals) -> tuple[DataFrame, Lookup, Pieces]:
+        """The stored trips around the arrivals, the stretches between them, and where their points lie.
+
+        The neighbouring trips are nearly always on the same or the next stored day. A journey that
+        has none there leaves its stretch open, and the search widens over the days which that reaches.
+        """
+        first, last = F.col("first_point"), F.col("last_point")
+        occupied = self.table.days(version - 1)
+        days, unread, count = set(), occupied, 1
+        while True:
+            days |= _nearest_days(arrivals.days, unread, count)
+            stored = self.table.read(version - 1, days).select(*_JOURNEY, first, last)
+            stretches = arrivals.stretches(stored, first["epoch_s"], first, last)
+            pieces = self._history.reached_by(version, stretches)
+            unread, count = occupied & set().union(*pieces.values()) - days, 4 * count
+            if not unread:
+                return stored, stretches, pieces
+
     def read(self) -> DataFrame:
         """The current trip rows."""
         return self.table.read().select(*TRIP_ROW)

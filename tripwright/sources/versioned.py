@@ -2,34 +2,43 @@
 
 A version is a folder ``version=N``. It counts once a marker has been put into it, and is never
 touched afterwards. Readers therefore see all of a version or none of it.
+
+A table that is filed by day has folders ``day=N`` inside each version, N counting from 1970. A job
+then reads only the days that its batch concerns, however long the table's history is.
 """
 
+import operator
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripwright import settings
 from tripwright.functions.expressions import literal_rows
-from tripwright.plans.lookup import Lookup
+from tripwright.plans.lookup import salted_join
 from tripwright.sources import folders
 
 VERSION = "version"
+DAY = "day"
 
 _CLEARED = "cleared"
 
+Pieces = Mapping[int, Collection[int | None]]
+"""Some days of some versions. In a table that is not filed by day, None stands for a whole version."""
+
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table to which every version adds rows."""
+    """A table to which every version adds rows. If ``by_day``, appended rows need the column `DAY`."""
 
     spark: SparkSession
     path: str
     schema: str
-    partition_by: tuple[str, ...] = ()
+    by_day: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -49,44 +58,71 @@ class AppendTable:
         found = sorted(int(re.search(r"=(-?\d+)/[^/]+$", marker)[1]) for marker in markers)
         return [version for version in found if up_to is None or version <= up_to]
 
+    def days(self, version: int) -> set[int | None]:
+        """The days for which a version has rows; see `Pieces`."""
+        if not self.by_day:
+            return {None}
+        return {int(path.rpartition("=")[2]) for path in folders.glob(self.spark, f"{self._folder(version)}/{DAY}=*")}
+
     def append(self, version: int, rows: DataFrame) -> None:
         """Add a version, unless it is there already. The remains of a stopped attempt are replaced."""
         if not self.has(version):
-            folders.write_table(rows.select(*self.columns), self._folder(version), *self.partition_by)
+            partition_by = [DAY] if self.by_day else []
+            folders.write_table(rows.select(*self.columns, *partition_by), self._folder(version), *partition_by)
             folders.mark_finished(self.spark, self._folder(version))
 
-    def read_versions(self, versions: Sequence[int]) -> DataFrame:
-        """The rows of some complete versions, each with its `VERSION`."""
-        schema = f"{self.schema}, {VERSION} bigint"
+    def read_versions(self, versions: Collection[int]) -> DataFrame:
+        """The rows of some complete versions, each with its `VERSION` and, if filed so, its `DAY`."""
+        schema = f"{self.schema}, {VERSION} bigint" + f", {DAY} int" * self.by_day
         if not versions:
             return literal_rows(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, versions)).select(*self.columns, VERSION)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, versions))
+
+    def read_pieces(self, pieces: Pieces) -> DataFrame:
+        """Like `read_versions`, but no file outside the pieces is opened."""
+        wanted = {version: days for version, days in pieces.items() if days}
+        if not (wanted and self.by_day):
+            return self.read_versions(wanted)
+        choices = ((F.col(VERSION) == version) & F.col(DAY).isin(*days) for version, days in wanted.items())
+        return self.read_versions(wanted).where(reduce(operator.or_, choices))
 
     def read_version(self, version: int) -> DataFrame:
         """The rows that one complete version added."""
-        return self.read_versions([version]).drop(VERSION)
+        return self.read_versions([version]).drop(VERSION, DAY)
 
-    def read(self, up_to: int | None = None) -> DataFrame:
-        """The rows of all complete versions, or of those up to and including one."""
-        return self.read_versions(self.versions(up_to)).drop(VERSION)
+    def read(self, up_to: int | None = None, days: Collection[int] | None = None) -> DataFrame:
+        """The rows of all complete versions or of those up to and including one, on all or some days."""
+        rows = self.read_versions(self.versions(up_to))
+        return (rows if days is None else rows.where(F.col(DAY).isin(list(days)))).drop(VERSION, DAY)
 
 
 class KeyedTable:
     """A table in which every version replaces all rows of some keys, which must not be null.
 
-    A version stores only the keys that it changes. Now and then the whole state is stored as a
-    snapshot, after which the older folders serve only to read the past and may be expired.
+    A version stores only the keys that it changes. Now and then the changes are folded into a
+    snapshot. With ``day``, an expression over the keys, the table is filed by day and a snapshot
+    rewrites only the days that have changed. Unless keys are ``unique``, heavy ones are salted in joins.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        self.keys = list(keys)
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
-        self._changes = AppendTable(spark, f"{path}/changes", f"{schema}, {_CLEARED} boolean")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        day: Column | None = None,
+        unique: bool = False,
+    ):
+        self.keys, self._day, self._unique = list(keys), day, unique
+        self._columns = StructType.fromDDL(schema).names
+        self._snapshots, self._changes = (
+            AppendTable(spark, f"{path}/{name}", f"{schema}, {_CLEARED} boolean", by_day=day is not None)
+            for name in ("snapshots", "changes")
+        )
 
     def load(self, rows: DataFrame) -> None:
         """Store the first content as version 0, unless that has been done."""
-        self._snapshots.append(0, rows)
+        self._snapshots.append(0, self._filed(rows, cleared=False))
 
     def is_loaded(self) -> bool:
         """Whether `load` has completed."""
@@ -110,39 +146,57 @@ class KeyedTable:
         if self.has(version):
             return
         self.require_next(version)
-        changes = rows.withColumn(_CLEARED, F.lit(False))
+        changes = self._filed(rows, cleared=False)
         if cleared is not None:
-            markers = cleared.select(*self.keys, F.lit(True).alias(_CLEARED))
+            markers = self._filed(cleared.select(*self.keys), cleared=True)
             changes = changes.unionByName(markers, allowMissingColumns=True)
         self._changes.append(version, changes)
-        if len(self._parts(version)[1]) >= settings.changes_per_snapshot(self._changes.spark):
-            self._snapshots.append(version, self.read(version))
-
-    def read(self, up_to: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were after a version."""
-        snapshot, later = self._parts(up_to)
-        if not later:
-            return self._snapshots.read_versions(snapshot).drop(VERSION)
-
-        changes = current = self._changes.read_versions(later)
-        if len(later) > 1:
-            newest = changes.groupBy(*self.keys).agg(F.max(VERSION).alias(VERSION))
-            current = changes.join(newest, [*self.keys, VERSION], "semi")
-        current = current.where(~F.col(_CLEARED)).select(*self._snapshots.columns)
-        if not snapshot:
-            return current
-        changed_keys = Lookup(changes.select(*self.keys).distinct())
-        untouched = changed_keys.join(self._snapshots.read_versions(snapshot), self.keys, "anti")
-        return current.unionByName(untouched.drop(VERSION))
+        _, pending = self._pieces(version)
+        if len(pending) >= settings.changes_per_snapshot(self._changes.spark):
+            self._snapshot(version, set().union(*pending.values()))
+
+    def days(self, up_to: int | None = None) -> set[int]:
+        """The days on which a table that is filed by day may have rows."""
+        return {day for pieces in self._pieces(up_to) for days in pieces.values() for day in days}
+
+    def read(self, up_to: int | None = None, days: Collection[int | None] | None = None) -> DataFrame:
+        """The current rows, or the rows as they were after a version, on all or some days."""
+        snapshots, later = self._pieces(up_to, days)
+        base, changes = self._snapshots.read_pieces(snapshots), self._changes.read_pieces(later)
+        changed_versions = sum(map(bool, later.values()))
+        if changed_versions and any(snapshots.values()):
+            base = self._having(base, changes.select(*self.keys).distinct(), "anti")
+        if changed_versions > 1:
+            changes = self._having(changes, changes.groupBy(*self.keys).agg(F.max(VERSION).alias(VERSION)), "semi")
+        return base.unionByName(changes).where(~F.col(_CLEARED)).select(*self._columns)
 
     def replaced_by(self, version: int) -> tuple[DataFrame, DataFrame]:
         """The rows that a version took out and the rows that it put in."""
-        changes = self._changes.read_version(version)
-        columns = self._snapshots.columns
-        old = self.read(version - 1).join(changes.select(*self.keys).distinct(), self.keys, "semi")
-        return old.select(*columns), changes.where(~F.col(_CLEARED)).select(*columns)
-
-    def _parts(self, up_to: int | None) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if any, and the changes since."""
-        snapshot = self._snapshots.versions(up_to)[-1:]
-        return snapshot, [version for version in self._changes.versions(up_to) if not snapshot or version > snapshot[0]]
+        changes, before = self._changes.read_version(version), self.read(version - 1, self._changes.days(version))
+        old = self._having(before, changes.select(*self.keys).distinct(), "semi")
+        return old.select(*self._columns), changes.where(~F.col(_CLEARED)).select(*self._columns)
+
+    def _filed(self, rows: DataFrame, cleared: bool) -> DataFrame:
+        return rows.withColumns({_CLEARED: F.lit(cleared), **({} if self._day is None else {DAY: self._day})})
+
+    def _having(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return rows.join(keys, keys.columns, how) if self._unique else salted_join(rows, keys, keys.columns, how)
+
+    def _snapshot(self, version: int, days: set[int | None]) -> None:
+        """Store some days whole. A marker row gives each its folder, also if nothing is left of it."""
+        markers = literal_rows(self._changes.spark, [(True, day) for day in days], f"{_CLEARED} boolean, {DAY} int")
+        current = self._filed(self.read(version, days), cleared=False)
+        self._snapshots.append(version, current.unionByName(markers, allowMissingColumns=True))
+
+    def _pieces(self, up_to: int | None, days: Collection[int | None] | None = None) -> tuple[Pieces, Pieces]:
+        """The latest snapshot of each day, and the changes since the last snapshot."""
+
+        def wanted(found: set[int | None]) -> set[int | None]:
+            return found if days is None else found.intersection(days)
+
+        snapshots, covered = {}, set()
+        for version in reversed(self._snapshots.versions(up_to)):
+            snapshots[version] = wanted(self._snapshots.days(version)) - covered
+            covered |= snapshots[version]
+        later = [version for version in self._changes.versions(up_to) if all(version > last for last in snapshots)]
+        return snapshots, {version: wanted(self._changes.days(version)) for version in later}

@@ -1,6 +1,6 @@
 """Streams that keep running totals per key."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,10 +11,14 @@ from tripwright.operators import journeys, points
 from tripwright.operators.points import POINT_COLUMNS, POINT_SCHEMA
 from tripwright.operators.zone_index import ZoneIndex
 from tripwright.plans.lookup import Lookup
-from tripwright.sources.versioned import AppendTable, KeyedTable
+from tripwright.sources.versioned import DAY, AppendTable, KeyedTable
 from tripwright.streaming.base import StreamJob
 
 
+def _window_day() -> Column:
+    return timestamps.utc_day(F.col("window_s"))
+
+
 class _Upserting(StreamJob):
     """A streaming aggregate whose changed rows replace their old ones in a table.
 
@@ -27,9 +31,17 @@ class _Upserting(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str], max_state_partitions: int | None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: list[str],
+        max_state_partitions: int | None,
+        day: Column | None = None,
+    ):
         super().__init__(spark, path)
-        self.table = KeyedTable(spark, f"{path}/table", schema, keys)
+        self.table = KeyedTable(spark, f"{path}/table", schema, keys, day, unique=True)
         self._max_state_partitions = max_state_partitions
 
     def start(self, arriving: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -73,7 +85,7 @@ class CellSpeeds(_Upserting):
         max_state_partitions: int | None = None,
     ):
         schema = "cell_x int, cell_y int, window_s bigint, points bigint, slow_points bigint, mean_speed double"
-        super().__init__(spark, path, schema, [*grid.CELL, "window_s"], max_state_partitions)
+        super().__init__(spark, path, schema, [*grid.CELL, "window_s"], max_state_partitions, _window_day())
         self._zoom = zoom
         self._durations = (f"{window_s} seconds", f"{slide_s} seconds")
         self._slow_kmh = slow_kmh
@@ -102,8 +114,9 @@ class ZoneTraffic(StreamJob):
         self._window_s = window_s
         self._max_delay_s = max_delay_s
         window = "zone_code string, window_s bigint, points bigint"
-        self._presence = AppendTable(spark, f"{path}/presence", f"{window}, journey_id string")
-        self.table = KeyedTable(spark, f"{path}/table", f"{window}, journeys bigint", ["zone_code", "window_s"])
+        self._presence = AppendTable(spark, f"{path}/presence", f"{window}, journey_id string", by_day=True)
+        keys = ["zone_code", "window_s"]
+        self.table = KeyedTable(spark, f"{path}/table", f"{window}, journeys bigint", keys, _window_day(), unique=True)
         self.too_late = AppendTable(spark, f"{path}/too_late", f"{POINT_SCHEMA}, dt date, hr int")
 
     def apply(self, batch: DataFrame, version: int) -> None:
@@ -114,13 +127,12 @@ class ZoneTraffic(StreamJob):
         located = self._index.per_zone(valid.where(~is_late).select(*POINT_COLUMNS), position())
         window_s = timestamps.floor_to(F.col("epoch_s"), self._window_s).alias("window_s")
         present = located.groupBy("zone_code", window_s, "journey_id").agg(F.count("*").alias("points"))
-        self._presence.append(version, present)
+        self._presence.append(version, present.withColumn(DAY, _window_day()))
 
-        # Distinct counts cannot be added up, so the windows of this batch are counted afresh. Their
-        # lower bound lets the scan skip the files of older batches.
+        # Distinct counts cannot be added up, so the windows of this batch are counted afresh.
         keys = self.table.keys
-        changed = Lookup(self._presence.read_version(version).select(*keys).distinct(), F.min("window_s"))
-        recent = self._presence.read(version).where(F.col("window_s") >= F.lit(changed.facts[0]))
+        changed = Lookup(self._presence.read_version(version).select(*keys).distinct(), F.collect_set(_window_day()))
+        recent = self._presence.read(version, days=changed.facts[0])
         counts = F.sum("points").alias("points"), F.count_distinct("journey_id").alias("journeys")
         self.table.replace(version, changed.join(recent, keys, "semi").groupBy(*keys).agg(*counts))
 

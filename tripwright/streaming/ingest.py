@@ -1,5 +1,7 @@
 """Streams that pass every new row on exactly once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tripwright.operators.points import POINT_COLUMNS, POINT_SCHEMA
 from tripwright.sources.csv_files import TRIP_FIELDS, TRIP_TEXT_SCHEMA
 from tripwright.sources.feed import FEED_SCHEMA
 from tripwright.sources.scratch import materialize_measured
-from tripwright.sources.versioned import AppendTable
+from tripwright.sources.versioned import DAY, AppendTable
 from tripwright.streaming.base import StreamJob
 
 
@@ -20,6 +22,12 @@ def quarantine_table(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, f"{path}/quarantine", f"{FEED_SCHEMA}, reason string")
 
 
+def _append_unseen(table: AppendTable, version: int, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Append the rows whose keys no earlier version has filed under their day."""
+    arrived, (days,) = materialize_measured(rows, F.collect_set(DAY))
+    table.append(version, arrived.join(table.read(version - 1, days), list(keys), "anti"))
+
+
 class PointIngest(StreamJob):
     """Appends valid points to a clean table, dropping redeliveries and quarantining invalid rows.
 
@@ -29,8 +37,8 @@ class PointIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        schema = f"{POINT_SCHEMA}, first_dt date, first_hr int, capture_date date"
-        self.table = AppendTable(spark, f"{path}/points", schema, partition_by=("capture_date",))
+        schema = f"{POINT_SCHEMA}, first_dt date, first_hr int"
+        self.table = AppendTable(spark, f"{path}/points", schema, by_day=True)
         self.quarantine = quarantine_table(spark, path)
 
     def apply(self, batch: DataFrame, version: int) -> None:
@@ -40,32 +48,33 @@ class PointIngest(StreamJob):
             *POINT_COLUMNS,
             F.col("folder.dt").alias("first_dt"),
             F.col("folder.hr").alias("first_hr"),
-            timestamps.utc_date(F.col("epoch_s")).alias("capture_date"),
+            timestamps.utc_day(F.col("epoch_s")).alias(DAY),
         )
-        arrived, (days,) = materialize_measured(distinct, F.collect_set(F.unix_date("capture_date")))
-        known = self.table.read(version - 1).where(F.unix_date("capture_date").isin(days))
-        self.table.append(version, arrived.join(known, list(POINT_COLUMNS), "anti"))
+        _append_unseen(self.table, version, distinct, POINT_COLUMNS)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("capture_date")
+        return self.table.read()
 
 
 class TripFilter(StreamJob):
-    """Passes on each valid trip row that is long enough and meets a polygon, the first time it comes."""
+    """Passes on each valid trip row that is long enough and meets a polygon, the first time it comes.
+
+    A repeat ends on the same day as its original, so a batch only looks at the days on which its trips end.
+    """
 
     def __init__(self, spark: SparkSession, path: str, polygon: Polygon, threshold_m: int = 100):
         super().__init__(spark, path)
         self._polygon = polygon
         self._threshold_m = threshold_m
-        self.table = AppendTable(spark, f"{path}/trips", f"{TRIP_TEXT_SCHEMA}, digest binary")
+        self.table = AppendTable(spark, f"{path}/trips", f"{TRIP_TEXT_SCHEMA}, digest binary", by_day=True)
         self.rejects = AppendTable(spark, f"{path}/rejects", f"{TRIP_TEXT_SCHEMA}, failing_field string")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.rejects.append(version, archive.invalid_rows(batch))
         long_trips = archive.valid_trips(batch.where(archive.longer_than(self._threshold_m)))
-        kept = long_trips.where(self._polygon.meets_line(F.col("path"))).select(*TRIP_FIELDS)
-        distinct = kept.withColumn("digest", row_digest(*TRIP_FIELDS)).dropDuplicates(["digest"])
-        self.table.append(version, distinct.join(self.table.read(version - 1).select("digest"), "digest", "anti"))
+        kept = long_trips.where(self._polygon.meets_line(F.col("path")))
+        filed = kept.select(*TRIP_FIELDS, row_digest(*TRIP_FIELDS).alias("digest"), timestamps.utc_day(F.col("end_s")).alias(DAY))
+        _append_unseen(self.table, version, filed.dropDuplicates(["digest"]), ["digest"])
 
     def result(self) -> DataFrame:
         return self.table.read().drop("digest")

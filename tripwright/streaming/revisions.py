@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.functions.geodesy import position
-from tripwright.functions.timestamps import utc_date
-from tripwright.jobs.incremental import PointHistory, TripStore, overlaps_stretch, reopened_stretches
+from tripwright.functions.timestamps import DAY_S, utc_day
+from tripwright.jobs.incremental import PointHistory, TripStore, overlaps_stretch
 from tripwright.operators import journeys, points, zones
 from tripwright.operators.points import POINT_COLUMNS, POINT_SCHEMA
 from tripwright.operators.trips import GapLimits
@@ -16,6 +16,9 @@ from tripwright.sources.versioned import KeyedTable
 from tripwright.streaming.base import StreamJob
 from tripwright.streaming.ingest import quarantine_table
 
+# Sessions of more than a day are few. They are filed under this day number, which every batch reads.
+_LONG_SESSIONS = -(10**9)
+
 
 class LiveTrips(StreamJob):
     """The trips of all points so far, lines that are still open included."""
@@ -41,7 +44,8 @@ class ZoneCrossings(StreamJob):
         self._index = index
         self._history = PointHistory(spark, f"{path}/history", f"{POINT_SCHEMA}, zones array<string>")
         schema = "zone_code string, journey_id string, epoch_s bigint, crossing string, data_point_id string"
-        self.table = KeyedTable(spark, f"{path}/table", schema, ["journey_id", "epoch_s"])
+        keys = ["journey_id", "epoch_s", "zone_code"]
+        self.table = KeyedTable(spark, f"{path}/table", schema, keys, utc_day(F.col("epoch_s")), unique=True)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         located = self._index.with_zones(points.normalize(batch).select(*POINT_COLUMNS), position())
@@ -50,17 +54,12 @@ class ZoneCrossings(StreamJob):
         # An event depends on two successive seconds, so any known second shields those beyond it.
         span_ends = F.explode(F.array("first_s", "last_s")).alias("epoch_s")
         known = self._history.spans.read(version - 1).select("journey_id", span_ends)
-        around = known.join(arrivals, "journey_id").unionByName(arrivals, allowMissingColumns=True)
         second = F.col("epoch_s")
-        stretches = reopened_stretches(
-            around.groupBy("journey_id", "first_s").agg(
-                F.max(F.when(second < F.col("first_s"), F.struct(second))).alias("low"),
-                F.min(F.when(second > F.col("last_s"), F.struct(second))).alias("high"),
-            )
-        )
-
-        fresh = zones.crossings(self._history.within(version, stretches), by=["stretch"])
-        stored = stretches.join(self.table.read(version - 1), ["journey_id"])
+        stretches = arrivals.stretches(known, second, F.struct(second), F.struct(second))
+        pieces = self._history.reached_by(version, stretches)
+
+        fresh = zones.crossings(self._history.within(pieces, stretches), by=["stretch"])
+        stored = stretches.join(self.table.read(version - 1, set().union(*pieces.values())), ["journey_id"])
         stale = stored.where(overlaps_stretch("epoch_s", "epoch_s") & ~second.eqNullSafe(F.col("low.epoch_s")))
         self.table.replace(version, fresh, cleared=stale)
 
@@ -72,20 +71,26 @@ class ReportingSessions(StreamJob):
     """The periods in which each journey's unit was never silent for ``silence_s`` or longer.
 
     New points can only extend or merge sessions, so the stored sessions are all the history needed.
+    They are filed by the day on which they start, and a batch reads only the days next to its own.
     """
 
     def __init__(self, spark: SparkSession, path: str, silence_s: int = 300):
         super().__init__(spark, path)
         self._silence_s = silence_s
         schema = "journey_id string, start_s bigint, end_s bigint, points bigint"
-        self.table = KeyedTable(spark, f"{path}/table", schema, ["journey_id", "start_s"])
+        day = F.when(F.col("end_s") - F.col("start_s") > DAY_S, _LONG_SESSIONS).otherwise(utc_day(F.col("start_s")))
+        self.table = KeyedTable(spark, f"{path}/table", schema, ["journey_id", "start_s", "end_s"], day, unique=True)
 
     def apply(self, batch: DataFrame, version: int) -> None:
+        first_s, last_s = F.col("first_s"), F.col("last_s")
         spans = materialize(journeys.reporting_spans(points.normalize(batch), self._silence_s))
-        days = spans.groupBy("journey_id", utc_date(F.col("start_s")).alias("day"))
-        arrivals = Lookup(days.agg(F.min("start_s").alias("first_s"), F.max("end_s").alias("last_s")))
-        apart_s = F.greatest(F.col("first_s") - F.col("end_s"), F.col("start_s") - F.col("last_s"))
-        stored = arrivals.join(self.table.read(version - 1), ["journey_id"])
+        daily = spans.groupBy("journey_id", utc_day(F.col("start_s")).alias("day"))
+        reach = F.array(utc_day(first_s - self._silence_s - DAY_S), utc_day(last_s + self._silence_s))
+        arrivals = Lookup(daily.agg(F.min("start_s").alias("first_s"), F.max("end_s").alias("last_s")), F.collect_set(reach))
+        days = {day for first, last in arrivals.facts[0] for day in range(first, last + 1)}
+
+        stored = arrivals.join(self.table.read(version - 1, days | {_LONG_SESSIONS}), ["journey_id"])
+        apart_s = F.greatest(first_s - F.col("end_s"), F.col("start_s") - last_s)
         reopened = materialize(stored.where(apart_s < self._silence_s).select(*spans.columns).distinct())
         sessions = journeys.merge_spans(reopened.unionByName(spans), self._silence_s)
         self.table.replace(version, sessions, cleared=reopened)
