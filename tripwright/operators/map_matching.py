@@ -1,20 +1,22 @@
 """Matching trip lines to connected roads with a hidden Markov model (after Newson and Krumm 2009).
 
 Joins find the roads near every vertex and the junctions between roads. Each trip then carries only
-its own corner of the map, in which the Viterbi algorithm picks the cheapest sequence of roads.
+its own corner of the map, in which the Viterbi algorithm picks the cheapest sequence of roads. All
+costs are arrays, and all trips of a batch advance through their vertices together.
 """
 
-import math
-from itertools import groupby, islice
+from itertools import pairwise
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwright.functions.expressions import named, ship_with_tasks
+from tripwright.functions.expressions import ship_with_tasks
 from tripwright.functions.planar import METRES_PER_DEGREE
 from tripwright.operators.archive import TRIP_ID
-from tripwright.operators.roads import RoadIndex
+from tripwright.operators.roads import RoadIndex, junctions
 from tripwright.plans.lookup import Lookup
 
 ship_with_tasks(__name__)
@@ -26,9 +28,11 @@ _DETOUR_SCALE_M = 25.0
 _TURN_COST = 1.5
 _LEAVE_MAP_COST = 5.0
 
-_LEGS = "array<struct<road_id bigint, first_vertex int, last_vertex int, mean_offset_m double, connected boolean>>"
+# Within a batch, roads are numbered from 0 in the order of their ids.
+_NO_ROAD = -1
+_VERTICES_AT_ONCE = 50_000
 
-Place = tuple[float, float]
+_LEGS = "array<struct<road_id bigint, first_vertex int, last_vertex int, mean_offset_m double, connected boolean>>"
 
 
 def match_trips(trips: DataFrame, roads: DataFrame, within_m: float = 50) -> DataFrame:
@@ -40,28 +44,22 @@ def match_trips(trips: DataFrame, roads: DataFrame, within_m: float = 50) -> Dat
     """
     index = RoadIndex(roads, within_m)
     vertices = index.with_offsets(trips.select(*TRIP_ID, F.posexplode("path").alias("place", "at")), F.col("at"))
-    near = vertices.withColumn("near", F.filter("offsets", lambda offset: offset["metres"] < within_m))
-    candidates = named({"count": F.size("near"), "road_id": F.col("near.road_id"), "metres": F.col("near.metres")})
-    sighted = near.select(*TRIP_ID, F.struct("place", "at.lon", "at.lat", *candidates).alias("sighting"))
+    near = F.filter("offsets", lambda offset: offset["metres"] < within_m).alias("near")
+    sighted = vertices.select(*TRIP_ID, F.struct("place", "at.lon", "at.lat", near).alias("sighting"))
     lines = sighted.groupBy(*TRIP_ID).agg(F.sort_array(F.collect_list("sighting")).alias("line"))
 
     # A trip fetches the junctions of its roads with one row per road; the first row carries the line.
-    sighted_roads = F.array_distinct(F.flatten("line.road_id"))
+    sighted_roads = F.array_distinct(F.flatten("line.near")["road_id"])
     per_road = lines.select("*", F.posexplode_outer(sighted_roads).alias("nth", "road_id"))
     light = per_road.withColumn("line", F.when(F.coalesce("nth", F.lit(0)) == 0, F.col("line")))
+    link = F.struct("road_id", "other", "lon", "lat")
     maps = (
-        Lookup(_junctions(index.roads))
+        Lookup(junctions(index.roads).groupBy("road_id").agg(F.collect_list(link).alias("links")))
         .join(light, ["road_id"], "left")
         .groupBy(*TRIP_ID)
         .agg(F.first("line", ignorenulls=True).alias("line"), F.flatten(F.collect_list("links")).alias("links"))
     )
-
-    @F.pandas_udf(_LEGS)
-    def legs(*columns: pd.Series) -> pd.Series:
-        return pd.Series([_match(*(values.tolist() for values in trip)) for trip in zip(*columns)])
-
-    line = ("line.lon", "line.lat", "line.count", F.flatten("line.road_id"), F.flatten("line.metres"))
-    matched = legs(*line, "links.road_id", "links.other", "links.lon", "links.lat")
+    matched = F.arrow_udf(_match_batch, _LEGS).asNondeterministic()("line", "links")
     numbered = maps.select(*TRIP_ID, F.posexplode(matched).alias("place", "leg"))
     return numbered.select(*TRIP_ID, (F.col("place") + 1).alias("leg_no"), "leg.*")
 
@@ -74,73 +72,119 @@ def turn_counts(legs: DataFrame) -> DataFrame:
     return pairs.agg(F.count("*").alias("turns")).withColumn("share", F.col("turns") / leaving)
 
 
-def _junctions(roads: DataFrame) -> DataFrame:
-    """For each road its ``links``: the other roads with which it shares a vertex, and where."""
-    corners = roads.select("road_id", F.inline(F.array_distinct("path")))
-    shared = corners.join(corners.withColumnRenamed("road_id", "other"), ["lon", "lat"])
-    linked = shared.where(F.col("road_id") != F.col("other")).groupBy("road_id")
-    return linked.agg(F.sort_array(F.collect_list(F.struct("road_id", "other", "lon", "lat"))).alias("links"))
-
-
-def _match(lons: list, lats: list, counts: list, roads: list, metres: list, *junctions: list) -> list[tuple]:
-    """Unpack the flat arrays of one trip, find its roads and fold them into legs."""
-    links = {road: {} for road in roads}
-    for road, other, *place in zip(*junctions):
-        links[road][other] = place
-    sightings = zip(metres, roads)
-    offsets = [
-        {road: offset for offset, road in sorted(islice(sightings, count), reverse=True)} | {None: _OFF_MAP_M}
-        for count in counts
-    ]
-
-    legs, done = [], 0
-    for road, run in groupby(_cheapest_roads(list(zip(lons, lats)), offsets, links), key=lambda step: step[0]):
-        (_, between), *rest = run
-        first, done = done, done + len(rest) + 1
-        mean_offset = None if road is None else sum(near[road] for near in offsets[first:done]) / (done - first)
-        legs += [(via, None, None, None, True) for via in between or ()]
-        legs.append((road, first + 1, done, mean_offset, between is not None))
-    return legs
-
-
-def _cheapest_roads(line: list[Place], offsets: list[dict], links: dict) -> list[tuple]:
-    """For every vertex its road, and the roads that lead there from the vertex before."""
-    # Each option is the cheapest sequence that ends on a road: cost, road, roads between, earlier option.
-    options = [(0.5 * (metres / _GPS_NOISE_M) ** 2, road, None, None) for road, metres in offsets[0].items()]
-    for start, end, near in zip(line, line[1:], offsets[1:]):
-        staying, extended = {option[1]: (option[0], (), option) for option in options}, []
-        for road, metres in near.items():
-            cost, between, earlier = staying.get(road, (math.inf, None, None))
-            for option in options:
-                if option[0] + _TURN_COST < cost:
-                    price, via = _change(links, option[1], road, start, end)
-                    if option[0] + price < cost:
-                        cost, between, earlier = option[0] + price, via, option
-            extended.append((cost + 0.5 * (metres / _GPS_NOISE_M) ** 2, road, between, earlier))
-        options = extended
-
-    steps, option = [], min(options, key=lambda option: option[0])
-    while option:
-        _, road, between, option = option
-        steps.append((road, between))
-    return steps[::-1]
-
-
-def _change(links: dict, old: int | None, new: int | None, start: Place, end: Place) -> tuple[float, tuple | None]:
-    """The cost of changing roads between two vertices, and the roads in between; None if unconnected."""
-    if old is None or new is None:
-        return _LEAVE_MAP_COST, None
-    best = (2 * _LEAVE_MAP_COST, None)
-    ways = [((), links[old][new], links[old][new])] if new in links[old] else []
-    ways += [((via,), links[old][via], links[new][via]) for via in links[old] if via in links[new]]
-    for between, leave_at, join_at in ways:
-        detour = _metres(start, leave_at) + _metres(leave_at, join_at) + _metres(join_at, end) - _metres(start, end)
-        cost = _TURN_COST * (len(between) + 1) + detour / _DETOUR_SCALE_M
-        if cost < best[0]:
-            best = (cost, between)
-    return best
-
-
-def _metres(a: Place, b: Place) -> float:
-    east = math.remainder(b[0] - a[0], 360) * math.cos(math.radians(a[1]))
-    return math.hypot(east, b[1] - a[1]) * METRES_PER_DEGREE
+def _match_batch(lines: pa.Array, links: pa.Array) -> pa.Array:
+    firsts = _run_starts(lines.offsets.to_numpy()[:-1] // _VERTICES_AT_ONCE)
+    return pa.concat_arrays([_match(lines[start:end], links[start:end]) for start, end in pairwise([*firsts, len(lines)])])
+
+
+def _match(lines: pa.ListArray, links: pa.ListArray) -> pa.ListArray:
+    """The legs of some trips."""
+    sightings = lines.flatten()
+    vertices = pd.DataFrame({name: sightings.field(name) for name in ("place", "lon", "lat")})
+    near = _as_frame(sightings.field("near").flatten()).assign(vertex=sightings.field("near").value_parent_indices())
+    meetings = _as_frame(links.flatten()).drop_duplicates()
+    road_ids = np.union1d(near["road_id"], meetings["other"])
+
+    # A state is a vertex on one of its roads or off the map; a step leads to a state of the next vertex.
+    on_roads = near.assign(road=np.searchsorted(road_ids, near.pop("road_id")))
+    off_map = pd.DataFrame({"vertex": vertices.index, "road": _NO_ROAD, "metres": _OFF_MAP_M})
+    states = pd.concat([on_roads, off_map]).groupby(["vertex", "road"], as_index=False)["metres"].min()
+    states["place"] = vertices["place"].to_numpy()[states["vertex"]]
+    sources = pd.DataFrame({"source": states.index, "vertex": states["vertex"] + 1, "old": states["road"]})
+    steps = states[states["place"] > 0].reset_index(names="target").merge(sources, on="vertex")
+
+    numbered = {name: np.searchsorted(road_ids, meetings[name]) for name in ("road_id", "other")}
+    ways = _ways(steps, pd.DataFrame({**numbered, "at": _positions(meetings)}))
+    route = _cheapest_route(states, _priced(steps, ways, _positions(vertices)))
+    return _legs(route, pa.array(road_ids, pa.int64()))
+
+
+def _as_frame(structs: pa.StructArray) -> pd.DataFrame:
+    return pa.RecordBatch.from_struct_array(structs).to_pandas()
+
+
+def _positions(rows: pd.DataFrame) -> np.ndarray:
+    return (rows["lon"] + 1j * rows["lat"]).to_numpy()
+
+
+def _run_starts(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal, non-negative keys begins."""
+    return np.flatnonzero(np.diff(keys, prepend=-1))
+
+
+def _ways(steps: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
+    """How each pair of roads in the steps is joined: at one junction, or ``via`` a third road at two."""
+    pairs = steps.loc[steps["old"] != steps["road"], ["old", "road"]].drop_duplicates()
+    leaving = pairs.merge(links.set_axis(["old", "via", "leave_at"], axis=1), on="old")
+    direct = leaving.assign(via=_NO_ROAD, join_at=leaving["leave_at"])[leaving["via"] == leaving["road"]]
+    return pd.concat([direct, leaving.merge(links.set_axis(["road", "via", "join_at"], axis=1), on=["road", "via"])])
+
+
+def _priced(steps: pd.DataFrame, ways: pd.DataFrame, positions: np.ndarray) -> pd.DataFrame:
+    """Add each step's ``price``, whether it changes between ``connected`` roads, and ``via`` which."""
+    options = steps[["old", "road", "vertex"]].reset_index(names="step").merge(ways, on=["old", "road"])
+    vertex = options["vertex"].to_numpy()
+    corners = positions[vertex - 1], options["leave_at"].to_numpy(), options["join_at"].to_numpy(), positions[vertex]
+    detour_m = sum(_metres(a, b) for a, b in pairwise(corners)) - _metres(corners[0], corners[-1])
+    options["price"] = _TURN_COST * (1 + (options["via"] != _NO_ROAD)) + detour_m / _DETOUR_SCALE_M
+    best = options[options["price"] < 2 * _LEAVE_MAP_COST].sort_values(["price", "via"]).drop_duplicates("step")
+
+    # Without a way between them, changing roads costs as much as leaving the map and returning to it.
+    roads_involved = (steps["old"] != _NO_ROAD).astype(int) + (steps["road"] != _NO_ROAD)
+    price = _LEAVE_MAP_COST * roads_involved * (steps["old"] != steps["road"])
+    priced = steps.assign(price=price, via=_NO_ROAD, connected=steps.index.isin(best["step"]))
+    for name in ("price", "via"):
+        priced.loc[best["step"], name] = best[name].to_numpy()
+    return priced
+
+
+def _metres(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    east = ((b.real - a.real + 180) % 360 - 180) * np.cos(np.radians(a.imag))
+    return np.hypot(east, b.imag - a.imag) * METRES_PER_DEGREE
+
+
+def _cheapest_route(states: pd.DataFrame, steps: pd.DataFrame) -> pd.DataFrame:
+    """The chosen state of every vertex, with ``via`` and ``connected`` of the step that leads to it."""
+    steps = steps.sort_values(["place", "target", "price", "source"], ignore_index=True)
+    source, target, price = (steps[name].to_numpy() for name in ("source", "target", "price"))
+    place, vertex = states["place"].to_numpy(), states["vertex"].to_numpy()
+    cost = 0.5 * (states["metres"].to_numpy() / _GPS_NOISE_M) ** 2
+
+    firsts = _run_starts(target)
+    bounds = np.append(firsts, len(steps))
+    for low, high in pairwise([*_run_starts(place[target[firsts]]), len(firsts)]):
+        now, own = slice(bounds[low], bounds[high]), firsts[low:high]
+        cost[target[own]] += np.minimum.reduceat(cost[source[now]] + price[now], own - bounds[low])
+
+    taken = np.lexsort((cost[source] + price, np.repeat(firsts, np.diff(bounds))))[firsts]
+    before, via, connected = np.full(len(states), -1), np.full(len(states), _NO_ROAD), np.zeros(len(states), bool)
+    for values, name in ((before, "source"), (via, "via"), (connected, "connected")):
+        values[target[taken]] = steps[name].to_numpy()[taken]
+
+    cheapest = np.lexsort((cost, vertex))[_run_starts(vertex)]
+    current, chosen = cheapest[np.roll(place[cheapest], -1) == 0], np.zeros(len(states), bool)
+    while len(current):
+        chosen[current] = True
+        current = before[current[place[current] > 0]]
+    return states.assign(via=via, connected=connected)[chosen]
+
+
+def _legs(route: pd.DataFrame, road_ids: pa.Array) -> pa.ListArray:
+    """Fold the runs of vertices on one road into legs, each after the linking road that leads to it, if any."""
+    place, road, via = (route[name].to_numpy() for name in ("place", "road", "via"))
+    firsts = np.flatnonzero((place == 0) | (road != np.roll(road, 1)))
+    counts = np.diff(firsts, append=len(route))
+    mean_m = np.add.reduceat(route["metres"].to_numpy(), firsts) / counts
+
+    run = np.repeat(np.arange(len(firsts)), 1 + (via[firsts] != _NO_ROAD))
+    is_link, first = np.append(run[1:] == run[:-1], False), firsts[run]
+    roads = np.where(is_link, via[first], road[first])
+    fields = {
+        "road_id": road_ids.take(pa.array(roads, mask=roads == _NO_ROAD)),
+        "first_vertex": pa.array(place[first] + 1, pa.int32(), mask=is_link),
+        "last_vertex": pa.array(place[first] + counts[run], pa.int32(), mask=is_link),
+        "mean_offset_m": pa.array(mean_m[run], mask=is_link | (roads == _NO_ROAD)),
+        "connected": pa.array(route["connected"].to_numpy()[first]),
+    }
+    trip_starts = np.append(np.flatnonzero(place[first] == 0), len(run)).astype(np.int32)
+    return pa.ListArray.from_arrays(trip_starts, pa.StructArray.from_arrays(list(fields.values()), list(fields)))

@@ -26,6 +26,13 @@ def readable_roads(roads: DataFrame) -> DataFrame:
     return with_computed(roads, path=wkt.parse_line(F.col("wkt"))).where(F.col("path").isNotNull())
 
 
+def junctions(roads: DataFrame) -> DataFrame:
+    """Each ``road_id`` of `readable_roads` with every ``other`` road that shares a vertex, and its ``lon`` and ``lat``."""
+    corners = roads.select("road_id", F.inline(F.array_distinct("path")))
+    shared = corners.join(corners.withColumnRenamed("road_id", "other"), ["lon", "lat"])
+    return shared.where(F.col("road_id") != F.col("other"))
+
+
 def _pieces(roads: DataFrame, reach_m: float) -> DataFrame:
     """One row per segment and cell that has a position within reach of it."""
     zoom = F.col("zoom")
