@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tripwright.functions.expressions import literal_rows
+from tripwright.functions.planar import SEGMENT_TYPE
 from tripwright.operators import trips
 from tripwright.plans import graphs
 from tripwright.plans import sequences as scans
+from tripwright.plans.cell_index import CellIndex
 from tripwright.plans.heavy_keys import find_heavy_keys
 from tripwright.plans.lookup import Lookup
 from tripwright.plans.sequences import Sequences
@@ -135,6 +137,18 @@ def test_number_of_shuffles(spark, folders, name, count):
     assert shuffles(all_queries()[name](spark, folders["sf0.001"])) == count
 
 
+def test_no_step_between_points_goes_to_python(spark, folders):
+    assert "Python" not in physical_plan(all_queries()["point_gaps"](spark, folders["sf0.001"]))
+
+
+def test_a_line_around_the_earth_is_refined_only_where_shapes_are(spark):
+    index = CellIndex(literal_rows(spark, [(9, 5, 5120, "zone")], "zoom int, cell_x int, cell_y int, entry string"))
+    line = {"x0": 179.99, "y0": 10.0, "x1": -179.99, "y1": 10.001}
+    rows = literal_rows(spark, [(line,)], f"line {SEGMENT_TYPE}")
+    assert index.candidate_cells(rows).count() == 256
+    assert [row.entries for row in index.along(rows).collect()] == [["zone"]]
+
+
 def test_the_box_of_a_polygon_reaches_the_scan(spark, folders, capsys):
     area = Inputs(spark, folders["sf0.001"]).polygon("study_area")
     all_queries()["points_in_polygon"](spark, folders["sf0.001"]).explain("formatted")

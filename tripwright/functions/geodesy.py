@@ -1,18 +1,15 @@
 """Distances on the WGS84 ellipsoid between positions, which are structs with ``lon`` and ``lat``.
 
-Nearly every distance the jobs need is short, and has a closed form that runs in the JVM. Only
-longer ones are solved iteratively, in a vectorised UDF.
+Nearly every distance the jobs need is short, and has a closed form. Only longer ones are solved
+iteratively. Both run in the JVM.
 """
 
-import numpy as np
-import pyarrow as pa
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
-
-from tripwright.functions.expressions import ship_with_tasks
 
-ship_with_tasks(__name__)
+from tripwright.functions.expressions import let, named
 
 # The WGS84 ellipsoid.
 EQUATOR_RADIUS_M = 6378137.0
@@ -59,59 +56,75 @@ def distance_m(a: Column, b: Column, exact_up_to_m: float = float("inf")) -> Col
     short = short_distance_m(a, b)
     if exact_up_to_m <= SHORT_RANGE_M:
         return short
-    is_long = short > SHORT_RANGE_M
-    solve = F.arrow_udf(_long_distance_m, DoubleType())
-    long = solve(a["lat"], b["lat"], F.when(is_long, b["lon"] - a["lon"]))
-    return F.when(is_long, long).otherwise(short)
+    return F.when(short > SHORT_RANGE_M, let(_mirrored_ends(a, b), _solve_geodesic)).otherwise(short)
+
 
+def _with(values: dict[str, Column], body: Callable[..., Column]) -> Column:
+    """`let` for several values, which the body takes by name."""
+    return let(F.struct(*named(values)), lambda bound: body(**{name: bound[name] for name in values}))
 
-def _long_distance_m(lat_a: pa.Array, lat_b: pa.Array, lon_step: pa.Array) -> pa.Array:
-    columns = np.array([column.to_numpy(zero_copy_only=False) for column in (lat_a, lat_b, lon_step)])
-    unwanted, metres = np.isnan(columns[2]), np.zeros(len(lon_step))
-    if not unwanted.all():
-        metres[~unwanted] = _solve_geodesic(*columns[:, ~unwanted])
-    return pa.array(metres, mask=unwanted)
 
+def _mirrored_ends(a: Column, b: Column) -> Column:
+    """Two positions on the auxiliary sphere, starting from the one farther from the equator, put in the south."""
+    swap, lon_step = F.abs(a["lat"]) < F.abs(b["lat"]), F.abs(b["lon"] - a["lon"])
+    outer, inner = F.when(swap, b["lat"]).otherwise(a["lat"]), F.when(swap, a["lat"]).otherwise(b["lat"])
+    # The start is kept just off the equator, where azimuths degenerate.
+    mirrored = {"start": -F.greatest(F.abs(outer), F.lit(1e-13)), "end": F.when(outer > 0, -inner).otherwise(inner)}
+    return _with(
+        {name: F.atan((1 - FLATTENING) * F.tan(F.radians(lat))) for name, lat in mirrored.items()},
+        lambda start, end: F.struct(
+            F.radians(F.least(lon_step, 360 - lon_step)).alias("lon_step"),
+            F.sin(start).alias("sin_start"),
+            F.cos(start).alias("cos_start"),
+            F.sin(end).alias("sin_end"),
+            F.greatest(F.sin(start - end) * F.sin(start + end), F.lit(0.0)).alias("widening"),
+        ),
+    )
 
-def _solve_geodesic(lat_a: np.ndarray, lat_b: np.ndarray, lon_step: np.ndarray) -> np.ndarray:
+
+def _solve_geodesic(ends: Column) -> Column:
     """Vincenty's series (1975), with the starting azimuth found by bisection.
 
     Seen from the position farther from the equator, the longitude that a geodesic has covered on
     reaching the other latitude is monotonic in its azimuth (Karney 2013). Bisection therefore also
     converges for nearly opposite positions, where Vincenty's own iteration does not.
     """
-    target = np.radians(np.minimum(np.abs(lon_step), 360 - np.abs(lon_step)))
-    swap = np.abs(lat_a) < np.abs(lat_b)
-    outer, inner = np.where(swap, lat_b, lat_a), np.where(swap, lat_a, lat_b)
-    # Mirror the start into the south, and keep it just off the equator, where azimuths degenerate.
-    mirrored = (-np.maximum(np.abs(outer), 1e-13), np.where(outer > 0, -inner, inner))
-    start, end = (np.arctan((1 - FLATTENING) * np.tan(np.radians(lat))) for lat in mirrored)
-    sin_start, cos_start, sin_end = np.sin(start), np.cos(start), np.sin(end)
-    widening = np.maximum(np.sin(start - end) * np.sin(start + end), 0)
-
-    # The azimuth's cotangent is 1e-20 * sinh(x), which resolves courses very close to due east.
-    low, high = np.full_like(target, -90.0), np.full_like(target, 90.0)
-    for _ in range(56):
-        middle = (low + high) / 2
-        cotangent = 1e-20 * np.sinh(middle)
-        sin_crossing = cos_start / np.hypot(1, cotangent)
-        north_start = cotangent * sin_crossing
-        north_end = np.sqrt(north_start**2 + widening)
-        sin_arc = np.abs(north_start * sin_end - sin_start * north_end)
-        arc = np.arctan2(sin_arc, north_start * north_end + sin_start * sin_end)
-        on_sphere = np.arctan2(
-            sin_crossing * sin_arc, north_start * north_end + sin_crossing**2 * sin_start * sin_end
-        )
+
+    def overshoots(sin_crossing: Column, arc: Column, mid: Column, on_sphere: Column) -> Column:
         cos_sq = 1 - sin_crossing**2
-        mid = np.cos(2 * np.arctan2(sin_start, north_start) + arc)
-        wave = np.cos(arc) * (2 * mid**2 - 1)
         c = FLATTENING / 16 * cos_sq * (4 + FLATTENING * (4 - 3 * cos_sq))
-        lag = (1 - c) * FLATTENING * sin_crossing * (arc + c * np.sin(arc) * (mid + c * wave))
-        too_far = on_sphere - lag > target
-        low, high = np.where(too_far, middle, low), np.where(too_far, high, middle)
-
-    u_sq = cos_sq * ECCENTRICITY_SQ / (1 - ECCENTRICITY_SQ)
-    a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
-    b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
-    ripple = b / 6 * mid * (4 * np.sin(arc) ** 2 - 3) * (4 * mid**2 - 3)
-    return POLE_RADIUS_M * a * (arc - b * np.sin(arc) * (mid + b / 4 * (wave - ripple)))
+        wave = F.cos(arc) * (2 * mid**2 - 1)
+        lag = (1 - c) * FLATTENING * sin_crossing * (arc + c * F.sin(arc) * (mid + c * wave))
+        return on_sphere - lag > ends["lon_step"]
+
+    def length_m(sin_crossing: Column, arc: Column, mid: Column, on_sphere: Column) -> Column:
+        u_sq = (1 - sin_crossing**2) * (ECCENTRICITY_SQ / (1 - ECCENTRICITY_SQ))
+        a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
+        b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
+        wave = F.cos(arc) * (2 * mid**2 - 1) - b / 6 * mid * (4 * F.sin(arc) ** 2 - 3) * (4 * mid**2 - 3)
+        return POLE_RADIUS_M * a * (arc - b * F.sin(arc) * (mid + b / 4 * wave))
+
+    def halve(course: Column, step: Column) -> Column:
+        return course + F.when(_along(ends, course, overshoots), step).otherwise(-step)
+
+    steps = F.lit([45 / 2**halvings for halvings in range(55)])
+    return F.aggregate(steps, F.lit(0.0), halve, lambda course: _along(ends, course, length_m))
+
+
+def _along(ends: Column, course: Column, body: Callable[..., Column]) -> Column:
+    """Follow a course from the start to the latitude of the end, and hand the terms of the series to ``body``.
+
+    The azimuth's cotangent is ``1e-20 * sinh(course)``, which resolves courses very close to due east.
+    """
+    sin_start, sin_end, cotangent = ends["sin_start"], ends["sin_end"], 1e-20 * F.sinh(course)
+
+    def heading(sin_crossing: Column, north_start: Column) -> Column:
+        north_end = F.sqrt(north_start**2 + ends["widening"])
+        sin_arc = F.abs(north_start * sin_end - sin_start * north_end)
+        arc = F.atan2(sin_arc, north_start * north_end + sin_start * sin_end)
+        on_sphere = F.atan2(sin_crossing * sin_arc, north_start * north_end + sin_crossing**2 * sin_start * sin_end)
+        mid = F.cos(2 * F.atan2(sin_start, north_start) + arc)
+        return _with({"sin_crossing": sin_crossing, "arc": arc, "mid": mid, "on_sphere": on_sphere}, body)
+
+    sin_crossing = ends["cos_start"] / F.hypot(1.0, cotangent)
+    return _with({"sin_crossing": sin_crossing, "north_start": cotangent * sin_crossing}, heading)

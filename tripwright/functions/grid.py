@@ -46,11 +46,14 @@ def unpack_cell(cell: Column) -> list[Column]:
     return [F.shiftright(cell, 32).cast("int").alias("cell_x"), cell_y.cast("int").alias("cell_y")]
 
 
-def cells_along(rows: DataFrame, line: Column, zoom: int | Column) -> DataFrame:
+def cells_along(rows: DataFrame, line: Column, zoom: int | Column, block_bits: int = 0) -> DataFrame:
     """Repeat each row for every cell that holds a position of its segment.
 
     Adds ``cell_x`` and ``cell_y``, and as ``enters`` and ``leaves`` the fractions of the segment
     between which it is in that cell. The work follows the segment's length, not its bounding box.
+
+    With ``block_bits``, the rows come from a walk that many zoom levels coarser, and each is refined
+    only within its own cell.
     """
     x0, y0, x1, y1 = (degrees * cells_per_degree(zoom) for degrees in planar.ends(line))
     cell_x, cell_y = F.col("cell_x"), F.col("cell_y")
@@ -58,12 +61,18 @@ def cells_along(rows: DataFrame, line: Column, zoom: int | Column) -> DataFrame:
     def x_at(y: Column) -> Column:
         return F.when(y <= y0, x0).when(y >= y1, x1).otherwise(x0 + (y - y0) * (x1 - x0) / (y1 - y0))
 
-    bands = rows.withColumn("cell_y", F.explode(F.sequence(F.floor(y0).cast("int"), F.floor(y1).cast("int"))))
+    def each(a: Column, b: Column, block: Column) -> Column:
+        low, high = F.least(a, b).cast("int"), F.greatest(a, b).cast("int")
+        if block_bits:
+            low, high = F.greatest(low, block * 2**block_bits), F.least(high, (block + 1) * 2**block_bits - 1)
+        return F.explode(F.when(low <= high, F.sequence(low, high)))
+
+    bands = rows.withColumn("cell_y", each(F.floor(y0), F.floor(y1), cell_y))
     first, x_out = F.floor(x_at(cell_y)), x_at(cell_y + 1)
     # A segment that leaves a row to the north-east exactly at a corner misses the cell to the east.
     leaves_north_east = (cell_y + 1 <= y1) & (x1 > x0)
     last = F.when(leaves_north_east, F.greatest(first, F.ceil(x_out) - 1)).otherwise(F.floor(x_out))
-    cells = bands.withColumn("cell_x", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
+    cells = bands.withColumn("cell_x", each(first, last, cell_x))
 
     at_west, at_east = F.try_divide(cell_x - x0, x1 - x0), F.try_divide(cell_x + 1 - x0, x1 - x0)
     at_south, at_north = F.try_divide(cell_y - y0, y1 - y0), F.try_divide(cell_y + 1 - y0, y1 - y0)

@@ -1,5 +1,7 @@
 """Spatial joins as equality joins on map cells."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,13 @@ from tripwright.plans.lookup import Lookup
 ENTRIES = "entries"
 PLACE_X, PLACE_Y = "place_x", "place_y"
 
-_KEY = "_cell"
+_KEY, _BLOCK = "_cell", "_block"
 _ZOOM_STEP = 4
 _MOST_CELLS_ACROSS = 128
 
+# A line is first followed through blocks of 256 by 256 cells.
+_BLOCK_BITS = 8
+
 
 def zoom_for(extent_degrees: Column, finest: int) -> Column:
     """The finest of three zoom levels at which a shape of this extent covers a moderate number of cells."""
@@ -39,7 +44,8 @@ class CellIndex:
     """
 
     def __init__(self, pieces: DataFrame):
-        cells = pieces.groupBy("zoom", _own_key().alias(_KEY)).agg(F.collect_list("entry").alias(ENTRIES))
+        block = _key(F.col("zoom"), *(F.shiftright(axis, _BLOCK_BITS) for axis in grid.CELL)).alias(_BLOCK)
+        cells = pieces.groupBy("zoom", block, _own_key().alias(_KEY)).agg(F.collect_list("entry").alias(ENTRIES))
         self._cells = Lookup(cells, F.collect_set("zoom"))
         self._zooms = sorted(self._cells.facts[0]) or [0]
 
@@ -55,6 +61,19 @@ class CellIndex:
 
     def along(self, rows: DataFrame) -> DataFrame:
         """Repeat each row with the `ENTRIES` of every indexed cell on its ``line``; see `grid.cells_along`."""
-        levels = rows.withColumn("zoom", F.explode(F.lit(self._zooms)))
-        keyed = grid.cells_along(levels, F.col("line"), F.col("zoom")).withColumn(_KEY, _own_key())
-        return self._cells.join(keyed.drop("zoom", *grid.CELL), [_KEY]).drop(_KEY, "zoom")
+        return self._cells.join(self.candidate_cells(rows), [_KEY]).drop(_KEY, _BLOCK, "zoom")
+
+    def candidate_cells(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for the cells on its ``line`` in the blocks that hold an indexed cell.
+
+        A line around half the earth thus costs some hundred rows, and not one for every cell that it passes.
+        """
+        line, zoom = F.col("line"), F.col("zoom")
+        blocks = grid.cells_along(rows.withColumn("zoom", F.explode(F.lit(self._zooms))), line, zoom - _BLOCK_BITS)
+        occupied = self._blocks.join(blocks.withColumn(_BLOCK, _own_key()), [_BLOCK], "semi")
+        cells = grid.cells_along(occupied, line, zoom, _BLOCK_BITS)
+        return cells.withColumn(_KEY, _own_key()).drop(_BLOCK, "zoom", *grid.CELL)
+
+    @cached_property
+    def _blocks(self) -> Lookup:
+        return Lookup(self._cells.table.select(_BLOCK).distinct())
