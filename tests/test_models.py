@@ -71,6 +71,20 @@ def test_planted_oddities_outscore_the_commuters(spark, tmp_path):
     assert [row.finding for row in ranking] == ["faulty_line", "detour", "rare_route"] + ["usual"] * 8
 
 
+def test_a_long_direct_trip_among_short_ones_is_usual(spark, tmp_path):
+    trips = [archived(f"short{y}", *((x, y) for x in range(4 + y % 3))) for y in range(9)]
+    trips += [
+        archived("long", *((x, 20) for x in range(30))),
+        archived("round_trip", *((x, 30) for x in [*range(20), *range(20, -1, -1)])),
+        archived("detour", *((0, y) for y in range(6)), *((4, y) for y in range(5, -1, -1))),
+        archived("faulty_line", (0, 0), (1, 0), (6.4, 0), (7, 0)),
+    ]
+    folder = write_folder(tmp_path, trip_archive=trips, zones=[zone("town", "district", -1, 40)])
+    ranking = [(row.journey_id, row.finding) for row in models.unusual_trips(spark, folder).sort(F.desc("score")).collect()]
+    assert ranking[:2] == [("faulty_line", "faulty_line"), ("detour", "detour")]
+    assert [row for row in ranking[2:] if row[1] != "usual"] == [("round_trip", "round_trip")]
+
+
 def drives(later_step_s, later_speed):
     """Training drives with a point every 5 seconds at 40 km/h, and one after the cutoff."""
     cutoff = FEED_CUTOFF_S - START_S

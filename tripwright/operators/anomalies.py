@@ -14,20 +14,28 @@ from tripwright.plans.lookup import Lookup
 from tripwright.plans.percentiles import count_rows, percentile_table
 from tripwright.sources.scratch import materialize
 
-# With fewer peers than this, the usual length is the straight distance times a typical circuity.
+# A trip that ends this near its start has no direct way to be compared with.
+_ROUND_TRIP_M = 500
+
+# With fewer peers than this, the usual ratio of length to direct distance is that of a street grid.
 _MIN_PEERS = 4
 _STREET_CIRCUITY = 1.4
-_SHORTEST_USUAL_M = 500
+
+# A usual trip scores under 2, so these put every detour and every faulty line above all of them.
+_PENALTIES = {"detour": 1.0, "faulty_line": 4.0}
 
 
 def unusual_trips(trips: DataFrame, districts: ZoneIndex, zoom: int = 9, limits: GapLimits = GapLimits()) -> DataFrame:
     """Compare each trip, unique by journey and end time, with its ``peers`` between the same districts.
 
-    ``off_route`` is the share of peers that avoid a cell of the trip, averaged over its cells; all
-    other trips together count as one more peer. ``score`` adds to it the number of doublings by which
-    the trip exceeds the usual length and its longest step exceeds the gap limit. ``finding`` is
-    ``faulty_line`` for such a step, ``detour`` from twice the usual length, ``rare_route`` if the trip
-    has under a third of the company that the median peer has on its way, and otherwise ``usual``.
+    ``usual_m`` is the trip's own direct distance times the peers' median ratio of length to direct
+    distance; a round trip has none. ``off_route`` is the share of peers that avoid a cell of the trip,
+    averaged over its cells; all other trips together count as one more peer.
+
+    ``finding`` is the first that applies of ``faulty_line`` (a step reaches the gap limit), ``round_trip``,
+    ``detour`` (twice the usual length), ``rare_route`` (a fifth longer than usual, with under a third of the
+    company that the median peer has on its way) and ``usual``. ``score`` adds to ``off_route`` a penalty for
+    the finding, and the doublings by which the length exceeds the usual one and the longest step the limit.
     """
     located = with_origin_and_destination(trips, districts)
     stepped = with_computed(located, steps_m=planar.successive(F.col("path"), geodesy.short_distance_m))
@@ -41,23 +49,28 @@ def unusual_trips(trips: DataFrame, districts: ZoneIndex, zoom: int = 9, limits:
             geodesy.short_distance_m(origin(), destination()).alias("direct_m"),
         )
     )
-    accompanied = materialize(measured.drop("path").join(_company(measured, zoom), list(TRIP_ID)))
-    lengths = percentile_table(accompanied, PAIR, "length_m", {"median_m": 50}, {"peers": count_rows() - 1})
-    habits = percentile_table(accompanied, PAIR, "company", {"usual_company": 50}, {})
-    compared = Lookup(lengths.join(habits, list(PAIR))).join(accompanied, PAIR)
+    length, direct = F.col("length_m"), F.col("direct_m")
+    is_round = direct < _ROUND_TRIP_M
+    described = measured.drop("path").withColumn("circuity", F.when(~is_round, length / direct))
+    accompanied = materialize(described.join(_company(measured, zoom), list(TRIP_ID)))
+    habits = percentile_table(accompanied, PAIR, "company", {"usual_company": 50}, {"peers": count_rows() - 1})
+    ways = percentile_table(accompanied.where(~is_round), PAIR, "circuity", {"usual_circuity": 50}, {"ways": count_rows()})
+    compared = Lookup(habits.join(ways, list(PAIR), "left")).join(accompanied, PAIR)
 
-    peers, length = F.col("peers"), F.col("length_m")
-    by_distance = round_half_up(F.col("direct_m") * _STREET_CIRCUITY)
-    usual = F.greatest(F.when(peers >= _MIN_PEERS, F.col("median_m")).otherwise(by_distance), F.lit(_SHORTEST_USUAL_M))
+    peers = F.col("peers")
+    circuity = F.when(F.col("ways") > _MIN_PEERS, F.col("usual_circuity")).otherwise(_STREET_CIRCUITY)
+    usual = F.when(~is_round, round_half_up(direct * circuity))
     off_route = 1 - F.col("company") / (peers + 1)
     detour, jump = length / usual, F.col("longest_step_m") / limits.max_gap_m
     finding = (
         F.when(jump >= 1, "faulty_line")
+        .when(is_round, "round_trip")
         .when(detour >= 2, "detour")
-        .when((peers >= _MIN_PEERS) & (F.col("company") < F.col("usual_company") / 3), "rare_route")
+        .when((detour >= 1.2) & (peers >= _MIN_PEERS) & (F.col("company") < F.col("usual_company") / 3), "rare_route")
         .otherwise("usual")
     )
-    score = off_route + sum(F.log2(F.greatest(excess, F.lit(1.0))) for excess in (detour, jump))
+    penalty = sum(F.when(finding == name, points).otherwise(0.0) for name, points in _PENALTIES.items())
+    score = off_route + penalty + sum(F.log2(F.greatest(excess, F.lit(1.0))) for excess in (detour, jump))
     return compared.select(
         *TRIP_ID,
         *PAIR,
