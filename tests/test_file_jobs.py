@@ -6,6 +6,7 @@ import pytest
 
 from tests.builders import fix, frame, instant, write_file
 from tests.comparing import assert_same_rows
+from tests.watching import scans_of, watching
 from tripwright import cli
 from tripwright.functions.polygon import Polygon, UnreadablePolygon
 from tripwright.jobs import archive, journey_requests, requests, trip_files, zones
@@ -66,6 +67,20 @@ def test_trips_span_hourly_folders_and_replace_earlier_output(spark, point_files
     assert rows_in(out) == [NORTH]
 
 
+@pytest.mark.parametrize(("session", "scans"), [("spark", 1), ("strained_spark", 2)], ids=["plain", "heavy journey"])
+def test_the_cut_scans_the_feed_once_and_once_more_for_heavy_journeys(request, tmp_path, session, scans):
+    spark = request.getfixturevalue(session)
+    write_file(tmp_path / "feed/a.parquet", "gps_points", POINTS + [fix("long", s, s / 1e4, 1.0) for s in range(90)])
+    with watching(spark) as plans:
+        assert trip_files.make_trips(spark, f"{tmp_path}/feed", f"{tmp_path}/out") == JobReport(3, 1)
+    assert scans_of("capturedTimestamp", plans) == scans
+
+
+def test_invalid_points_are_counted_even_if_no_trip_is_left(either_spark, point_files, tmp_path):
+    nowhere = "POLYGON ((0 0, 1 0, 1 1, 0 0))"
+    assert trip_files.make_trips_in_polygon(either_spark, point_files, f"{tmp_path}/out", nowhere) == JobReport(0, 1)
+
+
 def test_the_length_filter_writes_one_file_with_a_header(spark, trip_csv, tmp_path):
     assert trip_files.filter_by_length(spark, trip_csv, f"{tmp_path}/out", "56") == JobReport(2, 1)
     assert files_in(tmp_path / "out") == [[HEADER, NORTH, NORTH]]
@@ -193,6 +208,12 @@ def test_queued_requests_write_only_below_their_root(spark, point_files, trip_cs
     assert rows_in(tmp_path / "runs/run_id=1") == [SOUTH, NORTH]
 
 
+def test_a_job_that_breaks_off_does_not_lose_the_other_outcomes(spark, trip_csv, tmp_path):
+    queue = frame(spark, "job_requests", [(1, "in", "out", "make_trips", None), (2, "in", "out", "filter_distance", "60")])
+    outcomes = requests.run_queue(queue, f"{tmp_path}/missing", trip_csv, f"{tmp_path}/runs")
+    assert_same_rows(outcomes, [(1, "failed", None), (2, "done", 2)])
+
+
 def test_trips_per_zone_replace_the_folders_of_earlier_zones(spark, tmp_path):
     feed = frame(spark, "gps_points", POINTS)
     for code in ("old", "new"):

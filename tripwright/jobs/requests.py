@@ -103,7 +103,8 @@ def run_queue(queue: DataFrame, points_path: str, trips_path: str, output_root:
     """Run a table of requests, each as Spark jobs of its own, and report the outcome of every one.
 
     Paths in a table are not trusted to name real folders: every job reads the given point or trip
-    files, and writes to ``<output_root>/run_id=<id>``, so requests cannot affect one another.
+    files, and writes to ``<output_root>/run_id=<id>``, so requests cannot affect one another. A job
+    that breaks off is logged and reported as failed, and the others go on.
     """
     spark = queue.sparkSession
 
@@ -117,7 +118,11 @@ def run_queue(queue: DataFrame, points_path: str, trips_path: str, output_root:
             input_path=points_path if request.job.reads_points else trips_path,
             output_path=f"{output_root}/run_id={row.run_id}",
         )
-        outcome = run_request(spark, resolved)
+        try:
+            outcome = run_request(spark, resolved)
+        except Exception:
+            log.exception("request %d failed", row.run_id)
+            return row.run_id, Status.FAILED, None
         return row.run_id, outcome.status, outcome.report.rows_written
 
     with side_jobs(spark, at_once) as start:

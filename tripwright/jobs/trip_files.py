@@ -78,8 +78,7 @@ def make_trips(
 ) -> JobReport:
     """Cut the points of Parquet files into trips and write those as CSV with a header."""
     with _job(spark, input_path, output_path, rejects.path):
-        feed = read_feed(spark, input_path)
-        return _write_trips(feed, points.normalize(feed), limits, output_path, rejects)
+        return _write_trips(read_feed(spark, input_path), None, limits, output_path, rejects)
 
 
 def make_trips_in_polygon(
@@ -97,8 +96,7 @@ def make_trips_in_polygon(
     """
     area = Polygon(polygon)
     with _job(spark, input_path, output_path, rejects.path):
-        feed = read_feed(spark, input_path)
-        return _write_trips(feed, points.inside_polygon(points.normalize(feed), area), limits, output_path, rejects)
+        return _write_trips(read_feed(spark, input_path), area, limits, output_path, rejects)
 
 
 def filter_by_length(
@@ -178,14 +176,35 @@ def _job(spark: SparkSession, input_path: str, *output_paths: str | None) -> Ite
 
 
 def _write_trips(
-    feed: DataFrame, chosen: DataFrame, limits: GapLimits, output_path: str, rejects: Rejects
+    feed: DataFrame, area: Polygon | None, limits: GapLimits, output_path: str, rejects: Rejects
 ) -> JobReport:
-    """Cut the points chosen from a feed, and set the feed's invalid rows aside."""
-    with rejects.taking(points.rejected(feed)) as unusable:
+    """Cut a feed's valid points, or those in an area, and set its invalid rows aside.
+
+    Those rows get a scan of their own only if they are stored or must fail the job beforehand.
+    Otherwise the cut counts them on its way, and may count some twice if a stage has to be repeated.
+    """
+
+    def cut(valid: DataFrame) -> int:
+        chosen = valid if area is None else points.inside_polygon(valid, area)
         rows = trips.as_trip_rows(trips.cut_trips(chosen, limits, heavy=trips.heavy_journeys(feed)))
         written = Observation()
-        csv_files.write_csv(rows.observe(written, F.count("*").alias("rows")), output_path)
-    return JobReport(written.get["rows"], unusable.result())
+        csv_files.write_csv(_counted(rows, written), output_path)
+        return written.get["rows"]
+
+    if rejects.path or rejects.strict:
+        with rejects.taking(points.rejected(feed)) as unusable:
+            rows_written = cut(points.normalize(feed))
+        return JobReport(rows_written, unusable.result())
+
+    delivered, usable = Observation(), Observation()
+    rows_written = cut(_counted(points.normalize(_counted(feed, delivered)), usable))
+    # Adaptive execution drops the stages before an empty result, and their counts with them.
+    known = delivered.get["rows"] - usable.get["rows"] if rows_written else None
+    return JobReport(rows_written, rejects.take(points.rejected(feed), known))
+
+
+def _counted(rows: DataFrame, observation: Observation) -> DataFrame:
+    return rows.observe(observation, F.count("*").alias("rows"))
 
 
 def _copy_passing(

@@ -146,9 +146,10 @@ class Sequences:
             return cls(tuple(keys), tuple(order), rows)
 
         # The input partition breaks ties, so that even a flood of identical rows is divided.
-        # Range bounds are sampled anew by every query; storing the slices pins them.
+        # Range bounds are sampled anew by every query. Storing the heavy rows spares the input that
+        # extra scan, and storing the slices pins the bounds.
         sliced = (
-            rows.where(heavy.holds_row())
+            materialize(rows.where(heavy.holds_row()))
             .withColumn(SLICE, F.spark_partition_id())
             .repartitionByRange(heavy.slices, *keys, *order, SLICE)
             .withColumn(SLICE, F.spark_partition_id())
