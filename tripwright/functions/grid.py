@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.functions import planar
+from tripwright.functions.expressions import with_computed
 
 CELL = ("cell_x", "cell_y")
 
@@ -55,24 +56,29 @@ def cells_along(rows: DataFrame, line: Column, zoom: int | Column, block_bits: i
     With ``block_bits``, the rows come from a walk that many zoom levels coarser, and each is refined
     only within its own cell.
     """
-    x0, y0, x1, y1 = (degrees * cells_per_degree(zoom) for degrees in planar.ends(line))
+    # As columns of their own, the scaled ends keep the generated code small enough for the JVM to compile.
+    scaled = dict(zip(("_x0", "_y0", "_x1", "_y1"), (degrees * F.col("_scale") for degrees in planar.ends(line))))
+    rows = rows.withColumn("_scale", cells_per_degree(zoom)).withColumns(scaled)
+    x0, y0, x1, y1 = map(F.col, scaled)
     cell_x, cell_y = F.col("cell_x"), F.col("cell_y")
 
     def x_at(y: Column) -> Column:
         return F.when(y <= y0, x0).when(y >= y1, x1).otherwise(x0 + (y - y0) * (x1 - x0) / (y1 - y0))
 
-    def each(a: Column, b: Column, block: Column) -> Column:
-        low, high = F.least(a, b).cast("int"), F.greatest(a, b).cast("int")
-        if block_bits:
-            low, high = F.greatest(low, block * 2**block_bits), F.least(high, (block + 1) * 2**block_bits - 1)
-        return F.explode(F.when(low <= high, F.sequence(low, high)))
+    def each(rows: DataFrame, axis: str, a: Column, b: Column) -> DataFrame:
+        if not block_bits:
+            return rows.withColumn(axis, F.explode(F.sequence(a.cast("int"), b.cast("int"))))
+        start = F.shiftleft(axis, block_bits)
+        low, high = F.greatest(F.least("_a", "_b"), start), F.least(F.greatest("_a", "_b"), start + (2**block_bits - 1))
+        bounded = with_computed(rows, _a=a.cast("int"), _b=b.cast("int")).where(low <= high)
+        return bounded.withColumn(axis, F.explode(F.sequence(low, high))).drop("_a", "_b")
 
-    bands = rows.withColumn("cell_y", each(F.floor(y0), F.floor(y1), cell_y))
+    bands = each(rows, "cell_y", F.floor(y0), F.floor(y1))
     first, x_out = F.floor(x_at(cell_y)), x_at(cell_y + 1)
     # A segment that leaves a row to the north-east exactly at a corner misses the cell to the east.
     leaves_north_east = (cell_y + 1 <= y1) & (x1 > x0)
     last = F.when(leaves_north_east, F.greatest(first, F.ceil(x_out) - 1)).otherwise(F.floor(x_out))
-    cells = bands.withColumn("cell_x", each(first, last, cell_x))
+    cells = each(bands, "cell_x", first, last)
 
     at_west, at_east = F.try_divide(cell_x - x0, x1 - x0), F.try_divide(cell_x + 1 - x0, x1 - x0)
     at_south, at_north = F.try_divide(cell_y - y0, y1 - y0), F.try_divide(cell_y + 1 - y0, y1 - y0)
@@ -81,4 +87,4 @@ def cells_along(rows: DataFrame, line: Column, zoom: int | Column, block_bits: i
             "enters": F.greatest(F.lit(0.0), at_south, F.least(at_west, at_east)),
             "leaves": F.least(F.lit(1.0), at_north, F.greatest(at_west, at_east)),
         }
-    )
+    ).drop("_scale", *scaled)

@@ -132,7 +132,7 @@ def _locate(edges: Column, x: Column, y: Column) -> Column:
         (side,) = _sides(edge, (x, y))
         return (
             F.when((y < edge["y0"]) | (y > edge["y1"]) | (state == _ON_RING), state)
-            .when(side > 0, F.when(y < edge["y1"], _INSIDE - state).otherwise(state))
+            .when((x < west(edge)) | (side > 0), F.when(y < edge["y1"], _INSIDE - state).otherwise(state))
             .when(x.between(west(edge), east(edge)) & (side == 0), _ON_RING)
             .otherwise(state)
         )
@@ -191,7 +191,6 @@ def split_at_rings(
     def pieces(contacts: Column) -> Column:
         def piece(low: Column, high: Column) -> Column:
             middle = (low + high) / 2
-            x, y = point_at(line, middle)
             along_edge = F.exists(contacts, lambda span: (span[0] < middle) & (middle < span[1]))
 
             def described(found: Column) -> Column:
@@ -201,7 +200,10 @@ def split_at_rings(
                 verdict = {"share": high - low, "inside": inside & ~nudged, "covered": inside | on_ring | nudged}
                 return F.struct(*named(verdict))
 
-            return let(F.transform(parts_at(y), lambda part: _locate(part, x, y)), described)
+            def located(at: Column) -> Column:
+                return F.transform(parts_at(at[1]), lambda part: _locate(part, at[0], at[1]))
+
+            return let(let(F.array(*point_at(line, middle)), located), described)
 
         inner = F.filter(F.flatten(contacts), lambda cut: (cut > start) & (cut < end))
         cuts = F.concat(F.array(start), F.sort_array(F.array_distinct(inner)), F.array(end))

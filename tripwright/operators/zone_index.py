@@ -60,7 +60,9 @@ class ZoneIndex:
 
         Per zone, the shares add up to the part of the segment inside the zone or on its boundary.
         """
-        near = self._cells.along(rows).where(F.col("enters") < F.col("leaves")).select("*", F.inline(ENTRIES))
+        enters, leaves = F.col("enters"), F.col("leaves")
+        middle = dict(zip((PLACE_X, PLACE_Y), planar.point_at(F.col("line"), (enters + leaves) / 2)))
+        near = self._cells.along(rows).where(enters < leaves).withColumns(middle).select("*", F.inline(ENTRIES))
         return near.select(*rows.columns, "zone_code", _covered_share().alias("share"))
 
 
@@ -128,7 +130,7 @@ def _touched_zones(known: str) -> Column:
 @cache
 def _covered_share() -> Column:
     line, parts, enters, leaves = F.col("line"), F.col("parts"), F.col("enters"), F.col("leaves")
-    holds_middle = planar.strictly_inside(parts, *planar.point_at(line, (enters + leaves) / 2))
+    holds_middle = planar.strictly_inside(parts, F.col(PLACE_X), F.col(PLACE_Y))
     pieces = planar.split_at_rings(line, F.flatten(parts), lambda _: parts, enters, leaves)
     return (
         F.when(parts.isNull(), leaves - enters)
