@@ -122,8 +122,12 @@ class KeyedDocuments:
         return F.nullif(F.col("id"), F.lit(_NULL_ID))
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows`` joined to a stored table with at most one row per key, or per ``id`` if it has only that."""
-        return salted_join(self.rows, facts, [name for name in self.KEY if name in facts.columns], how, self._heavy_ids)
+        """``rows`` joined to a stored table with at most one row per key, or per ``id`` if it has only that.
+
+        Such facts grow with the corpus, so they are never broadcast and every size gets the same plan.
+        """
+        keys = [name for name in self.KEY if name in facts.columns]
+        return salted_join(self.rows, facts, keys, how, self._heavy_ids, strategy="merge")
 
 
 def join_totals(rows: DataFrame, keys: Sequence[str], keep: Column | None = None, /, **totals: Column) -> DataFrame:
