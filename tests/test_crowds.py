@@ -5,9 +5,12 @@ from random import Random
 
 import pytest
 
-from tests.brute_force.data import Data
-from tests.builders import fix, write_folder
+from tests.bounds import CHECKS
+from tests.brute_force.data import Data, utc_text
+from tests.brute_force.geometry import line_wkt
+from tests.builders import START_S, fix, write_folder
 from tests.exact import check_exact
+from tests.watching import joined_rows, watching
 from tripwright.queries.catalog import all_queries
 
 
@@ -22,3 +25,48 @@ def test_crowds_at_the_edge_of_each_others_reach(spark, tmp_path, name, reach_m)
             rows.append(fix(f"j{len(rows)}", is_later * random.choice([5, 6]), lat + north_m / 111_320, east))
     folder = write_folder(tmp_path, gps_points=rows)
     check_exact(name, all_queries()[name](spark, folder), Data(folder))
+
+
+@pytest.fixture(scope="module")
+def counting_spark(spark):
+    """A session in which a join puts out every pair that it looks at, before any condition drops it."""
+    session = spark.newSession()
+    rules = ("PushDownPredicates", "PushPredicateThroughJoin", "PushExtraPredicateThroughJoin", "ReorderJoin")
+    excluded = ",".join(f"org.apache.spark.sql.catalyst.optimizer.{rule}" for rule in rules)
+    session.conf.set("spark.sql.optimizer.excludedRules", excluded)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
+def clouds(count, apart_m, seconds):
+    """Two journeys whose fixes fill two discs of 10 m radius on the equator."""
+    random = Random(7)
+    for number in range(2 * count):
+        radius_m, angle = 10 * math.sqrt(random.random()), random.uniform(0, math.tau)
+        north_m, east_m = radius_m * math.sin(angle), radius_m * math.cos(angle) + number % 2 * apart_m
+        yield fix(f"j{number % 2}", random.randrange(seconds), north_m / 110_574, east_m / 111_320)
+
+
+def test_dense_clouds_whose_rims_are_just_in_and_out_of_reach(either_spark, tmp_path):
+    folder = write_folder(tmp_path, gps_points=list(clouds(1200, apart_m=69.3, seconds=12)))
+    check_exact("journey_encounters", all_queries()["journey_encounters"](either_spark, folder), Data(folder))
+
+
+@pytest.mark.parametrize("apart_m", [0, 71], ids=["one spot", "just out of reach"])
+def test_many_fixes_of_two_journeys_are_not_compared_point_by_point(counting_spark, tmp_path, apart_m):
+    folder = write_folder(tmp_path, gps_points=list(clouds(8000, apart_m, seconds=4)))
+    with watching(counting_spark) as plans:
+        assert all_queries()["journey_encounters"](counting_spark, folder).count() == (apart_m == 0)
+    assert joined_rows(plans) < 20 * 8000
+
+
+def test_the_routes_of_one_shuttle_are_not_compared_with_each_other(counting_spark, tmp_path):
+    def trip(journey, number):
+        line = [(x / 256, 0.0) for x in range(40)] + [(number / 256, 1.0)]
+        return line_wkt(line), journey, utc_text(START_S + number), "1"
+
+    folder = write_folder(tmp_path, trip_archive=[trip("shuttle", number) for number in range(1500)])
+    with watching(counting_spark) as plans:
+        rows = all_queries()["approx_similar_trips"](counting_spark, folder).collect()
+    CHECKS["approx_similar_trips"](rows, Data(folder))
+    assert joined_rows(plans) < 100 * 1500

@@ -1,14 +1,17 @@
 """Relations between different journeys that come close in space and time."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.functions import geodesy, grid
 from tripwright.functions.geodesy import position
 from tripwright.operators.trips import JOURNEY_ORDER
 from tripwright.plans.graphs import follow_to_end
+from tripwright.plans.lookup import salted_join
 from tripwright.plans.proximity import BOX, Boxes
-from tripwright.sources.scratch import materialize
+from tripwright.sources.scratch import materialize, materialize_measured
 
 _FIX = ["epoch_s", "lon", "lat"]
 
@@ -16,29 +19,81 @@ _FIX = ["epoch_s", "lon", "lat"]
 _PATCH_ZOOM = 12
 _PATCH_DIAGONAL_M = 39
 
+# Patches in doubt are divided into cells of these zooms in turn, and at last into single positions.
+# They go there at once if none has more than a few.
+_FINER_ZOOMS = (14, 16, 18, 20, 22)
+_FEW_FIXES = 16
+_LONGEST_DEGREE_M = 111_700
+_ENCOUNTER = ["journey_a", "journey_b", "epoch_s"]
+
 
 def encounters(points: DataFrame, within_m: float = 50, within_s: int = 5) -> DataFrame:
     """Pairs of journeys with points close together, and in which seconds of ``journey_a``.
 
-    A point first meets the other *journeys* in its boxes and only then their points, so a journey's
-    own points are never paired with one another, however many of them share a box.
+    The fixes of a journey in one second and patch of ground are led by one of them. Two leaders that
+    are close prove an encounter, and two that are farther apart than their patches are wide rule it
+    out. Only seconds that stay in doubt look at finer patches, so a crowd of fixes is not compared
+    point by point. A patch first meets the other *journeys* in its boxes, and so never its own.
     """
-    boxes = Boxes(within_m, seconds=max(6 * within_s, 1))
-    fixes = points.select("journey_id", *_FIX).distinct()
-    others = boxes.home(fixes).select(BOX, F.col("journey_id").alias("journey_b"), F.struct(*_FIX).alias("other"))
-    seekers = boxes.around(fixes.withColumnRenamed("journey_id", "journey_a"), -within_s, within_s)
-    close = (
-        seekers.join(others.select(BOX, "journey_b").distinct(), BOX)
+    fixes = points.select("journey_id", *_FIX)
+    patches = materialize(_patches(fixes, _PATCH_ZOOM))
+    boxes, extent = Boxes(within_m + 2 * _PATCH_DIAGONAL_M, seconds=4 * within_s + 1), _extent()
+    others = boxes.home(patches).select(BOX, F.col("journey_id").alias("journey_b"), extent.alias("b"))
+    seekers = boxes.around(patches, -within_s, within_s)
+    seekers = seekers.select(BOX, F.col("journey_id").alias("journey_a"), "epoch_s", extent.alias("a"))
+    pairs = (
+        salted_join(seekers, others.select(BOX, "journey_b").distinct(), [BOX])
         .where(F.col("journey_a") < F.col("journey_b"))
         .join(others, [BOX, "journey_b"])
-        .where(F.abs(F.col("epoch_s") - F.col("other.epoch_s")) <= within_s)
-        .where(geodesy.distance_m(position(), F.col("other"), within_m) < within_m)
+        .where(F.abs(F.col("epoch_s") - F.col("b.epoch_s")) <= within_s)
     )
-    return close.groupBy("journey_a", "journey_b").agg(
-        F.count_distinct("epoch_s").alias("close_seconds"),
-        F.min("epoch_s").alias("first_s"),
-        F.max("epoch_s").alias("last_s"),
+    return (
+        _close_seconds(pairs, fixes, within_m)
+        .groupBy("journey_a", "journey_b")
+        .agg(F.count("*").alias("close_seconds"), F.min("epoch_s").alias("first_s"), F.max("epoch_s").alias("last_s"))
+    )
+
+
+def _patch_key(zoom: int | None) -> Column:
+    """The journey, second and cell of a fix; without a zoom, its exact position stands for the cell."""
+    x, y = (F.col(axis) if zoom is None else grid.cell_number(F.col(axis), zoom) for axis in ("lon", "lat"))
+    return F.struct("journey_id", "epoch_s", x.cast("double").alias("x"), y.cast("double").alias("y"))
+
+
+def _patches(fixes: DataFrame, zoom: int | None) -> DataFrame:
+    """Each patch as the fix that leads it, with ``spread_m``, which no other of its fixes is farther from that."""
+    diagonal = F.hypot(F.max("lon") - F.min("lon"), F.max("lat") - F.min("lat"))
+    patches = fixes.groupBy(_patch_key(zoom).alias("key")).agg(
+        F.min("lon").alias("lon"), F.min_by("lat", "lon").alias("lat"), (_LONGEST_DEGREE_M * diagonal).alias("spread_m")
     )
+    return patches.select("key.journey_id", "key.epoch_s", "lon", "lat", "spread_m")
+
+
+def _extent() -> Column:
+    return F.struct("journey_id", *_FIX, "spread_m")
+
+
+def _close_seconds(pairs: DataFrame, fixes: DataFrame, within_m: float) -> DataFrame:
+    """The distinct encounters among pairs of patches ``a`` and ``b``, which are divided until none is in doubt."""
+    metres = geodesy.distance_m(F.col("a"), F.col("b"), within_m + 2 * _PATCH_DIAGONAL_M)
+    is_close, found, zooms = F.col("is_close"), [], [_PATCH_ZOOM, *_FINER_ZOOMS, None]
+    while True:
+        possible = pairs.where(metres < within_m + F.col("a.spread_m") + F.col("b.spread_m"))
+        judged = materialize(possible.select(*_ENCOUNTER, "a", "b", (metres < within_m).alias("is_close")))
+        found.append(judged.where(is_close).select(*_ENCOUNTER).distinct())
+        pairs, (in_doubt,) = materialize_measured(judged.where(~is_close).join(found[-1], _ENCOUNTER, "anti"), F.count("*"))
+        if not in_doubt:
+            return reduce(DataFrame.union, found)
+
+        parent = _patch_key(zooms.pop(0)).alias("parent")
+        doubted = pairs.select(F.inline(F.array("a", "b"))).select(parent).distinct()
+        fixes = materialize(fixes.withColumn("parent", parent).join(doubted, "parent", "semi").distinct())
+        if fixes.groupBy("parent").count().where(F.col("count") > _FEW_FIXES).isEmpty():
+            zooms = [None]
+        parts = _patches(fixes, zooms[0]).select(parent, _extent().alias("part"))
+        for side, other in ("ab", "ba"):
+            located = pairs.select(F.struct(*_ENCOUNTER, other).alias("rest"), f"{side}.*").select("rest", parent)
+            pairs = located.join(parts, "parent").select("rest.*", F.col("part").alias(side))
 
 
 def chains(points: DataFrame, within_m: float = 300, within_s: int = 30) -> DataFrame:

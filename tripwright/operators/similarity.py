@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tripwright.functions import grid
 from tripwright.functions.expressions import row_digest, with_computed
 from tripwright.operators.archive import TRIP_ID
-from tripwright.plans.lookup import Lookup
+from tripwright.plans.heavy_keys import find_heavy_keys
+from tripwright.plans.lookup import Lookup, salted_join
 from tripwright.sources.scratch import materialize
 
 # Two footprints of similarity 0.85 share one of these bands with a probability of 99.9 percent.
@@ -19,8 +20,8 @@ def similar_trips(trips: DataFrame, zoom: int = 8, min_similarity: float = 0.7)
 
     A footprint is the set of cells of a trip's vertices, and similarity is the exact share of cells
     that two footprints have in common. One match is enough, which keeps busy routes linear: equal
-    footprints are merged first, the rest try two delegates of each band bucket, and only those
-    still without a match are compared with everything in their buckets.
+    footprints are merged first, and the rest try two delegates of each band bucket. Only those still
+    without a match meet the routes of the other journeys in their buckets, never those of their own.
     """
     cells = F.sort_array(F.array_distinct(F.transform("path", lambda vertex: grid.packed_cell(vertex, zoom))))
     footprints = with_computed(trips, footprint=cells).select(*TRIP_ID, "footprint")
@@ -33,17 +34,21 @@ def similar_trips(trips: DataFrame, zoom: int = 8, min_similarity: float = 0.7)
     )
     routes = materialize(_with_buckets(routes))
     is_shared = F.col("least.journey_id") != F.col("greatest.journey_id")
-    owners = F.struct("least", "greatest", "footprint")
-    members = routes.withColumn("bucket", F.explode("buckets"))
+    owners = F.struct(F.col("least.journey_id").alias("least"), F.col("greatest.journey_id").alias("greatest"))
+    card = F.struct(owners.alias("owners"), F.size("footprint").alias("cells"), "route")
+    members = routes.select(F.explode("buckets").alias("bucket"), card.alias("other"), owners.alias("owners"))
+    seekers = routes.where(~is_shared).select(F.explode("buckets").alias("bucket"), card.alias("own"), "route")
 
-    extremes = members.groupBy("bucket").agg(F.array(F.min(owners), F.max_by(owners, "greatest")).alias("pair"))
+    extremes = members.groupBy("bucket").agg(F.array(F.min("other"), F.max("other")).alias("pair"))
     delegates = extremes.select("bucket", F.explode("pair").alias("other"))
-    everyone = members.select("bucket", owners.alias("other"))
-    seekers = members.where(~is_shared)
-    quick = materialize(_best_matches(seekers, delegates, min_similarity))
-    thorough = _best_matches(seekers.join(quick, "route", "anti"), everyone, min_similarity)
+    heavy = find_heavy_keys(seekers, ["bucket"])
+    quick = materialize(_best_matches(salted_join(seekers, delegates, ["bucket"], heavy=heavy), routes, min_similarity))
+
+    unmatched = seekers.join(quick, "route", "anti")
+    company = salted_join(unmatched, members.select("bucket", "owners").distinct(), ["bucket"], heavy=heavy)
+    foreign = salted_join(company.where(F.col("owners") != F.col("own.owners")), members, ["bucket", "owners"], heavy=heavy)
     identical = routes.where(is_shared).select("route", F.struct(F.lit(1.0).alias("similarity"), "least", "greatest"))
-    matches = Lookup(quick.union(thorough).union(identical))
+    matches = Lookup(quick.union(_best_matches(foreign, routes, min_similarity)).union(identical))
 
     least, greatest = F.col("match.least"), F.col("match.greatest")
     partner = F.when(least["journey_id"] != F.col("journey_id"), least).otherwise(greatest)
@@ -69,12 +74,19 @@ def _with_buckets(routes: DataFrame) -> DataFrame:
     return routes.withColumn("buckets", F.transform(F.sequence(F.lit(1), F.lit(_BANDS)), bucket))
 
 
-def _best_matches(seekers: DataFrame, candidates: DataFrame, min_similarity: float) -> DataFrame:
-    """The most similar candidate of another journey in the buckets of each single-journey route."""
-    journey, other = F.col("least.journey_id"), F.col("other")
-    foreign = (other["least"]["journey_id"] != journey) | (other["greatest"]["journey_id"] != journey)
-    common = F.size(F.array_intersect("footprint", other["footprint"]))
-    similarity = common / (F.size("footprint") + F.size(other["footprint"]) - common)
-    compared = with_computed(seekers.join(candidates, "bucket").where(foreign), similarity=similarity)
-    match = F.struct("similarity", other["least"].alias("least"), other["greatest"].alias("greatest"))
-    return compared.where(F.col("similarity") >= min_similarity).groupBy("route").agg(F.max(match).alias("match"))
+def _best_matches(pairs: DataFrame, routes: DataFrame, min_similarity: float) -> DataFrame:
+    """For the ``own`` route of some pairs, the most similar ``other`` route of another journey.
+
+    Footprints are fetched once for each distinct pair whose sizes allow a match.
+    """
+    own, other = F.col("own"), F.col("other")
+    sizes_allow = F.least(own["cells"], other["cells"]) / F.greatest(own["cells"], other["cells"]) >= min_similarity
+    viable = pairs.where((own["owners"] != other["owners"]) & sizes_allow)
+    partners = routes.select(F.col("route").alias("partner"), F.col("footprint").alias("theirs"), "least", "greatest")
+    fetched = viable.select("route", other["route"].alias("partner")).distinct().join(partners, "partner")
+
+    common = F.size(F.array_intersect("footprint", "theirs"))
+    similarity = common / (F.size("footprint") + F.size("theirs") - common)
+    compared = with_computed(fetched.join(routes.select("route", "footprint"), "route"), similarity=similarity)
+    match = F.max(F.struct("similarity", "least", "greatest")).alias("match")
+    return compared.where(F.col("similarity") >= min_similarity).groupBy("route").agg(match)
