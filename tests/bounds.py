@@ -2,13 +2,13 @@
 
 import math
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations, pairwise
 from statistics import median
 
 import numpy as np
 
 from tests.brute_force.data import grouped, journeys, mean, utc_text, with_speed
-from tests.brute_force.geometry import cell, distance_to_segment
+from tests.brute_force.geometry import METRES_PER_DEGREE, Lines, cell, distance_to_segment, read_line
 from tests.brute_force.of_points import current_revisions, trip_details
 from tests.comparing import assert_same_rows
 from tripwright.queries.models import ARCHIVE_CUTOFF_S, FEED_CUTOFF_S
@@ -244,3 +244,73 @@ def unusual_trips(rows, data):
     sizes = Counter(pairs.values())
     assert_same_rows([row[:5] for row in rows], [(*key, *pair, sizes[pair] - 1) for key, pair in pairs.items()])
     assert all(0 <= row.off_route <= 1 and row.off_route <= row.score < math.inf for row in rows)
+
+
+@checks_query
+def points_tile_store(rows, data):
+    places = np.array([p.at for p in data.points]).reshape(-1, 2)
+    rows = sorted(rows, key=lambda row: row[1:3])
+    assert [row.tile_no for row in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 256
+    assert sum(row.points for row in rows) == len(places)
+    for row in rows:
+        held = places[((places >= row[1:3]) & (places <= row[3:5])).all(axis=1)]
+        assert (*held.min(axis=0), *held.max(axis=0), len(held)) == row[1:]
+        assert row.points <= math.ceil(2 * len(places) / 64) or row[1:3] == row[3:5]
+    for a, b in combinations(rows, 2):
+        assert a.max_lon < b.min_lon or a.max_lat < b.min_lat or b.max_lat < a.min_lat
+
+
+@checks_query
+def road_limit_model(rows, data):
+    counts = Counter(data.snapped[p.at][0] for p in with_speed(data.points))
+    assert_same_rows([row[:3] for row in rows], [(road, counts[road], limit) for road, (limit, _) in data.roads.items()])
+    known = Counter(row.speed_limit for row in rows if row.speed_limit is not None)
+    assert all(row.predicted in (known - Counter([row.speed_limit]) or [None]) for row in rows)
+    judged = [row for row in rows if row.speed_limit is not None and row.points >= 30]
+    if len(judged) >= 100:
+        guess_errors = len(judged) - max(Counter(row.speed_limit for row in judged).values())
+        allowed = 0.6 if len(judged) >= 400 else 0.9
+        assert sum(row.predicted != row.speed_limit for row in judged) <= allowed * guess_errors
+
+
+def _flat_m(places, at):
+    return np.hypot(*((np.asarray(places) - at) * (math.cos(math.radians(at[1])), 1)).T) * METRES_PER_DEGREE
+
+
+def road_proposal_shares(rows, data):
+    """How many supported vertices are covered, how many of their steps, and how much drawn length is useful."""
+    lines = [read_line(row.wkt) for row in rows]
+    roads, proposals = Lines([line for _, line in data.roads.values()]), Lines(lines)
+    vertices = [(trip.journey, at) for trip in data.compacted.values() for at in trip.line]
+    off_map = [(journey, at) for journey, at in vertices if roads.metres_from(at).min(initial=30) >= 30]
+    drivers, places = np.array([row[0] for row in off_map]), np.array([row[1] for row in off_map])
+    offsets = {at: proposals.metres_from(at) for _, at in off_map}
+    for number, row in enumerate(rows):
+        assert row.journeys == len({journey for journey, at in off_map if offsets[at][number] <= 30})
+
+    supported = [at for _, at in off_map if len(set(drivers[_flat_m(places, at) <= 30])) >= 3]
+    covering = {at: offsets[at] <= 15 for at in supported}
+    steps = [step for trip in data.compacted.values() for step in pairwise(trip.line) if covering.keys() >= set(step)]
+    steps = [(a, b) for a, b in steps if _flat_m(a, b) < 100]
+
+    drawn_m = useful_m = 0
+    for number, line in enumerate(lines):
+        lengths = [_flat_m(a, b) for a, b in pairwise(line)]
+        assert 0 < sum(lengths) <= 2 * _flat_m(line[0], line[-1])
+        for (a, b), length in zip(pairwise(line), lengths):
+            for at in np.linspace(a, b, 21)[1::2]:
+                others = np.append(roads.metres_from(at), np.delete(proposals.metres_from(at), number))
+                drawn_m += length / 10
+                useful_m += length / 10 * (_flat_m(list(covering), at).min() <= 50 and others.min(initial=99) > 10)
+    return (
+        (sum(covering[at].any() for at in supported), len(supported)),
+        (sum((covering[a] & covering[b]).any() for a, b in steps), len(steps)),
+        (useful_m, drawn_m),
+    )
+
+
+@checks_query
+def missing_road_lines(rows, data):
+    assert len({row.wkt for row in rows}) == len(rows)
+    for (reached, whole), share in zip(road_proposal_shares(rows, data), (0.9, 0.7, 0.8)):
+        assert reached >= math.floor(share * whole)

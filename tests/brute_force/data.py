@@ -10,7 +10,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow.parquet as pq
 
-from tests.brute_force.geometry import METRES_PER_DEGREE, geodesic_m, line_wkt, planar_m, read_line, read_shape
+from tests.brute_force.geometry import Lines, geodesic_m, line_wkt, planar_m, read_line, read_shape
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -220,17 +220,12 @@ class Data:
 
     @cached_property
     def snapped(self):
-        """Road and offset for every position of a point, from its distance to every segment of the map."""
-        segments = [(road, *a, *b) for road, (_, line) in self.roads.items() for a, b in zip(line, line[1:])]
-        ids = np.array([segment[0] for segment in segments], dtype=np.int64)
-        x0, y0, x1, y1 = np.array([segment[1:] for segment in segments]).reshape(-1, 4).T
-        found = defaultdict(lambda: (None, None))
-        for x, y in {point.at for point in self.points}:
-            scale = math.cos(math.radians(y))
-            a, b = (x0 - x) * scale + 1j * (y0 - y), (x1 - x) * scale + 1j * (y1 - y)
-            along = np.clip(-(a * (b - a).conj()).real / np.maximum(abs(b - a) ** 2, 1e-300), 0, 1)
-            metres = abs(a + along * (b - a)) * METRES_PER_DEGREE
+        """Road and offset for every position of a point, from its distance to every road of the map."""
+        lines, found = Lines([line for _, line in self.roads.values()]), defaultdict(lambda: (None, None))
+        ids = np.array(list(self.roads), dtype=np.int64)
+        for at in {point.at for point in self.points}:
+            metres = lines.metres_from(at)
             least = metres.min(initial=math.inf)
             if least < 30:
-                found[x, y] = int(ids[metres <= least + 0.001].min()), math.floor(least + 0.5)
+                found[at] = int(ids[metres <= least + 0.001].min()), math.floor(least + 0.5)
         return found

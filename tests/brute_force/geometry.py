@@ -7,6 +7,8 @@ from fractions import Fraction
 from functools import cache
 from itertools import pairwise
 
+import numpy as np
+
 METRES_PER_DEGREE = math.pi * 6371393 / 180
 
 
@@ -209,3 +211,23 @@ def distance_to_segment(p, a, b):
     length_sq = (b[0] - a[0]) ** 2 + (b[1] - a[1]) ** 2
     along = ((p[0] - a[0]) * (b[0] - a[0]) + (p[1] - a[1]) * (b[1] - a[1])) / length_sq if length_sq else 0
     return math.dist(p, _between(a, b, min(max(along, 0), 1)))
+
+
+class Lines:
+    """Lines to which distances are measured in a flat frame around a position."""
+
+    def __init__(self, lines):
+        segments = [(number, *a, *b) for number, line in enumerate(lines) for a, b in zip(line, line[1:])]
+        self.count, self.segments = len(lines), np.array(segments).reshape(-1, 5)
+        self.south, self.north = np.sort(self.segments[:, 2::2]).T
+
+    def metres_from(self, at):
+        """The distance to each line. A segment over 100 m to the north or south counts as infinitely far."""
+        x, y = at
+        numbers, x0, y0, x1, y1 = self.segments[(self.south < y + 0.001) & (self.north > y - 0.001)].T
+        scale = math.cos(math.radians(y))
+        a, b = (x0 - x) * scale + 1j * (y0 - y), (x1 - x) * scale + 1j * (y1 - y)
+        along = np.clip(-(a * (b - a).conj()).real / np.maximum(abs(b - a) ** 2, 1e-300), 0, 1)
+        metres = np.full(self.count, math.inf)
+        np.minimum.at(metres, numbers.astype(int), abs(a + along * (b - a)) * METRES_PER_DEGREE)
+        return metres

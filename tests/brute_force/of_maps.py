@@ -20,6 +20,26 @@ def road_speeds(data):
         yield road, len(speeds), len({p.journey for p in on_road[road]}), mean(speeds), rank_value(speeds, 85), speeding
 
 
+def traffic_jams(data):
+    def is_slow(road, points):
+        return len({p.journey for p in points}) > 1 and rank_value([p.speed for p in points], 50) < free_flow[road] / 2
+
+    def are_linked(a, b):
+        return abs(a[0] - b[0]) <= 900 and set(data.roads[a[1]][1]) & set(data.roads[b[1]][1])
+
+    free_flow = {row[0]: row[4] for row in road_speeds(data)}
+    slots = grouped(with_speed(data.points), lambda p: (p.second // 900 * 900, data.snapped[p.at][0]))
+    unvisited = {slot for slot, points in slots.items() if slot[1] is not None and is_slow(slot[1], points)}
+    while unvisited:
+        jam = [unvisited.pop()]
+        for slot in jam:
+            linked = {other for other in unvisited if are_linked(slot, other)}
+            unvisited -= linked
+            jam += linked
+        caught = {p.journey for slot in jam for p in slots[slot]}
+        yield *min(jam), max(jam)[0] + 900, len(jam), len({road for _, road in jam}), len(caught)
+
+
 def unmapped_road_cells(data):
     for place, points in grouped(with_speed(data.points, 10), lambda p: cell(p.at, 1024)).items():
         off = [p.journey for p in points if data.snapped[p.at][0] is None]

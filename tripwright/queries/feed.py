@@ -6,6 +6,7 @@ from tripwright.functions.expressions import literal_rows
 from tripwright.jobs import journey_requests
 from tripwright.jobs.corrections import PointStore
 from tripwright.jobs.trip_files import Rejects
+from tripwright.jobs.tiles import TileStore
 from tripwright.operators import points, sketches
 from tripwright.operators.points import POINT_COLUMNS, POINT_SCHEMA
 from tripwright.queries.inputs import STUDY_ZONE, Inputs
@@ -85,3 +86,11 @@ def journeys_erase(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journey ids with an outsized share of the feed, such as those of stuck units."""
     return sketches.outsized_journeys(Inputs(spark, data_dir).feed())
+
+
+def points_tile_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue of the feed after it has been rewritten as evenly filled map tiles."""
+    data = Inputs(spark, data_dir)
+    store = TileStore(spark, data.output("tile-store"))
+    store.write(data.feed())
+    return store.catalogue()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripwright.operators import grids, map_matching, roads, sketches
+from tripwright.operators import grids, jams, map_matching, missing_roads, roads, sketches
 from tripwright.operators.points import POINT_COLUMNS
 from tripwright.operators.roads import RoadIndex
 from tripwright.queries.inputs import Inputs
@@ -58,6 +58,18 @@ def unmapped_road_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return roads.unmapped_cells(data.points(), RoadIndex(data.roads()))
 
 
+def missing_road_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centre lines of the roads that archived trips drive on but the map lacks."""
+    data = Inputs(spark, data_dir)
+    return missing_roads.propose_roads(data.compacted_trips(), RoadIndex(data.roads()))
+
+
+def traffic_jams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slowdowns that are connected along roads and through time, with the journeys caught in them."""
+    data = Inputs(spark, data_dir)
+    return jams.traffic_jams(data.points(), RoadIndex(data.roads()))
+
+
 def trips_map_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most plausible sequence of roads for each archived trip, one row per leg."""
     data = Inputs(spark, data_dir)

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tripwright.functions.expressions import literal_rows
 from tripwright.functions.timestamps import HOUR_S
-from tripwright.models import clusters, demand
+from tripwright.models import clusters, demand, limits
 from tripwright.models.destination import KNOWN_VERTICES, DestinationModel, opening
 from tripwright.models.duration import LINE_FEATURES, DurationModel
 from tripwright.models.speed import MIN_MOVING_KMH, SpeedModel, contexts
 from tripwright.operators import anomalies, points
 from tripwright.operators.archive import TRIP_ID, destination
 from tripwright.operators.districts import with_district
+from tripwright.operators.roads import RoadIndex
 from tripwright.operators.trips import cut_trips
 from tripwright.queries.inputs import STUDY_ZONE, Inputs
 from tripwright.sources.scratch import materialize
@@ -66,6 +67,12 @@ def expected_speed_model(spark: SparkSession, data_dir: str, cutoff_s: int = FEE
     return later.select("data_point_id", F.col("speed").alias("actual"), "predicted")
 
 
+def road_limit_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each road's stated speed limit beside the one that its traffic suggests."""
+    data = Inputs(spark, data_dir)
+    return limits.predict_limits(data.points(), RoadIndex(data.roads()))
+
+
 def trip_end_centres(spark: SparkSession, data_dir: str, zone_code: str = STUDY_ZONE, count: int = 8) -> DataFrame:
     """Sites, such as for charging points, close to where archived trips end inside a zone."""
     data = Inputs(spark, data_dir)
