@@ -47,9 +47,11 @@ def either_spark(request):
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
     """The data folders by name."""
-    given = os.environ["TEST_DATA_DIR"]
+    given = os.environ.get("TEST_DATA_DIR")
+    if not given:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
     return {
         "awkward": write_awkward_folder(tmp_path_factory.mktemp("awkward")),
         "empty": write_folder(tmp_path_factory.mktemp("empty")),
-        **{scale: f"{given}/{scale}" for scale in ("sf0.001", "sf0.01", "sf0.1")},
+        **{scale: f"{given}/{scale}" for scale in ("sf0.001", "sf0.01", "sf0.1", "odd")},
     }

@@ -1,7 +1,9 @@
-"""Every query against its brute-force version or its error bounds, and against its SQL if it has one."""
+"""Every query against its columns, its brute-force version or error bounds, and its SQL if it has one."""
 
 from concurrent.futures import ThreadPoolExecutor
+from configparser import ConfigParser
 from functools import cache
+from itertools import product
 from pathlib import Path
 
 import duckdb
@@ -40,6 +42,18 @@ STATEMENTS = {
     "stream_reporting_sessions": plain_sql.REPORTING_SESSIONS,
 }
 
+# These queries promise more accuracy on more data.
+LEARNING = [
+    "trip_duration_model",
+    "trip_destination_model",
+    "region_demand_forecast",
+    "expected_speed_model",
+    "road_limit_model",
+]
+
+COLUMNS = ConfigParser()
+COLUMNS.read(Path(__file__).with_name("columns.ini"))
+
 in_memory = cache(Data)
 
 
@@ -48,9 +62,12 @@ def results(request, spark, strained_spark, folders):
     """Runs the selected cases side by side, because at this size Spark spends its time planning."""
 
     def run(name, folder):
-        return QUERIES[name](strained_spark if folder == "awkward" else spark, folders[folder]).collect()
+        rows = QUERIES[name](strained_spark if folder == "awkward" else spark, folders[folder])
+        assert rows.dtypes == [tuple(column.split()) for column in COLUMNS["columns"][name].split(",")]
+        return rows.collect()
 
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    own_items = [item for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in own_items if "results" in item.fixturenames]
     cases = dict.fromkeys((params["name"], params["folder"]) for params in selected)
     pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(run, *case) for case in cases}
@@ -61,9 +78,12 @@ def test_every_query_has_a_check():
     assert sorted(QUERIES) == sorted([*EXACT_QUERIES, *CHECKS])
 
 
-@pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("folder", ["sf0.01", "awkward", "empty"])
+@pytest.mark.parametrize(
+    ("folder", "name"), [*product(["sf0.01", "awkward", "empty", "odd"], QUERIES), *product(["sf0.1"], LEARNING)]
+)
 def test_query_agrees_with_brute_force(results, folders, name, folder):
+    if folder == "odd" and not Path(folders[folder]).is_dir():
+        pytest.skip("there is no folder with nulls and repeated rows")
     rows, data = results[name, folder].result(), in_memory(folders[folder])
     if name in CHECKS:
         CHECKS[name](rows, data)
