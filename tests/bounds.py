@@ -263,7 +263,8 @@ def points_tile_store(rows, data):
 @checks_query
 def road_limit_model(rows, data):
     counts = Counter(data.snapped[p.at][0] for p in with_speed(data.points))
-    assert_same_rows([row[:3] for row in rows], [(road, counts[road], limit) for road, (limit, _) in data.roads.items()])
+    expected = [(road, counts[road], limit) for road, (limit, _) in data.roads.items()]
+    assert_same_rows([row[:3] for row in rows], expected)
     known = Counter(row.speed_limit for row in rows if row.speed_limit is not None)
     assert all(row.predicted in (known - Counter([row.speed_limit]) or [None]) for row in rows)
     judged = [row for row in rows if row.speed_limit is not None and row.points >= 30]
@@ -283,12 +284,12 @@ def road_proposal_shares(rows, data):
     roads, proposals = Lines([line for _, line in data.roads.values()]), Lines(lines)
     vertices = [(trip.journey, at) for trip in data.compacted.values() for at in trip.line]
     off_map = [(journey, at) for journey, at in vertices if roads.metres_from(at).min(initial=30) >= 30]
-    drivers, places = np.array([row[0] for row in off_map]), np.array([row[1] for row in off_map])
+    owners, places = np.array([row[0] for row in off_map]), np.array([row[1] for row in off_map])
     offsets = {at: proposals.metres_from(at) for _, at in off_map}
     for number, row in enumerate(rows):
         assert row.journeys == len({journey for journey, at in off_map if offsets[at][number] <= 30})
 
-    supported = [at for _, at in off_map if len(set(drivers[_flat_m(places, at) <= 30])) >= 3]
+    supported = [at for _, at in off_map if len(set(owners[_flat_m(places, at) <= 30])) >= 3]
     covering = {at: offsets[at] <= 15 for at in supported}
     steps = [step for trip in data.compacted.values() for step in pairwise(trip.line) if covering.keys() >= set(step)]
     steps = [(a, b) for a, b in steps if _flat_m(a, b) < 100]

@@ -1,15 +1,20 @@
 """What the batch jobs leave on disk. Ids and corrupted texts are made up for the tests."""
 
 import json
+from random import Random
+from types import SimpleNamespace
 
 import pytest
 
+from tests.bounds import CHECKS
+from tests.brute_force.data import as_points
 from tests.builders import fix, frame, instant, write_file
 from tests.comparing import assert_same_rows
 from tests.watching import scans_of, watching
 from tripwright import cli
 from tripwright.functions.polygon import Polygon, UnreadablePolygon
 from tripwright.jobs import archive, journey_requests, requests, trip_files, zones
+from tripwright.jobs.tiles import TileStore
 from tripwright.jobs.trip_files import JobReport, Rejects, UnusableRows
 from tripwright.operators.archive import UnreadableThreshold
 from tripwright.sources import csv_files
@@ -159,7 +164,8 @@ def test_only_the_caller_decides_on_several_files(strained_spark, tmp_path, job,
     for number in range(4):
         (tmp_path / f"{number}.csv").write_text("\n".join([HEADER] + [NORTH] * 200))
     for single_file in (True, False):
-        assert job(strained_spark, f"{tmp_path}/*.csv", f"{tmp_path}/out", parameter, single_file=single_file) == JobReport(800, 0)
+        report = job(strained_spark, f"{tmp_path}/*.csv", f"{tmp_path}/out", parameter, single_file=single_file)
+        assert report == JobReport(800, 0)
         assert (len(files_in(tmp_path / "out")) == 1) == single_file
 
 
@@ -209,7 +215,8 @@ def test_queued_requests_write_only_below_their_root(spark, point_files, trip_cs
 
 
 def test_a_job_that_breaks_off_does_not_lose_the_other_outcomes(spark, trip_csv, tmp_path):
-    queue = frame(spark, "job_requests", [(1, "in", "out", "make_trips", None), (2, "in", "out", "filter_distance", "60")])
+    asked = [(1, "in", "out", "make_trips", None), (2, "in", "out", "filter_distance", "60")]
+    queue = frame(spark, "job_requests", asked)
     outcomes = requests.run_queue(queue, f"{tmp_path}/missing", trip_csv, f"{tmp_path}/runs")
     assert_same_rows(outcomes, [(1, "failed", None), (2, "done", 2)])
 
@@ -248,3 +255,22 @@ def test_archive_jobs_store_their_results_and_their_rejects(spark, trip_csv, tmp
 
     archive.write_simplified(rows, f"{tmp_path}/simple")
     assert rows_in(tmp_path / "simple") == [SOUTH, NORTH.replace(" 10 50.001,", "")]
+
+
+def test_tiles_stay_even_where_points_pile_up_on_a_spot_a_parallel_and_a_meridian(spark, tmp_path):
+    random = Random(3)
+    rows = [fix("j", 0, *(random.choice([1.0, random.uniform(0, 2)]) for _ in "xy")) for _ in range(30_000)]
+    store = TileStore(spark, str(tmp_path))
+    store.write(frame(spark, "gps_points", rows))
+    CHECKS["points_tile_store"](store.catalogue().collect(), SimpleNamespace(points=as_points(rows)))
+
+
+def test_a_tile_store_is_replaced_whole_and_read_by_polygon(spark, tmp_path):
+    store, feed = TileStore(spark, str(tmp_path)), frame(spark, "gps_points", POINTS)
+    store.write(frame(spark, "gps_points", [fix("earlier", 0, float(lat), 0.0) for lat in range(9)]))
+    assert store.write(feed) == JobReport(5, 1)
+    assert_same_rows(store.read(), feed.where("location.latitude IS NOT NULL"))
+
+    for path in tmp_path.glob("tiles/tile_no=[12]/*.parquet"):
+        path.write_bytes(b"spoiled for the test")
+    assert_same_rows(store.read(Polygon(AROUND_NORTH)), feed.where("journeyId = 'north'"))

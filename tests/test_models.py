@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.brute_force.data import utc_text
+from tests.bounds import CHECKS
+from tests.brute_force.data import Data, utc_text
 from tests.brute_force.geometry import line_wkt
 from tests.builders import START_S, fix, write_folder
 from tripwright.functions.expressions import literal_rows
@@ -80,11 +81,35 @@ def test_a_long_direct_trip_among_short_ones_is_usual(spark, tmp_path):
         archived("faulty_line", (0, 0), (1, 0), (6.4, 0), (7, 0)),
     ]
     folder = write_folder(tmp_path, trip_archive=trips, zones=[zone("town", "district", -1, 40)])
-    ranking = [(row.journey_id, row.finding) for row in models.unusual_trips(spark, folder).sort(F.desc("score")).collect()]
+    ranking = models.unusual_trips(spark, folder).sort(F.desc("score")).select("journey_id", "finding").collect()
     assert ranking[:2] == [("faulty_line", "faulty_line"), ("detour", "detour")]
     assert [row for row in ranking[2:] if row[1] != "usual"] == [("round_trip", "round_trip")]
 
 
+def test_a_missing_crossing_and_a_missing_ring_are_drawn_and_a_lone_track_is_not(spark, tmp_path):
+    random = np.random.default_rng(2)
+
+    def driven(journey, corners):
+        return archived(journey, *(corners + random.normal(3, 0.01, np.shape(corners))).tolist())
+
+    along = np.linspace(-2, 2, 40)
+    shapes = [[(x, 0) for x in along], [(0, y) for y in along], [(6 + np.cos(1.6 * t), np.sin(1.6 * t)) for t in along]]
+    trips = [driven(f"j{number}", shapes[number % 3]) for number in range(15)]
+    folder = write_folder(tmp_path, trip_archive=[*trips, driven("lone", [(9, y) for y in along])])
+    rows = maps.missing_road_lines(spark, folder).collect()
+    CHECKS["missing_road_lines"](rows, Data(folder))
+    assert 4 <= len(rows) <= 7 and min(row.journeys for row in rows) >= 5
+
+
+@pytest.mark.parametrize("stated", [None, 30, 80, 120])
+def test_a_limit_is_predicted_from_the_other_roads_alone(spark, tmp_path, stated):
+    limits, speeds = [stated, 30, 80, 30], [75.0, 28.0, 78.0]
+    roads = [(y, limit, streets((0, y), (1, y))) for y, limit in enumerate(limits)]
+    points = [fix(f"j{y}", 0, y * BLOCK, 10.001, speed=speed) for y, speed in enumerate(speeds)]
+    rows = models.road_limit_model(spark, write_folder(tmp_path, roads=roads, gps_points=points)).sort("road_id")
+    assert rows.first() == (0, 1, stated, 80)
+
+
 def drives(later_step_s, later_speed):
     """Training drives with a point every 5 seconds at 40 km/h, and one after the cutoff."""
     cutoff = FEED_CUTOFF_S - START_S

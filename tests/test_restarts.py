@@ -204,13 +204,14 @@ def test_a_small_batch_leaves_unrelated_days_unread(strained_spark, tmp_path):
         for number, day in enumerate([*range(20), 10])
     ]
     folder = write_folder(tmp_path / "data", gps_points=history + late, zones=ZONES, trip_archive=archived)
+    batches = {"gps_points": (history, late), "trip_archive": (archived[:20], archived[10::10])}
 
     def check(name):
         job = STREAMS[name](Inputs(strained_spark, folder), f"{tmp_path}/{name}")
-        table, *batches = ("trip_archive", archived[:20], archived[10::10]) if "filter" in name else ("gps_points", history, late)
-        job.apply(frame(strained_spark, table, batches[0]), 0)
+        table = "trip_archive" if name == "stream_trip_filter" else "gps_points"
+        job.apply(frame(strained_spark, table, batches[table][0]), 0)
         with only_readable(tmp_path / name, days=range(8, 13)):
-            job.apply(frame(strained_spark, table, batches[1]), 1)
+            job.apply(frame(strained_spark, table, batches[table][1]), 1)
         check_exact(name, job.result(), Data(folder))
 
     with side_jobs(strained_spark, at_once=4) as start:

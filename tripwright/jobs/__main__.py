@@ -16,6 +16,7 @@ from tripwright.jobs.backfill import backfill_by_day
 from tripwright.jobs.corrections import CorrectedTrips
 from tripwright.jobs.incremental import DailyTrips
 from tripwright.jobs.study import STAGES, run_study
+from tripwright.jobs.tiles import TileStore
 from tripwright.jobs.zones import write_trips_per_zone
 from tripwright.session import build_session
 from tripwright.sources.csv_files import read_trip_files
@@ -65,6 +66,11 @@ def compact(spark: SparkSession, trips: str, output: str) -> None:
     archive.compact(read_trip_files(spark, trips), f"{output}/trips", f"{output}/rejects")
 
 
+def tiles(spark: SparkSession, feed: str, output: str) -> None:
+    """Rewrite the feed as evenly filled map tiles with a catalogue of their boxes."""
+    TileStore(spark, output).write(read_feed(spark, feed))
+
+
 def per_zone(spark: SparkSession, feed: str, zones: str, output: str) -> None:
     """Cut the trips inside every zone into one CSV folder per zone."""
     write_trips_per_zone(read_feed(spark, feed), spark.read.parquet(zones), output)
@@ -88,7 +94,7 @@ def erase(spark: SparkSession, feed: str, corrections: str, trips: str, requests
     journey_requests.erase_requested(asked, points, changes, read_trip_files(spark, trips), output)
 
 
-JOBS = (backfill, daily, live_trips, ingest, correct, upsert, compact, per_zone, study, export, erase)
+JOBS = (backfill, daily, live_trips, ingest, correct, upsert, compact, tiles, per_zone, study, export, erase)
 
 _INPUTS = ("feed", "trips", "corrections", "requests", "zones")
 

@@ -50,7 +50,8 @@ class TileStore:
             tiles = list(enumerate(sorted(parts, key=lambda part: part[1:]), 1))
 
             tile_no = _entry({part.part: number for number, part in tiles}, "int")
-            folders.write_table(_with_part(valid, plan).withColumn("tile_no", tile_no).drop("part"), self._tiles, "tile_no")
+            numbered = _with_part(valid, plan).withColumn("tile_no", tile_no).drop("part")
+            folders.write_table(numbered, self._tiles, "tile_no")
             catalogue = [(number, *part[1:]) for number, part in tiles]
             folders.write_table(literal_rows(self._spark, catalogue, CATALOGUE_SCHEMA), self._catalogue)
         folders.mark_finished(self._spark, self._tiles)
@@ -94,7 +95,9 @@ def _cuts_between(quantiles: Sequence[float], pieces: int) -> list[float]:
 
 
 def _entry(by_part: dict[int, object], value_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(by_part)), f"map<string, {value_type}>").cast(f"map<bigint, {value_type}>")[F.col("part")]
+    """What a small table holds for a row's ``part``."""
+    table = F.from_json(F.lit(json.dumps(by_part)), f"map<string, {value_type}>")
+    return table.cast(f"map<bigint, {value_type}>")[F.col("part")]
 
 
 def _with_part(rows: DataFrame, plan: Sequence[Cuts]) -> DataFrame:

@@ -54,7 +54,8 @@ def unusual_trips(trips: DataFrame, districts: ZoneIndex, zoom: int = 9, limits:
     described = measured.drop("path").withColumn("circuity", F.when(~is_round, length / direct))
     accompanied = materialize(described.join(_company(measured, zoom), list(TRIP_ID)))
     habits = percentile_table(accompanied, PAIR, "company", {"usual_company": 50}, {"peers": count_rows() - 1})
-    ways = percentile_table(accompanied.where(~is_round), PAIR, "circuity", {"usual_circuity": 50}, {"ways": count_rows()})
+    one_way = accompanied.where(~is_round)
+    ways = percentile_table(one_way, PAIR, "circuity", {"usual_circuity": 50}, {"ways": count_rows()})
     compared = Lookup(habits.join(ways, list(PAIR), "left")).join(accompanied, PAIR)
 
     peers = F.col("peers")

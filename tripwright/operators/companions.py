@@ -37,9 +37,9 @@ def encounters(points: DataFrame, within_m: float = 50, within_s: int = 5) -> Da
     """
     fixes = points.select("journey_id", *_FIX)
     patches = materialize(_patches(fixes, _PATCH_ZOOM))
-    boxes, extent = Boxes(within_m + 2 * _PATCH_DIAGONAL_M, seconds=4 * within_s + 1), _extent()
-    others = boxes.home(patches).select(BOX, F.col("journey_id").alias("journey_b"), extent.alias("b"))
-    seekers = boxes.around(patches, -within_s, within_s)
+    boxes, extent, spread = Boxes(max(within_m, _PATCH_DIAGONAL_M), 4 * within_s + 1), _extent(), F.col("spread_m")
+    others = boxes.around(patches, 0, 0, spread).select(BOX, F.col("journey_id").alias("journey_b"), extent.alias("b"))
+    seekers = boxes.around(patches, -within_s, within_s, within_m + spread)
     seekers = seekers.select(BOX, F.col("journey_id").alias("journey_a"), "epoch_s", extent.alias("a"))
     pairs = (
         salted_join(seekers, others.select(BOX, "journey_b").distinct(), [BOX])
@@ -81,7 +81,8 @@ def _close_seconds(pairs: DataFrame, fixes: DataFrame, within_m: float) -> DataF
         possible = pairs.where(metres < within_m + F.col("a.spread_m") + F.col("b.spread_m"))
         judged = materialize(possible.select(*_ENCOUNTER, "a", "b", (metres < within_m).alias("is_close")))
         found.append(judged.where(is_close).select(*_ENCOUNTER).distinct())
-        pairs, (in_doubt,) = materialize_measured(judged.where(~is_close).join(found[-1], _ENCOUNTER, "anti"), F.count("*"))
+        unproven = judged.where(~is_close).join(found[-1], _ENCOUNTER, "anti").distinct()
+        pairs, (in_doubt,) = materialize_measured(unproven, F.count("*"))
         if not in_doubt:
             return reduce(DataFrame.union, found)
 

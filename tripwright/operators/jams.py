@@ -28,7 +28,8 @@ def traffic_jams(points: DataFrame, index: RoadIndex, window_s: int = 900) -> Da
 
     # A component is named after its least slot, which is where and when the jam starts.
     starts = connected_components(_links(slow, index, window_s)).select("node.*", "component")
-    jams = Lookup(slow.join(starts, _SLOT, "left").select(*_SLOT, F.coalesce("component", F.struct(*_SLOT)).alias("jam")))
+    jam = F.coalesce("component", F.struct(*_SLOT)).alias("jam")
+    jams = Lookup(slow.join(starts, _SLOT, "left").select(*_SLOT, jam))
     return (
         jams.join(sightings, _SLOT)
         .groupBy(F.col("jam.window_s").alias("start_s"), F.col("jam.road_id").alias("first_road"))

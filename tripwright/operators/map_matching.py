@@ -73,8 +73,8 @@ def turn_counts(legs: DataFrame) -> DataFrame:
 
 
 def _match_batch(lines: pa.Array, links: pa.Array) -> pa.Array:
-    firsts = _run_starts(lines.offsets.to_numpy()[:-1] // _VERTICES_AT_ONCE)
-    return pa.concat_arrays([_match(lines[start:end], links[start:end]) for start, end in pairwise([*firsts, len(lines)])])
+    bounds = [*_run_starts(lines.offsets.to_numpy()[:-1] // _VERTICES_AT_ONCE), len(lines)]
+    return pa.concat_arrays([_match(lines[start:end], links[start:end]) for start, end in pairwise(bounds)])
 
 
 def _match(lines: pa.ListArray, links: pa.ListArray) -> pa.ListArray:

@@ -53,7 +53,8 @@ def propose_roads(trips: DataFrame, index: RoadIndex, min_journeys: int = 3) ->
     )
     off_map = materialize(snap(located, index).where(F.col("road_id").isNull()).select(*located.columns))
 
-    tiles = _supported_spots(off_map, index.within_m, min_journeys).withColumn("tile", grid.packed_cell(position(), _TILE_ZOOM))
+    spots = _supported_spots(off_map, index.within_m, min_journeys)
+    tiles = spots.withColumn("tile", grid.packed_cell(position(), _TILE_ZOOM))
     traced = tiles.groupBy("tile").applyInPandas(_trace, "lon array<double>, lat array<double>")
     lines = traced.select(wkt.line_text(F.arrays_zip("lon", "lat")).alias("wkt")).distinct()
     proposals = materialize(lines.withColumn("road_id", F.xxhash64("wkt")))
@@ -67,12 +68,13 @@ def propose_roads(trips: DataFrame, index: RoadIndex, min_journeys: int = 3) ->
 def _supported_spots(off_map: DataFrame, within_m: float, min_journeys: int) -> DataFrame:
     """The spots with enough journeys around them: their mean position, ``weight`` and the ``next_spots`` of trips."""
     centres = (F.avg(axis).alias(axis) for axis in ("lon", "lat"))
-    spots = off_map.groupBy("spot").agg(*centres, F.count("*").alias("weight"), F.collect_set("next_spot").alias("next_spots"))
-    spots = materialize(spots.withColumn("epoch_s", F.lit(0)))
+    traffic = F.count("*").alias("weight"), F.collect_set("next_spot").alias("next_spots")
+    spots = materialize(off_map.groupBy("spot").agg(*centres, *traffic).withColumn("epoch_s", F.lit(0)))
 
     # A few journeys of each spot are enough to tell whether a neighbourhood has that many.
     turn = F.row_number().over(Window.partitionBy("spot").orderBy("journey_id"))
-    witnesses = off_map.select("spot", "journey_id").distinct().withColumn("turn", turn).where(F.col("turn") <= min_journeys)
+    passers = off_map.select("spot", "journey_id").distinct()
+    witnesses = passers.withColumn("turn", turn).where(F.col("turn") <= min_journeys)
     boxes = Boxes(within_m + METRES_PER_DEGREE / 2**_SPOT_ZOOM / 2, seconds=1)
     others = boxes.home(spots.join(witnesses, "spot")).select(BOX, "journey_id", position().alias("other"))
     around = boxes.around(spots, 0, 0).join(others, BOX)
@@ -97,10 +99,12 @@ def _trace(spots: pd.DataFrame) -> pd.DataFrame:
             lines += _branches(corners[members])
         else:
             spread = places[corner_of == members[0]] - corners[members]
-            lines.append(corners[members] + np.exp(0.5j * np.angle(np.sum(spread**2))) * np.array([-0.5, 0.5]) * _CORNER_M)
+            main_axis = np.exp(0.5j * np.angle(np.sum(spread**2)))
+            lines.append(corners[members] + main_axis * np.array([-0.5, 0.5]) * _CORNER_M)
     roads = [road for line in lines for road in _unwound(line)]
     lons = [(road.real / scale).clip(-180, 180).round(6) for road in roads]
-    return pd.DataFrame({"lon": lons, "lat": [(road.imag / METRES_PER_DEGREE).clip(-90, 90).round(6) for road in roads]})
+    lats = [(road.imag / METRES_PER_DEGREE).clip(-90, 90).round(6) for road in roads]
+    return pd.DataFrame({"lon": lons, "lat": lats})
 
 
 def _gather(places: np.ndarray) -> np.ndarray:

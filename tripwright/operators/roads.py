@@ -27,7 +27,7 @@ def readable_roads(roads: DataFrame) -> DataFrame:
 
 
 def junctions(roads: DataFrame) -> DataFrame:
-    """Each ``road_id`` of `readable_roads` with every ``other`` road that shares a vertex, and its ``lon`` and ``lat``."""
+    """Each ``road_id`` of `readable_roads` with every ``other`` road that it meets, at ``lon`` and ``lat``."""
     corners = roads.select("road_id", F.inline(F.array_distinct("path")))
     shared = corners.join(corners.withColumnRenamed("road_id", "other"), ["lon", "lat"])
     return shared.where(F.col("road_id") != F.col("other"))

@@ -46,7 +46,8 @@ def similar_trips(trips: DataFrame, zoom: int = 8, min_similarity: float = 0.7)
 
     unmatched = seekers.join(quick, "route", "anti")
     company = salted_join(unmatched, members.select("bucket", "owners").distinct(), ["bucket"], heavy=heavy)
-    foreign = salted_join(company.where(F.col("owners") != F.col("own.owners")), members, ["bucket", "owners"], heavy=heavy)
+    strangers = company.where(F.col("owners") != F.col("own.owners"))
+    foreign = salted_join(strangers, members, ["bucket", "owners"], heavy=heavy)
     identical = routes.where(is_shared).select("route", F.struct(F.lit(1.0).alias("similarity"), "least", "greatest"))
     matches = Lookup(quick.union(_best_matches(foreign, routes, min_similarity)).union(identical))
 

@@ -30,13 +30,17 @@ class Boxes:
         period = F.floor(F.col("epoch_s") / self.seconds)
         return rows.withColumn(BOX, self._box(band, F.floor(self._easting(band)), period))
 
-    def around(self, rows: DataFrame, from_s: int, to_s: int) -> DataFrame:
-        """Repeat each row for every `BOX` within the radius, from ``from_s`` to ``to_s`` seconds later."""
+    def around(self, rows: DataFrame, from_s: int, to_s: int, reach_m: Column | None = None) -> DataFrame:
+        """Repeat each row for every `BOX` within the radius, from ``from_s`` to ``to_s`` seconds later.
+
+        ``reach_m`` gives each row a radius of its own, of up to twice the usual one.
+        """
 
         def each(low: Column, high: Column) -> Column:
             return F.explode(F.sequence(F.floor(low), F.floor(high)))
 
-        reach, band, second = 1 / _RADII_PER_BOX, F.col("_band"), F.col("epoch_s")
+        band, second = F.col("_band"), F.col("epoch_s")
+        reach = (1 if reach_m is None else reach_m / self.radius_m) / _RADII_PER_BOX
         return (
             rows.withColumn("_band", each(self._northing() - reach, self._northing() + reach))
             .withColumn("_column", each(self._easting(band) - reach, self._easting(band) + reach))

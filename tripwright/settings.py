@@ -40,7 +40,7 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def changes_per_snapshot(spark: SparkSession) -> int:
-    """After how many versions a keyed table is stored whole again, which makes reading it cheaper."""
+    """After how many versions the changes of a keyed table are folded together, which makes reading it cheaper."""
     return _number(spark, CHANGES_PER_SNAPSHOT, 16)
 
 

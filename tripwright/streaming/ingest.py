@@ -73,7 +73,8 @@ class TripFilter(StreamJob):
         self.rejects.append(version, archive.invalid_rows(batch))
         long_trips = archive.valid_trips(batch.where(archive.longer_than(self._threshold_m)))
         kept = long_trips.where(self._polygon.meets_line(F.col("path")))
-        filed = kept.select(*TRIP_FIELDS, row_digest(*TRIP_FIELDS).alias("digest"), timestamps.utc_day(F.col("end_s")).alias(DAY))
+        end_day = timestamps.utc_day(F.col("end_s")).alias(DAY)
+        filed = kept.select(*TRIP_FIELDS, row_digest(*TRIP_FIELDS).alias("digest"), end_day)
         _append_unseen(self.table, version, filed.dropDuplicates(["digest"]), ["digest"])
 
     def result(self) -> DataFrame:

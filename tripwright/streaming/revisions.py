@@ -86,7 +86,8 @@ class ReportingSessions(StreamJob):
         spans = materialize(journeys.reporting_spans(points.normalize(batch), self._silence_s))
         daily = spans.groupBy("journey_id", utc_day(F.col("start_s")).alias("day"))
         reach = F.array(utc_day(first_s - self._silence_s - DAY_S), utc_day(last_s + self._silence_s))
-        arrivals = Lookup(daily.agg(F.min("start_s").alias("first_s"), F.max("end_s").alias("last_s")), F.collect_set(reach))
+        ends = F.min("start_s").alias("first_s"), F.max("end_s").alias("last_s")
+        arrivals = Lookup(daily.agg(*ends), F.collect_set(reach))
         days = {day for first, last in arrivals.facts[0] for day in range(first, last + 1)}
 
         stored = arrivals.join(self.table.read(version - 1, days | {_LONG_SESSIONS}), ["journey_id"])
