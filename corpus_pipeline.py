@@ -33,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Of repeated rows one stays. Texts without words belong to no group and all stay.
     """
-    return jaccard.JaccardJoin(docs, jaccard.Similarity(shingle_words=5, percent=80)).deduplicated()
+    return jaccard.keep_one_of_each(docs, jaccard.Similarity(shingle_words=5, percent=80))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

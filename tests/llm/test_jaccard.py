@@ -8,7 +8,7 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import assert_passed_through, documents, edited, odd_documents, prose
-from tripwright.llm.jaccard import JaccardJoin, Similarity, overlap_counts
+from tripwright.llm.jaccard import JaccardJoin, Similarity, find_components, keep_one_of_each, overlap_counts
 
 
 def near_copies():
@@ -54,7 +54,7 @@ def test_pairs_and_copies_hold_every_link(join):
 
 def test_one_document_of_each_component_stays(strained_spark):
     rows = near_copies() + odd_documents(300)
-    kept = JaccardJoin(documents(strained_spark, rows)).deduplicated().collect()
+    kept = keep_one_of_each(documents(strained_spark, rows)).collect()
     grouped = brute_force.components(rows, 5, 80)
     wordless = [doc_id for doc_id, size, _ in grouped if size == 0]
     least_ids = {least for _, size, least in grouped if size and least is not None}
@@ -64,7 +64,7 @@ def test_one_document_of_each_component_stays(strained_spark):
 
 
 def test_an_empty_table_has_no_components(spark):
-    assert JaccardJoin(documents(spark, [])).components().collect() == []
+    assert find_components(documents(spark, [])).collect() == []
 
 
 def test_overlap_counts_equal_the_dense_product():

@@ -16,7 +16,7 @@ from tripwright.llm.texts import Texts
 from tripwright.plans.heavy_keys import find_heavy_keys
 from tripwright.plans.lookup import salted_join
 from tripwright.plans.sequences import Sequences
-from tripwright.sources.scratch import materialize
+from tripwright.sources.scratch import materialize, scratch_folder, scratch_scope
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -88,17 +88,27 @@ def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table],
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each query in the block as soon as that query has ended.
-
-    A chain of stored tables then needs the disk space of its largest step, not that of all steps.
-    """
-    usual = spark.conf.get(_SHUFFLE_CLEANUP)
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query in the block as soon as that query has ended."""
+    is_usual = spark.conf.get(_SHUFFLE_CLEANUP) == "true"
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, usual)
+        if not is_usual:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
+def distil(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a computation in many steps, and free the tables and shuffles that it needed.
+
+    Disk use then peaks at about the largest step, and nothing but the result is left for the next operator.
+    """
+    path = scratch_folder(spark, "table")
+    with scratch_scope(spark), _releasing_shuffles(spark):
+        result = compute()
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
 
 
 class KeyedDocuments:
@@ -111,7 +121,6 @@ class KeyedDocuments:
     KEY = ("id", "text_hash")
 
     def __init__(self, docs: DataFrame):
-        self.columns = docs.columns
         key = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NULL_ID)), F.xxhash64("text")
         self.rows = set_aside(docs).withColumns(dict(zip(self.KEY, key)))
         self._heavy_ids = find_heavy_keys(self.rows, ["id"])

@@ -24,10 +24,11 @@ from tripwright.llm import arrays
 from tripwright.llm.frames import (
     Columns,
     KeyedDocuments,
+    distil,
     join_totals,
     map_groups,
-    releasing_shuffles,
     take_back,
+    text_bytes,
     with_text_columns,
 )
 from tripwright.llm.texts import Texts, ngram_fits, ngram_hashes
@@ -88,56 +89,65 @@ class Similarity:
         return {"size": np.bincount(owners[distinct], minlength=len(texts)), "shingles": lists}
 
 
+def find_components(docs: DataFrame, similarity: Similarity = Similarity(), tile_rows: int = 256) -> DataFrame:
+    """Per document ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to.
+
+    Null and empty texts link with nothing. Every row is a document, so repeated rows link with each
+    other, and rows with a null or shared id link by their texts like any others. A component has a null
+    id only if all its documents do. Further columns play no part; an empty table gives an empty result.
+    """
+    return distil(docs.sparkSession, lambda: JaccardJoin(docs, similarity, tile_rows).components())
+
+
+def keep_one_of_each(docs: DataFrame, similarity: Similarity = Similarity(), tile_rows: int = 256) -> DataFrame:
+    """The documents with all their columns, but of each component only the one with the least id.
+
+    A hash of the text decides between equal ids, and of repeated rows one stays. Texts without words
+    all stay. See `find_components` for the other odd cases.
+    """
+    keyed = KeyedDocuments(docs)
+    surplus = distil(docs.sparkSession, lambda: JaccardJoin(docs, similarity, tile_rows).surplus())
+    kept, repeated = keyed.join(surplus, "anti"), surplus.where("one_stays")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(keyed.join(repeated, "semi").dropDuplicates(list(keyed.KEY)))
+    return take_back(kept, docs.columns)
+
+
 class JaccardJoin:
     """The links among a table's documents. Building it finds the blocks; the methods multiply them.
 
     No task multiplies much more than twice ``tile_rows`` rows at once, and results do not depend on it.
-    Null and empty texts link with nothing. Every row is a document, so repeated rows link with each
-    other, and rows with a null or shared id link by their texts like any others. Further columns play
-    no part, and an empty table gives empty results.
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity(), tile_rows: int = 256):
-        self._spark, self._similarity, self._tile_rows = docs.sparkSession, similarity, tile_rows
-        with releasing_shuffles(self._spark):
-            self._keyed = KeyedDocuments(docs)
-            screened = materialize(self._screen())
-            self._isolated = screened.where(F.col("size").isNotNull())
-            others = self._keyed.join(screened.where(F.col("size").isNull()).select("id"))
-            digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
-            self._members = materialize(others.select(*KeyedDocuments.KEY, "text", digest))
-
-            # Copies of a text share one row of the matrix.
-            first_id = F.min(KeyedDocuments.doc_id()).alias("first_id")
-            texts = self._members.groupBy("digest").agg(first_id, F.first("text").alias("text"))
-            sets = similarity.with_shingles(texts).drop("text")
-            self._matrix = materialize(sets.withColumn("row", F.monotonically_increasing_id()))
-            self._blocks, (largest,) = materialize_measured(self._find_blocks(), F.max("rows"))
-            self._has_tiled_blocks = (largest or 0) > tile_rows
+        self._keyed, self._similarity, self._tile_rows = KeyedDocuments(docs), similarity, tile_rows
+        screened = materialize(self._screen())
+        self._isolated = screened.where(F.col("size").isNotNull())
+        others = self._keyed.join(screened.where(F.col("size").isNull()).select("id"))
+        digest = F.unhex(F.sha2(text_bytes(), 256)).alias("digest")
+        self._members = materialize(others.select(*KeyedDocuments.KEY, "text", digest))
+
+        # Copies of a text share one row of the matrix.
+        first_id = F.min(KeyedDocuments.doc_id()).alias("first_id")
+        texts = self._members.groupBy("digest").agg(first_id, F.first("text").alias("text"))
+        sets = similarity.with_shingles(texts).drop("text")
+        self._matrix = materialize(sets.withColumn("row", F.monotonically_increasing_id()))
+        self._blocks, (largest,) = materialize_measured(self._find_blocks(), F.max("rows"))
+        self._has_tiled_blocks = (largest or 0) > tile_rows
 
     def components(self) -> DataFrame:
-        """Per document ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to.
-
-        Null ids are no candidates, so a component has a null id only if all its documents do.
-        """
+        """The result of `find_components`."""
         doc_id, size = KeyedDocuments.doc_id(), F.col("size")
         component_id = F.when(size > 0, F.col("first.first_id")).otherwise(doc_id)
         linked = self._labelled_members().select(doc_id, size, component_id)
         return linked.union(self._isolated.select(doc_id, size, doc_id)).toDF("doc_id", "n_shingles", "component_id")
 
-    def deduplicated(self) -> DataFrame:
-        """The input's rows, of each component only the one with the least id; a hash of the text breaks ties."""
+    def surplus(self) -> DataFrame:
+        """The keys of the documents that `keep_one_of_each` removes, and whether ``one_stays`` of a repeated row."""
         stays = (F.col("digest") == F.col("first.digest")) & KeyedDocuments.doc_id().eqNullSafe(F.col("first.first_id"))
         per_key = self._labelled_members().where(F.col("size") > 0).groupBy(*KeyedDocuments.KEY)
-        verdicts = per_key.agg(F.bool_or(stays).alias("stays"), F.count("*").alias("copies"))
-        affected, (repeats,) = materialize_measured(
-            verdicts.where(~F.col("stays") | (F.col("copies") > 1)), F.count_if("stays")
-        )
-        kept = self._keyed.join(affected, "anti")
-        if repeats:
-            repeated_rows = self._keyed.join(affected.where("stays"), "semi")
-            kept = kept.unionByName(repeated_rows.dropDuplicates(list(KeyedDocuments.KEY)))
-        return take_back(kept, self._keyed.columns)
+        verdicts = per_key.agg(F.bool_or(stays).alias("one_stays"), F.count("*").alias("copies"))
+        return verdicts.where(~F.col("one_stays") | (F.col("copies") > 1)).drop("copies")
 
     def pairs(self) -> DataFrame:
         """Every link between different texts: ``left_id``, ``right_id``, ``overlap`` and ``jaccard``.
@@ -169,9 +179,9 @@ class JaccardJoin:
         return own.union(ids).groupBy("id").agg(F.when(is_isolated, size).alias("size"))
 
     def _find_blocks(self) -> DataFrame:
-        """The ``row``s of each ``block``, which is named after the first row that holds its columns.
+        """The rows of each ``block`` with their shingles. A block is named after the first row that holds its columns.
 
-        ``reach`` is the most that a row can share with the rows that it first meets in this block.
+        A row's ``reach`` is the most that it can share with the rows that it first meets in a block.
         """
         size, reach, several = F.col("size"), F.col("reach"), F.col("rows") > 1
         entries = self._matrix.select("row", "size", F.explode("shingles").alias("column"))
@@ -185,7 +195,8 @@ class JaccardJoin:
         viable = met.where(self._similarity.links(reach, size, F.col("least")))
         members = materialize(viable.groupBy("block", "row", "size").agg(F.max(reach).alias("reach")))
         hub = F.max(F.struct(reach / size, size, "row"))["row"]
-        return join_totals(members, ["block"], several, rows=F.count("*"), hub=hub)
+        blocks = join_totals(members, ["block"], several, rows=F.count("*"), hub=hub)
+        return blocks.drop("size", "reach").join(self._matrix.select("row", "first_id", "shingles"), "row")
 
     def _spanning_links(self) -> DataFrame:
         """Links from ``src`` to ``dst`` row that connect exactly what all links connect.
@@ -230,17 +241,15 @@ class JaccardJoin:
             overlaps = overlap_counts(sizes, columns.to_numpy())
             return report(tile, overlaps, similarity.links(overlaps, sizes[:, None], sizes[None, :]))
 
-        vectors = self._matrix.select("row", "first_id", "shingles")
-        return map_groups(placed.select(*keys, "row", "hub").join(vectors, "row"), keys, multiply, schema)
+        return map_groups(placed.select(*keys, "row", "hub", "first_id", "shingles"), keys, multiply, schema)
 
     def _labelled_members(self) -> DataFrame:
         """The documents that passed the screen, with the ``first`` text of their component."""
-        with releasing_shuffles(self._spark):
-            labels = connected_components(self._spanning_links()).withColumnRenamed("node", "row")
-            rows = self._matrix.drop("shingles").join(labels, "row", "left")
-            rows = materialize(rows.withColumn("component", F.coalesce("component", "row")))
-            first = F.min(F.struct(F.col("first_id").isNull().alias("unnamed"), "first_id", "digest"))
-            texts = materialize(join_totals(rows, ["component"], first=first).select("digest", "size", "first"))
+        labels = connected_components(self._spanning_links()).withColumnRenamed("node", "row")
+        rows = self._matrix.drop("shingles").join(labels, "row", "left")
+        rows = materialize(rows.withColumn("component", F.coalesce("component", "row")))
+        first = F.min(F.struct(F.col("first_id").isNull().alias("unnamed"), "first_id", "digest"))
+        texts = materialize(join_totals(rows, ["component"], first=first).select("digest", "size", "first"))
         return salted_join(self._members.drop("text"), texts, ["digest"])
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.llm import arrays
-from tripwright.llm.frames import Columns, map_batches, releasing_shuffles, with_text_columns
+from tripwright.llm.frames import Columns, distil, map_batches, with_text_columns
 from tripwright.llm.solvers import sigmoid
 from tripwright.llm.texts import RUN_BYTES, Texts
 from tripwright.plans.lookup import salted_join
@@ -213,19 +213,18 @@ class LanguageModel:
         A null text is the end token alone. With no rows at all, every shape is equally likely.
         """
         texts = docs.select("doc_id", F.col("text").cast("string"))
-        with releasing_shuffles(docs.sparkSession):
-            count = functools.partial(_count_tokens, training.shapes)
-            partial = map_batches(texts.select("text"), count, "token bigint, shape int, count bigint")
-            counts = materialize(partial.groupBy("token", "shape").agg(F.sum("count").alias("count")))
-            lexicon = Lexicon.of(counts, training)
-
-            network = Network.untrained(lexicon.masses, training.dimension)
-            turn = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(sum(training.round_shares)))
-            for first, share in zip(arrays.bounds_of(training.round_shares).tolist(), training.round_shares):
-                descend = functools.partial(_descend, lexicon, network.state, training, share)
-                states = map_batches(texts.where(turn.between(first, first + share - 1)), descend, _STATE_SCHEMA)
-                for total in _sum_states(_tree_sum(states).toArrow().to_batches()):
-                    network = Network(lexicon.masses, total["weighted"][0] / total["tokens"][0])
+        count = functools.partial(_count_tokens, training.shapes)
+        partial = map_batches(texts.select("text"), count, "token bigint, shape int, count bigint")
+        counts = distil(docs.sparkSession, lambda: partial.groupBy("token", "shape").agg(F.sum("count").alias("count")))
+        lexicon = Lexicon.of(counts, training)
+
+        network = Network.untrained(lexicon.masses, training.dimension)
+        turn = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(sum(training.round_shares)))
+        for first, share in zip(arrays.bounds_of(training.round_shares).tolist(), training.round_shares):
+            descend = functools.partial(_descend, lexicon, network.state, training, share)
+            states = map_batches(texts.where(turn.between(first, first + share - 1)), descend, _STATE_SCHEMA)
+            for total in _sum_states(_tree_sum(states).toArrow().to_batches()):
+                network = Network(lexicon.masses, total["weighted"][0] / total["tokens"][0])
         return cls(counts, lexicon, network)
 
     def score(self, docs: DataFrame) -> DataFrame:

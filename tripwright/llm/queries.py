@@ -50,7 +50,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: 85 percent agreement in shingles of four words, taken transitively."""
     similarity = jaccard.Similarity(shingle_words=4, percent=85)
-    return jaccard.JaccardJoin(Corpus(spark, data_dir).texts(), similarity).components()
+    return jaccard.find_components(Corpus(spark, data_dir).texts(), similarity)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

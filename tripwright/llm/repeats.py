@@ -28,10 +28,10 @@ from tripwright.llm import arrays
 from tripwright.llm.frames import (
     Columns,
     KeyedDocuments,
+    distil,
     join_totals,
     map_batches,
     map_groups,
-    releasing_shuffles,
     take_back,
     text_bytes,
 )
@@ -63,11 +63,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_bucket: int = 512)
     any others and lose everything if they are long enough. Ids may be null or shared. Columns named like
     the added ones are replaced, and an empty table stays empty.
     """
-    with releasing_shuffles(docs.sparkSession):
-        keyed = KeyedDocuments(docs)
-        runs = _repeated_runs(keyed, Windows(min_bytes), max_bucket)
-        span = F.struct("start", (F.col("start") + F.col("windows") + (min_bytes - 1)).alias("end"))
-        covered = materialize(runs.groupBy(*_KEY).agg(F.collect_set(span).alias("covered")))
+    keyed, windows = KeyedDocuments(docs), Windows(min_bytes)
+    span = F.struct("start", (F.col("start") + F.col("windows") + (min_bytes - 1)).alias("end"))
+    spans = F.collect_set(span).alias("covered")
+    covered = distil(docs.sparkSession, lambda: _repeated_runs(keyed, windows, max_bucket).groupBy(*_KEY).agg(spans))
 
     # Documents without a repeat send no text to Python.
     touched = F.col("covered").isNotNull()
