@@ -13,10 +13,11 @@ RUNS = {
     "backfill": ("feed output", "dt=2023-11-05/*.csv"),
     "daily": ("feed store", "ledger/version=20231105/_FINISHED"),
     "live_trips": ("feed store", "trips/changes/version=0/_FINISHED"),
-    "ingest": ("feed store", "points/version=0/capture_date=2023-11-05/*.parquet"),
+    "ingest": ("feed store", "points/version=0/day=19666/*.parquet"),
     "correct": ("feed corrections store version", "trip_changes/version=3/_FINISHED"),
     "upsert": ("trips feed store version", "trips/changes/version=3/_FINISHED"),
     "compact": ("trips output", "trips/end_date=2023-10-05/*.parquet"),
+    "tiles": ("feed output", "tiles/tile_no=2/*.parquet"),
     "per_zone": ("feed zones output", "trips/zone=study_area/*.csv"),
     "study": ("feed output area metres corridor", "meeting_trips/*.csv"),
     "export": ("feed requests output", "journey=j/*.csv"),
