@@ -11,6 +11,7 @@ Tokens are the words between ASCII white space, with A to Z in lower case, and o
 from __future__ import annotations
 
 import functools
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,9 +32,12 @@ from tripwright.sources.scratch import materialize
 SMOOTHING = 0.1
 
 _END = 0
-_STATE_SCHEMA = "tokens bigint, weighted array<double>"
 _SCORE_SCHEMA = "n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>"
 
+# Tasks hand their parameters on in parts, so that the averaging is spread over the cluster too.
+_STATE_PARTS = 512
+_STATE_SCHEMA = "part int, tokens bigint, state array<float>"
+
 # So many tokens share one draw of noise symbols, which makes scoring the noise a matrix product.
 _NOISE_GROUP = 32
 _TOKENS_AT_ONCE = 1 << 13
@@ -147,7 +151,7 @@ class Network:
     @property
     def state(self) -> np.ndarray:
         """All that training changes, as one vector."""
-        return np.column_stack((self.vectors, self.squared_gradients)).ravel().astype(np.float64)
+        return np.column_stack((self.vectors, self.squared_gradients)).ravel()
 
     def predict(self, contexts: np.ndarray) -> np.ndarray:
         """The predicted vectors, given those of the two symbols before. A constant makes coordinate 0 a bias."""
@@ -223,8 +227,9 @@ class LanguageModel:
         for first, share in zip(arrays.bounds_of(training.round_shares).tolist(), training.round_shares):
             descend = functools.partial(_descend, lexicon, network.state, training, share)
             states = map_batches(texts.where(turn.between(first, first + share - 1)), descend, _STATE_SCHEMA)
-            for total in _sum_states(_tree_sum(states).toArrow().to_batches()):
-                network = Network(lexicon.masses, total["weighted"][0] / total["tokens"][0])
+            mean = map_batches(states.repartition("part"), _average_states, _STATE_SCHEMA).toArrow().sort_by("part")
+            if len(mean):
+                network = Network(lexicon.masses, arrays.from_lists(mean["state"])[1].to_numpy())
         return cls(counts, lexicon, network)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -281,26 +286,19 @@ def _descend(
                 network.learn(trigrams[:, chosen], np.searchsorted(thresholds, draws), training.learning_rate)
             seen += len(order)
     if seen:
-        yield {"tokens": [seen], "weighted": [seen * network.state]}
+        parts = np.array_split(network.state, _STATE_PARTS)
+        yield {"part": range(len(parts)), "tokens": [seen] * len(parts), "state": parts}
 
 
-def _sum_states(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    tokens, weighted = 0, 0
+def _average_states(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The mean of each part over all tasks, weighted by their tokens and summed as the rows stream by."""
+    tokens, sums = Counter(), defaultdict(float)
     for batch in batches:
-        for seen, state in zip(batch["tokens"], batch["weighted"]):
-            tokens, weighted = tokens + seen.as_py(), weighted + state.values.to_numpy()
+        for part, seen, state in zip(batch["part"].to_pylist(), batch["tokens"].to_pylist(), batch["state"]):
+            tokens[part] += seen
+            sums[part] += np.float64(seen) * state.values.to_numpy()
     if tokens:
-        yield {"tokens": [tokens], "weighted": [weighted]}
-
-
-def _tree_sum(states: DataFrame, fan_in: int = 16) -> DataFrame:
-    """Add up the tasks' states in stages, until at most ``fan_in`` rows are left."""
-    width = states.sparkSession.sparkContext.defaultParallelism
-    while True:
-        states = map_batches(states.repartition(width), _sum_states, _STATE_SCHEMA)
-        if width <= fan_in:
-            return states
-        width = -(-width // fan_in)
+        yield {"part": list(tokens), "tokens": list(tokens.values()), "state": [sums[part] / tokens[part] for part in tokens]}
 
 
 def _score_texts(lexicon: Lexicon, network: Network, log_partitions: np.ndarray, texts: Texts) -> Columns:
