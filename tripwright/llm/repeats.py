@@ -94,7 +94,7 @@ def _repeated_runs(keyed: KeyedDocuments, windows: Windows, max_bucket: int) ->
 
     # No offset can split a bucket of identical segments, so only the other buckets fetch their bytes.
     fields = F.struct("start", "windows", "lead", "bucket", "members")
-    wanted = materialize(shared.where(varied).groupBy(*_KEY).agg(F.collect_list(fields).alias("wanted")))
+    wanted = materialize(shared.where(varied).groupBy(*_KEY).agg(F.collect_set(fields).alias("wanted")))
     sources = with_computed(keyed.join(wanted), source=text_bytes()).select(*_KEY, "source", F.inline("wanted"))
     content = F.substring("source", F.col("start") + 1, F.col("windows") + (windows.length - 1))
     filled = materialize(sources.withColumn("content", content).drop("source"))
