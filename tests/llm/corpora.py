@@ -19,7 +19,8 @@ CLASHING = (
 def prose(random, n_words):
     """Sentences of invented words, with a line break now and then."""
     words = ["".join(random.choices(SYLLABLES, k=random.randint(1, 3))) for _ in range(n_words)]
-    return "".join(word + random.choices([" ", ", ", ". ", ".\n"], [30, 2, 2, 1])[0] for word in words).strip(" ,.\n") + "."
+    endings = random.choices([" ", ", ", ". ", ".\n"], [30, 2, 2, 1], k=n_words)
+    return "".join(word + ending for word, ending in zip(words, endings)).strip(" ,.\n") + "."
 
 
 def edited(random, text, n_edits):
@@ -34,8 +35,9 @@ def odd_documents(long_words=120_000):
     """Null and shared ids, null, blank and very long texts, repeated rows and unusual characters."""
     random = Random(1)
     repeated, unnamed = prose(random, 90), prose(random, 90)
-    texts = [None, None, "", "", " \t\r\n\x0b\x0c", "x", "One Two", "one\ttwo", "a " * 700, "é" * 900, "\0 \0\0 \x1c\x85"]
-    texts += ["ÉCOLE école İ ẞ 日本語 😀 😀 <b>#1</b> 50% & $5", "line\nline\n\n \n \nline\r\nline", prose(random, long_words)]
+    texts = [None, None, "", "", " \t\r\n\x0b\x0c", "x", "One Two", "one\ttwo", "\0 \0\0 \x1c\x85"]
+    texts += ["ÉCOLE école İ ẞ 日本語 😀 😀 <b>#1</b> 50% & $5", "line\nline\n\n \n \nline\r\nline"]
+    texts += ["a " * 700, "é" * 900, prose(random, long_words)]
     rows = [(-number, text) for number, text in enumerate(texts, 1)]
     rows += [(-50, repeated)] * 3 + [(-50, prose(random, 70)), (-51, None), (-51, None), (2**63 - 1, repeated)]
     return rows + [(None, unnamed), (None, unnamed + " more"), (None, prose(random, 40)), (None, None)]

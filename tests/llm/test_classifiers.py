@@ -24,7 +24,7 @@ def remark(random):
 
 def junk(random, n_words):
     words = prose(random, n_words).split(" ")
-    return random.choice(["$$$ ".join(words), "!! ".join(words).upper(), " ".join(words[: n_words // 8 + 1]).replace(" ", " x" * 8)])
+    return random.choice(["$$$ ".join(words), "!! ".join(words).upper(), (" x" * 8).join(words[: n_words // 8 + 1])])
 
 
 def test_factors_learn_the_interactions_that_weights_alone_miss(spark):
@@ -62,7 +62,8 @@ def test_lines_are_told_apart_within_a_document(spark):
     assert len(scored) == len(rows) and all(0 <= row.score <= 1 for row in scored)
     assert {row.score for row in scored if not (row.text or "").strip()} == {0}
     mixed = next(row for row in scored if row.doc_id == 1)
-    assert [(mixed.text.encode()[line.start : line.end].decode(), round(line.good)) for line in mixed.lines] == [(good, 1), (bad, 0)]
+    verdicts = [(mixed.text.encode()[line.start : line.end].decode(), round(line.good)) for line in mixed.lines]
+    assert verdicts == [(good, 1), (bad, 0)]
     lengths = [len(good.encode()), len(bad.encode())]
     assert mixed.score == pytest.approx(np.average([line.good for line in mixed.lines], weights=lengths))
     assert_passed_through(mixed, "score", "lines")
@@ -77,8 +78,9 @@ def test_forward_backward_equals_summing_over_all_labellings():
     weights = np.exp(labellings @ evidence + transitions.ravel()[steps].sum(axis=1))
     good, changes, log_partition = forward_backward(evidence, transitions, opens)
     assert log_partition == pytest.approx(np.log(weights.sum()))
-    assert good == pytest.approx(weights @ labellings / weights.sum())
-    assert changes.ravel() == pytest.approx([weights @ (steps == kind).sum(axis=1) / weights.sum() for kind in range(4)])
+    chances = weights / weights.sum()
+    assert good == pytest.approx(chances @ labellings)
+    assert changes.ravel() == pytest.approx([chances @ (steps == kind).sum(axis=1) for kind in range(4)])
 
 
 @pytest.mark.parametrize("fit", [fit_toxicity, fit_line_quality])

@@ -26,13 +26,15 @@ def test_planted_and_odd_documents(spark, block_bytes):
     random, rows = Random(11), odd_documents()
     question, unnamed = prose(random, 40), prose(random, 15)
     words = question.split()
-    items = [(9, question), (9, question), (10, " ".join(words[20:])), (None, unnamed), (2, "ONE, two!"), (3, "a " * 300)]
-    items += [(4, None), (5, ""), (6, "?!"), (7, max((text or "" for _, text in rows), key=len)[-200:])]
+    items = [(9, question), (9, question), (10, " ".join(words[20:])), (None, unnamed), (2, "ONE, two!")]
+    longest = max((text or "" for _, text in rows), key=len)
+    items += [(3, "a " * 300), (4, None), (5, ""), (6, "?!"), (7, longest[-200:])]
     texts = [f"Ünd so: {question} Yes.", "-".join(words[3:13]), " ".join(words[3:12]), unnamed, " ".join(words[:5])]
     result = check(spark, rows + list(enumerate([*texts, " ".join(words[5:12])])), items, block_bytes=block_bytes)
 
     quoting = next(row for row in result if row.doc_id == 0)
-    assert [(match.first_word, match.end_word, match.item_id) for match in quoting.matches] == [(2, 42, "9"), (22, 42, "10")]
+    stretches = [(match.first_word, match.end_word, match.item_id) for match in quoting.matches]
+    assert stretches == [(2, 42, "9"), (22, 42, "10")]
     assert quoting.text.encode()[quoting.matches[0].start : quoting.matches[0].end].decode() == question[:-1]
     assert_passed_through(quoting, "n_words", "n_hit", "contaminated", "item_ids", "matches")
 

@@ -1,5 +1,6 @@
 """The Jaccard join against a comparison of all pairs."""
 
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -58,7 +59,7 @@ def test_one_document_of_each_component_stays(strained_spark):
     grouped = brute_force.components(rows, 5, 80)
     wordless = [doc_id for doc_id, size, _ in grouped if size == 0]
     least_ids = {least for _, size, least in grouped if size and least is not None}
-    assert_same_rows([(row.doc_id,) for row in kept], [(doc_id,) for doc_id in [*wordless, *least_ids, -50, None, None]])
+    assert Counter(row.doc_id for row in kept) == Counter([*wordless, *least_ids, -50, None, None])
     assert all((row.doc_id, row.text) in rows for row in kept)
     assert_passed_through(kept[0])
 

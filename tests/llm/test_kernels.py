@@ -79,6 +79,7 @@ def test_the_minimiser_finds_the_bottom_of_a_narrow_valley():
 
 
 def test_what_travels_with_tasks_loads_without_the_library(tmp_path):
-    shipped = [BenchmarkIndex, Similarity, Lexicon, Network, LicenseModel, LineQualityModel, Windows, Encoder, ToxicityModel]
+    shipped = [BenchmarkIndex, Similarity, Windows, Encoder]
+    shipped += [Lexicon, Network, LicenseModel, LineQualityModel, ToxicityModel]
     load = "import pickle, sys; sys.modules['tripwright'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(shipped), cwd=tmp_path, check=True)

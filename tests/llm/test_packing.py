@@ -29,7 +29,8 @@ def plain_ids(vocabulary):
 
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(vocabulary, plain_ids):
     encoder = Encoder(vocabulary)
-    fragments = st.sampled_from([*"as.,' \n\x0b\x1c\x85 ́İΣß7😀", "'ll", "<|endoftext|>"]) | st.characters(codec="utf-8")
+    tricky = [*"as.,' \n\x0b\x1c\x85\xa0\N{COMBINING ACUTE ACCENT}İΣß7😀", "'ll", "<|endoftext|>"]
+    fragments = st.sampled_from(tricky) | st.characters(codec="utf-8")
 
     @settings(deadline=None, max_examples=300)
     @given(st.lists(st.lists(fragments, max_size=30).map("".join), min_size=1, max_size=4))
@@ -51,7 +52,8 @@ def test_a_tokenizer_that_keeps_white_space_encodes_whole_texts():
 def test_sequences_give_back_every_document(either_spark, vocabulary, plain_ids):
     random, window = Random(10), 256
     rows = odd_documents(20_000) + [(number, prose(random, random.randint(1, 200))) for number in range(400)]
-    packed = packing.pack_pieces(packing.cut_pieces(documents(either_spark, rows), vocabulary, window), window, classes=64)
+    pieces = packing.cut_pieces(documents(either_spark, rows), vocabulary, window)
+    packed = packing.pack_pieces(pieces, window, classes=64)
     sequences = packing.assemble_sequences(packed, window, pad_id=7).collect()
     assert sorted(row.sequence_id for row in sequences) == list(range(len(sequences)))
     assert sum(row.n_tokens for row in sequences) > 0.98 * window * len(sequences)
@@ -59,7 +61,7 @@ def test_sequences_give_back_every_document(either_spark, vocabulary, plain_ids)
     found = []
     for row in sequences:
         ids = np.frombuffer(row.ids, "<u4").tolist()
-        assert [*(piece.offset for piece in row.pieces), row.n_tokens] == [0, *np.cumsum([p.length for p in row.pieces])]
+        assert [*(p.offset for p in row.pieces), row.n_tokens] == [0, *np.cumsum([p.length for p in row.pieces])]
         assert ids[row.n_tokens :] == [7] * (window - row.n_tokens) * (row.n_tokens.bit_count() > 1)
         found += [(p.doc_id, p.start, ids[p.offset : p.offset + p.length]) for p in row.pieces]
     whole = [(doc_id, plain_ids(text)) for doc_id, text in rows]

@@ -37,7 +37,8 @@ def test_measurements_agree_with_brute_force(either_spark):
 
 def test_each_kind_of_junk_sets_its_own_bit(ledger):
     for name, row in zip(SAMPLES, ledger.verdicts().orderBy("doc_id").collect()):
-        assert [rule.name for bit, rule in enumerate(RULES) if row.failure_bits >> bit & 1] == [name] * (name != "clean")
+        failed = [rule.name for bit, rule in enumerate(RULES) if row.failure_bits >> bit & 1]
+        assert failed == ([] if name == "clean" else [name])
         assert row.kept == (name in ("clean", "duplicate_lines"))
 
 

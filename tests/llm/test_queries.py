@@ -21,7 +21,7 @@ from tripwright.llm.corpus import training_vocabulary
 from tripwright.sources.scratch import materialize
 
 PREDICTIONS = "doc_id bigint, held_out boolean, score double, predicted int"
-PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
+PIECES = ", ".join(f"{name} bigint" for name in "doc_id start length ids_crc32 doc_tokens sequence_id offset".split())
 LEADING_COLUMNS = {
     queries.rule_verdicts: "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
     "n_repeat_words bigint, base_failed boolean, kept boolean",
@@ -151,11 +151,13 @@ def test_the_pipeline_drops_junk_and_copies_and_keeps_clean_documents(results, s
 def test_every_stage_takes_effect_on_odd_rows_and_passes_an_empty_table(spark, folders, sql):
     random = Random(18)
     original, passage, (item,) = prose(random, 300), prose(random, 55), sql("SELECT max(text) FROM benchmark")[0]
-    texts = [original, edited(random, original, 3), original.replace(" ", "$$$ "), f"A {passage}", f"B\n{passage}", item]
+    texts = [original, edited(random, original, 3), original.replace(" ", "$$$ ")]
+    texts += [f"A {passage}", f"B\n{passage}", item]
     rows = odd_documents() + list(enumerate(texts))
 
     def run(stage):
-        given, empty = (documents(spark, some).withColumn("n_chars", F.length("text").cast("bigint")) for some in (rows, []))
+        n_chars = F.length("text").cast("bigint")
+        given, empty = (documents(spark, some).withColumn("n_chars", n_chars) for some in (rows, []))
         assert stage(spark, empty, folders["sf0.01"]).collect() == []
         result = materialize(stage(spark, given, folders["sf0.01"]))
         assert result.dtypes == given.dtypes or stage is corpus_pipeline.pack_sequences

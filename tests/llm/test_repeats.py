@@ -25,7 +25,8 @@ def test_planted_and_odd_documents(spark):
     exact, just_short = ("".join(random.choices("abcdefgh", k=size)) for size in (400, 399))
     original, twice = prose(random, 600), prose(random, 100)
     texts = [f"1{exact}2", f"3{exact}4", f"1{just_short}2", f"3{just_short}4", f"{twice} between {twice}"]
-    texts += [edited(random, original, 4) for _ in range(6)] + [longest[56_000:59_000], longest[-450:], "b" * 400, "c" * 401]
+    texts += [edited(random, original, 4) for _ in range(6)]
+    texts += [longest[56_000:59_000], longest[-450:], "b" * 400, "c" * 401]
     texts += [(halves := prose(random, 100))[:250], halves[250:], halves.replace(halves[:250], halves[:250] + "\n")]
     result = check(spark, rows + list(enumerate(texts)), 400)
     assert_passed_through(result[0], "spans", "kept_bytes", "kept_text")

@@ -47,9 +47,9 @@ _TOKENS_AT_ONCE = 1 << 13
 class Training:
     """The size of the model and its schedule.
 
-    Every training token is used once. The documents are divided among the rounds in proportion to
-    ``round_shares``. In a round each task descends on its own documents from the same parameters, in steps
-    of ``step_tokens`` times the share, and the results are averaged. The short first rounds give all tasks
+    Every training token is used once. The documents are divided among the phases in proportion to
+    ``phase_shares``. In a phase each task descends on its own documents from the same parameters, in steps
+    of ``step_tokens`` times the share, and the results are averaged. The short first phases give all tasks
     a common orientation, without which their vectors could not be averaged.
 
     At most ``broadcast_words`` counts travel with the tasks; the rarer words are looked up by a join.
@@ -61,7 +61,7 @@ class Training:
     noise_symbols: int = 8
     learning_rate: float = 0.1
     step_tokens: int = 256
-    round_shares: tuple[int, ...] = (1, 3, 12)
+    phase_shares: tuple[int, ...] = (1, 3, 12)
     broadcast_words: int = 1 << 19
 
 
@@ -84,8 +84,8 @@ class _Tokens:
 class Lexicon:
     """The bounded part of the word counts that tasks need, the most frequent word first.
 
-    It has every word counted ``least_count`` times or more. ``masses`` is each symbol's smoothed count,
-    with room in every shape for one word that training has not seen.
+    It has every word counted ``least_count`` times or more, and a last count of 0 for all others.
+    ``masses`` is each symbol's smoothed count, with room in every shape for one word that training has not seen.
     """
 
     words: pd.Index
@@ -99,23 +99,23 @@ class Lexicon:
     @classmethod
     def of(cls, counts: DataFrame, training: Training) -> Lexicon:
         """Summarise a stored table of ``token``, ``shape`` and ``count``."""
-        bands = counts.groupBy(F.floor(8 * F.log2("count"))).agg(F.max("count").alias("most"), F.count("*").alias("words"))
+        bands = counts.groupBy(F.floor(8 * F.log2("count"))).agg(F.max("count"), F.count("*"))
         least_count, room = 1, training.broadcast_words
-        for band in sorted(bands.collect(), reverse=True):
-            if (room := room - band.words) < 0:
-                least_count = band.most + 1
+        for _, most, n_words in sorted(bands.collect(), reverse=True):
+            if (room := room - n_words) < 0:
+                least_count = most + 1
                 break
         head = counts.where(F.col("count") >= least_count).toArrow()
         head = head.sort_by([("count", "descending"), ("token", "ascending")])
         tokens, shapes, head_counts = (head[name].to_numpy() for name in ("token", "shape", "count"))
 
         totals = np.zeros((training.shapes, 2), np.int64)
-        for shape, *total in counts.groupBy("shape").agg(F.sum("count"), F.count("*")).collect():
-            totals[shape] = total
+        for shape, *sizes in counts.groupBy("shape").agg(F.sum("count"), F.count("*")).collect():
+            totals[shape] = sizes
         own = head_counts[: training.frequent_words] + SMOOTHING
         shared = totals @ [1, SMOOTHING] + SMOOTHING - np.bincount(shapes[: len(own)], own, training.shapes)
-        masses = np.concatenate((shared, own))
-        return cls(pd.Index(tokens), np.append(head_counts, 0), least_count, masses, len(shared), *totals.sum(0).tolist())
+        masses, (total, distinct) = np.concatenate((shared, own)), totals.sum(axis=0).tolist()
+        return cls(pd.Index(tokens), np.append(head_counts, 0), least_count, masses, len(shared), total, distinct)
 
     def look_up(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
         """Per token the symbols of the two before it and of itself, in three rows, and its count or 0."""
@@ -195,7 +195,8 @@ class Network:
         on_prediction = true_errors * true + (false_errors @ false).reshape(-1, dimension)[:n_tokens]
         on_false = (false_errors.transpose(0, 2, 1) @ grouped).reshape(-1, dimension)
         on_contexts = [on_prediction * weights for weights in self.vectors[-2:]]
-        gradient = arrays.scatter_sum(rows, np.vstack([*on_contexts, true_errors * predicted, on_false]), len(self.vectors))
+        on_rows = np.vstack([*on_contexts, true_errors * predicted, on_false])
+        gradient = arrays.scatter_sum(rows, on_rows, len(self.vectors))
         gradient[-2:] = np.einsum("pnd,nd->pd", contexts, on_prediction)
 
         self.squared_gradients += np.einsum("rd,rd->r", gradient, gradient) / dimension
@@ -223,8 +224,8 @@ class LanguageModel:
         lexicon = Lexicon.of(counts, training)
 
         network = Network.untrained(lexicon.masses, training.dimension)
-        turn = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(sum(training.round_shares)))
-        for first, share in zip(arrays.bounds_of(training.round_shares).tolist(), training.round_shares):
+        turn = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(sum(training.phase_shares)))
+        for first, share in zip(arrays.bounds_of(training.phase_shares).tolist(), training.phase_shares):
             descend = functools.partial(_descend, lexicon, network.state, training, share)
             states = map_batches(texts.where(turn.between(first, first + share - 1)), descend, _STATE_SCHEMA)
             mean = map_batches(states.repartition("part"), _average_states, _STATE_SCHEMA).toArrow().sort_by("part")

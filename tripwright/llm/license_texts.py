@@ -20,7 +20,11 @@ NAMES = {
     "ISC": ("the ISC License",),
     "MPL": ("the Mozilla Public License, v. 2.0", "MPL 2.0"),
     "GPL": ("the GNU General Public License, version 3", "the GNU General Public License, version 2", "the GNU GPL"),
-    "LGPL": ("the GNU Lesser General Public License, version 3", "the GNU Library General Public License", "the GNU LGPL"),
+    "LGPL": (
+        "the GNU Lesser General Public License, version 3",
+        "the GNU Library General Public License",
+        "the GNU LGPL",
+    ),
     "AGPL": ("the GNU Affero General Public License, version 3", "the GNU AGPL"),
     "CC-BY": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
     "CC-BY-SA": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
@@ -131,7 +135,5 @@ def declarations(names: tuple[str, ...]) -> list[str]:
 
 def standard_templates() -> dict[str, list[str]]:
     """All wordings of each family."""
-    return {
-        family: [*declarations(names), *map(IDENTIFIER_LINE.format, IDENTIFIERS.get(family, ())), *NOTICES.get(family, ())]
-        for family, names in NAMES.items()
-    }
+    tags = {family: map(IDENTIFIER_LINE.format, IDENTIFIERS.get(family, ())) for family in NAMES}
+    return {family: [*declarations(names), *tags[family], *NOTICES.get(family, ())] for family, names in NAMES.items()}

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import itertools
 import random
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -53,7 +53,8 @@ class LicenseModel:
     ) -> LicenseModel:
         """Fit on ``per_class`` varied copies of each family's templates and on paragraphs of prose."""
         classes = (NONE, UNKNOWN, *templates)
-        wordings = [license_texts.LOOKALIKES, license_texts.declarations(license_texts.OTHER_NAMES), *templates.values()]
+        unknown = license_texts.declarations(license_texts.OTHER_NAMES)
+        wordings = [license_texts.LOOKALIKES, unknown, *templates.values()]
         ngrams = pd.Index(np.unique(_paragraph_ngrams(_as_paragraphs(itertools.chain(*wordings)))[2]))
 
         def features(examples: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -70,8 +71,8 @@ class LicenseModel:
         examples, labels = zip(*_varied_examples(wordings, prose, per_class))
         labels, is_fitted = np.array(labels), np.random.default_rng(0).random(len(labels)) < 0.8
         fitted, spare = (features(list(itertools.compress(examples, part))) for part in (is_fitted, ~is_fitted))
-        weights = _calibrate(_fit_weights(*fitted, labels[is_fitted], (len(ngrams), len(classes)), penalty), *spare, labels[~is_fitted])
-        return cls(classes, ngrams, weights, shares, template_classes)
+        weights = _fit_weights(*fitted, labels[is_fitted], (len(ngrams), len(classes)), penalty)
+        return cls(classes, ngrams, _calibrate(weights, *spare, labels[~is_fitted]), shares, template_classes)
 
     def scan(self, docs: DataFrame, min_probability: float = 0.5, min_similarity: float = 0.7) -> DataFrame:
         """Classify every paragraph of every text, in one pass without a shuffle.
@@ -88,12 +89,12 @@ class LicenseModel:
         schema = f"n_paragraphs bigint, findings array<{_FINDING}>"
         scanned = with_text_columns(docs, lambda texts: self.scan_texts(texts, min_probability, min_similarity), schema)
         confirmed = F.filter("findings", lambda finding: finding["confirmed"])
-        ranked = F.transform(confirmed, lambda finding: F.struct(finding["probability"], finding["family"].alias("family")))
+        ranked = F.transform(confirmed, lambda finding: F.struct(finding["probability"], finding.alias("finding")))
         fallback = F.when(F.size("findings") > 0, UNKNOWN).otherwise(NONE)
         return scanned.withColumns(
             {
                 "licenses": F.sort_array(F.array_distinct(confirmed["family"])),
-                "license": F.coalesce(F.array_max(ranked)["family"], fallback),
+                "license": F.coalesce(F.array_max(ranked)["finding"]["family"], fallback),
             }
         )
 
@@ -162,7 +163,7 @@ def _known_ngrams(texts: Texts, ngrams: pd.Index) -> tuple[Spans, np.ndarray, np
     return paragraphs, *arrays.distinct_lists(owners[columns >= 0], columns[columns >= 0], len(paragraphs.starts))
 
 
-def _as_paragraphs(examples: Iterator[str]) -> Texts:
+def _as_paragraphs(examples: Iterable[str]) -> Texts:
     return Texts.of(pa.array([example.replace("\n", " ") for example in examples], pa.string()))
 
 
@@ -180,7 +181,9 @@ def _similarities(sizes: np.ndarray, columns: np.ndarray, templates: np.ndarray)
     return similarities
 
 
-def _varied_examples(wordings: Sequence[Sequence[str]], prose: Sequence[str], per_class: int) -> Iterator[tuple[str, int]]:
+def _varied_examples(
+    wordings: Sequence[Sequence[str]], prose: Sequence[str], per_class: int
+) -> Iterator[tuple[str, int]]:
     """The prose, and each class's wordings as they occur in the wild: a word off, or amid other text."""
     chance = random.Random(0)
     yield from ((paragraph, _NONE_CLASS) for paragraph in prose)

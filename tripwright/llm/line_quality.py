@@ -30,13 +30,19 @@ _BYTE_KINDS = {
 }
 FEATURES = (*_BYTE_KINDS, "length", "echoed_words", "repeated_words", "ends_sentence", "is_duplicate", "exists")
 
+# Repeats are counted within stretches of so many words, or any long line would look repetitive.
+_STRETCH_WORDS = 64
+
 _MAX_LOG_POTENTIAL = 40.0
 
 
 @dataclass(frozen=True)
 class LineQualityModel:
-    """``weights`` for the `FEATURES` of the line before, the line itself and the line after, one row each,
-    and the log-potentials of the ``transitions`` between bad (0) and good (1)."""
+    """The log-potentials of the field.
+
+    ``weights`` has a row each for the `FEATURES` of the line before, the line itself and the line after.
+    ``transitions`` leads from one line's label to the next one's, with 0 for bad and 1 for good.
+    """
 
     weights: np.ndarray
     transitions: np.ndarray
@@ -102,7 +108,8 @@ def fit_line_quality(
     sizes, values = arrays.from_lists(sample["features"])
     documents = arrays.owners_of(sizes // len(FEATURES))
     features = values.to_numpy().reshape(-1, len(FEATURES))
-    return LineQualityModel.fit_chains(features, sample["label"].to_numpy()[documents], arrays.opens_run(2 * documents // 3))
+    chains = 2 * documents // 3
+    return LineQualityModel.fit_chains(features, sample["label"].to_numpy()[documents], arrays.opens_run(chains))
 
 
 def line_features(texts: Texts) -> tuple[Spans, np.ndarray]:
@@ -111,6 +118,7 @@ def line_features(texts: Texts) -> tuple[Spans, np.ndarray]:
     lines, n_words = texts.lines(words)
     lengths = lines.ends - lines.starts
     word_keys = texts.hashes(words) + np.repeat(arrays.mix(lines.starts), n_words)
+    stretches = (arrays.expand(0, n_words) // _STRETCH_WORDS).astype(np.uint64)
     last_bytes = texts.data[words.ends[np.cumsum(n_words) - 1] - 1]
 
     def share_of_words(flags: np.ndarray) -> np.ndarray:
@@ -120,7 +128,7 @@ def line_features(texts: Texts) -> tuple[Spans, np.ndarray]:
         **{name: np.sqrt(texts.count(kind, lines) / lengths) for name, kind in _BYTE_KINDS.items()},
         "length": np.log(np.minimum(lengths, 4096)) / np.log(4096),
         "echoed_words": share_of_words(~arrays.opens_run(word_keys)),
-        "repeated_words": share_of_words(arrays.seen_before(word_keys + (arrays.expand(0, n_words) >> 6).view("u8"))),
+        "repeated_words": share_of_words(arrays.seen_before(word_keys + stretches)),
         "ends_sentence": np.isin(last_bytes, list(b'.?"')),
         "is_duplicate": arrays.seen_before(texts.hashes(lines) + arrays.mix(lines.owners)),
         "exists": np.ones(len(lengths)),

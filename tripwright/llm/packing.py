@@ -165,7 +165,7 @@ def _best_fit(plan: Plan, left: list[int]) -> None:
     capacity = len(left) - 1
     for size in range(capacity, 0, -1):
         while left[size]:
-            host = max((combination for combination in plan if sum(combination) + size <= capacity), key=sum, default=())
+            host = max((sizes for sizes in plan if sum(sizes) + size <= capacity), key=sum, default=())
             each = min((capacity - sum(host)) // size, left[size])
             times = min(left[size] // each, plan[host] if host else left[size])
             left[size] -= times * each

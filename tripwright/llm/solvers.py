@@ -76,6 +76,7 @@ def non_negative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.nda
             falling = np.flatnonzero(free < 0)
             shares = values[falling] / (values[falling] - free[falling])
             stays = np.arange(len(active)) != falling[shares.argmin()]
-            active, values, gram = active[stays], (values + shares.min() * (free - values))[stays], gram[stays][:, stays]
+            values = values + shares.min() * (free - values)
+            active, values, gram = active[stays], values[stays], gram[stays][:, stays]
         values = free
     return np.bincount(active, values, len(columns))
