@@ -48,7 +48,7 @@ def take_back(rows: DataFrame, columns: Sequence[str], **added: Column) -> DataF
     return rows.select(*named({name: own[name] for name in own if name.lower() not in added} | added))
 
 
-def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+def _with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their names."""
     holder = f"_{uuid.uuid4().hex}"
     held = rows.withColumn(holder, struct)
@@ -70,7 +70,7 @@ def with_text_columns(docs: DataFrame, measure: Callable[[Texts], Columns], sche
         return pa.chunked_array(parts, pa.struct(fields)).combine_chunks()
 
     # Declared so, the function is not copied into the filters on its result and run a second time.
-    return with_fields(docs, F.arrow_udf(measure_texts, schema).asNondeterministic()(F.col("text").cast("string")))
+    return _with_fields(docs, F.arrow_udf(measure_texts, schema).asNondeterministic()(F.col("text").cast("string")))
 
 
 def map_batches(

@@ -20,7 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwright.llm.frames import number_within, unpack, with_fields
+from tripwright.functions.expressions import with_computed
+from tripwright.llm.frames import number_within, unpack
 
 _PLACE = "struct<region: string, rack: string, shard: int>"
 _NODES = "array<struct<name: string, weight: double, below: {}>>"
@@ -130,7 +131,7 @@ def assign_shards(docs: DataFrame, tree: ShardTree) -> DataFrame:
         F.xxhash64(F.lit("slot"), doc_id).alias("turn"),
         F.xxhash64(F.struct("*").cast("string")).alias("content"),
     )
-    placed = with_fields(rows, tree.locate(F.col("key")))
+    placed = with_computed(rows, place=tree.locate(F.col("key"))).select("row", "turn", "content", "place.*")
     numbered = number_within(placed, "shard", len(tree.filled), ["turn", "content"], "slot")
     return unpack(numbered, "row", "region", "rack", "shard", "slot")
 
