@@ -134,7 +134,8 @@ def fit_licenses(
     That prose is a random sample of at most ``max_documents`` texts of up to ``max_document_bytes``.
     """
     short = docs.select(F.col("text").cast("string")).where(F.octet_length("text") <= max_document_bytes)
-    texts = Texts.of(first_drawn(short, "text", max_documents).toArrow()["text"].combine_chunks())
+    sample = first_drawn(short, "text", max_documents, about=docs.count())
+    texts = Texts.of(sample.toArrow()["text"].combine_chunks())
     paragraphs, _, _ = _paragraph_ngrams(texts)
     return LicenseModel.fit_examples(templates or license_texts.standard_templates(), texts.strings(paragraphs))
 

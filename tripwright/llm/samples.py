@@ -12,12 +12,13 @@ from tripwright.llm.texts import Texts
 from tripwright.sources.scratch import materialize
 
 
-def first_drawn(rows: DataFrame, key: str, limit: int) -> DataFrame:
+def first_drawn(rows: DataFrame, key: str, limit: int, about: int | None = None) -> DataFrame:
     """At most ``limit`` distinct rows: those whose key has the least hash, which is added as ``draw``.
 
-    Rows far from the front are left where they are, so that only a few times the limit are sorted.
+    Rows far from the front are left where they are, so that only a few times the limit are sorted. That
+    takes their number, for which ``about`` may stand in if counting them is costly.
     """
-    share = min(1.0, (4 * limit + 100) / max(1, rows.count()))
+    share = min(1.0, (4 * limit + 100) / max(1, rows.count() if about is None else about))
     drawn = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64(key), 1))
     return drawn.where(F.col("draw") <= share * 2.0**63).distinct().orderBy("draw", *rows.columns).limit(limit)
 
