@@ -299,7 +299,8 @@ def _average_states(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             tokens[part] += seen
             sums[part] += np.float64(seen) * state.values.to_numpy()
     if tokens:
-        yield {"part": list(tokens), "tokens": list(tokens.values()), "state": [sums[part] / tokens[part] for part in tokens]}
+        means = [sums[part] / seen for part, seen in tokens.items()]
+        yield {"part": list(tokens), "tokens": list(tokens.values()), "state": means}
 
 
 def _score_texts(lexicon: Lexicon, network: Network, log_partitions: np.ndarray, texts: Texts) -> Columns:
