@@ -17,6 +17,8 @@ def build_session(
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Geometry costs much time per byte, so even a small shuffle is worth spreading over the cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.sql.session.timeZone": "UTC",
         # Iterative and streaming jobs repeat more generated classes than the default cache holds.
         "spark.sql.codegen.cache.maxEntries": "2000",
