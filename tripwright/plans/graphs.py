@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.functions.expressions import ship_with_tasks
+from tripwright.plans.heavy_keys import find_heavy_keys
+from tripwright.plans.lookup import salted_join
 from tripwright.sources.scratch import materialize, materialize_measured
 
 ship_with_tasks(__name__)
@@ -22,16 +24,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node of its ``component`` for every linked ``node`` other than that smallest one.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which take a
-    logarithmic number of iterations and never add to the number of links.
+    logarithmic number of iterations and never add to the number of links. The centre of a huge
+    component ends up in most of them, so the joins are salted.
     """
     high, low, least = F.col("high"), F.col("low"), F.col("least")
     pairs = links.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
     pairs = materialize(pairs.where(high != low).distinct())
     while not _only_stars(pairs):
         parents = pairs.groupBy(high.alias("node")).agg(F.min(low).alias("least"))
-        lifted = pairs.join(parents.withColumnRenamed("node", "low"), "low", "left")
+        lifted = salted_join(pairs, parents.withColumnRenamed("node", "low"), ["low"], "left")
         lifted = lifted.select(high, F.coalesce(least, low).alias("low"))
-        gathered = lifted.join(lifted.groupBy("high").agg(F.min(low).alias("least")), "high")
+        lowest = lifted.groupBy("high").agg(F.min(low).alias("least"))
+        gathered = salted_join(lifted, lowest, ["high"], heavy=find_heavy_keys(pairs, ["high"]))
         relinked = gathered.select(F.when(low == least, high).otherwise(low).alias("high"), least.alias("low"))
         pairs = materialize(relinked.distinct())
     return pairs.select(high.alias("node"), low.alias("component"))
