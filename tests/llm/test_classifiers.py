@@ -47,6 +47,14 @@ def test_factors_learn_the_interactions_that_weights_alone_miss(spark):
     assert_passed_through(scored[0], "score")
 
 
+def test_a_group_that_says_nothing_alone_counts_beside_an_insult(spark):
+    random = Random(15)
+    kinds = [("zork orcs", 1), ("zork orcs", 1), ("blix", 1), ("orcs", 0), ("orcs", 0), ("zork", 0)]
+    texts, truth = zip(*((f"{prose(random, 20)} {terms}", label) for terms, label in kinds * 250))
+    model = fit_toxicity(documents(spark, list(enumerate(texts[:1200]))), labels(spark, list(enumerate(truth[:1200]))))
+    assert np.mean((model.score_texts(texts_of(texts[1200:])) >= 0.5) == truth[1200:]) > 0.98
+
+
 def test_lines_are_told_apart_within_a_document(spark):
     random = Random(13)
     truth = [int(random.random() < 0.7) for _ in range(400)]

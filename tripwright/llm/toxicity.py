@@ -26,6 +26,9 @@ STEM_BYTES = 4
 # The G statistic that a term unrelated to the label exceeds about once in a thousand times.
 _LEAST_ASSOCIATION = 10.8
 
+# Terms that matter only beside another are sought in the documents of so many of the strongest terms.
+_LEADING_TERMS = 32
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -106,8 +109,8 @@ def fit_toxicity(
     """Fit on a random sample of at most ``max_documents`` labelled documents with ``max_values`` terms in all.
 
     ``labels`` has ``doc_id`` and ``label``, 1 for toxic; nulls are ignored. The model keeps the
-    ``max_terms`` terms most associated with the label, and vectors of ``rank`` numbers. Without any
-    labelled document every text scores one half.
+    ``max_terms`` terms most associated with the label, alone or beside a strong term, and vectors of
+    ``rank`` numbers. Without any labelled document every text scores one half.
     """
     sample = labelled_features(docs, labels, _term_lists, "int", max_documents, max_values)
     sizes, terms = arrays.from_lists(sample["features"])
@@ -129,15 +132,37 @@ def _term_lists(texts: Texts) -> pa.ListArray:
 
 
 def _associated_terms(sizes: np.ndarray, terms: np.ndarray, is_toxic: np.ndarray, max_terms: int) -> np.ndarray:
-    """The terms whose presence depends most on the label, by the G-test of independence."""
+    """The terms whose presence depends most on the label, in all documents or in those with a leading term.
+
+    A group may be named as often in harmless texts as in toxic ones, and yet decide among those with an insult.
+    """
+    codes, distinct = pd.factorize(terms, sort=True)
+    bounds, in_toxic = arrays.bounds_of(sizes), np.repeat(is_toxic == 1, sizes)
+
+    def association_among(documents: np.ndarray) -> np.ndarray:
+        counted = np.repeat(documents, sizes)
+        holders, toxic = (np.bincount(codes[part], minlength=len(distinct)) for part in (counted, counted & in_toxic))
+        return _g_statistic(toxic, holders, is_toxic[documents].sum(), documents.sum())
+
+    def strongest(strength: np.ndarray, count: int) -> np.ndarray:
+        ranked = np.argsort(-strength, kind="stable")[:count]
+        return ranked[strength[ranked] >= _LEAST_ASSOCIATION]
+
+    # The more pairs are tried, the higher the best of them scores by chance.
+    handicap = 2 * np.log1p(_LEADING_TERMS * len(distinct))
+    association = association_among(np.ones(len(sizes), bool))
+    for leader in strongest(association, _LEADING_TERMS):
+        holds_leader = np.diff(np.searchsorted(np.flatnonzero(codes == leader), bounds)) > 0
+        association = np.maximum(association, association_among(holds_leader) - handicap)
+    return distinct[strongest(association, max_terms)]
+
+
+def _g_statistic(toxic_holders: np.ndarray, holders: np.ndarray, n_toxic: int, n_documents: int) -> np.ndarray:
+    """Per term, the G-test of independence between holding it and being toxic."""
 
     def log_likelihood(toxic: np.ndarray, documents: np.ndarray) -> np.ndarray:
         counts = np.stack((toxic, documents - toxic))
         return np.sum(counts * np.log(np.maximum(counts, 1) / np.maximum(documents, 1)), axis=0)
 
-    distinct, holders = np.unique(terms, return_counts=True)
-    toxic = np.bincount(np.searchsorted(distinct, terms[np.repeat(is_toxic == 1, sizes)]), minlength=len(distinct))
-    apart = log_likelihood(toxic, holders) + log_likelihood(is_toxic.sum() - toxic, len(sizes) - holders)
-    association = 2 * (apart - log_likelihood(is_toxic.sum(), len(sizes)))
-    strongest = np.argsort(-association, kind="stable")[:max_terms]
-    return distinct[strongest[association[strongest] >= _LEAST_ASSOCIATION]]
+    apart = log_likelihood(toxic_holders, holders) + log_likelihood(n_toxic - toxic_holders, n_documents - holders)
+    return 2 * (apart - log_likelihood(n_toxic, n_documents))
