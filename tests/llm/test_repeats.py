@@ -8,6 +8,8 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import assert_passed_through, documents, edited, odd_documents, prose
+from tripwright import settings
+from tripwright.llm.frames import map_groups
 from tripwright.llm.repeats import BucketPointers, remove_repeats
 
 
@@ -49,6 +51,23 @@ def test_a_passage_in_a_third_of_all_documents(strained_spark):
     check(strained_spark, rows + odd_documents(300), 400, max_bucket=2)
 
 
+def test_a_window_that_every_batch_sends_is_matched_in_slices(spark, monkeypatch):
+    session, groupings = spark.newSession(), []
+    session.conf.set(settings.HEAVY_ROWS, "2")
+    session.conf.set(settings.PARALLELISM, "12")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+
+    def recording(rows, keys, *work):
+        groupings.append(keys)
+        return map_groups(rows, keys, *work)
+
+    monkeypatch.setattr("tripwright.llm.repeats.map_groups", recording)
+    random = Random(16)
+    rows = [(number, "all rights reserved" + "".join(random.choices("abcdefgh", k=3))) for number in range(300)]
+    check(session, rows, 19, max_bucket=2)
+    assert ["part", "slice"] in groupings
+
+
 def test_a_cut_through_a_character_leaves_valid_text(spark):
     middle = "abcdefghijklmnop"
     result = check(spark, [(1, f"xé{middle}äy"), (2, f"x©{middle}öy")], 16)

@@ -36,6 +36,7 @@ from tripwright.llm.frames import (
     text_bytes,
 )
 from tripwright.llm.texts import Texts
+from tripwright.plans.heavy_keys import find_heavy_keys
 from tripwright.sources.scratch import materialize, materialize_measured
 
 _KEY = KeyedDocuments.KEY
@@ -110,11 +111,18 @@ def _repeated_runs(keyed: KeyedDocuments, windows: Windows, max_bucket: int) ->
 
 
 def _crowded_runs(segments: DataFrame, windows: Windows, max_bucket: int) -> DataFrame:
-    """Refine oversized buckets across tasks, on the q-gram buckets of each window's later offsets."""
-    schema = f"part bigint, entries array<struct<{_RUN_SCHEMA}, digest bigint>>"
+    """Refine oversized buckets across tasks, on the q-gram buckets of each window's later offsets.
+
+    Every task sends a window that is everywhere to the same part, so such parts are first thinned out in slices.
+    """
+    schema, is_dealt = f"part bigint, entries array<struct<{_RUN_SCHEMA}, digest bigint>>", F.col("part").isNotNull()
     parts = materialize(map_batches(segments, lambda batches: windows.spread(batches, max_bucket), schema))
-    settled = parts.where(F.col("part").isNull()).select(F.inline("entries")).select(*_RUN)
-    return map_groups(parts.where(F.col("part").isNotNull()), ["part"], _match_digests, _RUN_SCHEMA).union(settled)
+    if heavy := find_heavy_keys(parts.where(is_dealt), ["part"]):
+        flooded = parts.where(heavy.holds_row()).withColumn("slice", F.spark_partition_id() % heavy.slices)
+        thinned = materialize(map_groups(flooded, ["part", "slice"], _thin_out, schema))
+        parts = parts.where(~heavy.holds_row()).union(thinned)
+    settled = parts.where(~is_dealt).select(F.inline("entries")).select(*_RUN)
+    return map_groups(parts.where(is_dealt), ["part"], _match_digests, _RUN_SCHEMA).union(settled)
 
 
 class BucketPointers:
@@ -315,6 +323,15 @@ def _match_digests(part: pa.Table) -> Columns:
     return _run_columns(windows, firsts, starts[firsts], counts)
 
 
+def _thin_out(part: pa.Table) -> Columns:
+    """Settle the windows that repeat within a slice of one part, and pass on only the first with each digest."""
+    windows, runs = arrays.from_lists(part["entries"])[1], _match_digests(part)
+    settled = arrays.to_structs(**runs, digest=np.zeros_like(runs["start"])).cast(windows.type)
+    firsts = windows.filter(~arrays.seen_before(windows.field("digest").to_numpy()))
+    entries = arrays.to_lists([len(settled), len(firsts)], pa.concat_arrays([settled, firsts]))
+    return {"part": [None, part["part"][0].as_py()], "entries": entries}
+
+
 def _cut_out(texts: pa.Array, covered: pa.Array) -> pa.Array:
     """Unite the covered ranges of each text, and join up what lies between them."""
     sizes, ranges = arrays.from_lists(covered)
