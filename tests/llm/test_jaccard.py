@@ -9,6 +9,7 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import assert_passed_through, documents, edited, odd_documents, prose
+from tripwright.llm.frames import map_groups
 from tripwright.llm.jaccard import JaccardJoin, Similarity, find_components, keep_one_of_each, overlap_counts
 
 
@@ -26,6 +27,16 @@ def near_copies():
     return list(zip(random.sample(range(1000), len(texts)), texts))
 
 
+def crowd(size, least_edits, most_edits):
+    """Copies of one text with some words of their own, and a shortened copy that loosens the size bounds of all."""
+    random, words = Random(size), [f"w{number}" for number in range(100)]
+    rows = [(size, " ".join(words[:87]))]
+    for doc_id in range(size):
+        places = random.sample(range(len(words)), random.randint(least_edits, most_edits))
+        rows.append((doc_id, " ".join(f"{word}-{doc_id}" if at in places else word for at, word in enumerate(words))))
+    return rows
+
+
 ROWS = near_copies() + odd_documents()
 
 
@@ -64,6 +75,29 @@ def test_one_document_of_each_component_stays(strained_spark):
     assert_passed_through(kept[0])
 
 
+def test_rare_links_in_a_loose_crowd_are_all_found(spark):
+    rows = crowd(300, 2, 3)
+    expected = brute_force.components(rows, 4, 85)
+    assert 100 < len({component for _, _, component in expected}) < len(rows)
+    assert_same_rows(find_components(documents(spark, rows), Similarity(4, 85), tile_rows=12), expected)
+
+
+def test_the_work_per_member_does_not_grow_with_a_block(spark, monkeypatch):
+    def further_products_per_member(size):
+        multiplied = []
+
+        def counting(rows, *work):
+            multiplied.append(rows.count())
+            return map_groups(rows, *work)
+
+        monkeypatch.setattr("tripwright.llm.jaccard.map_groups", counting)
+        JaccardJoin(documents(spark, crowd(size, 1, 3)), Similarity(4, 85), tile_rows=64).components()
+        members, *further = multiplied
+        return sum(further) / members
+
+    assert 0 < further_products_per_member(8000) < 1.5 * further_products_per_member(2000)
+
+
 def test_an_empty_table_has_no_components(spark):
     assert find_components(documents(spark, [])).collect() == []
 

@@ -8,11 +8,13 @@ transpose. Bounds that follow from the set sizes leave only small blocks of that
 2. With the columns ordered from rare to common, two linked rows meet in a column that still has that
    many at or after it. Each row joins the blocks of such columns, so boilerplate brings no rows together.
 3. Each block is multiplied in tiles of bounded size, which accumulates the exact overlaps of its rows.
+   Tiles of a large block are cut in the order of size, and two of them meet only if their sizes allow a link.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import functools
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,6 +45,9 @@ _BAND_MARGIN = 1.6
 _SPARSE_HOLDERS = 4
 _PANEL_COLUMNS = 2048
 
+# Each sweep over a large block extends the part of it that has been searched by this factor.
+_SWEEP_GROWTH = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -67,6 +72,10 @@ class Similarity:
         """Whether a set of this size links with any set at this overlap."""
         return 100 * overlap >= self.percent * size
 
+    def largest_partner(self, overlap: Column, size: Column) -> Column:
+        """The size of the largest set that links with a set of this size at this overlap."""
+        return F.floor((100 + self.percent) * overlap / self.percent) - size
+
     def with_shingles(self, docs: DataFrame, share: float = 1.0) -> DataFrame:
         """Add the ``size`` of each text's set, and its ``shingles`` in the given share of the hash range."""
         return with_text_columns(docs, lambda texts: self._sets(texts, share), "size bigint, shingles array<bigint>")
@@ -133,7 +142,7 @@ class JaccardJoin:
         sets = similarity.with_shingles(texts).drop("text")
         self._matrix = materialize(sets.withColumn("row", F.monotonically_increasing_id()))
         self._blocks, (largest,) = materialize_measured(self._find_blocks(), F.max("rows"))
-        self._has_tiled_blocks = (largest or 0) > tile_rows
+        self._largest_block = largest or 0
 
     def components(self) -> DataFrame:
         """The result of `find_components`."""
@@ -155,9 +164,8 @@ class JaccardJoin:
         A text stands under the least id of its `copies`. Unlike `components`, this result grows with the
         square of a group of near copies.
         """
-        everyone = self._blocks.withColumns({"is_stray": F.lit(True), "strays": F.col("rows")})
         schema = "left_row bigint, right_row bigint, left_id bigint, right_id bigint, overlap bigint, jaccard double"
-        found = self._multiply(self._tile_pairs(everyone), _link_rows, schema)
+        found = self._multiply(self._tile_pairs(self._blocks, self._blocks), _link_rows, schema)
         return found.distinct().drop("left_row", "right_row")
 
     def copies(self) -> DataFrame:
@@ -181,7 +189,8 @@ class JaccardJoin:
     def _find_blocks(self) -> DataFrame:
         """The rows of each ``block`` with their shingles. A block is named after the first row that holds its columns.
 
-        A row's ``reach`` is the most that it can share with the rows that it first meets in a block.
+        A row's ``reach`` is the most that it can share with the rows that it first meets in a block. A
+        row ``is_stray`` until it is known to be connected with the block's most typical row, its hub.
         """
         size, reach, several = F.col("size"), F.col("reach"), F.col("rows") > 1
         entries = self._matrix.select("row", "size", F.explode("shingles").alias("column"))
@@ -196,40 +205,71 @@ class JaccardJoin:
         members = materialize(viable.groupBy("block", "row", "size").agg(F.max(reach).alias("reach")))
         hub = F.max(F.struct(reach / size, size, "row"))["row"]
         blocks = join_totals(members, ["block"], several, rows=F.count("*"), hub=hub)
-        return blocks.drop("size", "reach").join(self._matrix.select("row", "first_id", "shingles"), "row")
+        blocks = blocks.withColumn("is_stray", F.col("row") != F.col("hub")).drop("hub")
+        return blocks.join(self._matrix.select("row", "first_id", "shingles"), "row")
 
     def _spanning_links(self) -> DataFrame:
         """Links from ``src`` to ``dst`` row that connect exactly what all links connect.
 
-        Each tile of a large block is first multiplied by itself and the block's most typical row, its
-        hub. Rows that are then connected with the hub need no product with each other, so a huge group
-        of near copies costs linear work. Only the remaining strays meet all tiles.
+        Each tile of a large block is first multiplied by itself and the hub. Rows that are then connected
+        with the hub need no product with each other, so a huge group of near copies costs linear work.
         """
         tiles = self._tiles(F.col("rows"))
-        own_tiles = F.when(F.col("row") == F.col("hub"), F.sequence(F.lit(0), tiles - 1))
-        tile = F.explode(own_tiles.otherwise(F.array(F.pmod(F.xxhash64("row"), tiles))))
-        diagonal = self._blocks.withColumn("tile", tile).withColumn("other_tile", F.col("tile"))
-        schema = "block bigint, row bigint, root bigint, is_stray boolean"
-        roots = materialize(self._multiply(diagonal, _root_rows, schema))
-        if self._has_tiled_blocks:
-            outcomes = roots.select("block", "row", "is_stray").distinct()
-            large = materialize(self._blocks.where(F.col("rows") > self._tile_rows).join(outcomes, ["block", "row"]))
-            unsettled = join_totals(large, ["block"], F.col("strays") > 0, strays=F.count_if("is_stray"))
-            roots = roots.union(self._multiply(self._tile_pairs(unsettled), _root_rows, schema))
+        own_tile = F.when(F.col("is_stray"), F.array(F.pmod(F.xxhash64("row"), tiles)))
+        tile = F.explode(own_tile.otherwise(F.sequence(F.lit(0), tiles - 1)))
+        roots = self._connect(self._blocks.withColumn("tile", tile).withColumn("other_tile", F.col("tile")))
+        if self._largest_block > self._tile_rows:
+            settled = roots.where("settles").select("block", "row", "settles")
+            large = self._blocks.where(F.col("rows") > self._tile_rows).join(settled, ["block", "row"], "left")
+            large = large.withColumn("is_stray", F.col("is_stray") & F.col("settles").isNull()).drop("settles")
+            roots = functools.reduce(DataFrame.union, self._sweeps(materialize(large)), roots)
         return roots.select(F.col("row").alias("src"), F.col("root").alias("dst"))
 
+    def _sweeps(self, members: DataFrame) -> Iterator[DataFrame]:
+        """Multiply the strays with ever larger random parts of their block, until they settle or have met it all.
+
+        A stray that links with one row in a thousand thus meets a few thousand, however large the block is.
+        """
+        strays, turn = members.where("is_stray"), F.pmod(F.xxhash64("block", "row"), F.col("rows"))
+        searched = 0
+        while searched < (strays.agg(F.max("rows")).first()[0] or 0):
+            extent = _SWEEP_GROWTH * max(searched, self._tile_rows)
+            roots = self._connect(self._tile_pairs(strays, members.where(turn.between(searched, extent - 1))))
+            yield roots
+            unfinished = strays.where(F.col("rows") > extent).join(roots.where("settles"), ["block", "row"], "anti")
+            strays, searched = materialize(unfinished), extent
+
+    def _connect(self, placed: DataFrame) -> DataFrame:
+        return materialize(self._multiply(placed, _root_rows, "block bigint, row bigint, root bigint, settles boolean"))
+
     def _tiles(self, rows: Column) -> Column:
         return F.ceil(rows / self._tile_rows)
 
-    def _tile_pairs(self, members: DataFrame) -> DataFrame:
-        """Send each row to the pairs of tiles in which a tile of strays meets its own."""
-        is_stray = F.col("is_stray")
-        stray_tiles, settled_tiles = self._tiles(F.col("strays")), self._tiles(F.col("rows") - F.col("strays"))
-        draw = F.xxhash64("row")
-        own = F.when(is_stray, F.pmod(draw, stray_tiles)).otherwise(stray_tiles + F.pmod(draw, settled_tiles))
-        partners = F.when(is_stray, stray_tiles + settled_tiles).otherwise(stray_tiles)
-        paired = members.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        return paired.withColumns({"tile": F.least(own, "partner"), "other_tile": F.greatest(own, "partner")})
+    def _tile_pairs(self, seekers: DataFrame, partners: DataFrame) -> DataFrame:
+        """Send rows to pairs of tiles, so that each seeker meets its block's partners that are small enough to link.
+
+        Partners are lined up from the smallest, and seekers from the one that accepts the largest size, so
+        each row needs just a first stretch of the other line. Only the counts per size are sorted for that.
+        """
+        seeks, accepted = F.col("seeks"), self._similarity.largest_partner(F.col("reach"), F.col("size"))
+        sides = seekers.withColumns({"seeks": F.lit(True), "size": accepted})
+        sides = sides.unionByName(partners.withColumn("seeks", F.lit(False)))
+
+        def stretch(members: Column, order: Column) -> Column:
+            count = F.count_if(members)
+            end = F.sum(count).over(Window.partitionBy("block").orderBy(order))
+            return F.struct(count.alias("count"), end.alias("end"))
+
+        lines = stretch(seeks, F.desc("size")).alias("seekers"), stretch(~seeks, F.asc("size")).alias("partners")
+        lined_up = salted_join(sides, materialize(sides.groupBy("block", "size").agg(*lines)), ["block", "size"])
+
+        def by_side(of_seeker: Column, of_partner: Column) -> Column:
+            return F.when(seeks, of_seeker).otherwise(of_partner)
+
+        own, wanted = by_side(F.col("seekers"), F.col("partners")), by_side(F.col("partners.end"), F.col("seekers.end"))
+        home = F.floor((own["end"] - 1 - F.pmod(F.xxhash64("row", "size"), own["count"])) / self._tile_rows)
+        paired = lined_up.where(wanted > 0).withColumn("met", F.explode(F.sequence(F.lit(0), self._tiles(wanted) - 1)))
+        return paired.withColumns({"tile": by_side(home, F.col("met")), "other_tile": by_side(F.col("met"), home)})
 
     def _multiply(self, placed: DataFrame, report: Callable[..., Columns], schema: str) -> DataFrame:
         """Multiply the rows of each pair of tiles, and let ``report`` turn their links into rows."""
@@ -237,11 +277,12 @@ class JaccardJoin:
 
         def multiply(tile: pa.Table) -> Columns:
             tile = tile.sort_by([("first_id", "ascending"), ("row", "ascending")])
+            tile = tile.filter(arrays.opens_run(tile["row"].to_numpy()))
             sizes, columns = arrays.from_lists(tile["shingles"])
             overlaps = overlap_counts(sizes, columns.to_numpy())
             return report(tile, overlaps, similarity.links(overlaps, sizes[:, None], sizes[None, :]))
 
-        return map_groups(placed.select(*keys, "row", "hub", "first_id", "shingles"), keys, multiply, schema)
+        return map_groups(placed.select(*keys, "row", "is_stray", "first_id", "shingles"), keys, multiply, schema)
 
     def _labelled_members(self) -> DataFrame:
         """The documents that passed the screen, with the ``first`` text of their component."""
@@ -278,13 +319,14 @@ def overlap_counts(sizes: np.ndarray, columns: np.ndarray) -> np.ndarray:
 
 
 def _root_rows(tile: pa.Table, _overlaps: np.ndarray, linked: np.ndarray) -> Columns:
-    """For each row the least row that it is connected with in the tile, and whether the hub is not."""
-    rows = tile["row"].to_numpy()
+    """The least row that each row is connected with in the tile, and whether that ``settles`` a stray."""
+    rows, is_stray = tile["row"].to_numpy(), tile["is_stray"].to_numpy()
     roots, before = rows, None
     while not np.array_equal(roots, before):
         roots, before = np.where(linked, roots, rows.max()).min(axis=1), roots
-    is_stray = ~np.isin(roots, roots[rows == tile["hub"].to_numpy()])
-    return {"block": tile["block"].to_numpy(), "row": rows, "root": roots, "is_stray": is_stray}
+    settles = is_stray & np.isin(roots, roots[~is_stray])
+    found = {"block": tile["block"].to_numpy(), "row": rows, "root": roots, "settles": settles}
+    return {name: column[settles | (roots != rows)] for name, column in found.items()}
 
 
 def _link_rows(tile: pa.Table, overlaps: np.ndarray, linked: np.ndarray) -> Columns:
