@@ -55,6 +55,19 @@ def test_a_group_that_says_nothing_alone_counts_beside_an_insult(spark):
     assert np.mean((model.score_texts(texts_of(texts[1200:])) >= 0.5) == truth[1200:]) > 0.98
 
 
+def test_pairs_count_although_none_of_their_terms_says_anything_alone(spark):
+    random = Random(19)
+    kinds = [("zork orcs", 1), ("blix elfs", 1), ("zork elfs", 0), ("blix orcs", 0)]
+    texts, truth = zip(*((f"{prose(random, 20)} {terms}", label) for terms, label in kinds * 700))
+    docs, known = documents(spark, list(enumerate(texts[:2400]))), labels(spark, list(enumerate(truth[:2400])))
+
+    def held_out_accuracy(model):
+        return np.mean((model.score_texts(texts_of(texts[2400:])) >= 0.5) == truth[2400:])
+
+    assert held_out_accuracy(fit_toxicity(docs, known)) > 0.98
+    assert held_out_accuracy(fit_toxicity(docs, known, rank=0)) < 0.8
+
+
 def test_lines_are_told_apart_within_a_document(spark):
     random = Random(13)
     truth = [int(random.random() < 0.7) for _ in range(400)]

@@ -29,6 +29,10 @@ _LEAST_ASSOCIATION = 10.8
 # Terms that matter only beside another are sought in the documents of so many of the strongest terms.
 _LEADING_TERMS = 32
 
+# Pairs of which neither term matters alone are sought among so many of the most frequent terms.
+_FREQUENT_TERMS = 1024
+_PANEL_DOCUMENTS = 2048
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -109,7 +113,7 @@ def fit_toxicity(
     """Fit on a random sample of at most ``max_documents`` labelled documents with ``max_values`` terms in all.
 
     ``labels`` has ``doc_id`` and ``label``, 1 for toxic; nulls are ignored. The model keeps the
-    ``max_terms`` terms most associated with the label, alone or beside a strong term, and vectors of
+    ``max_terms`` terms most associated with the label, alone or beside another term, and vectors of
     ``rank`` numbers. Without any labelled document every text scores one half.
     """
     sample = labelled_features(docs, labels, _term_lists, "int", max_documents, max_values)
@@ -132,7 +136,7 @@ def _term_lists(texts: Texts) -> pa.ListArray:
 
 
 def _associated_terms(sizes: np.ndarray, terms: np.ndarray, is_toxic: np.ndarray, max_terms: int) -> np.ndarray:
-    """The terms whose presence depends most on the label, in all documents or in those with a leading term.
+    """The terms whose presence depends most on the label, in all documents or in those with another term.
 
     A group may be named as often in harmless texts as in toxic ones, and yet decide among those with an insult.
     """
@@ -148,16 +152,39 @@ def _associated_terms(sizes: np.ndarray, terms: np.ndarray, is_toxic: np.ndarray
         ranked = np.argsort(-strength, kind="stable")[:count]
         return ranked[strength[ranked] >= _LEAST_ASSOCIATION]
 
-    # The more pairs are tried, the higher the best of them scores by chance.
-    handicap = 2 * np.log1p(_LEADING_TERMS * len(distinct))
+    handicap = _best_by_chance(_LEADING_TERMS * len(distinct))
     association = association_among(np.ones(len(sizes), bool))
     for leader in strongest(association, _LEADING_TERMS):
         holds_leader = np.diff(np.searchsorted(np.flatnonzero(codes == leader), bounds)) > 0
         association = np.maximum(association, association_among(holds_leader) - handicap)
+
+    frequent = np.argsort(-np.bincount(codes), kind="stable")[:_FREQUENT_TERMS]
+    in_pairs = _association_in_pairs(sizes, pd.Index(frequent).get_indexer(codes), is_toxic, len(frequent))
+    association[frequent] = np.maximum(association[frequent], in_pairs - _best_by_chance(len(frequent) ** 2))
     return distinct[strongest(association, max_terms)]
 
 
-def _g_statistic(toxic_holders: np.ndarray, holders: np.ndarray, n_toxic: int, n_documents: int) -> np.ndarray:
+def _association_in_pairs(sizes: np.ndarray, columns: np.ndarray, is_toxic: np.ndarray, n_columns: int) -> np.ndarray:
+    """Per column, its highest G statistic among the holders of any other. Terms in column -1 are left out."""
+    together, bounds = np.zeros((2, n_columns, n_columns)), arrays.bounds_of(sizes)
+    for part in arrays.slices_within(np.ones_like(sizes), _PANEL_DOCUMENTS):
+        holds = np.zeros((len(sizes[part]), n_columns + 1), np.float32)
+        holds[arrays.owners_of(sizes[part]), columns[bounds[part.start] : bounds[part.stop]]] = 1
+        for label, counts in enumerate(together):
+            panel = holds[is_toxic[part] == label, :-1]
+            counts += panel.T @ panel
+    toxic, holders = together[1], together.sum(axis=0)
+    return _g_statistic(toxic, holders, toxic.diagonal(), holders.diagonal()).max(axis=1, initial=0)
+
+
+def _best_by_chance(n_trials: int) -> float:
+    """About the highest G statistic among so many pairs that have nothing to do with the label."""
+    return 2 * np.log1p(n_trials)
+
+
+def _g_statistic(
+    toxic_holders: np.ndarray, holders: np.ndarray, n_toxic: int | np.ndarray, n_documents: int | np.ndarray
+) -> np.ndarray:
     """Per term, the G-test of independence between holding it and being toxic."""
 
     def log_likelihood(toxic: np.ndarray, documents: np.ndarray) -> np.ndarray:
