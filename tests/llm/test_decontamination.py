@@ -7,7 +7,9 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import assert_passed_through, documents, odd_documents, prose, table
+from tests.watching import joined_rows, scans_of, watching
 from tripwright.llm.decontamination import find_contamination
+from tripwright.sources.scratch import materialize
 
 
 def check(spark, rows, items, window_words=10, **options):
@@ -21,8 +23,12 @@ def check(spark, rows, items, window_words=10, **options):
     return result
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 600], ids=["one block", "several blocks"])
-def test_planted_and_odd_documents(spark, block_bytes):
+@pytest.mark.parametrize(
+    "limits",
+    [{"block_bytes": 1 << 20}, {"block_bytes": 600}, {"block_bytes": 600, "filter_bytes": 8}],
+    ids=["one block", "several blocks", "overfull filter"],
+)
+def test_planted_and_odd_documents(spark, limits):
     random, rows = Random(11), odd_documents()
     question, unnamed = prose(random, 40), prose(random, 15)
     words = question.split()
@@ -30,7 +36,7 @@ def test_planted_and_odd_documents(spark, block_bytes):
     longest = max((text or "" for _, text in rows), key=len)
     items += [(3, "a " * 300), (4, None), (5, ""), (6, "?!"), (7, longest[-200:])]
     texts = [f"Ünd so: {question} Yes.", "-".join(words[3:13]), " ".join(words[3:12]), unnamed, " ".join(words[:5])]
-    result = check(spark, rows + list(enumerate([*texts, " ".join(words[5:12])])), items, block_bytes=block_bytes)
+    result = check(spark, rows + list(enumerate([*texts, " ".join(words[5:12])])), items, **limits)
 
     quoting = next(row for row in result if row.doc_id == 0)
     stretches = [(match.first_word, match.end_word, match.item_id) for match in quoting.matches]
@@ -49,6 +55,21 @@ def test_random_texts_over_two_words(strained_spark, window_words):
     check(strained_spark, texts(80, 0, 50), texts(12, max(1, window_words - 4), window_words + 6), window_words)
 
 
+def test_many_blocks_cost_two_scans_of_the_corpus_and_join_only_its_suspects(spark):
+    random, spark = Random(20), spark.newSession()
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    items = [(number, prose(random, 30)) for number in range(40)]
+    rows = [(number, prose(random, 100)) for number in range(500)] + [(500 + n, text) for n, text in items[::4]]
+    docs = materialize(table(spark, rows))
+    with watching(spark) as plans:
+        result = find_contamination(docs, table(spark, items, ("item_id", "text")), block_bytes=1500).collect()
+    assert sorted((row.doc_id, row.contaminated) for row in result) == [(number, number >= 500) for number, _ in rows]
+    assert scans_of(docs.inputFiles()[0].split("/")[-2], plans) == 2
+    assert joined_rows(plans) < 30
+
+
 def test_either_table_may_be_empty(spark):
     check(spark, [], [(1, "some words")])
+    check(spark, [], [(1, "some words")], block_bytes=8)
+    check(spark, [(1, "some words")], [(1, "?! ... ?! ...")], block_bytes=8)
     check(spark, [(1, "some words")], [])

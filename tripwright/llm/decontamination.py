@@ -3,12 +3,14 @@
 Both sides keep only the least k-gram hash of every window of words. Two equal windows keep the same
 k-gram, so joining these fingerprints and extending each hit word by word finds every shared window.
 
-The benchmark's fingerprints are joined inside the tasks that read the corpus, which is never shuffled
-as long as the benchmark fits one block.
+The benchmark's fingerprints are joined inside the tasks that read the corpus, one block of bounded size
+at a time. If there are several blocks, a Bloom filter over all of them first sets apart the documents that
+share a fingerprint with any. Only those are read once per block and shuffled.
 """
 
 import functools
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +18,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.llm import arrays
-from tripwright.llm.frames import Columns, KeyedDocuments, take_back, with_text_columns
+from tripwright.llm.frames import Columns, KeyedDocuments, map_batches, set_aside, take_back, with_text_columns
 from tripwright.llm.texts import ALPHANUMERIC, Texts, ngram_fits, ngram_hashes
-from tripwright.sources.scratch import materialize
+from tripwright.sources.scratch import materialize, materialize_measured
 
 _MATCHES = "array<struct<first_word: int, end_word: int, start: int, end: int, item_id: string>>"
 _HITS_AT_ONCE = 1 << 16
 
+# Prose has a fingerprint in about 18 bytes, which gives each some 36 bits of the filter.
+_TEXT_BYTES_PER_FILTER_BYTE = 4
+_FILTER_PROBES = 6
+
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, block_bytes: int = 16 << 20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = 10,
+    block_bytes: int = 16 << 20,
+    filter_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Mark the words of each document that lie in a window of words which a benchmark item also has.
 
@@ -34,7 +44,9 @@ def find_contamination(
     ``n_hit``, ``contaminated``, the distinct ``item_ids`` sorted as strings, and ``matches``: per item the
     longest shared stretches, as half-open ranges of words and of bytes.
 
-    The benchmark is measured, and searched for in blocks of about ``block_bytes``, one pass for each.
+    The benchmark is measured, and searched for in blocks of about ``block_bytes``. The corpus is read once
+    for a single block and twice for any number of them, behind a filter of at most ``filter_bytes``. The
+    result depends on neither limit.
 
     Null and empty texts have no words, on either side. An item without an id marks words but is not
     listed, and repeated items count once. Repeated documents and those without an id are marked like any
@@ -51,12 +63,17 @@ def find_contamination(
     if n_blocks == 1:
         found = search(docs, 0)
     else:
-        keyed = KeyedDocuments(docs)
+        sieve = FingerprintFilter(items, window_words, min(filter_bytes, size // _TEXT_BYTES_PER_FILTER_BYTE))
+        screened = with_text_columns(set_aside(docs), sieve.screen, "n_words bigint, is_suspect boolean")
+        n_words, is_suspect = F.col("n_words"), F.col("is_suspect")
+        clean = take_back(screened.where(~is_suspect), docs.columns, n_words=n_words, matches=F.array().cast(_MATCHES))
+
+        keyed = KeyedDocuments(materialize(take_back(screened.where(is_suspect), docs.columns)))
         texts = keyed.rows.select(*keyed.KEY, "text")
         passes = [materialize(search(texts, block).drop("text")) for block in range(n_blocks)]
         per_document = functools.reduce(DataFrame.union, passes).groupBy(*keyed.KEY, "n_words")
         united = materialize(per_document.agg(F.flatten(F.collect_set("matches")).alias("matches")))
-        found = take_back(keyed.join(united), docs.columns, n_words=F.col("n_words"), matches=F.col("matches"))
+        found = take_back(keyed.join(united), docs.columns, n_words=n_words, matches=F.col("matches")).union(clean)
     return found.withColumn("matches", F.sort_array("matches")).withColumns(
         {
             "n_hit": _covered_words(F.col("matches")),
@@ -85,6 +102,11 @@ class _Words:
         self.spans = texts.words(ALPHANUMERIC)
         self.hashes, self.owners = texts.lower().hashes(self.spans), self.spans.owners
 
+    def by_window(self, window_words: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Each length that the windows of these texts have, and which texts have windows of that length."""
+        windows = np.minimum(self.spans.per_text, window_words)
+        return ((size, windows == size) for size in np.unique(windows[windows > 0]).tolist())
+
     def winnow(self, window: int) -> tuple[np.ndarray, np.ndarray]:
         """The places and hashes of the k-grams that are least in some window."""
         grams = ngram_hashes(self.hashes, _gram_words(window))
@@ -142,8 +164,7 @@ class BenchmarkIndex:
     def __init__(self, items: pa.Table, window_words: int):
         self._item_ids = items["item_id"].combine_chunks()
         words = _Words(Texts.of(items["text"].combine_chunks()))
-        windows = np.minimum(words.spans.per_text, window_words)
-        self._tables = [_Fingerprints(words, int(size), windows == size) for size in np.unique(windows[windows > 0])]
+        self._tables = [_Fingerprints(words, window, is_member) for window, is_member in words.by_window(window_words)]
 
     def search(self, texts: Texts) -> Columns:
         """Each text's ``n_words`` and its ``matches`` with this block."""
@@ -161,3 +182,47 @@ class BenchmarkIndex:
         )
         per_text = np.bincount(owners, minlength=len(texts))
         return {"n_words": words.spans.per_text, "matches": arrays.to_lists(per_text, matches)}
+
+
+class FingerprintFilter:
+    """A Bloom filter of about ``size_bytes`` over the fingerprints of all items, which may be any number.
+
+    It never misses a fingerprint. If it is too small, more clean texts become suspects.
+    """
+
+    def __init__(self, items: DataFrame, window_words: int, size_bytes: int):
+        self._cells = np.zeros(max(1, size_bytes // 8), np.int64)
+        mark = functools.partial(_filter_marks, window_words, len(self._cells))
+        marks = map_batches(items.select("text"), mark, "window int, cell int, bit bigint")
+        marks, (self._windows,) = materialize_measured(marks, F.collect_set("window"))
+        filled = marks.groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow()
+        self._cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+
+    def screen(self, texts: Texts) -> Columns:
+        """Each text's ``n_words``, and whether it ``is_suspect`` of sharing a fingerprint with an item."""
+        words, is_suspect = _Words(texts), np.zeros(len(texts), bool)
+        for window in self._windows:
+            places, keys = words.winnow(window)
+            for probe in range(_FILTER_PROBES):
+                cells, bits = _filter_bits(keys, probe, len(self._cells))
+                is_set = (self._cells[cells] & bits) != 0
+                places, keys = places[is_set], keys[is_set]
+            is_suspect[words.owners[places]] = True
+        return {"n_words": words.spans.per_text, "is_suspect": is_suspect}
+
+
+def _filter_marks(window_words: int, n_cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The bits that the fingerprints of some items set, each with the length of its item's windows."""
+    for words in (_Words(texts) for batch in batches for _, texts in Texts.runs(batch["text"])):
+        for window, is_member in words.by_window(window_words):
+            places, keys = words.winnow(window)
+            keys = keys[is_member[words.owners[places]]]
+            for probe in range(_FILTER_PROBES):
+                cells, bits = _filter_bits(keys, probe, n_cells)
+                yield {"window": np.full(len(keys), window), "cell": cells, "bit": bits}
+
+
+def _filter_bits(keys: np.ndarray, probe: int, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit cell of the filter, and the bit in it, that one probe tests for each fingerprint."""
+    spots = (arrays.mix(keys + np.uint64(probe)) >> 1).view(np.int64)
+    return (spots >> 6) % n_cells, 1 << (spots & 63)
