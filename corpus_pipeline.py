@@ -6,16 +6,17 @@ null, and an empty table stays empty.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.llm import decontamination, jaccard, packing, repeats
 from tripwright.llm.corpus import QUALITY_THRESHOLD, Corpus, training_vocabulary
-from tripwright.llm.frames import set_aside, take_back
+from tripwright.llm.frames import set_aside, store_once, take_back
 from tripwright.llm.line_quality import fit_line_quality
 from tripwright.session import build_session
-from tripwright.sources.scratch import materialize, scratch_scope
+from tripwright.sources.scratch import materialize
 
 # Fifty words of prose take more than this, and a line of boilerplate less.
 PASSAGE_BYTES = 256
@@ -80,20 +81,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def write_training_data(spark: SparkSession, data_dir: str, output: str) -> None:
     """Keep each cleaning stage's documents in ``output/<stage>`` and the padded token ids in ``output/sequences``.
 
-    These folders must be new. A stage's intermediate tables are removed as soon as it has been written.
+    After a stop, run it again: it goes on behind the last finished stage. Other data therefore need another
+    ``output``. A stage's intermediate tables are removed as soon as it has been written.
     """
     docs = Corpus(spark, data_dir).documents()
     for name, stage in STAGES[:-1]:
-        with scratch_scope(spark):
-            stage(spark, docs, data_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
-    with scratch_scope(spark):
-        packed = packing.pack_pieces(packing.cut_pieces(docs, training_vocabulary()))
-        packing.assemble_sequences(packed).write.parquet(f"{output}/sequences")
+        docs = store_once(spark, f"{output}/{name}", partial(stage, spark, docs, data_dir))
+    pieces = packing.cut_pieces(docs, training_vocabulary())
+    store_once(spark, f"{output}/sequences", lambda: packing.assemble_sequences(packing.pack_pieces(pieces)))
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder with documents, labels and benchmark")
-    parser.add_argument("output", metavar="OUTPUT", help="a new folder for the results")
+    parser.add_argument("output", metavar="OUTPUT", help="a new folder for the results, or that of a stopped run")
     write_training_data(build_session("corpus-pipeline"), **vars(parser.parse_args()))

@@ -179,8 +179,28 @@ def test_every_stage_takes_effect_on_odd_rows_and_passes_an_empty_table(spark, f
         assert_passed_through(result[0], "n_chars")
 
 
-def test_training_data_is_written_stage_by_stage(spark, folders, tmp_path):
-    corpus_pipeline.write_training_data(spark, folders["sf0.001"], str(tmp_path))
+def test_a_foreign_folder_in_the_output_is_refused_and_kept(spark, folders, tmp_path):
+    notes = tmp_path / "quality_classifier" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep me")
+    with pytest.raises(FileExistsError, match="no finished table"):
+        corpus_pipeline.write_training_data(spark, folders["sf0.001"], str(tmp_path))
+    assert notes.read_text() == "keep me"
+
+
+def test_training_data_is_written_stage_by_stage_and_goes_on_after_a_stop(spark, folders, tmp_path, monkeypatch):
+    stages = dict(corpus_pipeline.STAGES)
+
+    def write_with_broken(stage):
+        broken = {stage: lambda _spark, docs, _data_dir: docs.where(F.raise_error("stopped").isNull())}
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list((stages | broken).items()))
+        corpus_pipeline.write_training_data(spark, folders["sf0.001"], str(tmp_path))
+
+    with pytest.raises(Exception, match="stopped"):
+        write_with_broken("ngram_jaccard_join")
+    assert not (tmp_path / "ngram_jaccard_join").exists()
+    write_with_broken("quality_classifier")
+
     cleaned = spark.read.parquet(f"{tmp_path}/benchmark_decontamination")
     sequences = spark.read.parquet(f"{tmp_path}/sequences")
     assert_same_rows(sequences.select(F.explode("pieces.doc_id")).distinct(), cleaned.select("doc_id"))

@@ -16,6 +16,7 @@ from tripwright.llm.texts import Texts
 from tripwright.plans.heavy_keys import find_heavy_keys
 from tripwright.plans.lookup import salted_join
 from tripwright.plans.sequences import Sequences
+from tripwright.sources import folders
 from tripwright.sources.scratch import materialize, scratch_folder, scratch_scope
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
@@ -111,6 +112,25 @@ def distil(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     return spark.read.schema(result.schema).parquet(path)
 
 
+def store_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table at a path, which is computed first unless an earlier run has finished it.
+
+    The rows go to a draft beside the path and take its name once complete, so a stopped run leaves nothing
+    in the way of the next. Anything else that lies at the path is refused and left as it is.
+    """
+    file_system, target = folders.hadoop_path(spark, path)
+    if not folders.is_finished(spark, path):
+        if file_system.exists(target):
+            raise FileExistsError(f"{path} exists and is no finished table")
+        own_draft = target.suffix(f".draft-{uuid.uuid4().hex}")
+        with scratch_scope(spark):
+            compute().write.parquet(own_draft.toString())
+        if not file_system.rename(own_draft, target):
+            raise OSError(f"could not move {own_draft.toString()} to {path}")
+        folders.mark_finished(spark, path)
+    return spark.read.parquet(path)
+
+
 class KeyedDocuments:
     """Documents under a key by which facts about them find their way back to them.
 
