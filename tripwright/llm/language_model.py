@@ -19,11 +19,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.llm import arrays
 from tripwright.llm.frames import Columns, distil, map_batches, with_text_columns
+from tripwright.llm.parameters import Parameters, read_arrays, store_arrays
 from tripwright.llm.solvers import sigmoid
 from tripwright.llm.texts import RUN_BYTES, Texts
 from tripwright.plans.lookup import salted_join
@@ -81,7 +82,7 @@ class _Tokens:
 
 
 @dataclass(frozen=True)
-class Lexicon:
+class Lexicon(Parameters):
     """The bounded part of the word counts that tasks need, the most frequent word first.
 
     It has every word counted ``least_count`` times or more, and a last count of 0 for all others.
@@ -233,6 +234,19 @@ class LanguageModel:
                 network = Network(lexicon.masses, arrays.from_lists(mean["state"])[1].to_numpy())
         return cls(counts, lexicon, network)
 
+    def store(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder. The counts, which grow with the corpus, are written in parallel."""
+        self.counts.write.parquet(f"{path}/counts")
+        self.lexicon.store(spark, f"{path}/lexicon")
+        store_arrays(spark, f"{path}/network", {"state": self.network.state})
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """Open a stored model."""
+        lexicon = Lexicon.read(spark, f"{path}/lexicon")
+        network = Network(lexicon.masses, read_arrays(spark, f"{path}/network")["state"])
+        return cls(spark.read.parquet(f"{path}/counts"), lexicon, network)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row its ``doc_id``, ``n_tokens``, ``score`` (the log10 probability of the whole text) and ``perplexity``.
 

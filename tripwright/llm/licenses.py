@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tripwright.llm import arrays, license_texts
 from tripwright.llm.frames import Columns, with_text_columns
+from tripwright.llm.parameters import Parameters
 from tripwright.llm.samples import first_drawn
 from tripwright.llm.solvers import log_softmax, minimize
 from tripwright.llm.texts import ALPHANUMERIC, Spans, Texts, ngram_fits, ngram_hashes
@@ -35,7 +36,7 @@ _FINDING = "struct<start: int, end: int, family: string, probability: double, si
 
 
 @dataclass(frozen=True)
-class LicenseModel:
+class LicenseModel(Parameters):
     """The ``weights`` of each known n-gram for each of the ``classes``, with the biases in a last row.
 
     ``templates`` has a column per template that spreads a weight of one over its n-grams.

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from tripwright.llm import arrays
 from tripwright.llm.frames import Columns, with_text_columns
+from tripwright.llm.parameters import Parameters
 from tripwright.llm.samples import labelled_features
 from tripwright.llm.solvers import minimize
 from tripwright.llm.texts import Spans, Texts, byte_class
@@ -37,7 +38,7 @@ _MAX_LOG_POTENTIAL = 40.0
 
 
 @dataclass(frozen=True)
-class LineQualityModel:
+class LineQualityModel(Parameters):
     """The log-potentials of the field.
 
     ``weights`` has a row each for the `FEATURES` of the line before, the line itself and the line after.

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from tripwright.llm import arrays
 from tripwright.llm.frames import with_text_columns
+from tripwright.llm.parameters import Parameters
 from tripwright.llm.samples import labelled_features
 from tripwright.llm.solvers import minimize, sigmoid
 from tripwright.llm.texts import ALPHANUMERIC, Texts
@@ -35,7 +36,7 @@ _PANEL_DOCUMENTS = 2048
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class ToxicityModel(Parameters):
     """The 32-bit hashes of the ``terms`` that count, with their ``weights`` and ``factors``."""
 
     terms: np.ndarray
