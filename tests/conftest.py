@@ -39,6 +39,14 @@ def strained_spark(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def small_task_spark(spark):
+    """A session in which a task is meant to sort only a hundred rows."""
+    session = spark.newSession()
+    session.conf.set("spark.tripwright.rowsPerTask", "100")
+    return session
+
+
 @pytest.fixture(params=["spark", "strained_spark"], ids=["plain", "strained"])
 def either_spark(request):
     return request.getfixturevalue(request.param)

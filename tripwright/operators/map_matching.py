@@ -13,11 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripwright import settings
 from tripwright.functions.expressions import ship_with_tasks
 from tripwright.functions.planar import METRES_PER_DEGREE
 from tripwright.operators.archive import TRIP_ID
 from tripwright.operators.roads import RoadIndex, junctions
 from tripwright.plans.lookup import Lookup
+from tripwright.sources.scratch import materialize_measured
 
 ship_with_tasks(__name__)
 
@@ -42,7 +44,7 @@ def match_trips(trips: DataFrame, roads: DataFrame, within_m: float = 50) -> Dat
     links two others without holding a vertex is a leg without vertices. ``connected`` says that a
     leg's road shares a junction with the road before it.
     """
-    index = RoadIndex(roads, within_m)
+    index, trips = RoadIndex(roads, within_m), _dealt_by_vertices(trips)
     vertices = index.with_offsets(trips.select(*TRIP_ID, F.posexplode("path").alias("place", "at")), F.col("at"))
     near = F.filter("offsets", lambda offset: offset["metres"] < within_m).alias("near")
     sighted = vertices.select(*TRIP_ID, F.struct("place", "at.lon", "at.lat", near).alias("sighting"))
@@ -64,6 +66,16 @@ def match_trips(trips: DataFrame, roads: DataFrame, within_m: float = 50) -> Dat
     return numbered.select(*TRIP_ID, (F.col("place") + 1).alias("leg_no"), "leg.*")
 
 
+def _dealt_by_vertices(trips: DataFrame) -> DataFrame:
+    """The paths, partitioned by trip into as many tasks as their vertices need.
+
+    Regrouping sorts one wide row per vertex. Adaptive execution sizes tasks by the far smaller
+    lines, so left to itself it makes tasks whose sorts spill.
+    """
+    paths, (vertices,) = materialize_measured(trips.select(*TRIP_ID, "path"), F.sum(F.size("path")))
+    return paths.repartition(settings.tasks_for(trips.sparkSession, vertices), *TRIP_ID)
+
+
 def turn_counts(legs: DataFrame) -> DataFrame:
     """The ``turns`` from one road into another in `match_trips`, and their ``share`` of all that leave it."""
     driven = legs.withColumn("from_road", F.lag("road_id").over(Window.partitionBy(*TRIP_ID).orderBy("leg_no")))
