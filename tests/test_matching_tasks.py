@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import write_folder
+from tests.watching import watching
 from tripwright.queries import maps
 
 
@@ -21,3 +22,12 @@ def test_no_task_matches_far_more_than_its_share_of_vertices(small_task_spark, c
     loads = [row[1] for row in legs.groupBy("task").agg(F.expr("sum(last_vertex - first_vertex + 1)")).collect()]
     assert sum(loads) == 3000
     assert max(loads) <= 200
+
+
+def test_turns_are_counted_in_tasks_sized_by_their_vertices(small_task_spark, corner):
+    with watching(small_task_spark) as plans:
+        assert maps.road_turn_counts(small_task_spark, corner).collect() == [(1, 2, 600, 1.0)]
+    (counting,) = (plan for plan in plans if any(node.name == "Window" for node in plan))
+    by_trip = [node.description for node in counting if node.name == "Exchange" and "journey_id" in node.description]
+    # The paths are dealt to 30 tasks; the other shuffle moves only the finished legs.
+    assert sorted(", 30)" in shuffle for shuffle in by_trip) == [False, True]
