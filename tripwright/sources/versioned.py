@@ -64,11 +64,15 @@ class AppendTable:
             return {None}
         return {int(path.rpartition("=")[2]) for path in folders.glob(self.spark, f"{self._folder(version)}/{DAY}=*")}
 
-    def append(self, version: int, rows: DataFrame) -> None:
-        """Add a version, unless it is there already. The remains of a stopped attempt are replaced."""
+    def append(self, version: int, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add a version, unless it is there already. The remains of a stopped attempt are replaced.
+
+        Rows that are already partitioned by day need no ``rebalance``.
+        """
         if not self.has(version):
             partition_by = [DAY] if self.by_day else []
-            folders.write_table(rows.select(*self.columns, *partition_by), self._folder(version), *partition_by)
+            filed = rows.select(*self.columns, *partition_by)
+            folders.write_table(filed, self._folder(version), *partition_by, rebalance=rebalance)
             folders.mark_finished(self.spark, self._folder(version))
 
     def read_versions(self, versions: Collection[int]) -> DataFrame:

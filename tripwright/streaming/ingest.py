@@ -2,30 +2,66 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwright import settings
 from tripwright.functions import timestamps
 from tripwright.functions.expressions import row_digest
 from tripwright.functions.polygon import Polygon
 from tripwright.operators import archive, points
 from tripwright.operators.points import POINT_COLUMNS, POINT_SCHEMA
+from tripwright.plans.lookup import Lookup
 from tripwright.sources.csv_files import TRIP_FIELDS, TRIP_TEXT_SCHEMA
 from tripwright.sources.feed import FEED_SCHEMA
-from tripwright.sources.scratch import materialize_measured
+from tripwright.sources.scratch import materialize, materialize_measured
 from tripwright.sources.versioned import DAY, AppendTable
 from tripwright.streaming.base import StreamJob
 
+_BUNDLE = "_bundle"
+_BUNDLE_S = 600
+
+# Sorted in this order, neighbouring rows are alike and compress well.
+_POINT_KEYS = ("journey_id", "epoch_s", "data_point_id", "lat", "lon")
+
 
 def quarantine_table(spark: SparkSession, path: str) -> AppendTable:
     """Where a stream in the given folder keeps the raw rows that it cannot use."""
     return AppendTable(spark, f"{path}/quarantine", f"{FEED_SCHEMA}, reason string")
 
 
-def _append_unseen(table: AppendTable, version: int, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Append the rows whose keys no earlier version has filed under their day."""
-    arrived, (days,) = materialize_measured(rows, F.collect_set(DAY))
-    table.append(version, arrived.join(table.read(version - 1, days), list(keys), "anti"))
+def _append_unseen(table: AppendTable, version: int, rows: DataFrame, keys: Sequence[str], bundle: Column) -> None:
+    """Append the least row of each key that no earlier version has filed under its day.
+
+    ``bundle`` is a hash that follows from the keys. Only stored rows that share one with the batch are
+    compared with it. One shuffle then finds the repeats, in the batch and of earlier ones, and files the rest.
+    """
+    size, values = F.col("count"), [name for name in table.columns if name not in keys]
+
+    def least(copies: DataFrame) -> DataFrame:
+        chosen = F.min(F.struct("is_new", *values)).alias("chosen")
+        return copies.groupBy(DAY, *keys).agg(chosen).select(DAY, *keys, "chosen.*")
+
+    bundles, (days, count, floods) = materialize_measured(
+        rows.withColumn(_BUNDLE, bundle).groupBy(DAY, _BUNDLE).count(),
+        F.collect_set(DAY),
+        F.sum(size),
+        F.collect_set(F.when(size > settings.rows_per_task(table.spark), F.col(_BUNDLE))),
+    )
+    copies = rows.withColumn("is_new", F.lit(True))
+    if floods:
+        # A flood of identical rows would meet in one task, so it is thinned out where it lies.
+        copies = copies.where(~bundle.isin(floods)).unionByName(least(copies.where(bundle.isin(floods))))
+
+    earlier = {number: shared for number in table.versions(version - 1) if (shared := table.days(number) & set(days))}
+    if earlier:
+        is_revisited = F.col(DAY).isin(*set().union(*earlier.values()))
+        stored = table.read_versions(earlier).where(is_revisited).withColumn(_BUNDLE, bundle)
+        rivals = Lookup(bundles.where(is_revisited).select(_BUNDLE)).join(stored, [_BUNDLE], "semi")
+        copies = copies.unionByName(rivals.select(DAY, *keys, F.lit(False).alias("is_new")), allowMissingColumns=True)
+
+    by_day = copies.repartitionByRange(settings.tasks_for(table.spark, count), DAY, *keys)
+    table.append(version, least(by_day).where("is_new"), rebalance=False)
 
 
 class PointIngest(StreamJob):
@@ -43,14 +79,14 @@ class PointIngest(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.quarantine.append(version, points.rejected(batch))
-        earliest = points.normalize(batch).groupBy(*POINT_COLUMNS).agg(F.min(F.struct("dt", "hr")).alias("folder"))
-        distinct = earliest.select(
+        arrived = points.normalize(batch).select(
             *POINT_COLUMNS,
-            F.col("folder.dt").alias("first_dt"),
-            F.col("folder.hr").alias("first_hr"),
+            F.col("dt").alias("first_dt"),
+            F.col("hr").alias("first_hr"),
             timestamps.utc_day(F.col("epoch_s")).alias(DAY),
         )
-        _append_unseen(self.table, version, distinct, POINT_COLUMNS)
+        bundle = F.xxhash64("journey_id", F.floor(F.col("epoch_s") / _BUNDLE_S))
+        _append_unseen(self.table, version, arrived, _POINT_KEYS, bundle)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -75,7 +111,7 @@ class TripFilter(StreamJob):
         kept = long_trips.where(self._polygon.meets_line(F.col("path")))
         end_day = timestamps.utc_day(F.col("end_s")).alias(DAY)
         filed = kept.select(*TRIP_FIELDS, row_digest(*TRIP_FIELDS).alias("digest"), end_day)
-        _append_unseen(self.table, version, filed.dropDuplicates(["digest"]), ["digest"])
+        _append_unseen(self.table, version, materialize(filed), ["digest"], F.xxhash64("digest"))
 
     def result(self) -> DataFrame:
         return self.table.read().drop("digest")
