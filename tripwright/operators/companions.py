@@ -1,20 +1,39 @@
 """Relations between different journeys that come close in space and time."""
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripwright import settings
 from tripwright.functions import geodesy, grid
-from tripwright.functions.geodesy import position
+from tripwright.functions.expressions import ship_with_tasks
+from tripwright.functions.geodesy import ECCENTRICITY_SQ, EQUATOR_RADIUS_M, MEAN_RADIUS_M, position
 from tripwright.operators.trips import JOURNEY_ORDER
 from tripwright.plans.graphs import follow_to_end
-from tripwright.plans.lookup import salted_join
+from tripwright.plans.lookup import Lookup, salted_join
 from tripwright.plans.proximity import BOX, Boxes
 from tripwright.sources.scratch import materialize, materialize_measured
 
+ship_with_tasks(__name__)
+
 _FIX = ["epoch_s", "lon", "lat"]
 
+# A tile is this many boxes wide and this many long in time, so few fixes lie near enough to its rim to be copied.
+_BOXES_ACROSS_TILE, _PERIODS_PER_TILE = 8, 3
+
+# A tile is crowded if it has more fixes than this beside those of its busiest journey.
+_CROWD_FIXES = 2048
+_PAIRS_AT_ONCE = 500_000
+
+# Bit n of ``seconds`` stands for the epoch second 64 * ``word`` + n.
+_WORD_BITS = 64
+_MEETINGS = "journey_a string, journey_b string, word bigint, seconds bigint"
+
 # Cells of this zoom are nowhere more than this far across.
 _PATCH_ZOOM = 12
 _PATCH_DIAGONAL_M = 39
@@ -30,14 +49,108 @@ _ENCOUNTER = ["journey_a", "journey_b", "epoch_s"]
 def encounters(points: DataFrame, within_m: float = 50, within_s: int = 5) -> DataFrame:
     """Pairs of journeys with points close together, and in which seconds of ``journey_a``.
 
+    Fixes are shuffled once, into tiles of space and time with a rim of their neighbours, and compared there.
+    Pairs of fixes never leave their task; only the seconds in which two journeys met do, as bits.
+    Crowded tiles would be too much for one task and are decided patch by patch instead.
+    """
+    spark, fixes = points.sparkSession, materialize(points.select("journey_id", *_FIX).dropna())
+    boxes = Boxes(max(within_m, _PATCH_DIAGONAL_M), 4 * within_s + 1)
+    tiles = Boxes(_BOXES_ACROSS_TILE * boxes.radius_m, _PERIODS_PER_TILE * boxes.seconds)
+    copies = tiles.around(tiles.home(fixes).withColumnRenamed(BOX, "home"), -within_s, within_s, F.lit(boxes.radius_m))
+    copies = copies.select(*fixes.columns, F.col(BOX).alias("tile"), (F.col(BOX) == F.col("home")).alias("is_own"))
+
+    size = F.sum("count")
+    is_crowded = (size > settings.heavy_rows(spark)) | (size - F.max("count") > _CROWD_FIXES)
+    by_patches = (is_crowded | F.lit(within_m > geodesy.SHORT_RANGE_M)).alias("by_patches")
+    visits = copies.groupBy("tile", F.xxhash64("journey_id")).count()
+    census, (count, any_crowded) = materialize_measured(
+        visits.groupBy("tile").agg(size.alias("size"), by_patches), F.sum("size"), F.bool_or("by_patches")
+    )
+
+    found = []
+    if any_crowded:
+        crowded = Lookup(census.where("by_patches").select("tile"))
+        crowds = materialize(crowded.join(copies, ["tile"], "semi").select(*fixes.columns))
+        word, bit = F.floor(F.col("epoch_s") / _WORD_BITS), F.pmod("epoch_s", F.lit(_WORD_BITS)).cast("int")
+        seconds = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+        close = _seconds_in_crowds(crowds, boxes, within_m, within_s)
+        found.append(close.select("journey_a", "journey_b", word.alias("word"), seconds.alias("seconds")))
+        copies = crowded.join(copies, ["tile"], "anti")
+    found.append(_meetings_in_tiles(copies, settings.tasks_for(spark, count), boxes, within_m, within_s))
+    return _per_pair(reduce(DataFrame.union, found))
+
+
+def _per_pair(meetings: DataFrame) -> DataFrame:
+    """Count the seconds of `_MEETINGS`, each once however many tiles have reported it."""
+    pair, seconds, start_s = ["journey_a", "journey_b"], F.col("seconds"), F.col("word") * _WORD_BITS
+    words = meetings.repartition(*pair).groupBy(*pair, "word").agg(F.bit_or(seconds).alias("seconds"))
+    return words.groupBy(*pair).agg(
+        F.sum(F.bit_count(seconds)).alias("close_seconds"),
+        F.min(start_s + F.instr(F.reverse(F.bin(seconds)), "1") - 1).alias("first_s"),
+        F.max(start_s + F.length(F.bin(seconds)) - 1).alias("last_s"),
+    )
+
+
+def _meetings_in_tiles(copies: DataFrame, tasks: int, boxes: Boxes, within_m: float, within_s: int) -> DataFrame:
+    """The `_MEETINGS` of each tile's own fixes. Fixes are repeated for the boxes in reach only after the shuffle."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _meetings(pa.Table.from_batches(batches), within_m, within_s)
+
+    dealt = copies.withColumn("task", F.pmod("tile", F.lit(tasks)).cast("int")).repartitionById(tasks, "task")
+    boxed = boxes.around(boxes.home(dealt).withColumnRenamed(BOX, "home"), -within_s, within_s)
+    seeks = (F.col("is_own") & (F.col(BOX) == F.col("home"))).alias("seeks")
+    return boxed.select("task", BOX, "journey_id", *_FIX, seeks).groupBy("task").applyInArrow(compare, _MEETINGS)
+
+
+def _meetings(fixes: pa.Table, within_m: float, within_s: int) -> Iterator[pa.RecordBatch]:
+    """Compare each fix that ``seeks`` with the fixes in its box whose journeys come after its own."""
+    ids = pc.unique(fixes["journey_id"]).sort()
+    journey = pc.index_in(fixes["journey_id"], ids).to_numpy()
+    visit = np.unique(fixes[BOX].to_numpy(), return_inverse=True)[1] * len(ids) + journey
+    order = np.argsort(visit)
+    seeks, second, lon, lat = (fixes[name].to_numpy()[order] for name in ("seeks", *_FIX))
+    visit, journey, seekers = visit[order], journey[order], np.flatnonzero(seeks)
+    firsts = np.searchsorted(visit, visit[seekers], "right")
+    counts = np.searchsorted(visit, visit[seekers] - journey[seekers] + len(ids)) - firsts
+
+    cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _PAIRS_AT_ONCE)) + 1
+    for seeker, first, count in zip(*(np.split(values, cuts) for values in (seekers, firsts, counts))):
+        a = np.repeat(seeker, count)
+        b = np.arange(len(a)) + np.repeat(first - np.cumsum(count) + count, count)
+        in_time = np.abs(second[a] - second[b]) <= within_s
+        a, b = a[in_time], b[in_time]
+        is_close = _short_distance_m(lon[a], lat[a], lon[b], lat[b]) < within_m
+        a, b = a[is_close], b[is_close]
+        if len(a):
+            keys = np.stack([journey[a], journey[b], second[a] // _WORD_BITS])
+            by_key = np.lexsort(keys)
+            starts = np.flatnonzero(np.diff(keys[:, by_key], prepend=-1).any(axis=0))
+            seconds = np.bitwise_or.reduceat(1 << second[a[by_key]] % _WORD_BITS, starts)
+            journey_a, journey_b, word = keys[:, by_key[starts]]
+            pair = {"journey_a": ids.take(journey_a), "journey_b": ids.take(journey_b)}
+            yield pa.record_batch({**pair, "word": word, "seconds": seconds})
+
+
+def _short_distance_m(lon_a: np.ndarray, lat_a: np.ndarray, lon_b: np.ndarray, lat_b: np.ndarray) -> np.ndarray:
+    """`geodesy.short_distance_m` for arrays."""
+    latitudes = np.radians([lat_a, lat_b, (lat_a + lat_b) / 2])
+    terms = 1 - ECCENTRICITY_SQ * np.sin(latitudes) ** 2
+    north = EQUATOR_RADIUS_M * (1 - ECCENTRICITY_SQ) / terms[2] ** 1.5 * np.sin(np.radians(lat_b - lat_a) / 2)
+    radii = np.prod(EQUATOR_RADIUS_M * np.cos(latitudes[:2]) / np.sqrt(terms[:2]), axis=0)
+    half_chord = np.sqrt(north**2 + radii * np.sin(np.radians(lon_b - lon_a) / 2) ** 2)
+    return 2 * MEAN_RADIUS_M * np.sinh(half_chord / MEAN_RADIUS_M)
+
+
+def _seconds_in_crowds(fixes: DataFrame, boxes: Boxes, within_m: float, within_s: int) -> DataFrame:
+    """The distinct encounters among fixes of any density.
+
     The fixes of a journey in one second and patch of ground are led by one of them. Two leaders that
     are close prove an encounter, and two that are farther apart than their patches are wide rule it
     out. Only seconds that stay in doubt look at finer patches, so a crowd of fixes is not compared
     point by point. A patch first meets the other *journeys* in its boxes, and so never its own.
     """
-    fixes = points.select("journey_id", *_FIX)
-    patches = materialize(_patches(fixes, _PATCH_ZOOM))
-    boxes, extent, spread = Boxes(max(within_m, _PATCH_DIAGONAL_M), 4 * within_s + 1), _extent(), F.col("spread_m")
+    patches, extent, spread = materialize(_patches(fixes, _PATCH_ZOOM)), _extent(), F.col("spread_m")
     others = boxes.around(patches, 0, 0, spread).select(BOX, F.col("journey_id").alias("journey_b"), extent.alias("b"))
     seekers = boxes.around(patches, -within_s, within_s, within_m + spread)
     seekers = seekers.select(BOX, F.col("journey_id").alias("journey_a"), "epoch_s", extent.alias("a"))
@@ -47,11 +160,7 @@ def encounters(points: DataFrame, within_m: float = 50, within_s: int = 5) -> Da
         .join(others, [BOX, "journey_b"])
         .where(F.abs(F.col("epoch_s") - F.col("b.epoch_s")) <= within_s)
     )
-    return (
-        _close_seconds(pairs, fixes, within_m)
-        .groupBy("journey_a", "journey_b")
-        .agg(F.count("*").alias("close_seconds"), F.min("epoch_s").alias("first_s"), F.max("epoch_s").alias("last_s"))
-    )
+    return _close_seconds(pairs, fixes, within_m)
 
 
 def _patch_key(zoom: int | None) -> Column:
