@@ -213,7 +213,9 @@ def _copy_passing(
     """Write the rows that pass a test; those that it cannot judge are set aside."""
     passes = F.col("passes")
     not_failing = with_computed(rows, passes=test).where(passes | passes.isNull())
-    judged, (kept, unusable) = materialize_measured(not_failing, F.count(passes), F.count_if(passes.isNull()))
+    judged, (kept, unusable) = materialize_measured(
+        not_failing, F.count(passes), F.count_if(passes.isNull()), compression=csv_files.STAGING_CODEC
+    )
     passing, unjudged = (judged.where(condition).drop("passes") for condition in (passes, passes.isNull()))
     with rejects.taking(unjudged, unusable):
         csv_files.write_csv(csv_files.as_single_file(passing) if single_file else passing, output_path, header)

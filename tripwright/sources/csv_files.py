@@ -19,6 +19,9 @@ from tripwright.sources.folders import replacing
 TRIP_FIELDS = ("wkt", "journey_id", "end_time", "distance")
 TRIP_TEXT_SCHEMA = ", ".join(f"{name} string" for name in TRIP_FIELDS)
 
+# Packs the digits of coordinates about twice as tightly as the default codecs of shuffles and Parquet.
+STAGING_CODEC = "zstd"
+
 _FIELD_OF_HEADING = {f"_{place}": name for place, name in enumerate(TRIP_FIELDS, 1)}
 _FILE_SCHEMA = ", ".join(f"{heading} string" for heading in _FIELD_OF_HEADING)
 
@@ -77,10 +80,11 @@ def write_csv(rows: DataFrame, path: str, header: bool = True, partition_by: Seq
     replacing(numbered, *partition_by).options(header=header, **_WRITE_OPTIONS).csv(path)
 
 
-def as_single_file(rows: DataFrame, order: str | None = None) -> DataFrame:
-    """Gather rows into one partition, sorted by ``order``, so that they become one file.
+def as_single_file(staged: DataFrame, order: str | None = None) -> DataFrame:
+    """Read stored rows as one partition, sorted by ``order``, so that they become one file.
 
-    Everything before this shuffle stays parallel; only the write after it is a single task.
+    The task that writes the file has to fetch all of them. Compute them beforehand, in parallel, and
+    store them with the `STAGING_CODEC`: whatever is left to compute falls to that one task.
     """
-    gathered = rows.repartition(1)
+    gathered = staged.coalesce(1)
     return gathered.sortWithinPartitions(order) if order else gathered
