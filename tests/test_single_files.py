@@ -1,6 +1,6 @@
 """What the one task that writes a single CSV file has to fetch. All rows are made up for the tests."""
 
-from tests.builders import write_folder
+from tests.builders import fix, write_folder
 from tests.watching import watching
 from tripwright.queries import trip_files
 
@@ -18,3 +18,15 @@ def test_long_trips_reach_their_file_tightly_packed_and_without_a_shuffle(spark,
         rows = trip_files.filter_trips_by_length(spark, write_folder(tmp_path, trip_archive=TRIPS))
     assert sorted(rows.collect()) == sorted(TRIPS)
     assert_staged_and_not_shuffled(plans, files=1)
+
+
+def test_all_requests_for_one_file_stage_their_rows_alike(spark, tmp_path):
+    area = "POLYGON ((9 49, 11 49, 11 51, 9 51, 9 49))"
+    jobs = [("filter_distance", "100"), ("filter_bbox", area), ("filter_jouney", "j")]
+    queue = [(number, "in", "out", *job) for number, job in enumerate(jobs)]
+    points = [fix("j", second, 1.0, 1.0) for second in range(5)]
+    folder = write_folder(tmp_path, trip_archive=TRIPS, gps_points=points, job_requests=queue)
+    with watching(spark) as plans:
+        outcomes = trip_files.run_job_requests(spark, folder)
+    assert sorted(outcomes.collect()) == [(0, "done", 30), (1, "done", 30), (2, "done", 5)]
+    assert_staged_and_not_shuffled(plans, files=3)

@@ -161,7 +161,9 @@ def write_journey(
     """The work of `export_journey` on a DataFrame. Also returns the file's lines with their numbers."""
     own_rows = feed.where(F.col("journeyId") == F.lit(journey_id))
     with rejects.taking(own_rows.where(~journeys.is_exportable())) as unusable:
-        lines, (count,) = materialize_measured(journeys.export_lines(own_rows, by_instant), F.count("*"))
+        lines, (count,) = materialize_measured(
+            journeys.export_lines(own_rows, by_instant), F.count("*"), compression=csv_files.STAGING_CODEC
+        )
         in_order = csv_files.as_single_file(lines, order="line_no")
         csv_files.write_csv(in_order.select(*journeys.EXPORT_FIELDS), output_path)
     return lines, JobReport(count, unusable.result())
