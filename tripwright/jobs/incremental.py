@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from tripwright.functions.expressions import named
 from tripwright.functions.timestamps import utc_day
 from tripwright.operators import points, trips
-from tripwright.operators.points import POINT_SCHEMA
+from tripwright.operators.points import POINT_COLUMNS, POINT_SCHEMA
 from tripwright.operators.trips import JOURNEY_ORDER, TRIP_ROW, TRIP_ROW_SCHEMA, GapLimits
 from tripwright.plans.lookup import Lookup
 from tripwright.sources.feed import delivery_days
-from tripwright.sources.scratch import scratch_scope
+from tripwright.sources.scratch import materialize, scratch_scope
 from tripwright.sources.versioned import DAY, VERSION, AppendTable, KeyedTable, Pieces
 
 _JOURNEY = ["journey_id"]
@@ -133,6 +133,8 @@ class TripStore:
         with scratch_scope(self._spark):
             stored, stretches, pieces = self._reopen(version, self._history.append(version, new_points))
             affected = self._history.within(pieces, stretches).where(_within_stretch(F.struct(*JOURNEY_ORDER)))
+            # The cut reads its input up to three times, and the pieces hold far more points than are affected.
+            affected = materialize(affected.select("stretch", *POINT_COLUMNS))
             fresh = trips.cut_trips(affected, self._limits, by=["stretch"])
             stale = stretches.join(stored, _JOURNEY).where(_within_stretch(F.col("first_point")))
             self.table.replace(version, trips.as_trip_rows(fresh, "first_point", "last_point"), cleared=stale)
