@@ -30,6 +30,9 @@ _BOXES_ACROSS_TILE, _PERIODS_PER_TILE = 8, 3
 _CROWD_FIXES = 2048
 _PAIRS_AT_ONCE = 500_000
 
+# Up to this many tiles are picked by a filter, which needs neither a stored table nor a join.
+_FEW_TILES = 1000
+
 # Bit n of ``seconds`` stands for the epoch second 64 * ``word`` + n.
 _WORD_BITS = 64
 _MEETINGS = "journey_a string, journey_b string, word bigint, seconds bigint"
@@ -69,17 +72,26 @@ def encounters(points: DataFrame, within_m: float = 50, within_s: int = 5) -> Da
 
     found = []
     if any_crowded:
-        crowded = Lookup(census.where("by_patches").select("tile"))
-        crowds = materialize(crowded.join(copies, ["tile"], "semi").select(*fixes.columns))
+        crowded, copies = _split_off(copies, census.where("by_patches").select("tile"))
+        crowds = materialize(crowded.select(*fixes.columns).distinct())
         word, bit = F.floor(F.col("epoch_s") / _WORD_BITS), F.pmod("epoch_s", F.lit(_WORD_BITS)).cast("int")
         seconds = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
         close = _seconds_in_crowds(crowds, boxes, within_m, within_s)
         found.append(close.select("journey_a", "journey_b", word.alias("word"), seconds.alias("seconds")))
-        copies = crowded.join(copies, ["tile"], "anti")
     found.append(_meetings_in_tiles(copies, settings.tasks_for(spark, count), boxes, within_m, within_s))
     return _per_pair(reduce(DataFrame.union, found))
 
 
+def _split_off(copies: DataFrame, tiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The copies that lie in the given tiles, and all others."""
+    listed = [row.tile for row in tiles.take(_FEW_TILES + 1)]
+    if len(listed) <= _FEW_TILES:
+        is_listed = F.col("tile").isin(listed)
+        return copies.where(is_listed), copies.where(~is_listed)
+    lookup = Lookup(tiles)
+    return lookup.join(copies, ["tile"], "semi"), lookup.join(copies, ["tile"], "anti")
+
+
 def _per_pair(meetings: DataFrame) -> DataFrame:
     """Count the seconds of `_MEETINGS`, each once however many tiles have reported it."""
     pair, seconds, start_s = ["journey_a", "journey_b"], F.col("seconds"), F.col("word") * _WORD_BITS
